@@ -11,8 +11,9 @@ from polyloom.plans.scratch import materialize, write_table
 
 
 def _hit_report(history: DataFrame, later: DataFrame, lists: Recommendations) -> DataFrame:
-    """One row: the clients who later saw a known performer new to them, and how many each list foresaw."""
-    tables = {"seen": semi_join(later, history, ["item"]), "model": lists.personal, "baseline": lists.popular}
+    """One row: the known clients who later saw a known performer new to them, and each list's hits."""
+    discoveries = semi_join(semi_join(later, history, ["item"]), history, ["user"])
+    tables = {"seen": discoveries, "model": lists.personal, "baseline": lists.popular}
     marks = union_all(rows.select("user", "item", F.lit(True).alias(name)) for name, rows in tables.items())
     flags = [F.max(name).alias(name) for name in tables]
     clients = marks.groupBy("user", "item").agg(*flags).where("seen").groupBy("user").agg(*flags)

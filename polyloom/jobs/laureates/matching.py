@@ -40,13 +40,14 @@ def _accuracy_report(matches: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def learn_matches(
-    graph: Graph, held_out: Column, threshold: float, output_dir: str
+    graph: Graph, output_dir: str, held_out_pattern: str = r"[05]\z", threshold: float = 0.3
 ) -> tuple[DataFrame, DataFrame]:
     """Match every category member to a human; write and return the matches and their evaluation.
 
-    The model sees only labels and birth dates. It learns from the identity links of the people for whom
-    ``held_out``, a condition on ``person``, is false; the other links serve only to evaluate it.
+    The model sees only labels and birth dates. People whose IRI matches ``held_out_pattern`` are held out:
+    their identity links serve only to evaluate it. It offers no entity with a confidence up to ``threshold``.
     """
+    held_out = F.col("person").rlike(held_out_pattern)
     people = graph.edges("voc:subject").selectExpr("s AS person").distinct()
     links = semi_join(graph.links("voc:sameAs").toDF("person", "entity"), entities.humans(graph), ["entity"])
     links = materialize(links.distinct(), "known_links")

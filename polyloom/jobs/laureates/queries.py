@@ -119,9 +119,7 @@ def reconcile_candidate_ranking(spark: SparkSession, data_dir: str, n: int = 5)
     return matching.candidate_lists(_records(spark, data_dir), read_graph(spark, data_dir), n)
 
 
-def learned_entity_matcher(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+def learned_entity_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the graph's people to entities with a learned model, holding out IRIs that end in 0 or 5."""
-    held_out = F.col("person").rlike(r"[05]\z")
-    output_dir = scratch_path(spark, "entity_matches")
-    matches, _ = matching.learn_matches(read_graph(spark, data_dir), held_out, threshold, output_dir)
+    matches, _ = matching.learn_matches(read_graph(spark, data_dir), scratch_path(spark, "entity_matches"))
     return matches

@@ -6,28 +6,46 @@ steps that read it are planned with its true size rather than an estimate.
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Per application and shared folder, the folder of its own that this process has made there.
+_run_folders: dict[tuple[str, str], str] = {}
 
-def scratch_root(spark: SparkSession) -> str:
+
+def unique_name(label: str) -> str:
+    """A name that no other run uses, valid both as a folder and as a catalog database."""
+    return f"{label}_{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="polyloom-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
-def unique_name(label: str) -> str:
-    """A name that no other run uses, valid both as a folder and as a catalog database."""
-    return f"{label}_{uuid.uuid4().hex}"
+def scratch_root(spark: SparkSession) -> str:
+    """This run's own folder inside the shared one."""
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    return _run_folders.setdefault(key, f"{shared}/{unique_name('polyloom')}")
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this run made. Results that still read them stop working."""
+    for key in [key for key in _run_folders if key[0] == spark.sparkContext.applicationId]:
+        file_system, folder = files.locate(spark, _run_folders.pop(key))
+        file_system.delete(folder, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
