@@ -30,7 +30,9 @@ _TABLE_NULL = "\\N"
 _OF_YEAR = "SELECT title, author FROM ebooks WHERE year = 2000"
 _YEAR_COUNT = "SELECT count(*) AS book_count FROM ebooks WHERE year = 1980"
 _PUBLISHER_COUNTS = "SELECT editorial, count(*) AS book_count FROM epublishing GROUP BY ALL"
-_OF_PUBLISHER = "SELECT title, author, year FROM ebooks NATURAL JOIN epublishing WHERE editorial = 'Quillomere'"
+_OF_PUBLISHER = """
+SELECT title, author, year FROM ebooks JOIN epublishing USING (isbn) WHERE editorial = 'Quillomere'
+"""
 _DATAFLOW_YEAR_COUNT = "SELECT count(isbn) FROM ebooks WHERE year = 1980 HAVING count(*) > 0"
 _DATAFLOW_PUBLISHER_COUNTS = "SELECT editorial, count(isbn) AS book_count FROM epublishing GROUP BY ALL"
 

@@ -30,11 +30,12 @@ FROM albums JOIN studio_bound USING (manager) JOIN parties ON kind = 'manager' A
 GROUP BY name, f_name, surname
 """
 
+# Unicode upper-cases ß to SS, which DuckDB does not do by itself.
 NON_PROMOTIONAL_TOURS = """
 SELECT performer, tour FROM concerts WHERE tour IS NOT NULL
 EXCEPT
 SELECT performer, tour FROM concerts JOIN albums USING (performer)
-WHERE upper(tour) LIKE concat('%', upper(title), '%')
+WHERE upper(replace(tour, 'ß', 'ss')) LIKE concat('%', upper(replace(title, 'ß', 'ss')), '%')
 """
 
 TOUR_CONTEXT = f"""

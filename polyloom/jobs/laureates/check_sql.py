@@ -109,7 +109,9 @@ FROM (
 
 # DuckDB counts edits in bytes, so the only two non-ASCII characters a key can hold get ASCII stand-ins.
 FUZZY_NAME_MATCHES = f"""
-WITH names AS (SELECT *, translate(join_key, '×÷', '*/') AS bytes FROM ({NAME_JOIN_KEYS}) WHERE join_key <> ''),
+WITH names AS (
+    SELECT *, translate(join_key, '×÷', '*/') AS bytes FROM ({NAME_JOIN_KEYS}) WHERE join_key <> ''
+),
 people AS (FROM names WHERE source = 'graph'),
 unmatched AS (FROM names ANTI JOIN people USING (join_key) WHERE source = 'api')
 SELECT a.record_id AS laureate_id, a.join_key, b.join_key AS matched_key, b.record_id AS person,

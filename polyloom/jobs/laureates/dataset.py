@@ -25,7 +25,8 @@ ALL_BIRTHPLACES = Step(
 RECONCILE = Step("reconcile", "join_key", {"table": "humans", "birth_date": "birth_date"})
 ENRICH = Step("add_properties", "entity", {"table": "claims", "properties": entities.PROPERTIES})
 
-DATASET_STEPS = [FULL_NAME, JOIN_KEY, ALL_BIRTHPLACES, FIRST_MATCH, RECONCILE, ENRICH]
+# A common name has a very long list of birthplaces, so that step comes last and the list is never shuffled.
+DATASET_STEPS = [FULL_NAME, JOIN_KEY, FIRST_MATCH, RECONCILE, ENRICH, ALL_BIRTHPLACES]
 DATASET_COLUMNS = [
     "laureate_id",
     "full_name",

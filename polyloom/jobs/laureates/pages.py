@@ -1,6 +1,6 @@
 """Laureates from saved API responses: a table of ``page_id`` and JSON ``body``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.dates import leading_year
@@ -34,6 +34,17 @@ def category_name(code: str) -> str:
     return CATEGORIES[code]
 
 
+def _elements() -> Column:
+    """The JSON text of each element of a response's list.
+
+    Read as a string, a text element loses its quotes and could pass for a record. Such text must hold
+    escaped quotes, so only bodies with those are read again in the slower way that keeps the difference.
+    """
+    plain = F.col("response.laureates")
+    quoted = F.transform(F.from_json("body", "laureates array<variant>")["laureates"], lambda v: F.to_json(v))
+    return F.coalesce(F.when(plain.isNotNull() & F.col("body").contains('\\"'), quoted), plain)
+
+
 def read_records(pages: DataFrame) -> DataFrame:
     """One row per listed record, superseded ones too. Anything unusable has a ``problem`` and its ``text``.
 
@@ -43,7 +54,7 @@ def read_records(pages: DataFrame) -> DataFrame:
     listed = responses.select(
         "page_id",
         F.when(F.col("response.laureates").isNull(), F.struct("body")).alias("unusable"),
-        F.posexplode_outer("response.laureates").alias("position", "element"),
+        F.posexplode_outer(_elements()).alias("position", "element"),
     )
     record = F.col("record")
     unusable = F.col("unusable").isNotNull()

@@ -15,7 +15,8 @@ def queries_of(area: str) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(function) and function.__module__ == module.__name__
+        if not name.startswith("_")
     }
 
 

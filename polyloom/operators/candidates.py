@@ -15,10 +15,10 @@ from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.groups import latest_by
 from polyloom.operators.joins import skew_join
 from polyloom.operators.ranking import first_rows
-from polyloom.plans.barriers import with_column_once
+from polyloom.plans.barriers import never_broadcast, spread, with_column_once
 from polyloom.plans.scratch import materialize
 
-# Levels of agreement, best first, with the points each adds to a review score out of 100.
+# Levels of agreement, best first, with the points each adds to a score out of 100.
 NAME_POINTS = {"same_name": 60, "same_key": 55, "one_edit": 45, "initial": 35, "one_word": 15}
 BIRTH_POINTS = {"same_day": 40, "same_year": 30, "next_year": 20, "unknown": 10, "different": 0}
 
@@ -48,7 +48,7 @@ def _key_words() -> list[Column]:
 def _abbreviations() -> list[Column]:
     """The keys that the name would have with one of its two words cut to an initial."""
     words = _key_words()
-    return [fingerprint(F.concat(F.left(cut, F.lit(1)), F.lit(" "), kept)) for cut, kept in (words, words[::-1])]
+    return [fingerprint(F.concat(cut.substr(1, 1), F.lit(" "), kept)) for cut, kept in (words, words[::-1])]
 
 
 def _entity_blocks(entities: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def _entity_blocks(entities: DataFrame) -> DataFrame:
     ]
     births = [_tagged("day", "day"), F.coalesce(_tagged("year", "year"), F.lit("undated")), F.lit("any")]
     return (
-        entities.withColumn("name_block", F.explode(F.array(*names)))
+        spread(entities)
+        .withColumn("name_block", F.explode(F.array(*names)))
         .select("entity", "name_block", F.explode(F.array(*births)).alias("birth_block"))
         .where(_is_evidence())
         .distinct()
@@ -83,9 +84,8 @@ def _record_probes(records: DataFrame, entities: DataFrame) -> DataFrame:
     near = close_pairs(records.select("key"), entities.selectExpr("key AS near_key"), max_distance=1)
     misspelt = skew_join(records, near.where("distance = 1"), ["key"])
     kept = ["record", "day", "year"]
-    by_name = records.select(*kept, F.explode(F.array(*names)).alias("name")).union(
-        misspelt.select(*kept, _probe("one_edit", _tagged("key", "near_key")))
-    )
+    as_spelt = spread(records).select(*kept, F.explode(F.array(*names)).alias("name"))
+    by_name = as_spelt.union(misspelt.select(*kept, _probe("one_edit", _tagged("key", "near_key"))))
 
     births = [
         _probe("same_day", _tagged("day", "day")),
@@ -123,10 +123,10 @@ def graded_candidates(records: DataFrame, entities: DataFrame, per_block: int) -
     block = ["name_block", "birth_block"]
     members = _entity_blocks(entities)
     sizes = members.groupBy(*block).agg(F.count("*").alias("tied"))
-    listed = first_rows(members, per_block, block, ["entity"]).join(sizes, block)
+    listed = first_rows(members, per_block, block, ["entity"]).join(never_broadcast(sizes), block)
 
     score = _points("name_match", NAME_POINTS) + _points("birth_match", BIRTH_POINTS)
-    met = skew_join(_record_probes(records, entities), listed, block)
+    met = skew_join(_record_probes(records, entities), never_broadcast(listed), block)
     met = met.select("record", "entity", "name_match", "birth_match", score.alias("score"), "tied")
     return latest_by(met, ["record", "entity"], F.struct("score", -F.col("tied"), "name_match"))
 

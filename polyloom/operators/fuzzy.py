@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.operators.joins import skew_join
+from polyloom.plans.barriers import never_broadcast, spread
 
 SEGMENTS = 8
 
@@ -50,8 +51,9 @@ def _signatures(texts: DataFrame, max_distance: int, growths: Sequence[int]) ->
     starts = [F.lit(0), *[cut(gap + 1) for gap in gaps]]
     ends = [*[cut(gap) for gap in gaps], length_before]
     runs = [F.substr(text, start + shift + 1, end - start) for start, end, shift in zip(starts, ends, shifts)]
-    laid_out = texts.withColumn("_length", F.length(text)).withColumn("_layout", F.explode(layouts))
-    return laid_out.select(text, F.xxhash64(length_before, *gaps, *runs).alias("_signature"))
+    measured = spread(texts.dropna().distinct()).withColumn("_length", F.length(text))
+    signature = F.xxhash64(length_before, *gaps, *runs).alias("_signature")
+    return never_broadcast(measured.withColumn("_layout", F.explode(layouts)).select(text, signature))
 
 
 def close_pairs(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
@@ -64,8 +66,8 @@ def close_pairs(probes: DataFrame, targets: DataFrame, max_distance: int) -> Dat
         raise ValueError(f"max_distance must be between 1 and {SEGMENTS // 2}")
     (probe,), (target,) = probes.columns, targets.columns
     candidates = skew_join(
-        _signatures(probes.dropna().distinct(), max_distance, growths=(-1, 0, 1)),
-        _signatures(targets.dropna().distinct(), max_distance, growths=(0,)),
+        _signatures(probes, max_distance, growths=(-1, 0, 1)),
+        _signatures(targets, max_distance, growths=(0,)),
         ["_signature"],
     )
     distance = F.levenshtein(probe, target, max_distance).alias("distance")

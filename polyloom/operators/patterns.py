@@ -150,7 +150,7 @@ class Graph:
 
     def subjects(self, predicate: str, resource: str) -> DataFrame:
         """The distinct subjects ``s`` that have this edge to this resource."""
-        return self.links(predicate).where(F.col("dst") == self.iri(resource)).selectExpr("src AS s").distinct()
+        return self.edges(predicate).where(self._equals("o", resource)).select("s").distinct()
 
     def texts(self, predicate: str, lang: str | None = None) -> DataFrame:
         """``s`` and ``o`` of the predicate's literals, in one language or any, repeats included."""

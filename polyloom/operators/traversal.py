@@ -40,7 +40,7 @@ def _shortcut(links: DataFrame, reached: DataFrame, longest: int) -> DataFrame:
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
-    """For each ``node`` from which ``src -> dst`` edges lead to a goal: the nearest ``goal`` and its ``hops``.
+    """Each ``node`` from which ``src -> dst`` edges lead to a goal, with the nearest ``goal`` and ``hops``.
 
     ``goals`` has one column. Goals reach themselves in 0 hops, and ties go to the smallest goal.
 
@@ -50,8 +50,8 @@ def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """
     distinct = edges.where("src <> dst").selectExpr("src", "dst", "1L AS length").distinct()
     links, link_count = materialize_counting(distinct, "links")
-    starts = goals.toDF("node").dropna().distinct()
-    paths = materialize(starts.selectExpr("node", "0L AS hops", "node AS goal", "true AS unextended"), "paths")
+    starts = goals.toDF("node").selectExpr("node", "0L AS hops", "node AS goal", "true AS unextended")
+    paths = materialize(starts.dropna().distinct(), "paths")
 
     for passes in itertools.count(1):
         frontier = paths.where("unextended")

@@ -9,6 +9,8 @@ from polyloom.operators.joins import anti_join, skew_join
 
 # Up to this many patterns per key, trying each of them on a text costs less than cutting the text up.
 DIRECT_PATTERNS = 32
+# A text is cut up once per anchor length, so longer anchors are trimmed to a multiple of this.
+ANCHOR_STEP = 4
 
 
 def _occurs_in(text: Column, pattern: Column) -> Column:
@@ -18,9 +20,12 @@ def _occurs_in(text: Column, pattern: Column) -> Column:
     return F.when(pattern.contains("%") | pattern.contains("_"), like).otherwise(text.contains(pattern))
 
 
-def _longest_literal(pattern: Column) -> Column:
-    runs = F.transform(F.split(pattern, "[%_]"), lambda run: F.struct(F.length(run), run.alias("run")))
-    return F.array_max(runs)["run"]
+def _anchor(pattern: Column) -> Column:
+    """The pattern's longest run without wildcards, less a few characters at its end."""
+    runs = F.split(pattern, "[%_]")
+    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run).alias("n"), run.alias("run"))))
+    spare = F.when(longest["n"] > ANCHOR_STEP, longest["n"] % ANCHOR_STEP).otherwise(0)
+    return F.left(longest["run"], longest["n"] - spare)
 
 
 def without_pattern_match(
@@ -38,7 +43,7 @@ def without_pattern_match(
     rows = rows.withColumn("_text", text)
     patterns = patterns.select(*keys, pattern.alias("_pattern")).dropna().distinct()
     crowded = patterns.groupBy(*keys).count().where(F.col("count") > DIRECT_PATTERNS)
-    anchor = F.when(F.col("count").isNotNull(), _longest_literal(F.col("_pattern"))).otherwise("")
+    anchor = F.when(F.col("count").isNotNull(), _anchor(F.col("_pattern"))).otherwise("")
     anchored = skew_join(patterns, crowded, keys, "left").select(*keys, "_pattern", anchor.alias("_anchor"))
 
     widths = anchored.select(*keys, F.length("_anchor").alias("_width")).distinct()

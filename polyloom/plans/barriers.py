@@ -1,4 +1,4 @@
-"""Keep the optimizer from repeating expensive expressions."""
+"""Guards for the places where Spark misjudges how much work an expression is."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,15 @@ def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFram
     document or normalise a name once per mention. It does not do that with the output of a generator.
     """
     return rows.withColumn(name, F.explode(F.array(expression)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows over all cores before each is exploded into many. Spark sizes tasks by their input alone."""
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join a shuffle join. Spark estimates exploded rows to be as few as before exploding."""
+    return rows.hint("merge")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,7 @@ class Database:
         """Create the database if it is absent. One of that name at another location is an error."""
         location = files.qualified(spark, location)
         if spark.catalog.databaseExists(_identifier(name)):
-            found = spark.catalog.getDatabase(_identifier(name)).locationUri
+            found = unquote(spark.catalog.getDatabase(_identifier(name)).locationUri)
             if files.qualified(spark, found) != location:
                 raise ValueError(f"Database {name} already exists at {found}")
         else:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.plans.scratch import scratch_path, unique_name
+from polyloom.session import session_settings
 from polyloom.sources import files
 from polyloom.streaming.job import StreamJob, read_inbox
 
@@ -17,7 +18,9 @@ def replay(job: StreamJob, rows: DataFrame, deliveries: int = 3) -> DataFrame:
     spark = rows.sparkSession
     outbox, inbox = scratch_path(spark, "deliveries"), f"{job.location}/inbox"
     dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(outbox)
+    # With a file open for every delivery, tasks need not sort their rows first.
+    with session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(deliveries + 1)}):
+        dealt.write.partitionBy("delivery").parquet(outbox)
     for number in range(deliveries):
         delivery = f"{outbox}/delivery={number}"
         if files.exists(spark, delivery):

@@ -35,7 +35,7 @@ class AppendTable:
         return write_table(typed, f"{self.path}/{batch_id:012d}-batch")
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        """The newest snapshot, if any, and the batches after it; with ``before``, as that batch found them."""
+        """The newest snapshot and the batches after it; with ``before``, as that batch found them."""
         names = files.complete_folders(self.spark, self.path)
         names = [name for name in names if before is None or int(name.partition("-")[0]) < before]
         snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
@@ -60,7 +60,7 @@ class _FoldedTable(AppendTable):
         return self._fold(super().read())
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's changes. A snapshot only ever covers earlier batches, which can no longer repeat."""
+        """Store a batch's changes. A snapshot covers only earlier batches, which can no longer repeat."""
         earlier = self._live_folders(before=batch_id)
         if len(earlier) > BATCHES_PER_SNAPSHOT:
             write_table(self._fold(self._read_folders(earlier)), f"{self.path}/{batch_id - 1:012d}-snapshot")

@@ -23,7 +23,8 @@ def data_dir(scale: str) -> str:
 def _arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples, or dicts whose missing columns are null."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    records = [row if isinstance(row, dict) else dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    names = arrow_schema.names
+    records = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
     return pa.Table.from_pylist(records, arrow_schema)
 
 

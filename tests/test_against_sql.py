@@ -19,3 +19,13 @@ CASES = [
 def test_sample_tables(spark, query, sql):
     folder = data_dir("sf0.01")
     assert assert_matches_sql(query(spark, folder), sql, folder) > 0
+
+
+@pytest.mark.parametrize(("query", "sql"), CASES)
+def test_odd_tables(spark, odd_dir, query, sql):
+    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize(("query", "sql"), CASES)
+def test_empty_tables(spark, empty_dir, query, sql):
+    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
