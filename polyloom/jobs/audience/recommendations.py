@@ -1,27 +1,26 @@
 """Recommend performers to clients, and measure the result on later tickets."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.operators.joins import semi_join, union_all
-from polyloom.operators.recommend import Recommendations, recommend
+from polyloom.operators.joins import semi_join
+from polyloom.operators.recommend import best_offers, chart_offers
 from polyloom.plans.scratch import materialize, write_table
 
+_log = logging.getLogger(__name__)
 
-def _hit_report(history: DataFrame, later: DataFrame, lists: Recommendations) -> DataFrame:
+
+def _hit_report(history: DataFrame, later: DataFrame, **lists: DataFrame) -> DataFrame:
     """One row: the known clients who later saw a known performer new to them, and each list's hits."""
     discoveries = semi_join(semi_join(later, history, ["item"]), history, ["user"])
-    tables = {"seen": discoveries, "model": lists.personal, "baseline": lists.popular}
-    marks = union_all(rows.select("user", "item", F.lit(True).alias(name)) for name, rows in tables.items())
-    flags = [F.max(name).alias(name) for name in tables]
-    clients = marks.groupBy("user", "item").agg(*flags).where("seen").groupBy("user").agg(*flags)
-    return clients.agg(
-        F.count("*").alias("test_clients"),
-        F.count_if("model").alias("model_hits"),
-        F.count_if("baseline").alias("baseline_hits"),
-    )
+    for name, offers in lists.items():
+        marks = offers.select("user", "item", F.lit(True).alias(name))
+        discoveries = discoveries.join(marks, ["user", "item"], "left")
+    clients = discoveries.groupBy("user").agg(*[F.max(name).alias(name) for name in lists])
+    return clients.agg(F.count("*").alias("test_clients"), *[F.count_if(name).alias(name) for name in lists])
 
 
 def recommend_performers(
@@ -36,8 +35,12 @@ def recommend_performers(
     pairs = materialize(first_seen, "first_visits")
     history, later = pairs.where("known").drop("known"), pairs.where("NOT known").drop("known")
 
-    lists = recommend(history, n)
-    named = lists.personal.withColumnsRenamed({"user": "client", "item": "performer"})
-    stored = write_table(named, f"{output_dir}/recommendations")
-    report = _hit_report(history, later, Recommendations(stored.toDF(*lists.personal.columns), lists.popular))
-    return stored, write_table(report, f"{output_dir}/evaluation")
+    offers = chart_offers(history, n)
+    named = best_offers(offers, n).withColumnsRenamed({"user": "client", "item": "performer"})
+    recommendations = write_table(named, f"{output_dir}/recommendations")
+
+    recommended = recommendations.selectExpr("client AS user", "performer AS item")
+    report = _hit_report(history, later, model_hits=recommended, baseline_hits=offers.where("general"))
+    evaluation = write_table(report, f"{output_dir}/evaluation")
+    _log.info("Recommendations: %s", evaluation.first())
+    return recommendations, evaluation

@@ -1,11 +1,14 @@
 """Load the book files and write the reports. ``input_dir`` holds ``ebooks.csv`` and ``epublishing.csv``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.jobs.books import reports
 from polyloom.jobs.books.reports import SCHEMAS
 from polyloom.operators.joins import union_all
+from polyloom.plans.parallel import run_together
 from polyloom.plans.scratch import materialize
 from polyloom.sources import files
 from polyloom.sources.catalog import Database
@@ -28,10 +31,11 @@ def restore_files(landing_lines: DataFrame, input_dir: str) -> None:
 
 def load_tables(input_dir: str, target: Database) -> dict[str, DataFrame]:
     """Create both text tables if absent, replace their contents and return them. The files stay in place."""
+    tables = {}
     for name, schema in SCHEMAS.items():
-        target.create_table(name, schema, "csv", TEXT_TABLE_OPTIONS)
-        target.replace_rows(name, read_delimited(target.spark, f"{input_dir}/{name}.csv", schema))
-    return {name: target.read(name) for name in SCHEMAS}
+        rows = read_delimited(target.spark, f"{input_dir}/{name}.csv", schema)
+        tables[name] = target.load_table(name, schema, rows, file_format="csv", options=TEXT_TABLE_OPTIONS)
+    return tables
 
 
 def run_reports(
@@ -64,8 +68,8 @@ def run_reports(
         reports.count_per_publisher(epublishing, dialect),
         reports.published_by(ebooks, epublishing, publisher),
     ]
-    for path, rows in zip(paths.values(), results, strict=True):
-        write_delimited(rows, path, dialect, replace=replace)
+    write = partial(write_delimited, dialect=dialect, replace=replace)
+    run_together(spark, [partial(write, rows, path) for rows, path in zip(results, paths.values())])
     return union_all(
         read_lines(spark, path).select(F.lit(name).alias("folder"), F.col("content").alias("line"))
         for name, path in paths.items()

@@ -1,6 +1,7 @@
 """Load the catalogue into tables that satisfy every constraint."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,30 @@ from pyspark.sql import functions as F
 from polyloom.jobs.florist.schema import CATALOGUE, FOREIGN_KEYS
 from polyloom.operators.admission import ACCEPTED, accepted_rows, judge_rows
 from polyloom.operators.audits import key_columns
+from polyloom.operators.constraints import TableRules
 from polyloom.operators.joins import union_all
+from polyloom.plans.parallel import run_together
 from polyloom.sources.catalog import Database
 from polyloom.sources.tables import SCHEMAS
 
 
+def _outcomes(rules: TableRules, stored: DataFrame) -> DataFrame:
+    width = max(len(table.primary_key) for table in CATALOGUE)
+    key = key_columns(rules.primary_key, width)
+    return stored.select(F.lit(rules.name).alias("table_name"), *key, "outcome")
+
+
+def _store_accepted(target: Database, rules: TableRules, judged: DataFrame) -> DataFrame:
+    stored = target.load_table(rules.name, rules.ddl, accepted_rows(judged))
+    return _outcomes(rules, stored.withColumn("outcome", F.lit(ACCEPTED)))
+
+
+def _store_rejected(target: Database, rules: TableRules, judged: DataFrame) -> DataFrame:
+    columns = f"{SCHEMAS[rules.name]}, outcome string, reasons array<string>"
+    rejected = judged.where(F.col("outcome") != ACCEPTED)
+    return _outcomes(rules, target.load_table(f"{rules.name}_quarantine", columns, rejected))
+
+
 def load_catalogue(tables: Mapping[str, DataFrame], target: Database) -> DataFrame:
     """Replace the three tables with their accepted rows, and ``<table>_quarantine`` with the others.
 
@@ -20,16 +40,9 @@ def load_catalogue(tables: Mapping[str, DataFrame], target: Database) -> DataFra
     the table, key and outcome of every distinct row, read from what was stored.
     """
     judged = judge_rows(tables, CATALOGUE, FOREIGN_KEYS)
-    width = max(len(rules.primary_key) for rules in CATALOGUE)
-    ledger = []
-    for rules in CATALOGUE:
-        quarantine = f"{rules.name}_quarantine"
-        target.create_table(rules.name, rules.ddl)
-        target.replace_rows(rules.name, accepted_rows(judged[rules.name]))
-        target.create_table(quarantine, f"{SCHEMAS[rules.name]}, outcome string, reasons array<string>")
-        target.replace_rows(quarantine, judged[rules.name].where(F.col("outcome") != ACCEPTED))
-
-        row = [F.lit(rules.name).alias("table_name"), *key_columns(rules.primary_key, width)]
-        ledger.append(target.read(rules.name).select(*row, F.lit(ACCEPTED).alias("outcome")))
-        ledger.append(target.read(quarantine).select(*row, "outcome"))
-    return union_all(ledger)
+    writes = [
+        partial(store, target, rules, judged[rules.name])
+        for rules in CATALOGUE
+        for store in (_store_accepted, _store_rejected)
+    ]
+    return union_all(run_together(target.spark, writes))

@@ -8,6 +8,7 @@ from polyloom.jobs.graph.profiles import export_profiles, member_profiles
 from polyloom.jobs.laureates import entities, pages
 from polyloom.operators.patterns import Graph
 from polyloom.plans.history import Step, apply_steps, save_history
+from polyloom.plans.parallel import run_together
 from polyloom.plans.scratch import write_table
 
 # Profiles have no order of their own, so this says which match is the first.
@@ -66,9 +67,15 @@ def build_dataset(api_pages: DataFrame, graph: Graph, code: str, output_dir: str
 
     ``output_dir`` receives ``profiles`` (CSV), ``quarantine``, ``dataset`` (Parquet) and ``history.json``.
     """
-    profiles = export_profiles(graph, graph_category(code), f"{output_dir}/profiles")
-    records = pages.screen_records(api_pages, f"{output_dir}/quarantine")
+    spark, category = api_pages.sparkSession, graph_category(code)
+    profiles, records = run_together(
+        spark,
+        [
+            lambda: export_profiles(graph, category, f"{output_dir}/profiles"),
+            lambda: pages.screen_records(api_pages, f"{output_dir}/quarantine"),
+        ],
+    )
     enriched = clean_category(records, graph, code, DATASET_STEPS, profiles)
     dataset = write_table(enriched.select(DATASET_COLUMNS), f"{output_dir}/dataset")
-    save_history(dataset.sparkSession, f"{output_dir}/history.json", DATASET_STEPS)
+    save_history(spark, f"{output_dir}/history.json", DATASET_STEPS)
     return dataset

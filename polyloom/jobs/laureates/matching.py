@@ -1,5 +1,7 @@
 """Tolerant matching to human entities: candidate lists to check by hand, and a matcher learned from links."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from polyloom.operators.matcher import Matcher
 from polyloom.operators.patterns import Graph
 from polyloom.plans.scratch import materialize, write_table
 
+_log = logging.getLogger(__name__)
+
 
 def candidate_lists(records: DataFrame, graph: Graph, n: int) -> DataFrame:
     """Each laureate's ``n`` best candidate humans, with a score out of 100 and the evidence behind it.
@@ -60,4 +64,6 @@ def learn_matches(
     best = matcher.best_matches(candidates, threshold).withColumnRenamed("record", "person")
     matches = people.join(best, "person", "left").withColumn("held_out", held_out)
     matches = write_table(matches, f"{output_dir}/matches")
-    return matches, write_table(_accuracy_report(matches, links), f"{output_dir}/evaluation")
+    evaluation = write_table(_accuracy_report(matches, links), f"{output_dir}/evaluation")
+    _log.info("Entity matches: %s", evaluation.first())
+    return matches, evaluation

@@ -29,7 +29,8 @@ class OrderImport(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             self.quarantine.append(batch_id, documents.corrupt_lines(batch))
-            changes = self.collection.merge(batch_id, batch.where("identity IS NOT NULL"), -F.col("line_id"))
+            arrived = batch.where("identity IS NOT NULL")
+            changes = self.collection.merge(batch_id, arrived, -F.col("line_id"), ["country"])
         self.countries.add(batch_id, changes.selectExpr("country", "sign AS n"))
 
     def result(self) -> DataFrame:

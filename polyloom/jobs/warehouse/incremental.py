@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from polyloom.functions.numbers import percent
 from polyloom.jobs.warehouse.staging import ALBUM_RULES, QUARANTINE_SCHEMA
 from polyloom.operators.shares import with_totals
+from polyloom.plans.parallel import run_together
 from polyloom.sources.tables import SCHEMAS
 from polyloom.streaming.job import StreamJob
 from polyloom.streaming.tables import AppendTable, CountTable, KeyedTable
@@ -26,8 +27,15 @@ class AlbumUpsert(StreamJob):
         return self.albums.read().withColumn("release_year", F.year("rel_date"))
 
     def _merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self.quarantine.append(batch_id, ALBUM_RULES.invalid_rows(batch))
-        return self.albums.merge(batch_id, batch.where(ALBUM_RULES.is_valid()), F.col("change_no"))
+        valid, invalid = batch.where(ALBUM_RULES.is_valid()), ALBUM_RULES.invalid_rows(batch)
+        changes, _ = run_together(
+            self.spark,
+            [
+                lambda: self.albums.merge(batch_id, valid, F.col("change_no"), ["rel_date", "manager"]),
+                lambda: self.quarantine.append(batch_id, invalid),
+            ],
+        )
+        return changes
 
 
 class ManagerShares(AlbumUpsert):

@@ -5,6 +5,7 @@ from pyspark.sql.types import DateType, LongType, VarcharType
 
 from polyloom.operators.constraints import Field, TableRules
 from polyloom.operators.groups import latest_by
+from polyloom.plans.parallel import run_together
 from polyloom.sources.catalog import Database
 from polyloom.sources.tables import SCHEMAS
 
@@ -35,12 +36,14 @@ def stage_albums(database: Database, albums: DataFrame) -> DataFrame:
     The release year comes from a view, where it cannot drift from the release date.
     """
     newest = latest_by(albums.where(ALBUM_RULES.is_valid()), ALBUM_RULES.primary_key, "change_no")
-    database.create_table(STORED_TABLE, ALBUM_RULES.ddl)
-    database.replace_rows(STORED_TABLE, newest)
-
-    database.create_table(QUARANTINE_TABLE, QUARANTINE_SCHEMA)
-    database.replace_rows(QUARANTINE_TABLE, ALBUM_RULES.invalid_rows(albums))
-
+    rejected = ALBUM_RULES.invalid_rows(albums)
+    run_together(
+        database.spark,
+        [
+            lambda: database.load_table(STORED_TABLE, ALBUM_RULES.ddl, newest),
+            lambda: database.load_table(QUARANTINE_TABLE, QUARANTINE_SCHEMA, rejected),
+        ],
+    )
     stored = database.sql_name(STORED_TABLE)
     database.publish_view(STAGED_VIEW, f"SELECT *, year(rel_date) AS release_year FROM {stored}")
     return database.read(STAGED_VIEW)

@@ -1,6 +1,7 @@
 """Decide which rows of related tables can be stored together without breaking any constraint."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from polyloom.operators.constraints import ForeignKey, TableRules
 from polyloom.operators.joins import anti_join, mark_join
 from polyloom.operators.traversal import nearest_goal
+from polyloom.plans.parallel import run_together
 from polyloom.plans.scratch import materialize
 
 ACCEPTED = "accepted"
@@ -62,6 +64,23 @@ def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
     return _reject(marked, F.col("_lost"), "orphan", key.name).drop("_lost")
 
 
+def _judge_table(
+    rows: DataFrame, rules: TableRules, foreign_keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    own_keys = [key for key in foreign_keys if key.child == rules.name]
+    inward = [key for key in own_keys if key.parent == rules.name]
+    if sum(len(key.columns) for key in inward) > 1:
+        raise ValueError(f"Table {rules.name} refers to itself through more than one column")
+
+    judged = _judge_alone(rows, rules)
+    for key in own_keys:
+        if key not in inward:
+            judged = _reject_without_parent(judged, parents[key.parent], key)
+    for key in inward:
+        judged = _reject_broken_chains(judged, key)
+    return materialize(judged, f"{rules.name}_judged")
+
+
 def judge_rows(
     tables: Mapping[str, DataFrame], schema: Sequence[TableRules], foreign_keys: Sequence[ForeignKey]
 ) -> dict[str, DataFrame]:
@@ -71,20 +90,17 @@ def judge_rows(
     shares a unique key with another valid row, and since nothing says which is right, all are rejected.
     ``orphan``: it refers to no accepted row. Otherwise ``accepted``.
 
-    ``schema`` lists parents before their children. A table may refer to itself through one column.
+    Parents are judged before their children, and unrelated tables side by side. A table may refer to itself
+    through one column, but tables may not refer to each other in a circle.
     """
-    results = {}
-    for rules in schema:
-        own_keys = [key for key in foreign_keys if key.child == rules.name]
-        inward = [key for key in own_keys if key.parent == rules.name]
-        if sum(len(key.columns) for key in inward) > 1:
-            raise ValueError(f"Table {rules.name} refers to itself through more than one column")
-
-        judged = _judge_alone(tables[rules.name], rules)
-        for key in own_keys:
-            if key not in inward:
-                judged = _reject_without_parent(judged, results[key.parent], key)
-        for key in inward:
-            judged = _reject_broken_chains(judged, key)
-        results[rules.name] = materialize(judged, f"{rules.name}_judged")
+    results, waiting = {}, list(schema)
+    while waiting:
+        blocked = {key.child for key in foreign_keys if key.parent not in {key.child, *results}}
+        ready = [rules for rules in waiting if rules.name not in blocked]
+        if not ready:
+            raise ValueError(f"The parents of {sorted(blocked)} are missing or refer back to them")
+        work = [partial(_judge_table, tables[rules.name], rules, foreign_keys, results) for rules in ready]
+        judged = run_together(tables[ready[0].name].sparkSession, work)
+        results |= {rules.name: rows for rules, rows in zip(ready, judged)}
+        waiting = [rules for rules in waiting if rules.name in blocked]
     return results

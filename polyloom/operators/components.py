@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node joins the member of its neighbourhood that hashes lowest, and the graph is rewritten
-in terms of those leaders. The graph shrinks by a constant factor per pass whatever its diameter, so the
-passes are logarithmic in number and get cheaper. No neighbourhood or component is ever gathered in one task.
+In each pass every node joins a leader, a nearby node that hashes low, and the graph is rewritten in terms of
+the leaders. It shrinks by a constant factor per pass whatever its diameter, so the passes are logarithmic
+in number and get cheaper. No neighbourhood or component is ever gathered in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -13,9 +13,15 @@ from polyloom.plans.scratch import materialize, materialize_counting
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = links.selectExpr("explode(array(src, dst)) AS node", "src", "dst")
-    lots = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("leader")) for end in ("src", "dst")]
-    return ends.groupBy("node").agg(F.min(F.least(*lots))["leader"].alias("leader"))
+    """Each node's lowest neighbour or that one's lowest neighbour, whichever hashes lower.
+
+    Looking two steps ahead lets a hub and all its spokes agree on one leader in a single pass.
+    """
+    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+    lot = F.struct(F.xxhash64("other", F.lit(seed)).alias("hash"), "other")
+    lowest = ends.groupBy("node").agg(F.min(lot).alias("near"))
+    two_steps = skew_join(lowest.withColumn("via", F.col("near.other")), lowest.toDF("via", "far"), ["via"])
+    return two_steps.select("node", F.least("near", "far")["other"].alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

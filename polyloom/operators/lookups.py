@@ -14,11 +14,17 @@ from polyloom.functions.text import LIST_SEPARATOR
 from polyloom.operators.joins import skew_join
 
 
+def deciding_columns(order: Sequence[str], wanted: Sequence[str]) -> list[str]:
+    """The sort columns up to the last wanted one. Rows that tie on these agree in all that is wanted."""
+    ranked_by = list(dict.fromkeys([*order, *wanted]))
+    return ranked_by[: max(map(ranked_by.index, wanted)) + 1]
+
+
 def lookup_first(
     rows: DataFrame, others: DataFrame, key: str, *, columns: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Add ``columns`` from the first match in ``order``, nulls last. All come from that one row."""
-    ranking = nulls_last_key(*dict.fromkeys([*order, *columns]))
+    ranking = nulls_last_key(*deciding_columns(order, columns))
     first = others.where(F.length(key) > 0).groupBy(key).agg(F.min(ranking).alias("_first"))
     values = [F.col("_first")[name].alias(name) for name in columns]
     return skew_join(rows, first.select(key, *values), [key], "left")
@@ -32,9 +38,7 @@ def lookup_all(
     Values stand in the order of their first match. The text is null without a match, and empty if no
     match has a value.
     """
-    # Two different values are told apart at the value itself, so later sort columns need not be shuffled.
-    ranked_by = [*order, column]
-    ranking = nulls_last_key(*ranked_by[: ranked_by.index(column) + 1])
+    ranking = nulls_last_key(*deciding_columns(order, [column]))
     in_order = F.sort_array(F.collect_list("_first"))[column]
     matches = (
         others.where(F.length(key) > 0)

@@ -8,24 +8,16 @@ item holds a large share of it.
 A history is a table of distinct, non-null ``user, item`` rows.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.operators.joins import skew_join
+from polyloom.operators.joins import skew_join, union_all
 from polyloom.operators.ranking import first_rows, number_rows
 from polyloom.plans.scratch import materialize
 
-_EVERYONE = "everyone"
-
-
-@dataclass(frozen=True)
-class Recommendations:
-    """The model's lists, and as a baseline the unseen items with the most users."""
-
-    personal: DataFrame
-    popular: DataFrame
+# Learned communities have ids from 0 up. This one holds all users.
+_EVERYONE = -1
+BLOCK_SIZE = 1024
 
 
 def _vote(history: DataFrame, communities: DataFrame, voter: str, joiner: str) -> DataFrame:
@@ -43,48 +35,67 @@ def user_communities(history: DataFrame, refinements: int = 2) -> DataFrame:
     """
     weights = history.groupBy("item").agg(F.floor(1000 / F.ceil(F.log10(F.count("*") + 10))).alias("weight"))
     weighted = materialize(skew_join(history, weights, ["item"]), "weighted_history")
-    seeds = F.max(F.struct("weight", F.xxhash64("item").alias("community")))["community"]
-    users = weighted.groupBy("user").agg(seeds.alias("community"))
+    own_community = F.shiftrightunsigned(F.xxhash64("item"), 1).alias("community")
+    weightiest = F.max(F.struct("weight", own_community))["community"]
+    users = weighted.groupBy("user").agg(weightiest.alias("community"))
     for _ in range(refinements):
         users = _vote(weighted, _vote(weighted, users, "user", "item"), "item", "user")
-    return materialize(users, "user_communities")
+    return users
 
 
-def _best_unseen(history: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """For each ``user, community`` of ``members``: the ``n`` or more best unseen items, with their ``share``.
+def _charts(visits: DataFrame) -> DataFrame:
+    """Each community's items by falling number of ``fans``, at consecutive values of ``position``."""
+    fans = visits.groupBy("community", "item").agg(F.count("*").alias("fans"))
+    return materialize(number_rows(fans, ["community", F.desc("fans"), "item"], "position"), "charts")
 
-    A user who has seen ``k`` items finds them within the first ``k + n`` places of the community's chart,
-    so only those are fetched, by position. Charts are numbered in one distributed sort.
+
+def _unseen_positions(members: DataFrame, visits: DataFrame, charts: DataFrame, n: int) -> DataFrame:
+    """Per ``user`` and ``community``, the first ``n`` chart positions that the user has not seen.
+
+    With ``k`` items seen, they lie within the chart's first ``k + n`` positions, the user's ``horizon``.
+    That stretch is searched in blocks, so a user who has seen nearly everything is not handled by one task.
     """
-    fans = skew_join(history, members, ["user"]).groupBy("community", "item").agg(F.count("*").alias("fans"))
-    charts = materialize(number_rows(fans, ["community", F.desc("fans"), "item"], "position"), "charts")
-    spans = charts.groupBy("community").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    spans = spans.join(members.groupBy("community").agg(F.count("*").alias("size")), "community")
+    blocks = members.withColumn("block", F.explode(F.sequence("first", "horizon", F.lit(BLOCK_SIZE))))
+    seen = skew_join(visits, charts.drop("fans"), ["community", "item"]).where("position <= horizon")
+    seen = seen.withColumn("block", F.expr(f"position - (position - first) % {BLOCK_SIZE}"))
+
+    in_block = F.sequence("block", F.least("horizon", F.col("block") + (BLOCK_SIZE - 1)))
+    unseen = F.slice(F.array_except(in_block, F.collect_list("position")), 1, n)
+    searched = union_all([blocks, seen]).groupBy("user", "community", "horizon", "block")
+    positions = searched.agg(unseen.alias("position")).withColumn("position", F.explode("position"))
+    return first_rows(positions, n, ["user", "community"], ["position"])
 
-    seen = history.groupBy("user").agg(F.count("*").alias("seen"))
-    wanted = skew_join(members.join(seen, "user"), spans, ["community"]).select(
-        "user",
-        "size",
-        F.explode(F.sequence("first", F.least("last", F.expr(f"first + seen + {n - 1}")))).alias("position"),
-    )
-    offered = skew_join(wanted, charts, ["position"]).join(history, ["user", "item"], "left_anti")
-    return offered.select("user", "community", "item", (F.col("fans") / F.col("size")).alias("share"))
 
+def chart_offers(history: DataFrame, n: int) -> DataFrame:
+    """Each user's ``n`` best unseen items from two charts: their community's, and the ``general`` one.
+
+    ``share`` is the fraction of that chart's users who have seen the item. The general offers alone are the
+    popularity baseline, with ties going to the smaller item.
+    """
+    seen_counts = history.groupBy("user").agg(F.count("*").alias("seen"))
+    users = materialize(user_communities(history).join(seen_counts, "user"), "users")
+    both = F.explode(F.array("community", F.lit(_EVERYONE)))
+    charts = _charts(skew_join(history, users, ["user"]).withColumn("community", both))
 
-def _top(offers: DataFrame, n: int) -> DataFrame:
-    best = offers.groupBy("user", "item").agg(F.max("score").alias("score"))
-    return first_rows(best, n, ["user"], [F.desc("score"), "item"]).select("user", "place", "item", "score")
+    members = users.withColumn("community", both)
+    spans = charts.groupBy("community").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    horizon = F.least("last", F.col("first") + F.col("seen") + (n - 1))
+    members = skew_join(members, spans, ["community"]).withColumn("horizon", horizon)
+    positions = _unseen_positions(members, skew_join(history, members, ["user"]), charts, n)
+
+    sizes = users.withColumn("community", both).groupBy("community").count()
+    items = skew_join(charts, sizes, ["community"]).selectExpr(
+        "position", "item", "fans / count AS share", f"community = {_EVERYONE} AS general"
+    )
+    return materialize(skew_join(positions.select("user", "position"), items, ["position"]), "offers")
 
 
-def recommend(history: DataFrame, n: int) -> Recommendations:
-    """Each ``user``'s ``n`` best unseen items, or all if there are fewer: ``place``, ``item``, ``score``.
+def best_offers(offers: DataFrame, n: int) -> DataFrame:
+    """Merge the two charts' offers into ``user``, ``place``, ``item`` and ``score``, ``n`` rows per user.
 
-    An item from the user's community scores 1 plus the share of the community that has seen it. Where the
-    community runs out, generally popular items follow, scored by their share of all users.
+    A community offer scores 1 plus its share, so general offers only fill up where the community runs out.
     """
-    both = F.explode(F.array(F.col("community").cast("string"), F.lit(_EVERYONE)))
-    members = user_communities(history).withColumn("community", both)
-    offers = materialize(_best_unseen(history, members, n), "offers")
-    general = F.col("community") == _EVERYONE
-    scored = offers.withColumn("score", F.col("share") + F.when(general, 0).otherwise(1))
-    return Recommendations(personal=_top(scored, n), popular=_top(scored.where(general), n))
+    score = F.col("share") + F.when(F.col("general"), 0).otherwise(1)
+    # A user has at most 2n offers, so one shuffle by user serves both the merge and the ranking.
+    merged = offers.repartition("user").groupBy("user", "item").agg(F.max(score).alias("score"))
+    return first_rows(merged, n, ["user"], [F.desc("score"), "item"]).select("user", "place", "item", "score")

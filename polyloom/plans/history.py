@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.names import full_name, name_key
-from polyloom.operators.lookups import lookup_all, lookup_first
+from polyloom.operators.lookups import deciding_columns, lookup_all, lookup_first
 from polyloom.operators.reconcile import add_properties, reconcile
 from polyloom.plans.barriers import with_column_once
 from polyloom.sources import files
@@ -41,8 +41,15 @@ def _name_key(rows: DataFrame, source: str, *, column: str) -> DataFrame:
     return with_column_once(rows, column, name_key(source))
 
 
-def _first_match(rows: DataFrame, source: str, *, table: DataFrame, name_column: str, **options) -> DataFrame:
-    return lookup_first(rows, _name_key(table, name_column, column=source), source, **options)
+def _first_match(
+    rows: DataFrame, source: str, *, table: DataFrame, name_column: str, columns: list[str], order: list[str]
+) -> DataFrame:
+    needed = deciding_columns(order, [*columns, name_column])
+    if len(needed) < len(table.columns):
+        # Asking for distinct rows lets Spark drop the outer joins that only feed the other columns.
+        table = table.select(needed).distinct()
+    keyed = _name_key(table, name_column, column=source)
+    return lookup_first(rows, keyed, source, columns=columns, order=order)
 
 
 def _all_matches(rows: DataFrame, source: str, *, table: DataFrame, name_column: str, **options) -> DataFrame:

@@ -72,6 +72,12 @@ class Database:
         """Replace a table's contents, taking its columns from ``rows`` by name."""
         rows.select(*self.read(name).columns).write.insertInto(self.sql_name(name), overwrite=True)
 
+    def load_table(self, name: str, columns: str, rows: DataFrame, **storage) -> DataFrame:
+        """Declare a table if it is absent, replace its contents, and return it."""
+        self.create_table(name, columns, **storage)
+        self.replace_rows(name, rows)
+        return self.read(name)
+
     def publish_view(self, name: str, query: str) -> None:
         """Create or replace a view. Only its text is stored, so every read sees the current tables."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(name)} AS {query}")

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from polyloom.session import session_settings
 
@@ -20,7 +21,17 @@ _STATE_DEFAULTS = {
 }
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema, max_batch_bytes: int = 64 << 30) -> DataFrame:
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every shuffle partition opens a store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
+
+
+def read_inbox(
+    spark: SparkSession, inbox: str, schema: str | StructType, max_batch_bytes: int = 64 << 30
+) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``inbox``, a bounded amount per micro-batch."""
     reader = spark.readStream.schema(schema)
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes).parquet(inbox)
@@ -58,8 +69,7 @@ class StreamJob(ABC):
         """Poll at an ``interval`` such as ``"1 minute"``, or without one stop when the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_adaptively)
-        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, _state_settings(self.spark)):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:

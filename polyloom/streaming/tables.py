@@ -102,31 +102,35 @@ class KeyedTable(_FoldedTable):
         sign = F.when(present, 1).otherwise(-1)
         self.append(batch_id, rows.withColumns({"batch_id": F.lit(batch_id), "sign": sign}))
 
-    def merge(self, batch_id: int, rows: DataFrame, version: Column) -> DataFrame:
+    def merge(self, batch_id: int, rows: DataFrame, version: Column, counted: Sequence[str]) -> DataFrame:
         """Let each non-null key keep its highest ``version``, and return the changes this made.
 
-        Late and re-sent rows change nothing. A newer row yields itself and, with sign -1, the row it
-        displaces, so summing the signs keeps any count over the table current.
+        Late and re-sent rows change nothing. A newer row yields itself and, with sign -1, the keys and the
+        ``counted`` columns of the row it displaces, so summing the signs keeps counts by those columns
+        current. Of the stored rows, only these columns and the version are read.
         """
-        arrived = rows.select(*self.columns, F.lit(False).alias("_stored"))
-        history = self._read_folders(self._live_folders(before=batch_id))
-        touched = history.join(arrived.select(*self.keys).distinct(), self.keys, "left_semi")
-        stored = self._fold(touched).select(*self.columns, F.lit(True).alias("_stored"))
-
-        def change(sign: int) -> Column:
-            return F.struct(*self.columns, "_stored", F.lit(sign).alias("sign"))
-
-        changes = (
-            stored.union(arrived)
+        arrived = latest_by(rows.select(*self.columns), self.keys, version)
+        leaving = F.struct(version.alias("_version"), *counted)
+        stored = (
+            self._read_folders(self._live_folders(before=batch_id))
+            .where("sign = 1")
+            .join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
             .groupBy(*self.keys)
-            .agg(
-                F.max_by(change(1), F.struct(version, "_stored")).alias("_winner"),
-                F.first(F.when(F.col("_stored"), change(-1)), ignorenulls=True).alias("_displaced"),
-            )
-            .where("NOT _winner._stored")
-            .select(F.inline(F.array("_winner", "_displaced")), F.lit(batch_id).alias("batch_id"))
+            .agg(F.max(leaving).alias("_stored"))
         )
-        return self.append(batch_id, changes.where("sign IS NOT NULL"))
+        winners = arrived.join(stored, self.keys, "left").where(
+            F.col("_stored").isNull() | (version > F.col("_stored._version"))
+        )
+
+        signs = F.when(F.col("_stored").isNull(), F.lit([1])).otherwise(F.lit([1, -1]))
+        displaced = {name: F.col("_stored")[name] for name in counted}
+        values = {
+            name: F.when(F.col("sign") == 1, F.col(name)).otherwise(displaced.get(name))
+            for name in self.columns
+            if name not in self.keys
+        }
+        changes = winners.withColumn("sign", F.explode(signs)).withColumns(values)
+        return self.append(batch_id, changes.withColumn("batch_id", F.lit(batch_id)))
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         return latest_by(changes, self.keys, F.struct("batch_id", "sign")).where("sign = 1")

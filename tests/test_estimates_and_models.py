@@ -14,6 +14,7 @@ from polyloom.jobs.graph.store import read_graph
 from polyloom.jobs.laureates import queries as laureates
 from polyloom.jobs.laureates.check_sql import KNOWN_LINKS, LAUREATE_IMPORT, LAUREATE_RECONCILE
 from polyloom.jobs.laureates.matching import learn_matches
+from polyloom.operators import recommend
 from polyloom.operators.patterns import Graph
 from polyloom.sources.tables import read_table
 from tests.support import connect, data_dir, rows_of
@@ -48,7 +49,9 @@ def test_age_quantiles_have_the_right_rank(spark, folder):
             assert bisect.bisect_right(ages[performer], age) >= (fraction - 0.01) * count
 
 
-def test_recommendations_are_unseen_complete_and_beat_popularity(spark, folder, odd_dir, tmp_path):
+def test_recommendations_are_unseen_whole_and_beat_popularity(spark, folder, odd_dir, tmp_path, monkeypatch):
+    # Tiny blocks make ordinary clients span several, as only the busiest would otherwise.
+    monkeypatch.setattr(recommend, "BLOCK_SIZE", 4)
     attendances = read_table(spark, folder, "attendances")
     seen, later = defaultdict(set), defaultdict(set)
     tickets = attendances.select("client", "performer", "concert_date").dropna()

@@ -75,7 +75,7 @@ def test_merges_ignore_late_rows_and_snapshots_change_no_result(spark, tmp_path,
     ]
     changed = []
     for batch_id in [0, 1, 2, 3, 3]:
-        changes = items.merge(batch_id, frame(spark, schema, batches[batch_id]), F.col("version"))
+        changes = items.merge(batch_id, frame(spark, schema, batches[batch_id]), F.col("version"), ["colour"])
         colours.add(batch_id, changes)
         changed.append(changes.count())
 
