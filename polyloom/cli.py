@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.jobs.audience.recommendations import recommend_performers
@@ -26,7 +27,8 @@ from polyloom.plans.scratch import release_scratch
 from polyloom.session import build_session
 from polyloom.sources.catalog import Database
 from polyloom.sources.delimited import DATAFLOW_DIALECT, TABLE_DIALECT
-from polyloom.sources.landing import read_numbered_lines
+from polyloom.sources.landing import read_numbered_lines, read_saved_responses
+from polyloom.sources.outputs import OutputFolder, write_table
 from polyloom.sources.tables import SCHEMAS, read_table, read_tables
 from polyloom.streaming.job import read_inbox
 
@@ -48,11 +50,17 @@ def _parameters(query: Callable) -> dict[str, object]:
     return {name: found.default for name, found in list(inspect.signature(query).parameters.items())[2:]}
 
 
-def _parse_settings(query: Callable, settings: Sequence[str]) -> dict[str, object]:
-    """Read each ``name=value`` as text, an ISO date or JSON, as the parameter's default suggests."""
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
+def _parse_settings(query: Callable, settings: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Read each value as text, an ISO date or JSON, as the parameter's default suggests."""
     defaults, values = _parameters(query), {}
-    for setting in settings:
-        name, _, text = setting.partition("=")
+    for name, text in settings:
         if name not in defaults:
             raise ValueError(f"{query.__name__} has no parameter {name!r}; it has {sorted(defaults)}")
         parse = {str: str, date: date.fromisoformat}.get(type(defaults[name]), json.loads)
@@ -71,11 +79,15 @@ def _list_queries() -> None:
             print(f"  {name}{parameters}: {inspect.getdoc(query)}")
 
 
+def _output(args: argparse.Namespace) -> OutputFolder:
+    return OutputFolder(args.output, args.replace)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     result = all_queries()[args.name](spark, args.data, **args.parameters)
     if not args.output:
         return result
-    result.write.parquet(args.output)
+    write_table(result, args.output)
     return None
 
 
@@ -93,33 +105,36 @@ def _books(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     lines = run_reports(
         spark,
         args.input,
-        args.output,
+        _output(args),
         listed_year=args.listed_year,
         counted_year=args.counted_year,
         publisher=args.publisher,
-        replace=args.replace,
         dialect=_DIALECTS[args.dialect],
     )
     return lines.groupBy("folder").count().orderBy("folder")
 
 
 def _orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return import_orders(read_numbered_lines(spark, args.input), args.output).groupBy().count()
+    return import_orders(read_numbered_lines(spark, args.input), _output(args)).groupBy().count()
 
 
 def _laureates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    pages, graph = read_table(spark, args.data, "laureate_pages"), read_graph(spark, args.data)
-    return build_dataset(pages, graph, args.category, args.output).groupBy("status").count()
+    if args.responses:
+        pages = read_saved_responses(spark, args.responses)
+    else:
+        pages = read_table(spark, args.data, "laureate_pages")
+    dataset = build_dataset(pages, read_graph(spark, args.data), args.category, _output(args))
+    return dataset.groupBy("status").count()
 
 
 def _match_entities(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    _, evaluation = learn_matches(read_graph(spark, args.data), args.output)
+    _, evaluation = learn_matches(read_graph(spark, args.data), _output(args))
     return evaluation
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     attendances = read_table(spark, args.data, "attendances")
-    _, evaluation = recommend_performers(attendances, args.cutoff, args.count, args.output)
+    _, evaluation = recommend_performers(attendances, args.cutoff, args.count, _output(args))
     return evaluation
 
 
@@ -138,11 +153,13 @@ def _build_parser() -> argparse.ArgumentParser:
         "input": "file or folder to read",
         "output": "folder to write to",
     }
+    assignments = {"action": "append", "default": [], "type": _assignment, "metavar": "NAME=VALUE"}
 
     def command(name: str, run: Callable, summary: str, *required: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         sub.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+        sub.add_argument("--conf", **assignments, help="a Spark setting, such as spark.master")
         for location in required:
             sub.add_argument(f"--{location}", required=True, help=locations[location])
         return sub
@@ -151,7 +168,7 @@ def _build_parser() -> argparse.ArgumentParser:
 
     sub = command("query", _query, "run a query by name", "data")
     sub.add_argument("name", help="one of the names that 'list' prints")
-    sub.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="set a parameter")
+    sub.add_argument("--set", **assignments, help="set a parameter")
     sub.add_argument("--output", help="write the result to this new Parquet folder instead of printing it")
 
     sub = command("warehouse", _warehouse, "stage the albums and publish the views", "data", "output")
@@ -165,12 +182,12 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--counted-year", type=int, required=True)
     sub.add_argument("--publisher", required=True)
     sub.add_argument("--dialect", choices=_DIALECTS, default="table")
-    sub.add_argument("--replace", action="store_true", help="replace existing report folders")
 
     command("orders", _orders, "import files of JSON order documents", "input", "output")
 
     sub = command("laureates", _laureates, "build one category's enriched dataset", "data", "output")
     sub.add_argument("--category", choices=CATEGORIES, required=True)
+    sub.add_argument("--responses", help="folder of saved API responses to use instead of the pages table")
 
     command("match-entities", _match_entities, "learn to match people to entities", "data", "output")
 
@@ -182,6 +199,9 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=_STREAM_JOBS)
     sub.add_argument("--data", help="folder with the tables that ticket-validation checks against")
     sub.add_argument("--interval", help="keep polling, say every '1 minute', instead of catching up once")
+
+    for name in ("books", "orders", "laureates", "match-entities", "recommend"):
+        commands.choices[name].add_argument("--replace", action="store_true", help="replace earlier outputs")
     return parser
 
 
@@ -202,10 +222,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         except ValueError as error:
             parser.error(str(error))
 
-    spark = build_session()
+    spark = build_session(settings=dict(args.conf))
     try:
         result = args.run(spark, args)
         if result is not None:
             result.show(args.rows, truncate=80)
+    except FileExistsError as error:
+        advice = "pass --replace or choose" if "replace" in args else "choose"
+        parser.exit(1, f"polyloom: output exists already: {error}; {advice} another --output\n")
+    except FileNotFoundError as error:
+        parser.exit(1, f"polyloom: input not found: {error}\n")
+    except AnalysisException as error:
+        parser.exit(1, f"polyloom: {error}\n")
     finally:
         release_scratch(spark)

@@ -1,5 +1,8 @@
 """Exact percentages and strict number parsing."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -25,3 +28,8 @@ def parse_integer(text: Column, data_type: DataType | str = "int") -> Column:
 def parse_number(text: Column) -> Column:
     """ASCII digits with optional sign, fraction and exponent as a double, else null."""
     return F.regexp_extract(text, _NUMBER, 0).try_cast("double")
+
+
+def list_literal(values: Sequence, data_type: str) -> Column:
+    """A long or nested list of numbers as one constant; ``lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)

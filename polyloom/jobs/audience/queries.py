@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from polyloom.jobs.audience import profile
 from polyloom.jobs.audience.recommendations import recommend_performers
 from polyloom.jobs.audience.streams import DailyTickets, LoyalClients, TicketValidation
-from polyloom.plans.scratch import scratch_path
+from polyloom.plans.scratch import scratch_output, scratch_path
 from polyloom.sources.tables import parties_of_kind, read_table, read_tables
 from polyloom.streaming.replay import replay
 
@@ -43,8 +43,8 @@ def performer_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1), n: int = 5
 ) -> DataFrame:
     """Per client: the unseen performers they are likeliest to see next, learned from before the cutoff."""
-    attendances = read_table(spark, data_dir, "attendances")
-    recommendations, _ = recommend_performers(attendances, cutoff, n, scratch_path(spark, "recommendations"))
+    attendances, output = read_table(spark, data_dir, "attendances"), scratch_output(spark, "recommendations")
+    recommendations, _ = recommend_performers(attendances, cutoff, n, output)
     return recommendations
 
 

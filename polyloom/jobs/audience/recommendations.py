@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from polyloom.operators.joins import semi_join
 from polyloom.operators.recommend import best_offers, chart_offers
-from polyloom.plans.scratch import materialize, write_table
+from polyloom.plans.scratch import materialize
+from polyloom.sources.outputs import OutputFolder
 
 _log = logging.getLogger(__name__)
 
@@ -24,7 +25,7 @@ def _hit_report(history: DataFrame, later: DataFrame, **lists: DataFrame) -> Dat
 
 
 def recommend_performers(
-    attendances: DataFrame, cutoff: date, n: int, output_dir: str
+    attendances: DataFrame, cutoff: date, n: int, output: OutputFolder
 ) -> tuple[DataFrame, DataFrame]:
     """Learn from concerts before ``cutoff``; write and return the recommendations and their evaluation.
 
@@ -37,10 +38,10 @@ def recommend_performers(
 
     offers = chart_offers(history, n)
     named = best_offers(offers, n).withColumnsRenamed({"user": "client", "item": "performer"})
-    recommendations = write_table(named, f"{output_dir}/recommendations")
+    recommendations = output.write_table("recommendations", named)
 
     recommended = recommendations.selectExpr("client AS user", "performer AS item")
     report = _hit_report(history, later, model_hits=recommended, baseline_hits=offers.where("general"))
-    evaluation = write_table(report, f"{output_dir}/evaluation")
+    evaluation = output.write_table("evaluation", report)
     _log.info("Recommendations: %s", evaluation.first())
     return recommendations, evaluation

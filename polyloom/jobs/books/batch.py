@@ -20,6 +20,7 @@ from polyloom.sources.delimited import (
     read_lines,
     write_delimited,
 )
+from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.tables import lines_of_file
 
 
@@ -41,20 +42,19 @@ def load_tables(input_dir: str, target: Database) -> dict[str, DataFrame]:
 def run_reports(
     spark: SparkSession,
     input_dir: str,
-    output_dir: str,
+    output: OutputFolder,
     *,
     listed_year: int,
     counted_year: int,
     publisher: str,
-    replace: bool,
     dialect: Dialect = TABLE_DIALECT,
 ) -> DataFrame:
     """Parse both files once, write the four report folders, and return each ``folder`` and ``line``.
 
-    Without ``replace``, any existing report folder stops the run before anything is written.
+    Unless the output may be replaced, any existing report folder stops the run before anything is written.
     """
-    paths = {name: f"{output_dir}/{name}" for name in ("query1", "query2", "query3", "query4")}
-    taken = [path for path in paths.values() if not replace and files.exists(spark, path)]
+    paths = {name: output.path(name) for name in ("query1", "query2", "query3", "query4")}
+    taken = [path for path in paths.values() if not output.replace and files.exists(spark, path)]
     if taken:
         raise FileExistsError(", ".join(taken))
 
@@ -68,7 +68,7 @@ def run_reports(
         reports.count_per_publisher(epublishing, dialect),
         reports.published_by(ebooks, epublishing, publisher),
     ]
-    write = partial(write_delimited, dialect=dialect, replace=replace)
+    write = partial(write_delimited, dialect=dialect, replace=output.replace)
     run_together(spark, [partial(write, rows, path) for rows, path in zip(results, paths.values())])
     return union_all(
         read_lines(spark, path).select(F.lit(name).alias("folder"), F.col("content").alias("line"))

@@ -7,7 +7,15 @@ from polyloom.jobs.books import batch, reports
 from polyloom.operators.joins import union_all
 from polyloom.plans.scratch import scratch_path
 from polyloom.sources.catalog import Database
-from polyloom.sources.delimited import DATAFLOW_DIALECT, parse_lines, read_delimited, write_delimited
+from polyloom.sources.delimited import (
+    DATAFLOW_DIALECT,
+    TABLE_DIALECT,
+    Dialect,
+    parse_lines,
+    read_delimited,
+    write_delimited,
+)
+from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.tables import lines_of_file, read_table
 
 LISTED_YEAR = 2000
@@ -36,10 +44,15 @@ def _restored_files(spark: SparkSession, data_dir: str) -> str:
     return input_dir
 
 
-def _run_batch(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    locations = _restored_files(spark, data_dir), scratch_path(spark, "book_reports")
+def _run_batch(spark: SparkSession, data_dir: str, dialect: Dialect, replace: bool) -> DataFrame:
     return batch.run_reports(
-        spark, *locations, listed_year=LISTED_YEAR, counted_year=COUNTED_YEAR, publisher=PUBLISHER, **options
+        spark,
+        _restored_files(spark, data_dir),
+        OutputFolder(scratch_path(spark, "book_reports"), replace),
+        listed_year=LISTED_YEAR,
+        counted_year=COUNTED_YEAR,
+        publisher=PUBLISHER,
+        dialect=dialect,
     )
 
 
@@ -51,12 +64,12 @@ def book_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four reports, replacing earlier ones, and return their lines."""
-    return _run_batch(spark, data_dir, replace=True)
+    return _run_batch(spark, data_dir, TABLE_DIALECT, replace=True)
 
 
 def book_reports_dataflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all four reports as a dataflow script would: into new folders, with empty fields as null."""
-    return _run_batch(spark, data_dir, replace=False, dialect=DATAFLOW_DIALECT)
+    return _run_batch(spark, data_dir, DATAFLOW_DIALECT, replace=False)
 
 
 def books_of_year(spark: SparkSession, data_dir: str, year: int = LISTED_YEAR) -> DataFrame:

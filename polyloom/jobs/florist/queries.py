@@ -8,7 +8,7 @@ from polyloom.jobs.florist import planning, upkeep
 from polyloom.jobs.florist.load import load_catalogue
 from polyloom.jobs.florist.schema import CATALOGUE, FOREIGN_KEYS, TABLE_NAMES
 from polyloom.operators import audits
-from polyloom.plans.scratch import scratch_path
+from polyloom.plans.scratch import scratch_output
 from polyloom.sources.catalog import Database
 from polyloom.sources.tables import read_table, read_tables
 
@@ -37,21 +37,21 @@ def florist_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def bouquet_delete_cascade(spark: SparkSession, data_dir: str, cutoff: date = date(2020, 1, 1)) -> DataFrame:
     """Delete expired bouquets and return the composition rows that remain."""
     tables = read_tables(spark, data_dir, *TABLE_NAMES)
-    return upkeep.delete_expired_bouquets(tables, cutoff, scratch_path(spark, "catalogue"))["bunches"]
+    return upkeep.delete_expired_bouquets(tables, cutoff, scratch_output(spark, "catalogue"))["bunches"]
 
 
 def flower_delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the flowers that no bouquet uses and return the rest, with deleted substitutes cleared."""
     tables = read_tables(spark, data_dir, *TABLE_NAMES)
     unused = upkeep.unused_flowers(tables)
-    return upkeep.delete_flowers(tables, unused, scratch_path(spark, "catalogue"))["flowers"]
+    return upkeep.delete_flowers(tables, unused, scratch_output(spark, "catalogue"))["flowers"]
 
 
 def flower_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask to delete each season's flowers, and report which requests bouquets block."""
     tables = read_tables(spark, data_dir, *TABLE_NAMES)
-    output_dir = scratch_path(spark, "delete_requests")
-    return upkeep.process_delete_requests(tables, tables["flowers"], "temporada", output_dir)
+    output = scratch_output(spark, "delete_requests")
+    return upkeep.process_delete_requests(tables, tables["flowers"], "temporada", output)
 
 
 def underpriced_bouquets(spark: SparkSession, data_dir: str) -> DataFrame:

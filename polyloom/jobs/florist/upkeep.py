@@ -9,26 +9,25 @@ from pyspark.sql import functions as F
 from polyloom.jobs.florist.schema import FOREIGN_KEYS
 from polyloom.operators.deletes import delete_by_key
 from polyloom.operators.joins import anti_join, semi_join, skew_join
-from polyloom.plans.scratch import write_table
-from polyloom.sources.tables import table_path
+from polyloom.sources.outputs import OutputFolder
 
 Tables = Mapping[str, DataFrame]
 
 
-def _write(tables: Tables, output_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {**tables, **{name: write_table(tables[name], table_path(output_dir, name)) for name in names}}
+def _write(tables: Tables, output: OutputFolder, *names: str) -> dict[str, DataFrame]:
+    return {**tables, **{name: output.write_table(f"{name}.parquet", tables[name]) for name in names}}
 
 
-def delete_expired_bouquets(tables: Tables, cutoff: date, output_dir: str) -> dict[str, DataFrame]:
+def delete_expired_bouquets(tables: Tables, cutoff: date, output: OutputFolder) -> dict[str, DataFrame]:
     """Delete the bouquets whose availability ended before ``cutoff``, and their composition with them."""
     expired = tables["bouquets"].where(F.col("disponible_hasta") < F.lit(cutoff)).select("referencia")
-    return _write(delete_by_key(tables, FOREIGN_KEYS, "bouquets", expired), output_dir, "bouquets", "bunches")
+    return _write(delete_by_key(tables, FOREIGN_KEYS, "bouquets", expired), output, "bouquets", "bunches")
 
 
-def delete_flowers(tables: Tables, names: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+def delete_flowers(tables: Tables, names: DataFrame, output: OutputFolder) -> dict[str, DataFrame]:
     """Delete flowers and clear them as substitutes. If any is in a bouquet, raise and write nothing."""
     remaining = delete_by_key(tables, FOREIGN_KEYS, "flowers", names.select("nombre_flor"))
-    return _write(remaining, output_dir, "flowers")
+    return _write(remaining, output, "flowers")
 
 
 def unused_flowers(tables: Tables) -> DataFrame:
@@ -37,16 +36,18 @@ def unused_flowers(tables: Tables) -> DataFrame:
     return anti_join(tables["flowers"].select("nombre_flor"), used, ["nombre_flor"])
 
 
-def process_delete_requests(tables: Tables, requests: DataFrame, request: str, output_dir: str) -> DataFrame:
+def process_delete_requests(
+    tables: Tables, requests: DataFrame, request: str, output: OutputFolder
+) -> DataFrame:
     """Judge many requests to delete flowers at once, carry out the granted ones, and return the verdicts.
 
     ``requests`` pairs a ``request`` column with a ``nombre_flor``. Each request is judged alone against the
-    unchanged tables, and one flower in use refuses all of it. ``output_dir`` receives the verdicts, the
+    unchanged tables, and one flower in use refuses all of it. ``output`` receives the verdicts, the
     composition rows that block each refused request, and the new flowers table.
     """
     wanted = requests.select(request, F.col("nombre_flor").alias("flor"))
     wanted = wanted.where(F.col(request).isNotNull()).distinct()
-    blocking_rows = write_table(skew_join(tables["bunches"], wanted, ["flor"]), f"{output_dir}/blocking_rows")
+    blocking_rows = output.write_table("blocking_rows", skew_join(tables["bunches"], wanted, ["flor"]))
     verdicts = (
         wanted.join(blocking_rows.groupBy(request, "flor").count(), [request, "flor"], "left")
         .groupBy(request)
@@ -57,6 +58,6 @@ def process_delete_requests(tables: Tables, requests: DataFrame, request: str, o
         )
         .withColumn("refused", F.col("blocking_rows") > 0)
     )
-    verdicts = write_table(verdicts, f"{output_dir}/verdicts")
-    delete_flowers(tables, semi_join(requests, verdicts.where("NOT refused"), [request]), output_dir)
+    verdicts = output.write_table("verdicts", verdicts)
+    delete_flowers(tables, semi_join(requests, verdicts.where("NOT refused"), [request]), output)
     return verdicts

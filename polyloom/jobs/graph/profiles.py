@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from polyloom.functions.numbers import percent
 from polyloom.operators.joins import semi_join, skew_join, union_all
 from polyloom.operators.patterns import Graph, OptionalGroup, in_language, optional
+from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.quoted_csv import exchange_as_csv
 
 LANGUAGE = "en"
@@ -43,9 +44,10 @@ def by_label(profiles: DataFrame) -> DataFrame:
     return profiles.orderBy(F.asc_nulls_first("person_label"), "person")
 
 
-def export_profiles(graph: Graph, category: str, path: str) -> DataFrame:
-    """Write a category's profiles as sorted CSV and return them as imported from there."""
-    return exchange_as_csv(by_label(member_profiles(graph, category)), path)
+def export_profiles(graph: Graph, category: str, output: OutputFolder) -> DataFrame:
+    """Write a category's ``profiles`` as sorted CSV and return them as imported from there."""
+    profiles = by_label(member_profiles(graph, category))
+    return exchange_as_csv(profiles, output.path("profiles"), replace=output.replace)
 
 
 def coverage(graph: Graph) -> DataFrame:

@@ -8,7 +8,7 @@ from polyloom.jobs.graph import networks, profiles, questions
 from polyloom.jobs.graph.store import predicate_sizes, read_graph, store_graph
 from polyloom.operators.patterns import Part
 from polyloom.operators.ranking import all_pages, pages_at
-from polyloom.plans.scratch import scratch_path
+from polyloom.plans.scratch import scratch_output, scratch_path
 from polyloom.sources.quoted_csv import exchange_as_csv
 
 PHYSICS = "cat:Laureates_in_Physics"
@@ -28,8 +28,8 @@ def graph_pattern_match(
 
 def category_profiles(spark: SparkSession, data_dir: str, category: str = PHYSICS) -> DataFrame:
     """Export a profile of every member of a category as CSV, however incomplete, and return it sorted."""
-    path = scratch_path(spark, "profiles")
-    return profiles.by_label(profiles.export_profiles(read_graph(spark, data_dir), category, path))
+    output = scratch_output(spark, "profiles")
+    return profiles.by_label(profiles.export_profiles(read_graph(spark, data_dir), category, output))
 
 
 def profile_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.operators.patterns import Graph
-from polyloom.plans.scratch import write_table
+from polyloom.sources.outputs import write_table
 from polyloom.sources.tables import read_table
 
 PREFIXES = {
@@ -23,14 +23,14 @@ def read_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(read_table(spark, data_dir, "triples"), PREFIXES)
 
 
-def store_graph(graph: Graph, path: str) -> Graph:
-    """Replace ``path`` with the distinct triples and return the stored graph.
+def store_graph(graph: Graph, path: str, *, replace: bool = False) -> Graph:
+    """Write the distinct triples and return the stored graph.
 
     Files are sorted by predicate and subject, so Parquet can skip the pages that a pattern does not need.
     A folder per predicate would not do: vocabularies run to tens of thousands, mostly rare.
     """
     distinct = graph.triples.distinct().sortWithinPartitions("p", "s")
-    return Graph(write_table(distinct, path), graph.prefixes, deduplicated=True)
+    return Graph(write_table(distinct, path, replace=replace), graph.prefixes, deduplicated=True)
 
 
 def predicate_sizes(stored: Graph) -> DataFrame:

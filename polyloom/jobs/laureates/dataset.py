@@ -9,7 +9,7 @@ from polyloom.jobs.laureates import entities, pages
 from polyloom.operators.patterns import Graph
 from polyloom.plans.history import Step, apply_steps, save_history
 from polyloom.plans.parallel import run_together
-from polyloom.plans.scratch import write_table
+from polyloom.sources.outputs import OutputFolder
 
 # Profiles have no order of their own, so this says which match is the first.
 MATCH_ORDER = ["person_label", "person", "birth_date", "birth_place_label", "country_label", "abstract"]
@@ -62,20 +62,17 @@ def clean_category(
     return apply_steps(laureates, steps, {name: sources[name]() for name in consulted})
 
 
-def build_dataset(api_pages: DataFrame, graph: Graph, code: str, output_dir: str) -> DataFrame:
+def build_dataset(api_pages: DataFrame, graph: Graph, code: str, output: OutputFolder) -> DataFrame:
     """Build one category's enriched dataset and return it as exported.
 
-    ``output_dir`` receives ``profiles`` (CSV), ``quarantine``, ``dataset`` (Parquet) and ``history.json``.
+    ``output`` receives ``profiles`` (CSV), ``quarantine``, ``dataset`` (Parquet) and ``history.json``.
     """
     spark, category = api_pages.sparkSession, graph_category(code)
     profiles, records = run_together(
         spark,
-        [
-            lambda: export_profiles(graph, category, f"{output_dir}/profiles"),
-            lambda: pages.screen_records(api_pages, f"{output_dir}/quarantine"),
-        ],
+        [lambda: export_profiles(graph, category, output), lambda: pages.screen_records(api_pages, output)],
     )
     enriched = clean_category(records, graph, code, DATASET_STEPS, profiles)
-    dataset = write_table(enriched.select(DATASET_COLUMNS), f"{output_dir}/dataset")
-    save_history(spark, f"{output_dir}/history.json", DATASET_STEPS)
+    dataset = output.write_table("dataset", enriched.select(DATASET_COLUMNS))
+    save_history(spark, output.path("history.json"), DATASET_STEPS)
     return dataset

@@ -12,7 +12,8 @@ from polyloom.operators.candidates import graded_candidates, rank_candidates
 from polyloom.operators.joins import semi_join, skew_join
 from polyloom.operators.matcher import Matcher
 from polyloom.operators.patterns import Graph
-from polyloom.plans.scratch import materialize, write_table
+from polyloom.plans.scratch import materialize
+from polyloom.sources.outputs import OutputFolder
 
 _log = logging.getLogger(__name__)
 
@@ -44,7 +45,7 @@ def _accuracy_report(matches: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def learn_matches(
-    graph: Graph, output_dir: str, held_out_pattern: str = r"[05]\z", threshold: float = 0.3
+    graph: Graph, output: OutputFolder, held_out_pattern: str = r"[05]\z", threshold: float = 0.3
 ) -> tuple[DataFrame, DataFrame]:
     """Match every category member to a human; write and return the matches and their evaluation.
 
@@ -63,7 +64,7 @@ def learn_matches(
 
     best = matcher.best_matches(candidates, threshold).withColumnRenamed("record", "person")
     matches = people.join(best, "person", "left").withColumn("held_out", held_out)
-    matches = write_table(matches, f"{output_dir}/matches")
-    evaluation = write_table(_accuracy_report(matches, links), f"{output_dir}/evaluation")
+    matches = output.write_table("matches", matches)
+    evaluation = output.write_table("evaluation", _accuracy_report(matches, links))
     _log.info("Entity matches: %s", evaluation.first())
     return matches, evaluation

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from polyloom.functions.dates import leading_year
 from polyloom.operators.groups import latest_by
 from polyloom.plans.barriers import with_column_once
-from polyloom.plans.scratch import materialize, write_table
+from polyloom.plans.scratch import materialize
 from polyloom.sources.json_text import with_json_object
+from polyloom.sources.outputs import OutputFolder
 
 # The API's category codes and the names they stand for.
 CATEGORIES = {
@@ -77,11 +78,11 @@ def read_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def screen_records(pages: DataFrame, quarantine_path: str) -> DataFrame:
-    """Parse the pages once, write what is unusable to quarantine, and return all records."""
+def screen_records(pages: DataFrame, output: OutputFolder) -> DataFrame:
+    """Parse the pages once, write what is unusable to ``quarantine``, and return all records."""
     records = materialize(read_records(pages), "laureate_records")
     rejected = records.where("problem IS NOT NULL").select("page_id", "position", "problem", "text")
-    write_table(rejected, quarantine_path)
+    output.write_table("quarantine", rejected)
     return records
 
 
@@ -92,11 +93,11 @@ def current(records: DataFrame, *columns: str) -> DataFrame:
     return latest_by(rows, ["laureate_id"], "_version").drop("_version")
 
 
-def import_laureates(pages: DataFrame, output_dir: str) -> DataFrame:
+def import_laureates(pages: DataFrame, output: OutputFolder) -> DataFrame:
     """Write ``laureates``, with their nested prizes, and ``quarantine``. Returns the laureate table."""
-    records = screen_records(pages, f"{output_dir}/quarantine")
+    records = screen_records(pages, output)
     columns = records.drop("laureate_id", "position", "problem", "text").columns
-    return write_table(current(records, *columns), f"{output_dir}/laureates")
+    return output.write_table("laureates", current(records, *columns))
 
 
 def of_category(records: DataFrame, code: str) -> DataFrame:

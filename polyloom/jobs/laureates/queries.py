@@ -16,7 +16,7 @@ from polyloom.jobs.laureates.dataset import (
 from polyloom.operators.joins import union_all
 from polyloom.operators.reconcile import add_properties
 from polyloom.plans.history import Step, load_history, save_history
-from polyloom.plans.scratch import scratch_path, write_table
+from polyloom.plans.scratch import scratch_output
 from polyloom.sources.tables import read_table
 
 
@@ -38,7 +38,7 @@ def _names(spark: SparkSession, data_dir: str, code: str) -> dict[str, DataFrame
 def laureate_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per laureate from the saved responses, quarantining what is unusable, and list them."""
     api_pages = read_table(spark, data_dir, "laureate_pages")
-    return pages.import_laureates(api_pages, scratch_path(spark, "laureates")).drop("prizes")
+    return pages.import_laureates(api_pages, scratch_output(spark, "laureates")).drop("prizes")
 
 
 def laureates_of_category(spark: SparkSession, data_dir: str, code: str = "phy") -> DataFrame:
@@ -101,17 +101,17 @@ def entity_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def laureate_dataset_build(spark: SparkSession, data_dir: str, code: str = "phy") -> DataFrame:
     """Acquire, link, reconcile and enrich one category's laureates, and export them with their history."""
     api_pages, graph = read_table(spark, data_dir, "laureate_pages"), read_graph(spark, data_dir)
-    return dataset.build_dataset(api_pages, graph, code, scratch_path(spark, "laureate_dataset"))
+    return dataset.build_dataset(api_pages, graph, code, scratch_output(spark, "laureate_dataset"))
 
 
 def cleaning_history_replay(
     spark: SparkSession, data_dir: str, recorded_on: str = "phy", replayed_on: str = "che"
 ) -> DataFrame:
     """Clean one category and save the steps, then clean another from the saved history alone."""
-    folder, steps = scratch_path(spark, "cleaning"), [FULL_NAME, JOIN_KEY, BIRTH_DATE]
-    write_table(_clean(spark, data_dir, recorded_on, *steps), f"{folder}/{recorded_on}")
-    save_history(spark, f"{folder}/history.json", steps)
-    return _clean(spark, data_dir, replayed_on, *load_history(spark, f"{folder}/history.json"))
+    output, steps = scratch_output(spark, "cleaning"), [FULL_NAME, JOIN_KEY, BIRTH_DATE]
+    output.write_table("cleaned", _clean(spark, data_dir, recorded_on, *steps))
+    save_history(spark, output.path("history.json"), steps)
+    return _clean(spark, data_dir, replayed_on, *load_history(spark, output.path("history.json")))
 
 
 def reconcile_candidate_ranking(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
@@ -121,5 +121,5 @@ def reconcile_candidate_ranking(spark: SparkSession, data_dir: str, n: int = 5)
 
 def learned_entity_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the graph's people to entities with a learned model, holding out IRIs that end in 0 or 5."""
-    matches, _ = matching.learn_matches(read_graph(spark, data_dir), scratch_path(spark, "entity_matches"))
+    matches, _ = matching.learn_matches(read_graph(spark, data_dir), scratch_output(spark, "entity_matches"))
     return matches

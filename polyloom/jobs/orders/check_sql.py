@@ -36,6 +36,8 @@ SELECT line_id, order_id, document, {_RANGE_NO} AS range_no FROM ({_COLLECTION})
 
 ORDERS_PER_COUNTRY = f"SELECT country, count(*) AS n FROM ({_COLLECTION}) GROUP BY ALL"
 
+ORDERS_PER_FIELD = f"SELECT city AS value, count(*) AS n FROM ({_COLLECTION}) GROUP BY ALL"
+
 ORDER_STREAM_COUNTS = ORDERS_PER_COUNTRY
 
 ORDER_COUNT = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from polyloom.jobs.orders import documents
 from polyloom.jobs.orders.stream import OrderImport
 from polyloom.operators.ranking import even_split_points
-from polyloom.plans.scratch import scratch_path
+from polyloom.plans.scratch import scratch_output, scratch_path
 from polyloom.sources.range_layout import RangeLayout
 from polyloom.sources.tables import lines_of_file, read_table
 from polyloom.streaming.replay import replay
@@ -20,7 +20,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _imported(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return documents.imported(documents.parse_orders(_lines(spark, data_dir)), *columns)
+    parsed = documents.parse_field(_lines(spark, data_dir), documents.COUNTRY, "country")
+    return documents.imported(parsed, *columns)
 
 
 def _layout(spark: SparkSession, data_dir: str, split_points: Sequence[str]) -> RangeLayout:
@@ -31,7 +32,7 @@ def _layout(spark: SparkSession, data_dir: str, split_points: Sequence[str]) ->
 
 def order_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the documents, quarantining corrupt lines and repeated ids, and list what was stored."""
-    return documents.import_orders(_lines(spark, data_dir), scratch_path(spark, "orders")).drop("document")
+    return documents.import_orders(_lines(spark, data_dir), scratch_output(spark, "orders")).drop("document")
 
 
 def order_range_layout(
@@ -54,12 +55,17 @@ def order_split_points(spark: SparkSession, data_dir: str, ranges: int = 8) -> D
 
 def orders_of_country(spark: SparkSession, data_dir: str, country: str = "Spain") -> DataFrame:
     """The whole documents of one country."""
-    return documents.of_country(_lines(spark, data_dir), country)
+    return documents.find(_lines(spark, data_dir), documents.COUNTRY, country)
 
 
 def orders_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of documents per country, largest first."""
-    return documents.count_per_country(_lines(spark, data_dir))
+    return documents.count_by(_lines(spark, data_dir), documents.COUNTRY, "country")
+
+
+def orders_per_field(spark: SparkSession, data_dir: str, path: str = "Address.City") -> DataFrame:
+    """The number of documents per value of any nested field, largest first."""
+    return documents.count_by(_lines(spark, data_dir), path, "value")
 
 
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:

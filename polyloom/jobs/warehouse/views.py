@@ -10,6 +10,7 @@ aggregate's partitioning, which is what adaptive execution needs to split a hot
 """
 
 from polyloom.jobs.warehouse.staging import STAGED_VIEW
+from polyloom.sources import files
 from polyloom.sources.catalog import Database
 from polyloom.sources.tables import SCHEMAS
 
@@ -96,6 +97,9 @@ VIEWS = {
 
 def register_tracks(database: Database, tracks_path: str) -> None:
     """Give the source's track files a name in the warehouse, without copying them."""
+    # A catalog table over a missing path would read as empty and give every album 0 tracks.
+    if not files.exists(database.spark, tracks_path):
+        raise FileNotFoundError(tracks_path)
     database.create_table(TRACKS_TABLE, SCHEMAS["tracks"], location=tracks_path)
 
 

@@ -10,13 +10,13 @@ word does not put texts in one block, and the number of hashes per text does not
 """
 
 import itertools
-import json
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polyloom.functions.numbers import list_literal
 from polyloom.operators.joins import skew_join
 from polyloom.plans.barriers import never_broadcast, spread
 
@@ -39,7 +39,7 @@ def _edit_layouts(max_distance: int, growths: Sequence[int]) -> list[tuple[tuple
 def _signatures(texts: DataFrame, max_distance: int, growths: Sequence[int]) -> DataFrame:
     """Per text and layout, a hash of the untouched segments as they stood before the edits."""
     (text,) = texts.columns
-    layouts = F.from_json(F.lit(json.dumps(_edit_layouts(max_distance, growths))), "array<array<array<int>>>")
+    layouts = list_literal(_edit_layouts(max_distance, growths), "array<array<array<int>>>")
     gaps = [F.col("_layout")[index][0] for index in range(max_distance)]
     changes = [F.col("_layout")[index][1] for index in range(max_distance)]
     shifts = list(itertools.accumulate(changes, initial=F.lit(0)))

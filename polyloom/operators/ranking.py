@@ -1,16 +1,20 @@
 """Top rows, pages and split points without sorting a table or a large group in one task."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from polyloom.functions.numbers import list_literal
 from polyloom.operators.joins import skew_join
 from polyloom.plans.scratch import materialize
 
 _DIRECTIONS = {"asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
 _COPIES_PER_CHUNK = 1024
+# The lower 33 bits of a monotonically increasing id count the rows of its partition.
+_ROW_IN_PARTITION = 2**33 - 1
 
 
 def first_rows(rows: DataFrame, n: int, within: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -39,25 +43,26 @@ def top_with_ties(
     return skew_join(rows, places.withColumn("place", F.col("place").cast("int")), keys, nulls_match=True)
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort by range and store each row's slice and rising id, so that every later read sees the same cut."""
-    tags = {"_slice": F.spark_partition_id(), "_row_id": F.monotonically_increasing_id()}
-    return materialize(rows.orderBy(*order).withColumns(tags), "sorted_slices")
+def _sorted_slices(rows: DataFrame, order: Sequence[Column | str], weight: Column) -> tuple[DataFrame, int]:
+    """Sort rows into slices, one per partition, and return them with their total weight.
 
-
-def _with_slice_offsets(slices: DataFrame, weight: Column) -> DataFrame:
-    """Add ``_offset``, the weight of all earlier slices, and ``_first_id``, the slice's lowest row id."""
-    totals = slices.groupBy("_slice").agg(F.sum(weight).alias("_total"), F.min("_row_id").alias("_first_id"))
-    # There is one row per shuffle partition, which bounds both the window and the broadcast.
-    offset = F.sum("_total").over(Window.orderBy("_slice")) - F.col("_total")
-    return slices.join(F.broadcast(totals.select("_slice", "_first_id", offset.alias("_offset"))), "_slice")
+    Each row gets its ``_slice``, its ``_index`` there, and ``_offset``, the weight of all earlier slices.
+    The sort is stored, because range bounds are sampled and a recomputation could cut elsewhere. Only one
+    number per slice is collected.
+    """
+    index = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
+    tagged = rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_index": index})
+    slices = materialize(tagged, "sorted_slices")
+    totals = dict(slices.groupBy("_slice").agg(F.sum(weight)).collect())
+    weights = [totals.get(number, 0) for number in range(max(totals, default=0) + 1)]
+    offsets = list_literal(list(itertools.accumulate(weights, initial=0)), "array<bigint>")
+    return slices.withColumn("_offset", offsets[F.col("_slice")]), sum(weights)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in a total order."""
-    slices = _with_slice_offsets(_sorted_slices(rows, order), F.lit(1))
-    number = F.col("_offset") + (F.col("_row_id") - F.col("_first_id"))
-    return slices.select(*rows.columns, number.alias(name))
+    slices, _ = _sorted_slices(rows, order, F.lit(1))
+    return slices.select(*rows.columns, (F.col("_offset") + F.col("_index")).alias(name))
 
 
 def all_pages(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
@@ -76,12 +81,10 @@ def pages_at(rows: DataFrame, order: Sequence[Column | str], size: int, offsets:
     Each task hands on only the rows up to the last page's end. For deep offsets, filter :func:`all_pages`.
     """
     leading = rows.orderBy(*order).limit(max(offsets) + size)
-    numbered = leading.withColumn("_number", F.row_number().over(Window.orderBy(*order)))
-    paged = numbered.withColumn("page_offset", F.explode(F.lit(sorted(set(offsets))).cast("array<bigint>")))
-    position = (F.col("_number") - F.col("page_offset")).cast("int")
-    return paged.where(position.between(1, size)).select(
-        "page_offset", position.alias("position"), *rows.columns
-    )
+    paged = leading.withColumn("page_offset", F.explode(list_literal(sorted(set(offsets)), "array<bigint>")))
+    position = F.row_number().over(Window.partitionBy("page_offset").orderBy(*order)) - F.col("page_offset")
+    numbered = paged.select("page_offset", position.cast("int").alias("position"), *rows.columns)
+    return numbered.where(F.col("position").between(1, size))
 
 
 def even_split_points(rows: DataFrame, key: str, parts: int) -> DataFrame:
@@ -90,14 +93,12 @@ def even_split_points(rows: DataFrame, key: str, parts: int) -> DataFrame:
     Null keys are ignored. A key that holds more than one part's worth of rows fills several numbers.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("split_key")).count()
-    slices = _sorted_slices(counts, ["split_key"])
-    total = slices.agg(F.sum("count")).scalar()
-    upto = F.col("_offset") + F.sum("count").over(Window.partitionBy("_slice").orderBy("split_key"))
-    running = _with_slice_offsets(slices, F.col("count")).withColumn("upto", upto)
-    spans = running.select(
+    slices, total = _sorted_slices(counts, ["split_key"], F.col("count"))
+    upto = F.col("_offset") + F.sum("count").over(Window.partitionBy("_slice").orderBy("_index"))
+    spans = slices.withColumn("upto", upto).selectExpr(
         "split_key",
-        (F.call_function("div", (F.col("upto") - F.col("count")) * parts, total) + 1).alias("first"),
-        F.least(F.call_function("div", F.col("upto") * parts, total), F.lit(parts - 1)).alias("last"),
+        f"(upto - count) * {parts} DIV {max(total, 1)} + 1 AS first",
+        f"least(upto * {parts} DIV {max(total, 1)}, {parts - 1}) AS last",
     )
     return spans.where(F.col("first") <= F.col("last")).select(
         F.explode(F.sequence("first", "last").cast("array<int>")).alias("split_no"), "split_key"

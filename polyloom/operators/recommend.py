@@ -46,7 +46,7 @@ def user_communities(history: DataFrame, refinements: int = 2) -> DataFrame:
 def _charts(visits: DataFrame) -> DataFrame:
     """Each community's items by falling number of ``fans``, at consecutive values of ``position``."""
     fans = visits.groupBy("community", "item").agg(F.count("*").alias("fans"))
-    return materialize(number_rows(fans, ["community", F.desc("fans"), "item"], "position"), "charts")
+    return number_rows(fans, ["community", F.desc("fans"), "item"], "position")
 
 
 def _unseen_positions(members: DataFrame, visits: DataFrame, charts: DataFrame, n: int) -> DataFrame:

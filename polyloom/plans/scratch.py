@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.sources import files
+from polyloom.sources.outputs import OutputFolder, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -53,15 +54,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{unique_name(label)}"
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write Parquet and return the written table, so that later steps do not recompute it."""
-    rows.write.mode(mode).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def scratch_output(spark: SparkSession, label: str) -> OutputFolder:
+    """A new output folder for a job whose files need not be kept."""
+    return OutputFolder(scratch_path(spark, label))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and continue from the stored result."""
-    return write_table(rows, scratch_path(rows.sparkSession, label), mode="errorifexists")
+    return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:

@@ -61,7 +61,10 @@ class Database:
         location: str | None = None,
     ) -> None:
         """Declare a table if it is absent. With ``location`` it names files that are stored elsewhere."""
-        settings = {**(options or {}), "path": location or f"{self.location}/{name}"}
+        if location is None:
+            location = f"{self.location}/{name}"
+            files.make_folder(self.spark, location)
+        settings = {**(options or {}), "path": files.qualified(self.spark, location)}
         listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in settings.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.sql_name(name)} ({columns}) "

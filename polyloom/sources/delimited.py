@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from polyloom.functions.numbers import parse_integer
+from polyloom.sources.outputs import writer_for
 
 
 @dataclass(frozen=True)
@@ -72,4 +73,4 @@ def read_delimited(
 
 def write_delimited(rows: DataFrame, path: str, dialect: Dialect = TABLE_DIALECT, *, replace: bool) -> None:
     """Write a folder of part files, marked when complete. Without ``replace`` it must not exist yet."""
-    format_lines(rows, dialect).write.mode("overwrite" if replace else "errorifexists").text(path)
+    writer_for(format_lines(rows, dialect), path, replace).text(path)

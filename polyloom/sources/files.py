@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, if they are absent."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that Spark has finished writing."""
     file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")

@@ -1,6 +1,7 @@
 """Decode text that should hold exactly one JSON object."""
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,21 @@ from polyloom.plans.barriers import with_column_once
 _END_MARK = uuid.uuid4().hex
 
 
+def fields_at(paths: Mapping[str, str]) -> str:
+    """Declare the nested fields that ``dotted.path: type`` entries lead through, and no others."""
+    leaves, branches = {}, {}
+    for path, data_type in paths.items():
+        name, _, rest = path.partition(".")
+        if rest:
+            branches.setdefault(name, {})[rest] = data_type
+        else:
+            leaves[name] = data_type
+    if both := leaves.keys() & branches.keys():
+        raise ValueError(f"Cannot read {sorted(both)} both whole and in parts")
+    types = leaves | {name: f"struct<{fields_at(inner)}>" for name, inner in branches.items()}
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
+
+
 def with_json_object(
     rows: DataFrame, text: str, name: str, fields: str, *, unquoted_names: bool = False
 ) -> DataFrame:

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from polyloom.sources.outputs import writer_for
+
 # A fixed line separator stops Spark from rewriting carriage returns inside quoted fields.
 _FORMAT = {
     "header": "true",
@@ -22,9 +24,9 @@ _FORMAT = {
 ROWS_PER_FILE = 250_000
 
 
-def write_quoted_csv(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with CSV files that each start with a header."""
-    rows.write.mode("overwrite").options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_quoted_csv(rows: DataFrame, path: str, *, replace: bool = False) -> None:
+    """Write a folder of CSV files that each start with a header."""
+    writer_for(rows, path, replace).options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
@@ -34,7 +36,7 @@ def read_quoted_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> D
     return reader.csv(path).select(*columns)
 
 
-def exchange_as_csv(rows: DataFrame, path: str) -> DataFrame:
+def exchange_as_csv(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
     """Export text columns and return them as imported from the files."""
-    write_quoted_csv(rows, path)
+    write_quoted_csv(rows, path, replace=replace)
     return read_quoted_csv(rows.sparkSession, path, rows.columns)

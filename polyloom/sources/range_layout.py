@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from polyloom.functions.numbers import percent
 from polyloom.sources import files
+from polyloom.sources.outputs import writer_for
 
 _DESCRIPTION_FILE = "_layout.json"
 
@@ -27,9 +28,16 @@ class RangeLayout:
 
     @classmethod
     def write(
-        cls, rows: DataFrame, path: str, key: str, split_points: Sequence[str], row_id: str
+        cls,
+        rows: DataFrame,
+        path: str,
+        key: str,
+        split_points: Sequence[str],
+        *,
+        row_id: str,
+        replace: bool = False,
     ) -> "RangeLayout":
-        """Replace ``path`` with one folder per range, ordered by key.
+        """Write one folder per range, ordered by key.
 
         Sorting by ``row_id`` as well lets a very common key spread over many tasks and files of its range.
         """
@@ -37,7 +45,8 @@ class RangeLayout:
         passed = F.filter(F.lit(points).cast("array<string>"), lambda point: point <= F.col(key))
         ranged = rows.withColumn("range_no", F.size(passed))
         ordered = ranged.repartitionByRange(key, row_id).sortWithinPartitions("range_no", key, row_id)
-        ordered.write.mode("overwrite").partitionBy("range_no").parquet(path)
+        writer = writer_for(ordered, path, replace).option("partitionOverwriteMode", "static")
+        writer.partitionBy("range_no").parquet(path)
 
         description = {"key": key, "split_points": points, "schema": ranged.schema.jsonValue()}
         files.write_text(rows.sparkSession, f"{path}/{_DESCRIPTION_FILE}", json.dumps(description))

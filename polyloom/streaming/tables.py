@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from polyloom.operators.groups import latest_by
-from polyloom.plans.scratch import write_table
 from polyloom.sources import files
+from polyloom.sources.outputs import write_table
 
 BATCHES_PER_SNAPSHOT = 32
 
@@ -32,7 +32,7 @@ class AppendTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, replacing any earlier attempt at that batch, and return them as stored."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return write_table(typed, f"{self.path}/{batch_id:012d}-batch")
+        return write_table(typed, f"{self.path}/{batch_id:012d}-batch", replace=True)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest snapshot and the batches after it; with ``before``, as that batch found them."""
@@ -63,7 +63,8 @@ class _FoldedTable(AppendTable):
         """Store a batch's changes. A snapshot covers only earlier batches, which can no longer repeat."""
         earlier = self._live_folders(before=batch_id)
         if len(earlier) > BATCHES_PER_SNAPSHOT:
-            write_table(self._fold(self._read_folders(earlier)), f"{self.path}/{batch_id - 1:012d}-snapshot")
+            folded = self._fold(self._read_folders(earlier))
+            write_table(folded, f"{self.path}/{batch_id - 1:012d}-snapshot", replace=True)
         return super().append(batch_id, rows)
 
     def superseded_folders(self) -> list[str]:

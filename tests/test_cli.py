@@ -22,9 +22,14 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, tmp_path):
     assert spark.read.parquet(output).groupBy().sum().first()[0] == concerts.count()
 
 
-def test_order_files_are_imported(spark, tmp_path):
+def test_order_files_are_imported_and_replaced_only_on_request(spark, tmp_path, capsys):
     (tmp_path / "orders.json").write_text('{"_id": "a"}\n{"_id": "a"}\n{"_id": "b"}\n')
-    cli.main(["orders", "--input", str(tmp_path / "orders.json"), "--output", str(tmp_path / "out")])
+    command = ["orders", "--input", str(tmp_path / "orders.json"), "--output", str(tmp_path / "out")]
+    cli.main(command)
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    assert "pass --replace" in capsys.readouterr().err
+    cli.main([*command, "--replace"])
     assert [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("out/*"))] == [2, 1]
 
 

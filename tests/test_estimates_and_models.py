@@ -16,8 +16,9 @@ from polyloom.jobs.laureates.check_sql import KNOWN_LINKS, LAUREATE_IMPORT, LAUR
 from polyloom.jobs.laureates.matching import learn_matches
 from polyloom.operators import recommend
 from polyloom.operators.patterns import Graph
+from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.tables import read_table
-from tests.support import connect, data_dir, rows_of
+from tests.support import connect, data_dir, in_order, rows_of
 
 CUTOFF = date(2022, 1, 1)
 
@@ -60,7 +61,7 @@ def test_recommendations_are_unseen_whole_and_beat_popularity(spark, folder, odd
     audiences = Counter(performer for performers in seen.values() for performer in performers)
     chart = sorted(audiences, key=lambda performer: (-audiences[performer], performer))
 
-    recommendations, evaluation = recommend_performers(attendances, CUTOFF, 5, str(tmp_path))
+    recommendations, evaluation = recommend_performers(attendances, CUTOFF, 5, OutputFolder(str(tmp_path)))
     lists = defaultdict(list)
     for row in recommendations.orderBy("place").collect():
         lists[row.client].append(row)
@@ -81,8 +82,8 @@ def test_recommendations_are_unseen_whole_and_beat_popularity(spark, folder, odd
 
 def test_the_matcher_finds_held_out_links_without_seeing_them(spark, tmp_path):
     folder = data_dir("sf0.01")
-    graph = read_graph(spark, folder)
-    matches, evaluation = learn_matches(graph, str(tmp_path / "all"))
+    graph, output = read_graph(spark, folder), OutputFolder(str(tmp_path), replace=True)
+    matches, evaluation = learn_matches(graph, output)
     rows = {row.person: row for row in matches.collect()}
     assert all(row.held_out == row.person.endswith(("0", "5")) for row in rows.values())
     assert all(row.score is None if row.entity is None else 0 < row.score <= 1 for row in rows.values())
@@ -94,8 +95,8 @@ def test_the_matcher_finds_held_out_links_without_seeing_them(spark, tmp_path):
     assert [float(value) for value in evaluation.first()] == pytest.approx([tested, right, wrong], abs=0.01)
 
     hidden = (F.col("p") == graph.iri("voc:sameAs")) & F.col("s").rlike("[05]$")
-    blind, _ = learn_matches(Graph(graph.triples.where(~hidden), graph.prefixes), str(tmp_path / "blind"))
-    assert rows_of(blind, "person", "entity") == rows_of(matches, "person", "entity")
+    blind, _ = learn_matches(Graph(graph.triples.where(~hidden), graph.prefixes), output)
+    assert rows_of(blind, "person", "entity") == in_order(row[:2] for row in rows.values())
 
 
 def test_the_matcher_lists_every_person_once_even_with_nothing_to_learn_from(spark, odd_dir, tmp_path):
@@ -104,7 +105,7 @@ def test_the_matcher_lists_every_person_once_even_with_nothing_to_learn_from(spa
     assert rows_of(laureates.learned_entity_matcher(spark, odd_dir), "person") == people
 
     unlinked = Graph(graph.triples.where(F.col("p") != graph.iri("voc:sameAs")), graph.prefixes)
-    matches, evaluation = learn_matches(unlinked, str(tmp_path))
+    matches, evaluation = learn_matches(unlinked, OutputFolder(str(tmp_path)))
     assert rows_of(matches, "person", "entity", "score") == [(person, None, None) for (person,) in people]
     assert rows_of(evaluation) == [(0, None, None)]
 

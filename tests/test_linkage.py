@@ -12,6 +12,7 @@ from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.lookups import lookup_all, lookup_first
 from polyloom.operators.reconcile import reconcile
 from polyloom.plans.history import Step, apply_steps, load_history, save_history
+from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.tables import read_table
 from tests.support import frame, rows_of
 
@@ -144,7 +145,7 @@ def test_saved_steps_replay_and_place_columns_right_of_their_source(spark, tmp_p
 
 def test_the_dataset_can_be_rebuilt_from_its_history(spark, odd_dir, tmp_path):
     responses, graph = read_table(spark, odd_dir, "laureate_pages"), read_graph(spark, odd_dir)
-    built = dataset.build_dataset(responses, graph, "che", str(tmp_path))
+    built = dataset.build_dataset(responses, graph, "che", OutputFolder(str(tmp_path)))
     assert {"profiles", "quarantine", "dataset", "history.json"} <= {path.name for path in tmp_path.iterdir()}
 
     steps = load_history(spark, str(tmp_path / "history.json"))
@@ -157,7 +158,7 @@ def test_unusable_responses_and_records_are_quarantined(spark, tmp_path):
     cut_off = '{"laureates": [{"id": "9"}, {"id": "1'
     good = '{"laureates": [{"id": "1", "gender": "old"}, {"gender": "x"}, {"id": "1", "prizes": [{}]}]}'
     responses = frame(spark, "page_id bigint, body string", [(1, good), (2, cut_off), (3, None)])
-    laureates = pages.import_laureates(responses, str(tmp_path))
+    laureates = pages.import_laureates(responses, OutputFolder(str(tmp_path)))
     assert rows_of(laureates, "laureate_id", "gender", "prizes.awardYear") == [("1", None, [None])]
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine"))) == [
         (1, 1, "missing_id", '{"gender":"x"}'),

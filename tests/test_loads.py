@@ -1,5 +1,6 @@
 """What the loading and deleting jobs leave behind, beyond the rows they return. All rows are made up."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -12,11 +13,13 @@ from polyloom.jobs.florist.schema import CATALOGUE, FOREIGN_KEYS, TABLE_NAMES
 from polyloom.jobs.orders.documents import import_orders
 from polyloom.jobs.warehouse.build import build_warehouse
 from polyloom.jobs.warehouse.staging import QUARANTINE_TABLE, STORED_TABLE
+from polyloom.jobs.warehouse.views import register_tracks
 from polyloom.operators import audits
 from polyloom.operators.constraints import ForeignKey, OnDelete
 from polyloom.operators.deletes import DeleteRefused, delete_by_key
 from polyloom.sources.catalog import Database
-from polyloom.sources.tables import read_tables
+from polyloom.sources.outputs import OutputFolder
+from polyloom.sources.tables import read_tables, table_path
 from tests.support import frame, rows_of, write_tables
 
 
@@ -38,6 +41,14 @@ def test_the_warehouse_quarantines_rebuilds_and_stays_live(spark, tmp_path):
         assert gaps == [("Later", 12)] * (number + 1) + [("New", None)]
 
 
+def test_the_warehouse_finds_tracks_by_a_relative_path_and_notices_missing_ones(spark, odd_dir, tmp_path):
+    database = Database.scratch(spark, "warehouse")
+    with pytest.raises(FileNotFoundError):
+        register_tracks(database, str(tmp_path / "tracks.parquet"))
+    register_tracks(database, os.path.relpath(table_path(odd_dir, "tracks")))
+    assert not database.read("tracks").isEmpty()
+
+
 def test_the_accepted_catalogue_breaks_no_constraint(spark, odd_dir):
     database = Database.scratch(spark, "florist")
     load_catalogue(read_tables(spark, odd_dir, *TABLE_NAMES), database)
@@ -63,14 +74,16 @@ def catalogue(spark):
 
 
 def test_a_refused_delete_writes_nothing_and_names_its_blockers(catalogue, tmp_path):
+    spring = catalogue["flowers"].where("temporada = 'P'")
     with pytest.raises(DeleteRefused, match="bunches.flor") as refusal:
-        upkeep.delete_flowers(catalogue, catalogue["flowers"].where("temporada = 'P'"), str(tmp_path))
+        upkeep.delete_flowers(catalogue, spring, OutputFolder(str(tmp_path)))
     assert rows_of(refusal.value.blocking_rows, "ramo") == [("B1",), ("B9",)]
     assert not list(tmp_path.iterdir())
 
 
 def test_only_granted_requests_are_carried_out(spark, catalogue, tmp_path):
-    verdicts = upkeep.process_delete_requests(catalogue, catalogue["flowers"], "temporada", str(tmp_path))
+    output = OutputFolder(str(tmp_path))
+    verdicts = upkeep.process_delete_requests(catalogue, catalogue["flowers"], "temporada", output)
     assert rows_of(verdicts) == [("O", 1, 0, 0, False), ("P", 2, 1, 2, True), ("V", 1, 0, 0, False)]
     blockers = spark.read.parquet(str(tmp_path / "blocking_rows"))
     flowers = spark.read.parquet(str(tmp_path / "flowers.parquet"))
@@ -81,7 +94,7 @@ def test_only_granted_requests_are_carried_out(spark, catalogue, tmp_path):
 def test_deleting_bouquets_twice_changes_nothing_more(catalogue, tmp_path):
     tables = catalogue
     for run in ("first", "second"):
-        tables = upkeep.delete_expired_bouquets(tables, date(2020, 1, 1), str(tmp_path / run))
+        tables = upkeep.delete_expired_bouquets(tables, date(2020, 1, 1), OutputFolder(str(tmp_path / run)))
         assert rows_of(tables["bouquets"]) == []
         assert rows_of(tables["bunches"], "ramo") == [("B9",)]
 
@@ -118,8 +131,8 @@ def test_report_folders_are_replaced_only_on_request(spark, book_files):
     (output / "query3" / "earlier").write_text("x")
 
     def run(replace):
-        options = {"listed_year": 2000, "counted_year": 1980, "publisher": "Owl", "replace": replace}
-        return batch.run_reports(spark, str(book_files), str(output), **options)
+        options = {"listed_year": 2000, "counted_year": 1980, "publisher": "Owl"}
+        return batch.run_reports(spark, str(book_files), OutputFolder(str(output), replace), **options)
 
     with pytest.raises(FileExistsError, match="query3"):
         run(replace=False)
@@ -134,7 +147,7 @@ def test_the_order_import_keeps_whole_documents_and_says_why_it_rejects(spark, t
     # The last line is deliberately cut off.
     lines = ['{"_id": "a",  "Note": 1}', '{_id: "a"}', "{}", "{}", " ", '{"_id": "b"']
     numbered = frame(spark, "line_id bigint, content string", enumerate(lines))
-    collection = import_orders(numbered, str(tmp_path))
+    collection = import_orders(numbered, OutputFolder(str(tmp_path)))
     assert rows_of(collection, "line_id", "document") == [(0, lines[0]), (2, "{}"), (3, "{}")]
     rejected = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows_of(rejected) == [(1, lines[1], "repeated_id"), (5, lines[5], "corrupt")]

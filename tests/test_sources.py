@@ -5,7 +5,6 @@ import itertools
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from polyloom.jobs.graph.store import read_graph, store_graph
 from polyloom.plans import scratch
@@ -14,6 +13,7 @@ from polyloom.sources.catalog import Database
 from polyloom.sources.delimited import DATAFLOW_DIALECT, Dialect, read_delimited, write_delimited
 from polyloom.sources.json_text import with_json_object
 from polyloom.sources.landing import read_numbered_lines, read_saved_responses
+from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.quoted_csv import exchange_as_csv, read_quoted_csv
 from polyloom.sources.range_layout import RangeLayout
 from tests.support import executed_plan, frame, in_order, rows_of
@@ -36,7 +36,7 @@ def test_delimited_text_is_read_back_unchanged_and_replaced_only_on_request(spar
     path, dialect = str(tmp_path / "out"), Dialect(null_text="NULL", separator="|")
     rows = frame(spark, "a string, b bigint", [(' "x", ', -(2**40)), ("", None), (None, 0)])
     write_delimited(rows.limit(1), path, dialect, replace=False)
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_delimited(rows, path, dialect, replace=False)
     write_delimited(rows, path, dialect, replace=True)
     assert rows_of(read_delimited(spark, path, rows.schema, dialect)) == rows_of(rows)
@@ -44,7 +44,7 @@ def test_delimited_text_is_read_back_unchanged_and_replaced_only_on_request(spar
 
 def test_quoted_csv_loses_nothing_and_is_standard(spark, tmp_path):
     pairs = list(itertools.product(AWKWARD, repeat=2))
-    imported = exchange_as_csv(frame(spark, "a string, b string", pairs), str(tmp_path))
+    imported = exchange_as_csv(frame(spark, "a string, b string", pairs), str(tmp_path), replace=True)
     assert rows_of(imported) == in_order(pairs)
 
     seen_by_python = []
@@ -72,7 +72,7 @@ def test_only_one_complete_object_is_decoded(spark):
 def test_a_range_lookup_reads_only_its_range(spark, tmp_path):
     keys = [None, "", "Chile", "G", "Ghana", "Spain", "Spain", "Peru"]
     rows = frame(spark, "id int, key string", list(enumerate(keys)))
-    RangeLayout.write(rows, str(tmp_path), "key", ["T", "G", "N"], row_id="id")
+    RangeLayout.write(rows, str(tmp_path), "key", ["T", "G", "N"], row_id="id", replace=True)
     layout = RangeLayout.open(spark, str(tmp_path))
     assert rows_of(layout.spread().drop("pct")) == [
         (0, 3, "", "Chile"),
@@ -107,11 +107,22 @@ def test_newer_responses_get_higher_ids(spark, tmp_path):
 
 def test_a_stored_graph_answers_alike_without_shuffling(spark, odd_dir, tmp_path):
     raw, pattern = read_graph(spark, odd_dir), ("?thing", "voc:label", "?name")
-    stored = store_graph(raw, str(tmp_path))
+    stored = store_graph(raw, str(tmp_path), replace=True)
     assert rows_of(stored.match(pattern)) == rows_of(raw.match(pattern))
     assert "Exchange" not in executed_plan(stored.match(pattern))
 
 
+def test_outputs_are_replaced_only_on_request_and_never_when_they_are_the_input(spark, tmp_path):
+    location = str(tmp_path / "out put")
+    stored = OutputFolder(location).write_table("numbers", spark.range(3))
+    with pytest.raises(FileExistsError):
+        OutputFolder(location).write_table("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="read from"):
+        OutputFolder(location, replace=True).write_table("numbers", stored.where("id > 0"))
+    assert stored.count() == 3
+    assert OutputFolder(location, replace=True).write_table("numbers", spark.range(1)).count() == 1
+
+
 def test_a_database_stays_at_its_location(spark, tmp_path):
     name, location = scratch.unique_name("shop"), tmp_path / "it's 100% here"
     database = Database.open(spark, name, str(location))
