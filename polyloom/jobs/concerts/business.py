@@ -15,6 +15,7 @@ from polyloom.operators.joins import anti_join, skew_join, unpivot_keys
 from polyloom.operators.shares import with_totals
 from polyloom.operators.timelines import previous_date
 from polyloom.operators.wildcards import without_pattern_match
+from polyloom.plans.scratch import materialize
 from polyloom.sources.tables import parties_of_kind
 
 PARTY_KINDS = ("client", "musician", "performer", "manager", "studio")
@@ -96,9 +97,8 @@ def tour_context(concerts: DataFrame) -> DataFrame:
     A tour is the dated concerts of one performer under one tour name; a day counts once.
     """
     days = concerts.select("performer", "tour", "concert_date").dropna().distinct()
-    tours = days.groupBy("performer", "tour").agg(
-        F.min("concert_date").alias("first_date"), F.count("*").alias("concerts")
-    )
+    extent = [F.min("concert_date").alias("first_date"), F.count("*").alias("concerts")]
+    tours = materialize(days.groupBy("performer", "tour").agg(*extent), "tours")
     sequenced = previous_date(tours, ["performer"], day="first_date", row_id="tour", name="prev_first_date")
     return with_totals(sequenced, {"performer_concerts": ["performer"]}, weight="concerts").withColumns(
         {

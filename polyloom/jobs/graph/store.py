@@ -34,9 +34,11 @@ def store_graph(graph: Graph, path: str, *, replace: bool = False) -> Graph:
 
 
 def predicate_sizes(stored: Graph) -> DataFrame:
-    """Per predicate of a stored graph: its numbers of triples, distinct subjects and distinct objects."""
-    return stored.triples.groupBy("p").agg(
-        F.count("*").alias("triple_count"),
-        F.count_distinct("s").alias("subject_count"),
-        F.count_distinct("o", "o_kind", "o_lang", "o_datatype").alias("object_count"),
-    )
+    """Per predicate of a stored graph: its numbers of triples, distinct subjects and distinct objects.
+
+    Subjects and objects are counted from separate narrow scans; in one aggregate every row would be tripled.
+    """
+    per_subject = stored.triples.groupBy("p", "s").count()
+    subjects = per_subject.groupBy("p").agg(F.sum("count"), F.count("*"))
+    objects = stored.triples.drop("s").distinct().groupBy("p").count()
+    return subjects.join(objects, "p").toDF("p", "triple_count", "subject_count", "object_count")

@@ -9,7 +9,7 @@ from polyloom.jobs.graph.profiles import LANGUAGE
 from polyloom.jobs.laureates import pages
 from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.groups import earliest_by
-from polyloom.operators.joins import anti_join, mark_join, semi_join, skew_join
+from polyloom.operators.joins import anti_join, semi_join, skew_join, union_all
 from polyloom.operators.patterns import Graph
 from polyloom.plans.barriers import with_column_once
 from polyloom.plans.scratch import materialize
@@ -30,29 +30,40 @@ def graph_names(graph: Graph, category: str | None = None) -> DataFrame:
 
 def shared_keys(names: DataFrame) -> DataFrame:
     """The keys held by several people, with the counts of people and spellings and the commonest spelling."""
-    keyed = names.where("join_key <> ''")
-    people = keyed.groupBy("join_key").agg(F.count_distinct("record_id").alias("person_count"))
-    commonest = F.min(F.struct(-F.col("count"), "name"))["name"]
-    spellings = (
-        keyed.groupBy("join_key", "name")
+    people_and_spellings = [["join_key", "record_id"], ["join_key", "name"]]
+    spelling = F.when(F.col("name").isNotNull(), F.struct(-F.col("count"), "name"))
+    return (
+        names.where("join_key <> ''")
+        .groupingSets(people_and_spellings, "join_key", "record_id", "name")
         .count()
         .groupBy("join_key")
-        .agg(F.count("*").alias("spelling_count"), commonest.alias("common_spelling"))
+        .agg(
+            F.count("record_id").alias("person_count"),
+            F.count("name").alias("spelling_count"),
+            F.min(spelling)["name"].alias("common_spelling"),
+        )
+        .where("person_count > 1")
     )
-    return people.where("person_count > 1").join(spellings, "join_key")
 
 
 def match_rates(api: DataFrame, graph: DataFrame) -> DataFrame:
-    """One row: how many laureates link by raw name, by key, and by a key that several people hold."""
-    holders = graph.where("join_key <> ''").groupBy("join_key")
-    keys = holders.agg((F.min("record_id") != F.max("record_id")).alias("shared"))
-    linked = skew_join(mark_join(api, graph.where("name <> ''"), ["name"], "raw"), keys, ["join_key"], "left")
-    counts = linked.agg(
-        F.count("*").alias("laureates"),
-        F.count_if("raw").alias("raw_matches"),
-        F.count("shared").alias("key_matches"),
-        F.count_if("shared").alias("ambiguous_matches"),
-    )
+    """One row: how many laureates link by raw name, by key, and by a key that several people hold.
+
+    Equal names have equal keys, so both sources are counted together per name and then per key, with no join.
+    """
+    laureates = api.selectExpr("join_key", "name", "1 AS laureates")
+    people = graph.selectExpr("join_key", "name", "0 AS laureates", "record_id AS first", "record_id AS last")
+    holders = [F.min("first").alias("first"), F.max("last").alias("last")]
+    totals = [F.sum("laureates").alias("laureates"), *holders]
+    same_name = F.expr("sum(laureates) FILTER (WHERE name <> '' AND first IS NOT NULL) AS by_name")
+    per_name = union_all([laureates, people]).groupBy("join_key", "name").agg(*totals)
+    per_key = per_name.groupBy("join_key").agg(*totals, same_name)
+    counts = per_key.selectExpr(
+        "sum(laureates) AS laureates",
+        "sum(by_name) AS raw_matches",
+        "sum(laureates) FILTER (WHERE join_key <> '' AND first IS NOT NULL) AS key_matches",
+        "sum(laureates) FILTER (WHERE join_key <> '' AND first <> last) AS ambiguous_matches",
+    ).fillna(0)
     return counts.withColumns(
         {f"{way}_pct": percent(F.col(f"{way}_matches"), F.col("laureates")) for way in ("raw", "key")}
     )

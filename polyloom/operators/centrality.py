@@ -35,6 +35,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     degrees = ends.groupBy("node").agg(F.sum("incoming").alias("in_degree"))
     nodes, node_count = materialize_counting(degrees, "nodes")
 
+    # A wave feeds both the next wave's join and the stored result. The join would add this filter on its side
+    # alone, and Spark shares a shuffle only between identical plans.
+    links = links.where("dst IS NOT NULL")
     stored = [nodes.selectExpr("node", "in_degree", "1D AS amount", "0 AS step")]
     for done in range(0, iterations, STEPS_PER_PASS):
         waves = [stored[-1].where(F.col("step") == done)]

@@ -20,7 +20,10 @@ def _shortest(paths: DataFrame) -> DataFrame:
 
 
 def _extend(frontier: DataFrame, links: DataFrame) -> DataFrame:
-    longer = skew_join(links.withColumnRenamed("dst", "node"), frontier, ["node"])
+    # A hop feeds both the next hop's join and the pass's result. The join would add this filter on its side
+    # alone, and Spark shares a shuffle only between identical plans.
+    incoming = links.where("src IS NOT NULL").withColumnRenamed("dst", "node")
+    longer = skew_join(incoming, frontier, ["node"])
     return _shortest(longer.selectExpr("src AS node", "hops + length AS hops", "goal", "unextended"))
 
 

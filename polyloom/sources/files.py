@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach. Table data never passes through here."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -15,6 +17,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def without_wildcards(path: str) -> str:
+    """Escape the characters that readers, unlike writers, would take for a file pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)
@@ -29,7 +36,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that Spark has finished writing."""
-    file_system, markers = locate(spark, f"{parent}/*/_SUCCESS")
+    file_system, markers = locate(spark, f"{without_wildcards(parent)}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or [])
 
 

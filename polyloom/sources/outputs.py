@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from polyloom.sources import files
 
+# Readers tell finished folders by their _SUCCESS file, so it is written even where the cluster turns it off.
+_MARK_WHEN_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _reads_from(rows: DataFrame, path: str) -> bool:
     folder = urlsplit(files.qualified(rows.sparkSession, path))
@@ -20,19 +23,20 @@ def writer_for(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
 
     Spark would clear that input first and only then find that it cannot read it.
     """
+    writer = rows.write.option(_MARK_WHEN_COMPLETE, True)
     if not files.exists(rows.sparkSession, path):
-        return rows.write
+        return writer
     if not replace:
         raise FileExistsError(path)
     if _reads_from(rows, path):
         raise ValueError(f"Cannot replace {path}, which the new rows are read from")
-    return rows.write.mode("overwrite")
+    return writer.mode("overwrite")
 
 
 def write_table(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
     """Write Parquet and return the written table, so that later steps do not recompute it."""
     writer_for(rows, path, replace).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.without_wildcards(path))
 
 
 @dataclass(frozen=True)

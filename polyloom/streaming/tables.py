@@ -37,12 +37,17 @@ class AppendTable:
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest snapshot and the batches after it; with ``before``, as that batch found them."""
         names = files.complete_folders(self.spark, self.path)
-        names = [name for name in names if before is None or int(name.partition("-")[0]) < before]
+        if before is not None:
+            ids = {name: int(name.partition("-")[0]) for name in names}
+            if max(ids.values(), default=before) > before:
+                raise ValueError(f"{self.path} has later batches than {before}; was the checkpoint lost?")
+            names = [name for name in names if ids[name] < before]
         snapshots = [index for index, name in enumerate(names) if name.endswith("snapshot")]
         return names[max(snapshots, default=0) :]
 
     def _read_folders(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in names])
+        paths = [files.without_wildcards(f"{self.path}/{name}") for name in names]
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
 
 class _FoldedTable(AppendTable):

@@ -52,11 +52,11 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, odd_dir, tmp_path, jo
 
 
 def test_a_half_written_batch_is_invisible(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "id bigint")
+    table = AppendTable(spark, str(tmp_path / "tickets [old]"), "id bigint")
     assert rows_of(table.read()) == []
     table.append(0, spark.range(1))
     table.append(1, spark.range(5, 7))
-    next(tmp_path.glob("*1-batch/_SUCCESS")).unlink()
+    next(tmp_path.glob("*/*1-batch/_SUCCESS")).unlink()
     assert rows_of(table.read()) == [(0,)]
     table.append(1, spark.range(5, 7))
     assert rows_of(table.read()) == [(0,), (5,), (6,)]
@@ -82,5 +82,7 @@ def test_merges_ignore_late_rows_and_snapshots_change_no_result(spark, tmp_path,
     assert changed == [2, 1, 2, 2, 2]
     assert rows_of(items.read()) == [("a", 3, "blue"), ("b", 5, "blue"), ("c", 1, "red")]
     assert rows_of(colours.read()) == [("blue", 2), ("red", 1)]
+    with pytest.raises(ValueError, match="later batches"):
+        items.merge(0, frame(spark, schema, batches[0]), F.col("version"), [])
     superseded, in_use = items.superseded_folders(), items.read().inputFiles()
     assert superseded and not any(folder in file for folder in superseded for file in in_use)
