@@ -48,6 +48,15 @@ def performer_recommendations(
     return recommendations
 
 
+def recommendation_hits(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2022, 1, 1), n: int = 5
+) -> DataFrame:
+    """How many clients later saw a recommended performer, for the model and for plain popularity."""
+    attendances, output = read_table(spark, data_dir, "attendances"), scratch_output(spark, "recommendations")
+    _, evaluation = recommend_performers(attendances, cutoff, n, output)
+    return evaluation
+
+
 def ticket_stream_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tickets, late and re-sent ones included, and return the purchases per day."""
     job = DailyTickets(spark, scratch_path(spark, "daily_tickets"))

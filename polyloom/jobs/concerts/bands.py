@@ -9,7 +9,7 @@ from polyloom.functions.dates import active_at, days_to_years
 from polyloom.functions.text import sorted_list
 from polyloom.jobs.audience.profile import attendance_ages
 from polyloom.operators.components import connected_components
-from polyloom.operators.intervals import join_active, overlap_pairs
+from polyloom.operators.intervals import join_active, merge_spans, overlap_pairs
 from polyloom.operators.joins import skew_join
 from polyloom.operators.ranking import sort_and_repeat
 from polyloom.operators.timelines import sum_as_of
@@ -34,18 +34,19 @@ def overlapping_roles(involvement: DataFrame) -> DataFrame:
 
 
 def lineups(concerts: DataFrame, involvement: DataFrame) -> DataFrame:
-    """Per concert, the number and sorted list of the musicians who were in the band that day."""
+    """Per concert, the number and sorted list of the musicians who were in the band that day.
+
+    Each musician's stints are merged first, so the join yields exactly one row per listed name.
+    """
     concert = ["performer", "concert_date"]
     shows = concerts.select(*concert).dropna().distinct()
-    stints = involvement.selectExpr("band AS performer", "musician", "start_d", "end_d").distinct()
+    roles = involvement.where("musician IS NOT NULL").withColumnRenamed("band", "performer")
+    stints = merge_spans(roles, ["performer", "musician"], start="start_d", end="end_d")
     on_stage = join_active(shows, stints, ["performer"], at="concert_date", start="start_d", end="end_d")
     return (
         on_stage.unionByName(shows, allowMissingColumns=True)
         .groupBy(*concert)
-        .agg(
-            F.size(F.collect_set("musician")).cast("bigint").alias("member_count"),
-            sorted_list("musician").alias("members"),
-        )
+        .agg(F.count("musician").alias("member_count"), sorted_list("musician").alias("members"))
     )
 
 

@@ -123,3 +123,10 @@ def learned_entity_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the graph's people to entities with a learned model, holding out IRIs that end in 0 or 5."""
     matches, _ = matching.learn_matches(read_graph(spark, data_dir), scratch_output(spark, "entity_matches"))
     return matches
+
+
+def entity_matcher_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentages of held-out people whom the learned model matches rightly and wrongly."""
+    graph, output = read_graph(spark, data_dir), scratch_output(spark, "entity_matches")
+    _, evaluation = matching.learn_matches(graph, output)
+    return evaluation

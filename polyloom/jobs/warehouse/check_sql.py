@@ -15,6 +15,25 @@ ALBUM_STAGING_UPSERT = STAGED_VERSIONS
 
 ALBUM_STAGING_LOAD = f"SELECT * EXCLUDE (change_no) FROM ({STAGED_VERSIONS})"
 
+_TEXT_LIMITS = {"pair": 15, "performer": 50, "format": 1, "title": 50, "publisher": 25}
+_FAULTS = {
+    **{f"required:{name}": f"coalesce({name}, '') = ''" for name in _TEXT_LIMITS},
+    **{f"size:{name}": f"length({name}) > {limit}" for name, limit in _TEXT_LIMITS.items()},
+    "required:rel_date": "rel_date IS NULL",
+    "required:manager": "manager IS NULL",
+    "size:manager": "manager NOT BETWEEN -999999999 AND 999999999",
+}
+_REJECTIONS = " UNION ALL ".join(
+    f"SELECT '{rule}' AS rule, pair FROM albums WHERE {fault}" for rule, fault in _FAULTS.items()
+)
+
+ALBUM_QUARANTINE_REASONS = f"""
+SELECT rule, count(*) AS rejected_rows,
+       count(DISTINCT nullif(pair, '')) FILTER (change_no IS NULL) AS lost_albums
+FROM ({_REJECTIONS}) LEFT JOIN ({STAGED_VERSIONS}) USING (pair)
+GROUP BY rule
+"""
+
 ALBUM_RELEASE_CONTEXT = f"""
 SELECT pair, performer, title, rel_date, release_year, publisher, manager, earlier AS prev_rel_date,
        round(date_diff('month', earlier, rel_date)

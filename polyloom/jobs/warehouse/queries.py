@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.jobs.warehouse.build import build_warehouse
 from polyloom.jobs.warehouse.incremental import AlbumUpsert, ManagerShares
-from polyloom.jobs.warehouse.staging import stage_albums
+from polyloom.jobs.warehouse.staging import quarantine_reasons, stage_albums
 from polyloom.jobs.warehouse.views import publish_view, register_tracks
 from polyloom.plans.scratch import scratch_path
 from polyloom.sources.catalog import Database
@@ -25,6 +25,13 @@ def album_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_albums(Database.scratch(spark, "warehouse"), read_table(spark, data_dir, "albums"))
 
 
+def album_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the albums and report, per broken rule, how many rows and albums it sent to quarantine."""
+    database = Database.scratch(spark, "warehouse")
+    stage_albums(database, read_table(spark, data_dir, "albums"))
+    return quarantine_reasons(database)
+
+
 def album_release_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per album: months since the performer's last one, and its publisher's and manager's yearly output."""
     return _read_view(spark, data_dir, "album_release_context")

@@ -1,10 +1,12 @@
 """The staging table: the newest valid version of every album."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, VarcharType
 
 from polyloom.operators.constraints import Field, TableRules
 from polyloom.operators.groups import latest_by
+from polyloom.operators.joins import mark_join
 from polyloom.plans.parallel import run_together
 from polyloom.sources.catalog import Database
 from polyloom.sources.tables import SCHEMAS
@@ -47,3 +49,17 @@ def stage_albums(database: Database, albums: DataFrame) -> DataFrame:
     stored = database.sql_name(STORED_TABLE)
     database.publish_view(STAGED_VIEW, f"SELECT *, year(rel_date) AS release_year FROM {stored}")
     return database.read(STAGED_VIEW)
+
+
+def quarantine_reasons(database: Database) -> DataFrame:
+    """Per ``rule``: its ``rejected_rows``, and the ``lost_albums`` among them that have no valid version."""
+    rejected = database.read(QUARANTINE_TABLE).select("pair", F.explode("broken_rules").alias("rule"))
+    per_album = rejected.groupBy("rule", "pair").count()
+    return (
+        mark_join(per_album, database.read(STORED_TABLE), ["pair"], "staged")
+        .groupBy("rule")
+        .agg(
+            F.sum("count").alias("rejected_rows"),
+            F.count_if((F.col("pair") != "") & ~F.col("staged")).alias("lost_albums"),
+        )
+    )

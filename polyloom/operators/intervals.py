@@ -7,7 +7,7 @@ over its buckets.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polyloom.functions.dates import active_at
@@ -22,12 +22,12 @@ def _day_number(day: str) -> Column:
     return F.coalesce(F.unix_date(F.col(day).cast("date")), F.lit(_NEVER))
 
 
-def _pair_by_bucket(
+def _bucketed(
     points: DataFrame, spans: DataFrame, keys: Sequence[str], at: str, start: str, end: str, bucket_days: int
-) -> DataFrame:
-    """Pair each point, once, with the spans of its key that touch the point's bucket.
+) -> tuple[DataFrame, DataFrame]:
+    """Give each point its ``_bucket``, and copy each span into the buckets that it touches.
 
-    Spans are copied only into buckets where their key has a point, so open ends need no horizon.
+    Spans go only into buckets where their key has a point, so open ends need no horizon.
     """
 
     def bucket(day: str) -> Column:
@@ -35,8 +35,24 @@ def _pair_by_bucket(
 
     points = points.withColumn("_bucket", bucket(at))
     occupied = points.select(*keys, "_bucket").distinct()
-    copies = skew_join(spans, occupied, keys, residual=F.col("_bucket").between(bucket(start), bucket(end)))
-    return skew_join(points, copies, [*keys, "_bucket"]).drop("_bucket")
+    touches = F.col("_bucket").between(bucket(start), bucket(end))
+    return points, skew_join(spans, occupied, keys, residual=touches)
+
+
+def merge_spans(spans: DataFrame, keys: Sequence[str], *, start: str, end: str) -> DataFrame:
+    """Per key, the fewest spans that are active on the same days as the given ones. A null end is open.
+
+    Starts and ends are netted per day first, so a key's window is bounded by the calendar.
+    """
+    ever_active = spans.where(active_at(F.col(start), F.col(end), F.col(start)))
+    moves = ever_active.select(*keys, F.expr(f"stack(2, `{start}`, 1, `{end}`, -1) AS (_day, _change)"))
+    daily = moves.where("_day IS NOT NULL").groupBy(*keys, "_day").agg(F.sum("_change").alias("_change"))
+
+    in_time = Window.partitionBy(*keys).orderBy("_day")
+    counted = daily.withColumn("_active", F.sum("_change").over(in_time))
+    switches = counted.where("(_active > 0) <> (_active - _change > 0)")
+    bounded = switches.withColumn(end, F.lead("_day").over(in_time))
+    return bounded.where("_active > 0").select(*keys, F.col("_day").alias(start), end)
 
 
 def join_active(
@@ -54,8 +70,9 @@ def join_active(
     Apart from the keys, the two sides must not share column names. Choose ``bucket_days`` near the length
     of a typical span.
     """
-    pairs = _pair_by_bucket(events, spans, keys, at, start, end, bucket_days)
-    return pairs.where(active_at(F.col(start), F.col(end), F.col(at)))
+    events, spans = _bucketed(events, spans, keys, at, start, end, bucket_days)
+    active = active_at(F.col(start), F.col(end), F.col(at))
+    return skew_join(events, spans, [*keys, "_bucket"], residual=active).drop("_bucket")
 
 
 def overlap_pairs(
@@ -74,11 +91,19 @@ def overlap_pairs(
     included, a null end is open, and a null start lies before open ends only.
 
     Of two overlapping spans, the later start lies inside the other span, so each pair is found exactly
-    once by looking up starts.
+    once by looking up starts. A start first picks the other members of its bucket and then meets only
+    their spans, so one member's spans are never paired with each other.
     """
     counted = spans.dropna(subset=[*keys, member]).groupBy(*keys, member, start, end).count()
     later = counted.toDF(*keys, "later_member", "later_start", "later_end", "later_copies")
     earlier = counted.toDF(*keys, "earlier_member", "earlier_start", "earlier_end", "earlier_copies")
+    later, earlier = _bucketed(
+        later, earlier, keys, "later_start", "earlier_start", "earlier_end", bucket_days
+    )
+
+    bucket = [*keys, "_bucket"]
+    members = earlier.select(*bucket, "earlier_member").distinct()
+    with_others = skew_join(later, members, bucket, residual=F.col("earlier_member") != F.col("later_member"))
 
     def arrival(side: str) -> Column:
         return F.struct(_day_number(f"{side}_start").alias("day"), F.col(f"{side}_member").alias("member"))
@@ -87,10 +112,9 @@ def overlap_pairs(
         return F.struct(*[F.col(f"{side}_{field}").alias(field) for field in ("member", "start", "end")])
 
     return (
-        _pair_by_bucket(later, earlier, keys, "later_start", "earlier_start", "earlier_end", bucket_days)
+        skew_join(with_others, earlier, [*bucket, "earlier_member"])
         .where(
-            (F.col("earlier_member") != F.col("later_member"))
-            & (arrival("earlier") < arrival("later"))
+            (arrival("earlier") < arrival("later"))
             & (_day_number("later_start") <= _day_number("earlier_end"))
             & (_day_number("earlier_start") <= _day_number("later_end"))
         )

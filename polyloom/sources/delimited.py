@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType
 
 from polyloom.functions.numbers import parse_integer
+from polyloom.plans.barriers import with_column_once
 from polyloom.sources.outputs import writer_for
 
 
@@ -46,11 +47,9 @@ def parse_lines(lines: DataFrame, schema: str | StructType, dialect: Dialect = T
     """Split each ``content`` line. Missing or ill-typed fields are null, and surplus ones are dropped."""
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     parts = F.split("content", re.escape(dialect.separator), len(fields) + 1)
-    columns = [
-        _typed(F.nullif(F.get(parts, position), F.lit(dialect.null_text)), field.dataType).alias(field.name)
-        for position, field in enumerate(fields)
-    ]
-    return lines.select(columns)
+    texts = [F.nullif(F.get("_parts", position), F.lit(dialect.null_text)) for position in range(len(fields))]
+    columns = [_typed(text, field.dataType).alias(field.name) for text, field in zip(texts, fields)]
+    return with_column_once(lines, "_parts", parts).select(columns)
 
 
 def format_lines(rows: DataFrame, dialect: Dialect = TABLE_DIALECT) -> DataFrame:

@@ -119,3 +119,18 @@ def test_candidate_lists_cover_everyone_and_mostly_lead_with_the_reconciled_enti
 
     matched = {row[0]: row[2] for row in ask(folder, LAUREATE_RECONCILE) if row[1] == "matched"}
     assert sum(lists[laureate][0] == entity for laureate, entity in matched.items()) > 0.9 * len(matched)
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (audience.audience_reach_estimate, []),
+        (audience.audience_age_quantiles, []),
+        (audience.performer_recommendations, []),
+        (audience.recommendation_hits, [(0, 0, 0)]),
+        (laureates.reconcile_candidate_ranking, []),
+        (laureates.entity_matcher_accuracy, [(0, None, None)]),
+    ],
+)
+def test_empty_tables(spark, empty_dir, query, expected):
+    assert rows_of(query(spark, empty_dir)) == expected

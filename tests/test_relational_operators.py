@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polyloom.operators import joins, ranking
-from polyloom.operators.intervals import join_active, overlap_pairs
+from polyloom.operators.intervals import join_active, merge_spans, overlap_pairs
 from polyloom.operators.shares import with_totals
 from polyloom.operators.timelines import previous_date, sum_as_of
 from polyloom.operators.wildcards import DIRECT_PATTERNS, without_pattern_match
@@ -123,6 +123,15 @@ def test_overlap_pairs(spark, bucket_days):
     assert rows_of(pairs, "k", "one.*", "two.*", "copies") == in_order((*p, n) for p, n in expected.items())
 
 
+def test_merged_spans_join_where_they_touch_and_ignore_empty_ones(spark):
+    def spans(*periods):
+        return [("k", *[day and date(2020, 1, day) for day in period]) for period in periods]
+
+    given = spans((1, 3), (3, 5), (2, 4), (2, 4), (6, 6), (9, 7), (None, 8), (10, 11), (12, None), (13, 14))
+    merged = merge_spans(frame(spark, "k string, s date, e date", given), ["k"], start="s", end="e")
+    assert rows_of(merged) == spans((1, 5), (10, 11), (12, None))
+
+
 def test_previous_date(spark):
     rng = random.Random(5)
     rows = [(number, random_key(rng), random_day(rng)) for number in range(80)]
