@@ -42,7 +42,6 @@ def contains_any(text: Column | str, keywords: Iterable[str]) -> Column:
     return reduce(operator.or_, found, F.lit(False))
 
 
-def sorted_list(values: Column | str) -> Column:
-    """Aggregate: the distinct non-null values in code point order as one text, or null without any."""
-    distinct = F.collect_set(values)
-    return F.when(F.size(distinct) > 0, F.array_join(F.sort_array(distinct), LIST_SEPARATOR))
+def sorted_list(values: Column) -> Column:
+    """An array's values in code point order as one text, or null if it has none."""
+    return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), LIST_SEPARATOR))

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from polyloom.jobs.books import batch, reports
 from polyloom.operators.joins import union_all
-from polyloom.plans.scratch import scratch_path
-from polyloom.sources.catalog import Database
+from polyloom.plans.scratch import scratch_database, scratch_path
 from polyloom.sources.delimited import (
     DATAFLOW_DIALECT,
     TABLE_DIALECT,
@@ -58,7 +57,7 @@ def _run_batch(spark: SparkSession, data_dir: str, dialect: Dialect, replace: bo
 
 def book_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both files into catalog text tables and return all their rows."""
-    tables = batch.load_tables(_restored_files(spark, data_dir), Database.scratch(spark, "books"))
+    tables = batch.load_tables(_restored_files(spark, data_dir), scratch_database(spark, "books"))
     return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
 
 

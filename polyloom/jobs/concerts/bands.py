@@ -39,15 +39,15 @@ def lineups(concerts: DataFrame, involvement: DataFrame) -> DataFrame:
     Each musician's stints are merged first, so the join yields exactly one row per listed name.
     """
     concert = ["performer", "concert_date"]
-    shows = concerts.select(*concert).dropna().distinct()
+    shows = concerts.where("performer IS NOT NULL AND concert_date IS NOT NULL").select(*concert).distinct()
     roles = involvement.where("musician IS NOT NULL").withColumnRenamed("band", "performer")
     stints = merge_spans(roles, ["performer", "musician"], start="start_d", end="end_d")
-    on_stage = join_active(shows, stints, ["performer"], at="concert_date", start="start_d", end="end_d")
-    return (
-        on_stage.unionByName(shows, allowMissingColumns=True)
-        .groupBy(*concert)
-        .agg(F.count("musician").alias("member_count"), sorted_list("musician").alias("members"))
+    on_stage = join_active(
+        shows, stints, ["performer"], at="concert_date", start="start_d", end="end_d", bucket_days=91
     )
+    members = sorted_list(F.collect_list("musician"))
+    everyone = on_stage.unionByName(shows, allowMissingColumns=True).groupBy(*concert)
+    return everyone.agg(F.count("musician").alias("member_count"), members.alias("members"))
 
 
 def _sum_over_concerts(per_concert: Column) -> Column:

@@ -8,14 +8,13 @@ from polyloom.jobs.florist import planning, upkeep
 from polyloom.jobs.florist.load import load_catalogue
 from polyloom.jobs.florist.schema import CATALOGUE, FOREIGN_KEYS, TABLE_NAMES
 from polyloom.operators import audits
-from polyloom.plans.scratch import scratch_output
-from polyloom.sources.catalog import Database
+from polyloom.plans.scratch import scratch_database, scratch_output
 from polyloom.sources.tables import read_table, read_tables
 
 
 def florist_catalogue_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows that satisfy every constraint, quarantine the rest, and list each row's outcome."""
-    return load_catalogue(read_tables(spark, data_dir, *TABLE_NAMES), Database.scratch(spark, "florist"))
+    return load_catalogue(read_tables(spark, data_dir, *TABLE_NAMES), scratch_database(spark, "florist"))
 
 
 def florist_row_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,13 @@ from polyloom.jobs.warehouse.build import build_warehouse
 from polyloom.jobs.warehouse.incremental import AlbumUpsert, ManagerShares
 from polyloom.jobs.warehouse.staging import quarantine_reasons, stage_albums
 from polyloom.jobs.warehouse.views import publish_view, register_tracks
-from polyloom.plans.scratch import scratch_path
-from polyloom.sources.catalog import Database
+from polyloom.plans.scratch import scratch_database, scratch_path
 from polyloom.sources.tables import read_table, table_path
 from polyloom.streaming.replay import replay
 
 
 def _read_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    database = Database.scratch(spark, "warehouse")
+    database = scratch_database(spark, "warehouse")
     stage_albums(database, read_table(spark, data_dir, "albums"))
     register_tracks(database, table_path(data_dir, "tracks"))
     publish_view(database, name)
@@ -22,12 +21,12 @@ def _read_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def album_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the newest valid version of each album, quarantine invalid rows, and read the table back."""
-    return stage_albums(Database.scratch(spark, "warehouse"), read_table(spark, data_dir, "albums"))
+    return stage_albums(scratch_database(spark, "warehouse"), read_table(spark, data_dir, "albums"))
 
 
 def album_quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the albums and report, per broken rule, how many rows and albums it sent to quarantine."""
-    database = Database.scratch(spark, "warehouse")
+    database = scratch_database(spark, "warehouse")
     stage_albums(database, read_table(spark, data_dir, "albums"))
     return quarantine_reasons(database)
 
@@ -54,7 +53,7 @@ def album_track_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the staging table and all views, and report control totals for each."""
-    return build_warehouse(data_dir, Database.scratch(spark, "warehouse"))
+    return build_warehouse(data_dir, scratch_database(spark, "warehouse"))
 
 
 def album_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polyloom.functions.dates import active_at
-from polyloom.operators.joins import skew_join
+from polyloom.operators.joins import skew_join, union_all
+from polyloom.plans.barriers import never_broadcast
+from polyloom.plans.scratch import materialize
 
 DEFAULT_BUCKET_DAYS = 365
+# Up to this many spans of one member, pairing them with each other costs less than keeping them apart.
+CROWDED_SPANS = 32
 _NEVER = 2**31
 
 
@@ -36,7 +40,7 @@ def _bucketed(
     points = points.withColumn("_bucket", bucket(at))
     occupied = points.select(*keys, "_bucket").distinct()
     touches = F.col("_bucket").between(bucket(start), bucket(end))
-    return points, skew_join(spans, occupied, keys, residual=touches)
+    return points, never_broadcast(skew_join(spans, occupied, keys, residual=touches))
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str], *, start: str, end: str) -> DataFrame:
@@ -75,6 +79,23 @@ def join_active(
     return skew_join(events, spans, [*keys, "_bucket"], residual=active).drop("_bucket")
 
 
+def _kept_apart(spans: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Two sides of a self-join, ``later`` and ``earlier``, with an extra join key ``_lane``.
+
+    On the earlier side, a member with many spans has a lane to themselves, and everyone else shares the null
+    lane. A later span visits every lane of its key but its own member's, so those spans never meet.
+    """
+    owned = spans.withColumn("_member", F.col("span.member"))
+    crowded = owned.groupBy(*keys, "_member").count().where(F.col("count") > CROWDED_SPANS)
+    lanes = crowded.select(*keys, "_member", F.col("_member").alias("_lane"))
+    earlier = skew_join(owned, lanes, [*keys, "_member"], "left")
+    visits = skew_join(owned, lanes.drop("_member"), keys, residual=F.col("_lane") != F.col("_member"))
+    return (
+        union_all([owned, visits]).select(*keys, "_lane", F.col("span").alias("later")),
+        earlier.select(*keys, "_lane", F.col("span").alias("earlier")),
+    )
+
+
 def overlap_pairs(
     spans: DataFrame,
     keys: Sequence[str],
@@ -91,37 +112,26 @@ def overlap_pairs(
     included, a null end is open, and a null start lies before open ends only.
 
     Of two overlapping spans, the later start lies inside the other span, so each pair is found exactly
-    once by looking up starts. A start first picks the other members of its bucket and then meets only
-    their spans, so one member's spans are never paired with each other.
+    once by looking up starts.
     """
     counted = spans.dropna(subset=[*keys, member]).groupBy(*keys, member, start, end).count()
-    later = counted.toDF(*keys, "later_member", "later_start", "later_end", "later_copies")
-    earlier = counted.toDF(*keys, "earlier_member", "earlier_start", "earlier_end", "earlier_copies")
-    later, earlier = _bucketed(
-        later, earlier, keys, "later_start", "earlier_start", "earlier_end", bucket_days
-    )
-
-    bucket = [*keys, "_bucket"]
-    members = earlier.select(*bucket, "earlier_member").distinct()
-    with_others = skew_join(later, members, bucket, residual=F.col("earlier_member") != F.col("later_member"))
+    named = counted.toDF(*keys, "member", "start", "end", "copies")
+    packed = named.select(*keys, F.struct("member", "start", "end", "copies").alias("span"))
+    sides = _kept_apart(materialize(packed, "spans"), keys)
+    later, earlier = _bucketed(*sides, keys, "later.start", "earlier.start", "earlier.end", bucket_days)
 
     def arrival(side: str) -> Column:
-        return F.struct(_day_number(f"{side}_start").alias("day"), F.col(f"{side}_member").alias("member"))
-
-    def span(side: str) -> Column:
-        return F.struct(*[F.col(f"{side}_{field}").alias(field) for field in ("member", "start", "end")])
+        return F.struct(_day_number(f"{side}.start").alias("day"), F.col(f"{side}.member").alias("member"))
 
-    return (
-        skew_join(with_others, earlier, [*bucket, "earlier_member"])
-        .where(
-            (arrival("earlier") < arrival("later"))
-            & (_day_number("later_start") <= _day_number("earlier_end"))
-            & (_day_number("earlier_start") <= _day_number("later_end"))
-        )
-        .select(
-            *keys,
-            F.least(span("earlier"), span("later")).alias("one"),
-            F.greatest(span("earlier"), span("later")).alias("two"),
-            (F.col("earlier_copies") * F.col("later_copies")).alias("copies"),
-        )
+    overlap = (
+        (F.col("earlier.member") != F.col("later.member"))
+        & (arrival("earlier") < arrival("later"))
+        & (_day_number("later.start") <= _day_number("earlier.end"))
+        & (_day_number("earlier.start") <= _day_number("later.end"))
+    )
+    return skew_join(later, earlier, [*keys, "_bucket", "_lane"], residual=overlap, nulls_match=True).select(
+        *keys,
+        F.least("earlier", "later").dropFields("copies").alias("one"),
+        F.greatest("earlier", "later").dropFields("copies").alias("two"),
+        (F.col("earlier.copies") * F.col("later.copies")).alias("copies"),
     )

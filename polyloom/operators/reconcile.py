@@ -50,7 +50,7 @@ def add_properties(rows: DataFrame, claims: DataFrame, key: str, properties: Map
     """
     wanted = claims.where(F.col("property").isin(*properties.values()))
     lists = [
-        sorted_list(F.when(F.col("property") == name, F.col("value"))).alias(column)
+        sorted_list(F.collect_set(F.when(F.col("property") == name, F.col("value")))).alias(column)
         for column, name in properties.items()
     ]
     return skew_join(rows, wanted.groupBy(F.col("entity").alias(key)).agg(*lists), [key], "left")

@@ -6,18 +6,29 @@ steps that read it are planned with its true size rather than an estimate.
 
 import tempfile
 import uuid
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.sources import files
+from polyloom.sources.catalog import Database
 from polyloom.sources.outputs import OutputFolder, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Per application and shared folder, the folder of its own that this process has made there.
-_run_folders: dict[tuple[str, str], str] = {}
+
+@dataclass
+class _Workspace:
+    """What this process has made for itself: a folder inside the shared one, and catalog databases in it."""
+
+    folder: str
+    databases: list[str] = field(default_factory=list)
+
+
+# Keyed by application id and shared folder.
+_workspaces: dict[tuple[str, str], _Workspace] = {}
 
 
 def unique_name(label: str) -> str:
@@ -35,23 +46,32 @@ def _shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """This run's own folder inside the shared one."""
+def _workspace(spark: SparkSession) -> _Workspace:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
-    return _run_folders.setdefault(key, f"{shared}/{unique_name('polyloom')}")
+    return _workspaces.setdefault(key, _Workspace(f"{shared}/{unique_name('polyloom')}"))
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the intermediate tables that this run made. Results that still read them stop working."""
-    for key in [key for key in _run_folders if key[0] == spark.sparkContext.applicationId]:
-        file_system, folder = files.locate(spark, _run_folders.pop(key))
+    """Remove the scratch tables and databases that this run made. Results that read them stop working."""
+    for key in [key for key in _workspaces if key[0] == spark.sparkContext.applicationId]:
+        workspace = _workspaces.pop(key)
+        for name in workspace.databases:
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+        file_system, folder = files.locate(spark, workspace.folder)
         file_system.delete(folder, True)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that does not exist yet."""
-    return f"{scratch_root(spark)}/{unique_name(label)}"
+    return f"{_workspace(spark).folder}/{unique_name(label)}"
+
+
+def scratch_database(spark: SparkSession, label: str) -> Database:
+    """A new catalog database for a job whose tables need not be kept."""
+    workspace, name = _workspace(spark), unique_name(label)
+    workspace.databases.append(name)
+    return Database.open(spark, name, f"{workspace.folder}/{name}")
 
 
 def scratch_output(spark: SparkSession, label: str) -> OutputFolder:

@@ -6,7 +6,6 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from polyloom.plans.scratch import scratch_root, unique_name
 from polyloom.sources import files
 
 
@@ -38,12 +37,6 @@ class Database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_literal(location)}")
         return cls(spark, name, location)
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Database":
-        """A new database in the shared scratch folder."""
-        name = unique_name(label)
-        return cls.open(spark, name, f"{scratch_root(spark)}/{name}")
-
     def sql_name(self, name: str) -> str:
         """How SQL refers to one of the database's tables or views."""
         return f"{_identifier(self.name)}.{_identifier(name)}"

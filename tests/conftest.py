@@ -2,7 +2,7 @@ import pytest
 
 from polyloom.session import build_session, session_settings
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import data_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,11 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "odd"])
+def folder(request, odd_dir):
+    return data_dir("sf0.01") if request.param == "sample" else odd_dir
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make Spark plan small tables the way it plans huge ones: no broadcasts and many partitions."""

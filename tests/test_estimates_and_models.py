@@ -23,11 +23,6 @@ from tests.support import connect, data_dir, in_order, rows_of
 CUTOFF = date(2022, 1, 1)
 
 
-@pytest.fixture(params=["sample", "odd"])
-def folder(request, odd_dir):
-    return data_dir("sf0.01") if request.param == "sample" else odd_dir
-
-
 def ask(folder, sql):
     with connect(folder) as connection:
         return connection.sql(sql).fetchall()

@@ -17,7 +17,7 @@ from polyloom.jobs.warehouse.views import register_tracks
 from polyloom.operators import audits
 from polyloom.operators.constraints import ForeignKey, OnDelete
 from polyloom.operators.deletes import DeleteRefused, delete_by_key
-from polyloom.sources.catalog import Database
+from polyloom.plans.scratch import scratch_database
 from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.tables import read_tables, table_path
 from tests.support import frame, rows_of, write_tables
@@ -27,7 +27,7 @@ def test_the_warehouse_quarantines_rebuilds_and_stays_live(spark, tmp_path):
     day = date(2001, 5, 1)
     albums = [("A", "Ash", "V", "Old", day, "Label", 1, 1), ("A", "Ash", "V", "New", day, "Label", 1, 2)]
     albums.append(("A", "Ash", "V", "", day, "Label", 10**9, 3))
-    source, database = write_tables(tmp_path, albums=albums), Database.scratch(spark, "warehouse")
+    source, database = write_tables(tmp_path, albums=albums), scratch_database(spark, "warehouse")
 
     totals = rows_of(build_warehouse(source, database))
     assert rows_of(build_warehouse(source, database)) == totals
@@ -42,7 +42,7 @@ def test_the_warehouse_quarantines_rebuilds_and_stays_live(spark, tmp_path):
 
 
 def test_the_warehouse_finds_tracks_by_a_relative_path_and_notices_missing_ones(spark, odd_dir, tmp_path):
-    database = Database.scratch(spark, "warehouse")
+    database = scratch_database(spark, "warehouse")
     with pytest.raises(FileNotFoundError):
         register_tracks(database, str(tmp_path / "tracks.parquet"))
     register_tracks(database, os.path.relpath(table_path(odd_dir, "tracks")))
@@ -50,7 +50,7 @@ def test_the_warehouse_finds_tracks_by_a_relative_path_and_notices_missing_ones(
 
 
 def test_the_accepted_catalogue_breaks_no_constraint(spark, odd_dir):
-    database = Database.scratch(spark, "florist")
+    database = scratch_database(spark, "florist")
     load_catalogue(read_tables(spark, odd_dir, *TABLE_NAMES), database)
     accepted = {name: database.read(name) for name in TABLE_NAMES}
 
@@ -118,7 +118,7 @@ def book_files(tmp_path):
 
 
 def test_loading_book_tables_again_replaces_them_and_leaves_the_files(spark, book_files):
-    database = Database.scratch(spark, "books")
+    database = scratch_database(spark, "books")
     batch.load_tables(str(book_files), database)
     tables = batch.load_tables(str(book_files), database)
     assert rows_of(tables["ebooks"]) == [("1", "Tides", None, 2000), ("2", "", "Rey", 1980)]

@@ -12,7 +12,7 @@ from polyloom.operators.candidates import graded_candidates
 from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.joins import skew_join
 from polyloom.operators.ranking import first_rows
-from polyloom.sources.catalog import Database
+from polyloom.plans.scratch import scratch_database
 from tests.support import data_dir, executed_plan
 
 HOT_KEY = "IF(id % 3 = 0, 0, id % 997)"
@@ -60,7 +60,7 @@ def test_the_warehouse_splits_a_hot_performer_publisher_and_manager(spark, as_if
         f"{HOT_KEY} AS manager",
         "id AS change_no",
     )
-    database = Database.scratch(spark, "warehouse")
+    database = scratch_database(spark, "warehouse")
     stage_albums(database, albums)
     publish_view(database, "album_release_context")
     assert executed_plan(database.read("album_release_context")).count("skew=true") == 3

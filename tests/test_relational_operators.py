@@ -10,7 +10,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from polyloom.operators import joins, ranking
+from polyloom.operators import intervals, joins, ranking
 from polyloom.operators.intervals import join_active, merge_spans, overlap_pairs
 from polyloom.operators.shares import with_totals
 from polyloom.operators.timelines import previous_date, sum_as_of
@@ -103,8 +103,10 @@ def test_join_active(spark, bucket_days):
     assert rows_of(result) == in_order(expected)
 
 
-@pytest.mark.parametrize("bucket_days", [1, 30, 365])
-def test_overlap_pairs(spark, bucket_days):
+@pytest.mark.parametrize(("bucket_days", "crowded_spans"), [(1, 32), (30, 32), (365, 32), (365, 5), (30, 0)])
+def test_overlap_pairs(spark, monkeypatch, bucket_days, crowded_spans):
+    monkeypatch.setattr(intervals, "CROWDED_SPANS", crowded_spans)
+
     def starts_in_time(start, end):
         return end is None or (start is not None and start <= end)
 

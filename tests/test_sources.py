@@ -135,16 +135,19 @@ def test_a_database_stays_at_its_location(spark, tmp_path):
 
 
 def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_released(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(scratch, "_run_folders", {})
+    monkeypatch.setattr(scratch, "_workspaces", {})
     (tmp_path / "someone_elses").write_text("keep")
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {scratch.CHECKPOINT_SETTING: str(tmp_path)}):
             stored, count = scratch.materialize_counting(spark.range(5), "numbers", "id > 2")
+            database = scratch.scratch_database(spark, "shop")
+    database.create_table("borrowed", "line string", "text", location=str(tmp_path / "someone_elses"))
     assert (stored.count(), count) == (5, 2)
     assert list(tmp_path.glob("polyloom_*/numbers_*/*.parquet"))
 
     scratch.release_scratch(spark)
     assert [path.name for path in tmp_path.iterdir()] == ["someone_elses"]
+    assert not spark.catalog.databaseExists(database.name)
 
 
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
