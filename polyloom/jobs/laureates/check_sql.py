@@ -5,7 +5,9 @@ from polyloom.jobs.graph.check_sql import CATEGORY_PROFILES, edges, english, iri
 
 
 def _name_key(name: str) -> str:
-    tokens = rf"regexp_extract_all(regexp_replace(lower({name}), '\([^)]*\)', ' ', 'g'), '[a-zÀ-ÿ]+')"
+    # Unicode lower-cases İ to i and a combining dot, which DuckDB does not do by itself.
+    lowered = f"lower(replace({name}, 'İ', 'i' || chr(775)))"
+    tokens = rf"regexp_extract_all(regexp_replace({lowered}, '\([^)]*\)', ' ', 'g'), '[a-zÀ-ÿ]+')"
     plain = "strip_accents(token)"
     for letter, spelling in {"ß": "ss", "æ": "ae", "þ": "th", "ø": "o", "ð": "d"}.items():
         plain = f"replace({plain}, '{letter}', '{spelling}')"

@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.operators.joins import skew_join, union_all
-from polyloom.plans.scratch import materialize, materialize_counting
+from polyloom.plans.scratch import materialize
 
 STEPS_PER_PASS = 4
 
 
-def _even_shares(wave_totals: dict[int, float], node_count: int, iterations: int) -> list[float]:
+def _even_shares(wave_totals: dict[int, float], iterations: int) -> list[float]:
     """What every node is handed in each iteration: the score that edges do not carry, split evenly."""
-    shares = []
+    node_count, shares = wave_totals.get(0, 1.0), []
     for now in range(iterations + 1):
         carried = sum(share * wave_totals.get(now - then, 0.0) for then, share in enumerate(shares))
-        shares.append((1 - carried) / max(node_count, 1))
+        shares.append((1 - carried) / node_count)
     return shares
 
 
@@ -32,8 +32,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     fractions = distinct.groupBy("src").agg((damping / F.count("*")).alias("fraction"))
     links = materialize(skew_join(distinct, fractions, ["src"]).withColumnRenamed("src", "node"), "links")
     ends = links.selectExpr("stack(2, node, 0L, dst, 1L) AS (node, incoming)")
-    degrees = ends.groupBy("node").agg(F.sum("incoming").alias("in_degree"))
-    nodes, node_count = materialize_counting(degrees, "nodes")
+    nodes = materialize(ends.groupBy("node").agg(F.sum("incoming").alias("in_degree")), "nodes")
 
     # A wave feeds both the next wave's join and the stored result. The join would add this filter on its side
     # alone, and Spark shares a shuffle only between identical plans.
@@ -48,7 +47,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     all_waves = union_all(stored)
     wave_totals = dict(all_waves.groupBy("step").sum("amount").take(iterations + 1))
-    weights = F.lit(_even_shares(wave_totals, node_count, iterations)[::-1])
+    weights = F.lit(_even_shares(wave_totals, iterations)[::-1])
     return all_waves.groupBy("node").agg(
         F.sum(F.col("amount") * weights[F.col("step")]).alias("score"), F.sum("in_degree").alias("in_degree")
     )
