@@ -1,15 +1,19 @@
 """Profiles of the people in a category."""
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.numbers import percent
 from polyloom.operators.joins import semi_join, skew_join, union_all
 from polyloom.operators.patterns import Graph, OptionalGroup, in_language, optional
+from polyloom.plans.scratch import materialize_counting
 from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.quoted_csv import exchange_as_csv
 
 LANGUAGE = "en"
+FEW_MEMBERS = 250_000
 PROFILE_COLUMNS = ["person", "person_label", "birth_date", "birth_place_label", "country_label", "abstract"]
 
 
@@ -18,6 +22,16 @@ def optional_text(subject: str, predicate: str, variable: str) -> OptionalGroup:
     return optional((subject, predicate, variable), in_language(variable, LANGUAGE))
 
 
+def _narrowed_to(graph: Graph, category: str) -> Graph:
+    """Leave out other people's facts right at the scan, if the members are few enough to be broadcast."""
+    members, count = materialize_counting(graph.subjects("voc:subject", category), "members")
+    if count > FEW_MEMBERS:
+        return graph
+    personal = semi_join(graph.edges("ont:abstract", "ont:birthDate", "ont:birthPlace"), members, ["s"])
+    shared = graph.edges("voc:subject", "voc:label", "ont:country")
+    return dataclasses.replace(graph, triples=personal.unionByName(shared))
+
+
 def member_profiles(graph: Graph, category: str) -> DataFrame:
     """The distinct ``PROFILE_COLUMNS`` of every member. Missing facts are null; several give several rows."""
     country = optional(
@@ -29,7 +43,7 @@ def member_profiles(graph: Graph, category: str) -> DataFrame:
         country,
     )
     # Abstracts are by far the widest values, so they are joined last and pass through the fewest shuffles.
-    return graph.select(
+    return _narrowed_to(graph, category).select(
         PROFILE_COLUMNS,
         ("?person", "voc:subject", category),
         optional_text("?person", "voc:label", "?person_label"),

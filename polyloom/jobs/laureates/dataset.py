@@ -26,7 +26,7 @@ ALL_BIRTHPLACES = Step(
 RECONCILE = Step("reconcile", "join_key", {"table": "humans", "birth_date": "birth_date"})
 ENRICH = Step("add_properties", "entity", {"table": "claims", "properties": entities.PROPERTIES})
 
-# A common name has a very long list of birthplaces, so that step comes last and the list is never shuffled.
+# A common name has a very long list of birthplaces, so that step comes last and no later one shuffles it.
 DATASET_STEPS = [FULL_NAME, JOIN_KEY, FIRST_MATCH, RECONCILE, ENRICH, ALL_BIRTHPLACES]
 DATASET_COLUMNS = [
     "laureate_id",

@@ -17,7 +17,8 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
     Looking two steps ahead lets a hub and all its spokes agree on one leader in a single pass.
     """
-    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)")
+    # The joins below would each add this filter on one side only, and then could not share the aggregate.
+    ends = links.selectExpr("stack(2, src, dst, dst, src) AS (node, other)").where("node IS NOT NULL")
     lot = F.struct(F.xxhash64("other", F.lit(seed)).alias("hash"), "other")
     lowest = ends.groupBy("node").agg(F.min(lot).alias("near"))
     two_steps = skew_join(lowest.withColumn("via", F.col("near.other")), lowest.toDF("via", "far"), ["via"])

@@ -142,7 +142,8 @@ class Graph:
 
     def edges(self, *predicates: str) -> DataFrame:
         """The triples with any of these predicates, repeats included."""
-        return self.triples.where(F.col("p").isin([self.iri(name) for name in predicates]))
+        # Unlike with isin, Spark drops this scan altogether if a later filter asks for another predicate.
+        return self.triples.where(reduce(operator.or_, [self._equals("p", name) for name in predicates]))
 
     def links(self, predicate: str) -> DataFrame:
         """``src`` and ``dst`` of the predicate's edges between resources, repeats included."""

@@ -5,6 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from polyloom.jobs.graph import profiles
+from polyloom.jobs.graph.store import read_graph
 from polyloom.jobs.registry import all_queries
 from polyloom.jobs.warehouse.staging import stage_albums
 from polyloom.jobs.warehouse.views import publish_view
@@ -13,7 +15,7 @@ from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.joins import skew_join
 from polyloom.operators.ranking import first_rows
 from polyloom.plans.scratch import scratch_database
-from tests.support import data_dir, executed_plan
+from tests.support import data_dir, executed_plan, rows_of
 
 HOT_KEY = "IF(id % 3 = 0, 0, id % 997)"
 
@@ -94,6 +96,17 @@ def test_constants_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<concert_date:date,municipality:string>" in plan
 
 
+def test_narrowing_profiles_to_few_members_adds_no_graph_scan_and_changes_no_row(spark, odd_dir, monkeypatch):
+    def scans_and_rows():
+        result = profiles.member_profiles(read_graph(spark, odd_dir), "cat:Laureates_in_Physics")
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        return len(re.findall(r"Relation \[.*o_kind", plan)), rows_of(result)
+
+    narrowed = scans_and_rows()
+    monkeypatch.setattr(profiles, "FEW_MEMBERS", 0)
+    assert scans_and_rows() == narrowed and narrowed[0] == 8
+
+
 def test_filters_do_not_repeat_the_json_parse(spark):
     plan = plan_of(spark, "orders_of_country")
     assert plan.count("StructField(Customer") <= 1 and plan.count("from_json") == 2
