@@ -54,7 +54,7 @@ def clean_category(
     """
     sources = {
         "profiles": lambda: member_profiles(graph, graph_category(code)) if profiles is None else profiles,
-        "humans": lambda: entities.described_humans(graph),
+        "humans": lambda: entities.named_humans(graph),
         "claims": lambda: entities.claims(graph),
     }
     consulted = {step.arguments["table"] for step in steps if "table" in step.arguments}

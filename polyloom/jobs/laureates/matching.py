@@ -27,7 +27,7 @@ def candidate_lists(records: DataFrame, graph: Graph, n: int) -> DataFrame:
     current = pages.current(records, "given_name", "family_name", "birth_date")
     described = current.select("laureate_id", full_name("given_name", "family_name"), "birth_date")
     laureates = materialize(described.toDF("record", "name", "birth_date"), "laureates")
-    ranked = rank_candidates(laureates, entities.described_humans(graph, lang=None), n)
+    ranked = rank_candidates(laureates, entities.human_evidence(graph), n)
     return laureates.join(ranked, "record", "left").selectExpr(
         "record AS laureate_id", "name", "place", "entity", "score", "name_match", "birth_match", "tied"
     )
@@ -57,8 +57,8 @@ def learn_matches(
     links = semi_join(graph.links("voc:sameAs").toDF("person", "entity"), entities.humans(graph), ["entity"])
     links = materialize(links.distinct(), "known_links")
 
-    described = entities.describe(graph, people.toDF("record"), "ont:birthDate", lang=None)
-    candidates = graded_candidates(described, entities.described_humans(graph, lang=None), per_block=1)
+    described = entities.evidence(graph, people.toDF("record"), "ont:birthDate")
+    candidates = graded_candidates(described, entities.human_evidence(graph), per_block=1)
     candidates = materialize(candidates, "candidates")
     matcher = Matcher.train(candidates, links.where(~held_out).toDF("record", "entity"))
 

@@ -16,7 +16,7 @@ from polyloom.plans.scratch import materialize
 def reconcile(rows: DataFrame, entities: DataFrame, *, key: str, birth_date: str) -> DataFrame:
     """Add ``status``, ``entity`` and ``candidate_count`` to rows that carry a name key.
 
-    ``entities`` holds ``entity``, ``name`` and ``birth_date``, in as many rows as an entity needs. A row's
+    ``entities`` has a row per ``entity`` and ``name``, with the list of its ``birth_years``. A row's
     candidates are the entities with its key; if some were born in its year, only those remain. The status
     is ``unmatched``, ``matched`` or ``ambiguous`` for none, one or several, and only a match has an entity.
 
@@ -24,7 +24,7 @@ def reconcile(rows: DataFrame, entities: DataFrame, *, key: str, birth_date: str
     """
     keyed = with_column_once(entities, key, name_key("name")).where(F.col(key) != "")
     # The null year stands for all of a key's entities, so both counts come out of one aggregation.
-    years = F.explode(F.array(F.lit(None), leading_year("birth_date"))).alias("_year")
+    years = F.explode(F.array_append(F.coalesce("birth_years", F.array()), None)).alias("_year")
     summary = F.struct(F.count("*").alias("count"), F.min("entity").alias("entity"))
     blocks = keyed.select(key, "entity", years).distinct().groupBy(key, "_year").agg(summary.alias("_block"))
     blocks = materialize(blocks, "entity_blocks")

@@ -7,9 +7,11 @@ import pytest
 
 from polyloom.jobs.graph.store import read_graph
 from polyloom.jobs.laureates import dataset, pages
+from polyloom.jobs.laureates.entities import evidence
 from polyloom.operators.candidates import rank_candidates
 from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.lookups import lookup_all, lookup_first
+from polyloom.operators.patterns import Graph
 from polyloom.operators.reconcile import reconcile
 from polyloom.plans.history import Step, apply_steps, load_history, save_history
 from polyloom.sources.outputs import OutputFolder
@@ -70,11 +72,12 @@ def test_close_pairs_miss_nothing(spark, max_distance):
 
 
 def test_the_birth_year_tells_namesakes_apart(spark):
-    entities = [("Q1", "Ana Rey", "1900-01-01"), ("Q1", "Rey, Ana", "1900-02-02"), ("Q2", "Ana Rey", "1950")]
-    entities += [("Q3", "Bo Lind", None), ("Q4", "123", "1900")]
+    names = [("Q1", "Ana Rey", [1900, 1901]), ("Q1", "Rey, Ana", [1900, 1901]), ("Q2", "Ana Rey", [1950])]
+    names += [("Q3", "Bo Lind", None), ("Q4", "123", [1900])]
+    entities = frame(spark, "entity string, name string, birth_years array<int>", names)
     rows = [("ana rey", "1900-00-00"), ("ana rey", "1999"), ("ana rey", "c. 1950"), ("bo lind", "1900")]
     people = frame(spark, "key string, born string", [*rows, ("", "1900")])
-    assert rows_of(reconcile(people, frame(spark, ENTITIES, entities), key="key", birth_date="born")) == [
+    assert rows_of(reconcile(people, entities, key="key", birth_date="born")) == [
         ("", "1900", "unmatched", None, 0),
         ("ana rey", "1900-00-00", "matched", "Q1", 1),
         ("ana rey", "1999", "ambiguous", None, 2),
@@ -83,6 +86,15 @@ def test_the_birth_year_tells_namesakes_apart(spark):
     ]
 
 
+def test_a_subject_with_a_long_list_of_birth_dates_is_matched_by_name_alone(spark):
+    dates = {"sound": ["1900", "1901"], "merged": [str(year) for year in range(1900, 1950)]}
+    triples = [(s, "voc:label", "Ana Rey", "literal", "es", "") for s in dates]
+    triples += [(s, "born", day, "literal", "", "") for s in dates for day in dates[s]]
+    graph, people = Graph(frame(spark, "triples", triples)), frame(spark, "id string", zip(dates))
+    described = evidence(graph, people, "born")
+    assert rows_of(described, "id", "birth_date") == [("merged", None), ("sound", "1900"), ("sound", "1901")]
+
+
 def test_candidates_are_graded_by_name_and_birth(spark):
     entities = [
         ("Q1", "Olmina, Vera", "1900-05-06"),
