@@ -13,7 +13,7 @@ from polyloom.sources.tables import parties_of_kind
 
 # 2 ** 13 registers: a standard error near 1.1%, and at most 8 KB per sketch.
 REACH_SKETCH_BITS = 13
-# A quantile's rank is off by at most one in this many rows.
+# A quantile's rank can be off by one or two in this many rows.
 QUANTILE_ACCURACY = 1000
 
 

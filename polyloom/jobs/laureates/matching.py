@@ -21,8 +21,8 @@ _log = logging.getLogger(__name__)
 def candidate_lists(records: DataFrame, graph: Graph, n: int) -> DataFrame:
     """Each laureate's ``n`` best candidate humans, with a score out of 100 and the evidence behind it.
 
-    ``tied`` says how many entities share that evidence. A laureate without candidates keeps one row with
-    nulls, so the list also shows whom to look up by hand.
+    ``tied`` counts the entities that agree at least in that way. A laureate without candidates keeps one row
+    with nulls, so the list also shows whom to look up by hand.
     """
     current = pages.current(records, "given_name", "family_name", "birth_date")
     described = current.select("laureate_id", full_name("given_name", "family_name"), "birth_date")
