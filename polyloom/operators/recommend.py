@@ -43,27 +43,47 @@ def user_communities(history: DataFrame, refinements: int = 2) -> DataFrame:
     return users
 
 
-def _charts(visits: DataFrame) -> DataFrame:
+def _in_both_communities(rows: DataFrame) -> DataFrame:
+    """Each row once in its own ``community`` and once in the one that holds everyone."""
+    return rows.withColumn("community", F.explode(F.array("community", F.lit(_EVERYONE))))
+
+
+def _charts(history: DataFrame, users: DataFrame) -> DataFrame:
     """Each community's items by falling number of ``fans``, at consecutive values of ``position``."""
+    visits = _in_both_communities(skew_join(history, users, ["user"]))
     fans = visits.groupBy("community", "item").agg(F.count("*").alias("fans"))
     return number_rows(fans, ["community", F.desc("fans"), "item"], "position")
 
 
-def _unseen_positions(members: DataFrame, visits: DataFrame, charts: DataFrame, n: int) -> DataFrame:
-    """Per ``user`` and ``community``, the first ``n`` chart positions that the user has not seen.
+def _stretches(users: DataFrame, charts: DataFrame, n: int) -> DataFrame:
+    """Per ``user`` and ``community``, the positions from ``first`` to ``horizon`` that are worth searching.
 
-    With ``k`` items seen, they lie within the chart's first ``k + n`` positions, the user's ``horizon``.
-    That stretch is searched in blocks, so a user who has seen nearly everything is not handled by one task.
+    With ``k`` items seen, the ``n`` best unseen ones lie within the chart's first ``k + n`` positions.
     """
-    blocks = members.withColumn("block", F.explode(F.sequence("first", "horizon", F.lit(BLOCK_SIZE))))
-    seen = skew_join(visits, charts.drop("fans"), ["community", "item"]).where("position <= horizon")
-    seen = seen.withColumn("block", F.expr(f"position - (position - first) % {BLOCK_SIZE}"))
+    ends = charts.groupBy("community").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+    horizon = F.least("last", F.col("first") + F.col("seen") + (n - 1))
+    return skew_join(_in_both_communities(users), ends, ["community"]).withColumn("horizon", horizon)
+
+
+def _unseen_positions(history: DataFrame, stretches: DataFrame, charts: DataFrame, n: int) -> DataFrame:
+    """``user`` and ``position`` for the first ``n`` positions of each stretch that its user has not seen.
 
+    Stretches are searched in blocks, so a user who has seen nearly everything is not handled by one task.
+    """
+    blocks = stretches.withColumn("block", F.explode(F.sequence("first", "horizon", F.lit(BLOCK_SIZE))))
+    seen = (
+        skew_join(skew_join(history, stretches, ["user"]), charts, ["community", "item"])
+        .where("position <= horizon")
+        .withColumn("block", F.expr(f"position - (position - first) % {BLOCK_SIZE}"))
+    )
     in_block = F.sequence("block", F.least("horizon", F.col("block") + (BLOCK_SIZE - 1)))
-    unseen = F.slice(F.array_except(in_block, F.collect_list("position")), 1, n)
-    searched = union_all([blocks, seen]).groupBy("user", "community", "horizon", "block")
-    positions = searched.agg(unseen.alias("position")).withColumn("position", F.explode("position"))
-    return first_rows(positions, n, ["user", "community"], ["position"])
+    unseen = (
+        union_all([blocks, seen])
+        .groupBy("user", "community", "horizon", "block")
+        .agg(F.slice(F.array_except(in_block, F.collect_list("position")), 1, n).alias("positions"))
+        .select("user", "community", F.explode("positions").alias("position"))
+    )
+    return first_rows(unseen, n, ["user", "community"], ["position"]).select("user", "position")
 
 
 def chart_offers(history: DataFrame, n: int) -> DataFrame:
@@ -74,20 +94,14 @@ def chart_offers(history: DataFrame, n: int) -> DataFrame:
     """
     seen_counts = history.groupBy("user").agg(F.count("*").alias("seen"))
     users = materialize(user_communities(history).join(seen_counts, "user"), "users")
-    both = F.explode(F.array("community", F.lit(_EVERYONE)))
-    charts = _charts(skew_join(history, users, ["user"]).withColumn("community", both))
-
-    members = users.withColumn("community", both)
-    spans = charts.groupBy("community").agg(F.min("position").alias("first"), F.max("position").alias("last"))
-    horizon = F.least("last", F.col("first") + F.col("seen") + (n - 1))
-    members = skew_join(members, spans, ["community"]).withColumn("horizon", horizon)
-    positions = _unseen_positions(members, skew_join(history, members, ["user"]), charts, n)
+    charts = _charts(history, users)
+    positions = _unseen_positions(history, _stretches(users, charts, n), charts, n)
 
-    sizes = users.withColumn("community", both).groupBy("community").count()
+    sizes = _in_both_communities(users).groupBy("community").count()
     items = skew_join(charts, sizes, ["community"]).selectExpr(
         "position", "item", "fans / count AS share", f"community = {_EVERYONE} AS general"
     )
-    return materialize(skew_join(positions.select("user", "position"), items, ["position"]), "offers")
+    return materialize(skew_join(positions, items, ["position"]).drop("position"), "offers")
 
 
 def best_offers(offers: DataFrame, n: int) -> DataFrame:
