@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.operators.joins import skew_join
-from polyloom.plans.scratch import materialize, materialize_counting
+from polyloom.plans.scratch import materialize, materialize_counting, release
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -48,11 +48,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         leaders = materialize(_follow(leaders, "leader", leaders), "leaders")
         levels.append(leaders)
         contracted = _follow(_follow(links, "src", leaders), "dst", leaders)
+        superseded = links
         links, remaining = materialize_counting(_undirected(contracted.where("src <> dst")), "links")
+        release(superseded)
 
-    roots = levels.pop()
-    while levels:
-        roots = _follow(levels.pop(), "leader", roots)
+    roots = levels[-1]
+    for level in reversed(levels[:-1]):
+        roots = _follow(level, "leader", roots)
     roots = materialize(roots, "roots")
+    release(links, *levels)
     names = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return skew_join(roots, names, ["leader"]).drop("leader")

@@ -1,6 +1,6 @@
 """Guards for the places where Spark misjudges how much work an expression is."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,11 +13,14 @@ def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFram
     return rows.withColumn(name, F.explode(F.array(expression)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows over all cores before each is exploded into many. Spark sizes tasks by their input alone."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a stage needs to keep every core busy and its partitions as small as the session asks."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all cores before each makes much work. Spark sizes tasks by their input alone."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

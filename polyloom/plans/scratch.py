@@ -1,34 +1,63 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Lineage is cut by writing Parquet there. Unlike cached blocks, such a table outlives any executor, and the
-steps that read it are planned with its true size rather than an estimate.
+steps that read it are planned with its true size rather than an estimate. Jobs release the tables that they
+no longer need; the rest go with :func:`release_scratch`, or when the application ends.
 """
 
-import tempfile
+import threading
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from pathlib import Path
+from urllib.parse import urlsplit
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from polyloom.session import session_settings
 from polyloom.sources import files
 from polyloom.sources.catalog import Database
 from polyloom.sources.outputs import OutputFolder, write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass
 class _Workspace:
-    """What this process has made for itself: a folder inside the shared one, and catalog databases in it."""
+    """What this process has made for itself: a folder inside the shared one, and tables and databases in it."""
 
     folder: str
     databases: list[str] = field(default_factory=list)
+    tables: WeakKeyDictionary[DataFrame, str] = field(default_factory=WeakKeyDictionary)
+    _writers: int = 0
+    _lock: threading.Lock = field(default_factory=threading.Lock)
+    _settings: ExitStack = field(default_factory=ExitStack)
+
+    @contextmanager
+    def writing(self, spark: SparkSession) -> Iterator[None]:
+        """Have each write drop its shuffle files when it ends, not at some later garbage collection.
+
+        Writes may overlap, so the first one applies the setting and the last one takes it back.
+        """
+        with self._lock:
+            self._writers += 1
+            if self._writers == 1:
+                self._settings.enter_context(session_settings(spark, _DROP_FINISHED_SHUFFLES))
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._writers -= 1
+                if not self._writers:
+                    self._settings.close()
 
 
 # Keyed by application id and shared folder.
 _workspaces: dict[tuple[str, str], _Workspace] = {}
+_opening = threading.Lock()
 
 
 def unique_name(label: str) -> str:
@@ -36,20 +65,43 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``. A single-machine session falls back on its warehouse."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not configured and not _on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
-    return Path(tempfile.gettempdir()).as_uri()
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def _executors_see(spark: SparkSession, folder: str) -> bool:
+    """Whether a task can read a file that this process writes. It tells a network mount from a local disk."""
+    files.write_text(spark, f"{folder}/probe.txt", "shared")
+    probe = spark.read.option("ignoreMissingFiles", True).text(f"{files.without_wildcards(folder)}/probe.txt")
+    return not probe.isEmpty()
+
+
+def _open_workspace(spark: SparkSession, shared: str) -> _Workspace:
+    folder = f"{shared}/{unique_name('polyloom')}"
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    mounted = urlsplit(files.qualified(spark, folder)).scheme == "file"
+    if mounted and not _on_one_machine(spark) and not _executors_see(spark, folder):
+        raise RuntimeError(f"{CHECKPOINT_SETTING} names {shared}, which only this machine can see")
+    return _Workspace(folder)
 
 
 def _workspace(spark: SparkSession) -> _Workspace:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
-    return _workspaces.setdefault(key, _Workspace(f"{shared}/{unique_name('polyloom')}"))
+    with _opening:
+        if key not in _workspaces:
+            _workspaces[key] = _open_workspace(spark, shared)
+        return _workspaces[key]
 
 
 def release_scratch(spark: SparkSession) -> None:
@@ -62,6 +114,14 @@ def release_scratch(spark: SparkSession) -> None:
         file_system.delete(folder, True)
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _workspace(table.sparkSession).tables.pop(table, None):
+            file_system, folder = files.locate(table.sparkSession, path)
+            file_system.delete(folder, True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that does not exist yet."""
     return f"{_workspace(spark).folder}/{unique_name(label)}"
@@ -79,13 +139,25 @@ def scratch_output(spark: SparkSession, label: str) -> OutputFolder:
     return OutputFolder(scratch_path(spark, label))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and continue from the stored result."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from the stored result. ``options`` go to the Parquet writer."""
+    spark = rows.sparkSession
+    workspace, path = _workspace(spark), scratch_path(spark, label)
+    with workspace.writing(spark):
+        stored = write_table(rows, path, options=options)
+    workspace.tables[stored] = path
+    return stored
+
+
+def materialize_summing(
+    rows: DataFrame, label: str, amount: Column | str, options: Mapping[str, str] | None = None
+) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and add up ``amount`` during the same write. No rows give 0."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.sum(amount).alias("total")), label, options)
+    return stored, observation.get["total"] or 0
 
 
 def materialize_counting(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows that meet a SQL condition during the same write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.expr(condition)).alias("rows")), label)
-    return stored, observation.get["rows"]
+    return materialize_summing(rows, label, F.expr(condition).cast("long"))

@@ -1,5 +1,6 @@
 """Where jobs write. Nothing that exists is replaced unless the caller asks for it."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 from urllib.parse import unquote, urlsplit
@@ -33,9 +34,11 @@ def writer_for(rows: DataFrame, path: str, replace: bool) -> DataFrameWriter:
     return writer.mode("overwrite")
 
 
-def write_table(rows: DataFrame, path: str, *, replace: bool = False) -> DataFrame:
+def write_table(
+    rows: DataFrame, path: str, *, replace: bool = False, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write Parquet and return the written table, so that later steps do not recompute it."""
-    writer_for(rows, path, replace).parquet(path)
+    writer_for(rows, path, replace).options(**(options or {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(files.without_wildcards(path))
 
 
