@@ -18,14 +18,13 @@ import numpy as np
 
 from polyloom.llm.ragged import Ragged, ranges, run_bounds
 
-_WINDOWS_PER_STEP = 512
-_WINDOWS_PER_GATHER = 1 << 16
+_WINDOWS_PER_STEP = 1024
 # No class weight and no token's count in a class is ever zero, so every text has some probability.
 _WEIGHT_FLOOR = np.float32(1e-4)
 _COUNT_FLOOR = np.float32(1e-3)
 # While training, class counts reflect about this many of the latest tokens.
-_COUNT_MEMORY = 200_000
-_STEPS_PER_FADE = 8
+_COUNT_MEMORY = 50_000
+_STEPS_PER_FADE = 4
 
 
 class _Trace(NamedTuple):

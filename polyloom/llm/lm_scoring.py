@@ -43,11 +43,11 @@ _COUNTS_KEPT = 0.1
 class Training:
     """The model's shape and how it is trained. A replica learns from about ``replica_tokens`` tokens."""
 
-    width: int = 16
+    width: int = 8
     window: int = 12
     stride: int = 8
     stages: int = 3
-    learning_rate: float = 0.04
+    learning_rate: float = 0.12
     replica_tokens: int = 2_000_000
     seed: int = 0
 
