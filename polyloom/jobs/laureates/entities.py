@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.dates import leading_year
 from polyloom.jobs.graph.profiles import LANGUAGE
-from polyloom.operators.joins import anti_join, skew_join
+from polyloom.operators.joins import semi_join, skew_join, union_all
 from polyloom.operators.patterns import Graph
 
 # The entity base's property ids for the enrichment columns.
@@ -17,7 +17,6 @@ PROPERTIES = {
     "field_of_work": "P101",
     "influenced_by": "P737",
 }
-CREDIBLE_BIRTH_DATES = 8
 
 
 def humans(graph: Graph) -> DataFrame:
@@ -25,28 +24,18 @@ def humans(graph: Graph) -> DataFrame:
     return graph.subjects("claim:P31", "ent:Q5").toDF("entity")
 
 
-def _with_names(graph: Graph, people: DataFrame, births: DataFrame, lang: str | None) -> DataFrame:
-    """Give a column of ids each ``name`` (in one language or any) and their rows of ``births``, if any."""
-    (key,) = people.columns
-    names = skew_join(graph.texts("voc:label", lang).toDF(key, "name").distinct(), people, [key])
-    return skew_join(names, births.withColumnRenamed("s", key), [key], "left")
-
-
 def named_humans(graph: Graph) -> DataFrame:
     """Each human ``entity`` with each English ``name`` and the set of its four-digit ``birth_years``."""
-    years = graph.edges("claim:P569").groupBy("s").agg(F.collect_set(leading_year("o")).alias("birth_years"))
-    return _with_names(graph, humans(graph), years, LANGUAGE)
+    years = graph.edges("claim:P569").groupBy("s").agg(F.collect_set(leading_year("o"))).toDF("entity", "birth_years")
+    names = skew_join(graph.texts("voc:label", LANGUAGE).toDF("entity", "name").distinct(), humans(graph), ["entity"])
+    return skew_join(names, years, ["entity"], "left")
 
 
 def evidence(graph: Graph, people: DataFrame, birth_predicate: str) -> DataFrame:
-    """What tolerant matching goes by: each ``name`` in any language with each ``birth_date``, null if none.
-
-    Sources disagree on a date or two. A subject with a long list of them is a faulty merge that would agree
-    with nearly anybody, so its birth counts as unknown and it is matched by name alone.
-    """
-    dates = graph.edges(birth_predicate).selectExpr("s", "o AS birth_date").distinct()
-    contradictory = dates.groupBy("s").count().where(F.col("count") > CREDIBLE_BIRTH_DATES)
-    return _with_names(graph, people, anti_join(dates, contradictory, ["s"]), lang=None)
+    """What tolerant matching goes by: for a column of ids, a row per ``name`` in any language and per ``birth_date``."""
+    (key,) = people.columns
+    names, dates = graph.texts("voc:label"), graph.edges(birth_predicate).select("s", "o")
+    return semi_join(union_all([names.toDF(key, "name"), dates.toDF(key, "birth_date")]), people, [key])
 
 
 def human_evidence(graph: Graph) -> DataFrame:

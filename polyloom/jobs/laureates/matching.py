@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from polyloom.functions.names import full_name
 from polyloom.functions.numbers import percent
 from polyloom.jobs.laureates import entities, pages
-from polyloom.operators.candidates import graded_candidates, rank_candidates
+from polyloom.operators.candidates import Blocks, rank_candidates
 from polyloom.operators.joins import semi_join, skew_join
 from polyloom.operators.matcher import Matcher
 from polyloom.operators.patterns import Graph
@@ -58,9 +58,9 @@ def learn_matches(
     links = materialize(links.distinct(), "known_links")
 
     described = entities.evidence(graph, people.toDF("record"), "ont:birthDate")
-    candidates = graded_candidates(described, entities.human_evidence(graph), per_block=1)
-    candidates = materialize(candidates, "candidates")
-    matcher = Matcher.train(candidates, links.where(~held_out).toDF("record", "entity"))
+    blocks = Blocks.of(described, entities.human_evidence(graph))
+    candidates = materialize(blocks.graded(), "candidates")
+    matcher = Matcher.train(blocks.with_links(candidates, links.where(~held_out).toDF("record", "entity")))
 
     best = matcher.best_matches(candidates, threshold).withColumnRenamed("record", "person")
     matches = people.join(best, "person", "left").withColumn("held_out", held_out)

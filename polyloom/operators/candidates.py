@@ -2,38 +2,50 @@
 
 Both sides file themselves into blocks, each a form of the name combined with a form of the birth date.
 A record meets an entity in a block, and the block alone says how well they agree. All entities of a block
-are therefore tied, so the best ``n`` candidates overall, with ties going to the smaller id, are among the
-``n`` smallest ids of each block. Keeping only those loses nothing, and a million namesakes on both sides
-cost a few rows per record rather than all their pairs.
+are therefore tied and can be judged as one, so a million namesakes on both sides cost a few rows per record
+rather than all their pairs.
+
+Names and birth dates stay in separate tables until each is narrowed to the forms that the other side holds.
+A subject with very many of both thus makes blocks only from those that can lead somewhere.
 """
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.names import fingerprint, outer_words, plain_name, romanized
 from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.groups import latest_by
-from polyloom.operators.joins import skew_join
+from polyloom.operators.joins import semi_join, skew_join
 from polyloom.operators.ranking import first_rows
 from polyloom.plans.barriers import never_broadcast, spread, with_column_once
+from polyloom.plans.parallel import run_together
 from polyloom.plans.scratch import materialize
 
 # Levels of agreement, best first, with the points each adds to a score out of 100.
 NAME_POINTS = {"same_name": 60, "same_key": 55, "one_edit": 45, "initial": 35, "one_word": 15}
 BIRTH_POINTS = {"same_day": 40, "same_year": 30, "next_year": 20, "unknown": 10, "different": 0}
 
+_BLOCK = ["name_block", "birth_block"]
 
-def _describe(people: DataFrame, id_column: str) -> DataFrame:
-    """The normal forms of each person's ``name`` and ``birth_date``."""
-    named = with_column_once(people, "words", plain_name(romanized("name"))).where("words <> ''")
-    described = named.select(
+
+def _describe(people: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """The normal forms of each person's names, and those of their birth dates, which are null if they have none."""
+    words = F.nullif(plain_name(romanized("name")), F.lit(""))
+    described = with_column_once(people, "words", words).select(
         id_column,
         fingerprint("words").alias("whole"),
         fingerprint(outer_words("words")).alias("key"),
         F.regexp_substr("birth_date", F.lit("[0-9]{4}-(?!00)[0-9]{2}-(?!00)[0-9]{2}")).alias("day"),
         F.regexp_substr("birth_date", F.lit("[0-9]{4}")).cast("int").alias("year"),
     )
-    return materialize(described.distinct(), f"{id_column}_forms")
+    forms = materialize(described, f"{id_column}_forms")
+    names = forms.where("whole IS NOT NULL").select(id_column, "whole", "key").distinct()
+    dates = forms.where("year IS NOT NULL").select(id_column, "day", "year").distinct()
+    undated = forms.groupBy(id_column).agg(F.max("year").alias("year")).where("year IS NULL")
+    return names, dates.unionByName(undated, allowMissingColumns=True)
 
 
 def _tagged(form: str, value: Column | str) -> Column:
@@ -51,20 +63,18 @@ def _abbreviations() -> list[Column]:
     return [fingerprint(F.concat(cut.substr(1, 1), F.lit(" "), kept)) for cut, kept in (words, words[::-1])]
 
 
-def _entity_blocks(entities: DataFrame) -> DataFrame:
-    names = [
+def _entity_forms(names: DataFrame, births: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each entity's ``name_block`` values, and its ``birth_block`` values."""
+    by_name = [
         _tagged("whole", "whole"),
         _tagged("key", "key"),
         *[_tagged("abbreviation", key) for key in _abbreviations()],
         *[_tagged("word", word) for word in _key_words()],
     ]
-    births = [_tagged("day", "day"), F.coalesce(_tagged("year", "year"), F.lit("undated")), F.lit("any")]
+    by_birth = [_tagged("day", "day"), F.coalesce(_tagged("year", "year"), F.lit("undated")), F.lit("any")]
     return (
-        spread(entities)
-        .withColumn("name_block", F.explode(F.array(*names)))
-        .select("entity", "name_block", F.explode(F.array(*births)).alias("birth_block"))
-        .where(_is_evidence())
-        .distinct()
+        spread(names).select("entity", F.explode(F.array(*by_name)).alias("name_block")),
+        births.select("entity", F.explode(F.array(*by_birth)).alias("birth_block")),
     )
 
 
@@ -72,65 +82,101 @@ def _probe(level: Column | str, block: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), block.alias("block"))
 
 
-def _record_probes(records: DataFrame, entities: DataFrame) -> DataFrame:
-    """The blocks that each record looks into, with what meeting an entity there would mean."""
-    names = [
+def _record_forms(names: DataFrame, births: DataFrame, entity_names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The name forms and the birth forms that each record looks for, with what finding them would mean."""
+    by_name = [
         _probe("same_name", _tagged("whole", "whole")),
         _probe("same_key", _tagged("key", "key")),
         _probe("initial", F.when(F.col("key").rlike(r"\b\w\b"), _tagged("abbreviation", "key"))),
         *[_probe("initial", _tagged("key", key)) for key in _abbreviations()],
         *[_probe("one_word", _tagged("word", word)) for word in _key_words()],
     ]
-    near = close_pairs(records.select("key"), entities.selectExpr("key AS near_key"), max_distance=1)
-    misspelt = skew_join(records, near.where("distance = 1"), ["key"])
-    kept = ["record", "day", "year"]
-    as_spelt = spread(records).select(*kept, F.explode(F.array(*names)).alias("name"))
-    by_name = as_spelt.union(misspelt.select(*kept, _probe("one_edit", _tagged("key", "near_key"))))
-
-    births = [
+    as_spelt = spread(names).select("record", F.inline(F.array(*by_name)).alias("name_match", "name_block"))
+    near = close_pairs(names.select("key"), entity_names.selectExpr("key AS near_key"), max_distance=1)
+    misspelt = skew_join(names, near.where("distance = 1"), ["key"])
+    by_birth = [
         _probe("same_day", _tagged("day", "day")),
         _probe("same_year", _tagged("year", "year")),
         *[_probe("next_year", _tagged("year", F.col("year") + step)) for step in (-1, 1)],
         _probe("unknown", F.lit("undated")),
         _probe(F.when(F.col("year").isNull(), "unknown").otherwise("different"), F.lit("any")),
     ]
-    return by_name.select(
-        "record",
-        F.col("name.level").alias("name_match"),
-        F.col("name.block").alias("name_block"),
-        F.inline(F.array(*births)).alias("birth_match", "birth_block"),
-    ).where(_is_evidence())
+    return (
+        as_spelt.union(misspelt.select("record", F.lit("one_edit"), _tagged("key", "near_key"))),
+        births.select("record", F.inline(F.array(*by_birth)).alias("birth_match", "birth_block")),
+    )
 
 
-def _is_evidence() -> Column:
-    """Both forms exist. A single shared word says too little unless the day of birth agrees as well."""
-    name, birth = F.col("name_block"), F.col("birth_block")
-    return name.isNotNull() & birth.isNotNull() & (~name.startswith("word:") | birth.startswith("day:"))
+def _blocks_of(own: list[DataFrame], others: list[DataFrame], id_column: str) -> DataFrame:
+    """Combine each person's name forms and birth forms, as far as the other side holds them."""
+    names, births = (semi_join(forms, held, [column]) for forms, held, column in zip(own, others, _BLOCK))
+    # A single shared word says too little unless the day of birth agrees as well.
+    is_evidence = ~F.col("name_block").startswith("word:") | F.col("birth_block").startswith("day:")
+    return skew_join(names, births, [id_column], residual=is_evidence)
 
 
 def _points(level: str, scale: dict[str, int]) -> Column:
     return F.map_from_arrays(F.lit(list(scale)), F.lit(list(scale.values())))[F.col(level)]
 
 
-def graded_candidates(records: DataFrame, entities: DataFrame, per_block: int) -> DataFrame:
-    """Per ``record`` and candidate ``entity``, their best block.
+def _best(met: DataFrame, *keys: str) -> DataFrame:
+    """Per record and keys, the block with the most points, and then the fewest entities."""
+    return latest_by(met, ["record", *keys], F.struct("score", -F.col("tied"), "name_match", *_BLOCK))
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """The blocks that records look into, as ``probes``, and the entities filed in them, as ``members``."""
+
+    probes: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, records: DataFrame, entities: DataFrame) -> "Blocks":
+        """Inputs hold ``record`` or ``entity``, ``name`` and ``birth_date``, in as many rows as a person needs.
+
+        Every name of a person goes with every birth date of theirs, so a row may leave either null.
+        """
+        spark = records.sparkSession
+        sides = [partial(_describe, records, "record"), partial(_describe, entities, "entity")]
+        of_records, of_entities = run_together(spark, sides)
+        forms = [*_record_forms(*of_records, of_entities[0]), *_entity_forms(*of_entities)]
+        forms = run_together(spark, [partial(materialize, rows.dropna().distinct(), "forms") for rows in forms])
+        score = _points("name_match", NAME_POINTS) + _points("birth_match", BIRTH_POINTS)
+        probes = _blocks_of(forms[:2], forms[2:], "record").withColumn("score", score)
+        return cls(probes, materialize(_blocks_of(forms[2:], forms[:2], "entity"), "members"))
+
+    def _summaries(self) -> DataFrame:
+        contents = F.count("*").alias("tied"), F.min("entity").alias("entity")
+        return self.members.groupBy(*_BLOCK).agg(*contents, F.bit_xor(F.xxhash64("entity")).alias("_contents"))
+
+    def graded(self) -> DataFrame:
+        """Per ``record``, each distinct set of entities that it meets, described by the best block that holds it.
+
+        A row has the levels ``name_match`` and ``birth_match``, their ``score``, the number of ``tied`` entities,
+        and the smallest of them as ``entity``.
+        """
+        met = skew_join(self.probes, never_broadcast(self._summaries()), _BLOCK)
+        return _best(met, "_contents").drop("_contents")
+
+    def with_links(self, graded: DataFrame, links: DataFrame) -> DataFrame:
+        """The :meth:`graded` blocks of the linked records, with how many true ``links`` each is the best block of."""
+        asked = skew_join(graded.drop("entity"), links, ["record"])
+        homes = _best(semi_join(asked, self.members, ["entity", *_BLOCK]), "entity")
+        counts = homes.groupBy("record", *_BLOCK).agg(F.count("*").alias("links"))
+        return semi_join(graded, links, ["record"]).join(counts, ["record", *_BLOCK], "left").fillna({"links": 0})
 
-    Inputs hold ``record`` or ``entity``, ``name`` and ``birth_date``, in as many rows as a person needs.
-    The result has ``name_match`` and ``birth_match`` (levels), their ``score``, and ``tied``, the full
-    number of entities in that block, of which the ``per_block`` smallest are listed.
-    """
-    records, entities = _describe(records, "record"), _describe(entities, "entity")
-    block = ["name_block", "birth_block"]
-    members = _entity_blocks(entities)
-    sizes = members.groupBy(*block).agg(F.count("*").alias("tied"))
-    listed = first_rows(members, per_block, block, ["entity"]).join(never_broadcast(sizes), block)
+    def ranked(self, n: int) -> DataFrame:
+        """Each record's ``n`` best candidates, numbered in ``place`` by falling score and then by id.
 
-    score = _points("name_match", NAME_POINTS) + _points("birth_match", BIRTH_POINTS)
-    met = skew_join(_record_probes(records, entities), never_broadcast(listed), block)
-    met = met.select("record", "entity", "name_match", "birth_match", score.alias("score"), "tied")
-    return latest_by(met, ["record", "entity"], F.struct("score", -F.col("tied"), "name_match"))
+        Ties go to the smaller id, so these are all among the ``n`` smallest ids of their blocks.
+        """
+        sizes = never_broadcast(self._summaries().select(*_BLOCK, "tied"))
+        listed = first_rows(self.members, n, _BLOCK, ["entity"]).drop("place").join(sizes, _BLOCK)
+        candidates = _best(skew_join(self.probes, never_broadcast(listed), _BLOCK), "entity")
+        return first_rows(candidates.drop(*_BLOCK), n, ["record"], [F.desc("score"), "entity"])
 
 
 def rank_candidates(records: DataFrame, entities: DataFrame, n: int) -> DataFrame:
-    """Each record's ``n`` best candidates, numbered in ``place`` by falling score and then by id."""
-    return first_rows(graded_candidates(records, entities, n), n, ["record"], [F.desc("score"), "entity"])
+    """Each record's ``n`` best candidates; see :class:`Blocks`."""
+    return Blocks.of(records, entities).ranked(n)

@@ -1,4 +1,4 @@
-"""A logistic model, learned from known links, of whether a graded candidate is the right entity."""
+"""A logistic model, learned from known links, of whether an entity drawn from a graded block is the right one."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from polyloom.operators.candidates import BIRTH_POINTS, NAME_POINTS
 from polyloom.operators.groups import earliest_by
-from polyloom.operators.joins import mark_join, semi_join
 from polyloom.plans.scratch import materialize_counting
 
 # Added to both outcomes of every pattern, so that weights stay finite when a pattern is always right.
@@ -33,17 +32,15 @@ class Matcher:
     intercept: float
 
     @classmethod
-    def train(cls, candidates: DataFrame, links: DataFrame) -> "Matcher":
-        """Learn from the candidates of the records in ``links``, a table of true ``record, entity`` pairs.
+    def train(cls, blocks: DataFrame) -> "Matcher":
+        """Learn from graded blocks, each with the number of true ``links`` among its ``tied`` entities.
 
-        Features are discrete, so examples are counted per pattern first. The optimiser then iterates over a
+        Features are discrete, so examples are summed per pattern first. The optimiser then iterates over a
         few hundred weighted rows, however many examples there were.
         """
-        features = _features()
-        examples = mark_join(semi_join(candidates, links, ["record"]), links, ["record", "entity"], "right")
-        patterns = examples.groupBy(F.array(*features.values()).alias("features")).agg(
-            (F.count_if("right") + SMOOTHING).alias("right"),
-            (F.count_if(~F.col("right")) + SMOOTHING).alias("wrong"),
+        features, right = _features(), F.col("links") / F.col("tied")
+        patterns = blocks.groupBy(F.array(*features.values()).alias("features")).agg(
+            (F.sum(right) + SMOOTHING).alias("right"), (F.sum(1 - right) + SMOOTHING).alias("wrong")
         )
         weighted = patterns.selectExpr("features", "stack(2, 1D, right, 0D, wrong) AS (label, weight)")
         weighted, count = materialize_counting(weighted, "match_patterns")
@@ -54,7 +51,7 @@ class Matcher:
         return cls(dict(zip(features, model.coefficients.toArray().tolist())), model.intercept)
 
     def probability(self) -> Column:
-        """The confidence, from 0 to 1, in a candidate row."""
+        """The confidence, from 0 to 1, in any one entity of a block."""
         features = _features()
         terms = [features[name] * weight for name, weight in self.weights.items()]
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
