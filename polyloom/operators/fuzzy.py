@@ -2,11 +2,11 @@
 
 Cut a text into equal segments. ``d`` edits touch at most ``d`` of them, so all the other segments reappear
 unchanged in any text within that distance, shifted by the edits before them. Each side therefore emits a
-hash of what remains once ``d`` segments are left out, for every way the edits could fall, and only texts
-that share a hash are compared.
+signature of what remains once ``d`` segments are left out, for every way the edits could fall.
 
-No close pair is missed. A shared hash means that most of both texts is equal, so a common first name or
-word does not put texts in one block, and the number of hashes per text does not grow with its length.
+Many texts may share a signature, as when they share a long surname. So the left-out parts are signed too. If
+those are within ``d`` edits, deleting at most ``d`` characters from each makes them equal, and only texts
+that share both a signature and such a variant are compared. No close pair is missed.
 """
 
 import itertools
@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.functions.numbers import list_literal
-from polyloom.operators.joins import skew_join
+from polyloom.operators.joins import skew_join, union_all
 from polyloom.plans.barriers import never_broadcast, spread
+from polyloom.plans.scratch import materialize
 
 SEGMENTS = 8
+# Close texts have close beginnings, so signing only this much of a long left-out part misses nothing.
+_SIGNED_CHARACTERS = 16
 
 
 def _edit_layouts(max_distance: int, growths: Sequence[int]) -> list[tuple[tuple[int, int], ...]]:
@@ -37,7 +40,7 @@ def _edit_layouts(max_distance: int, growths: Sequence[int]) -> list[tuple[tuple
 
 
 def _signatures(texts: DataFrame, max_distance: int, growths: Sequence[int]) -> DataFrame:
-    """Per text and layout, a hash of the untouched segments as they stood before the edits."""
+    """Per text and layout, a hash of the untouched segments as they stood before the edits, and the ``_rest``."""
     (text,) = texts.columns
     layouts = list_literal(_edit_layouts(max_distance, growths), "array<array<array<int>>>")
     gaps = [F.col("_layout")[index][0] for index in range(max_distance)]
@@ -53,7 +56,23 @@ def _signatures(texts: DataFrame, max_distance: int, growths: Sequence[int]) ->
     runs = [F.substr(text, start + shift + 1, end - start) for start, end, shift in zip(starts, ends, shifts)]
     measured = spread(texts.dropna().distinct()).withColumn("_length", F.length(text))
     signature = F.xxhash64(length_before, *gaps, *runs).alias("_signature")
-    return never_broadcast(measured.withColumn("_layout", F.explode(layouts)).select(text, signature))
+    holes = zip(ends, shifts, starts[1:], shifts[1:])
+    left_out = [F.substr(text, end + before + 1, start + after - end - before) for end, before, start, after in holes]
+    rest = F.left(F.concat(*left_out), F.lit(_SIGNED_CHARACTERS)).alias("_rest")
+    return measured.withColumn("_layout", F.explode(layouts)).select(text, signature, rest)
+
+
+def _variants(signed: DataFrame, max_distance: int) -> DataFrame:
+    """Refine each signature by every way of deleting up to ``max_distance`` characters of the rest."""
+
+    def one_shorter(rest: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(rest) + 1), lambda at: F.overlay(rest, F.lit(""), at, 1))
+
+    variants = F.array("_rest")
+    for _ in range(max_distance):
+        variants = F.array_distinct(F.flatten(F.transform(variants, one_shorter)))
+    refined = spread(signed.distinct()).withColumn("_rest", F.explode(variants))
+    return never_broadcast(refined.withColumn("_signature", F.xxhash64("_signature", "_rest")).drop("_rest"))
 
 
 def close_pairs(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
@@ -65,10 +84,11 @@ def close_pairs(probes: DataFrame, targets: DataFrame, max_distance: int) -> Dat
     if not 0 < max_distance <= SEGMENTS // 2:
         raise ValueError(f"max_distance must be between 1 and {SEGMENTS // 2}")
     (probe,), (target,) = probes.columns, targets.columns
-    candidates = skew_join(
-        _signatures(probes, max_distance, growths=(-1, 0, 1)),
-        _signatures(targets, max_distance, growths=(0,)),
-        ["_signature"],
-    )
+    sides = _signatures(probes, max_distance, growths=(-1, 0, 1)), _signatures(targets, max_distance, growths=(0,))
+    holders = union_all(signed.select("_signature", F.lit(side).alias("side")) for side, signed in enumerate(sides))
+    shared = holders.groupBy("_signature").agg((F.min("side") < F.max("side")).alias("both")).where("both")
+    shared = materialize(shared.drop("both"), "shared_signatures")
+    refined = [_variants(skew_join(signed, shared, ["_signature"], "left_semi"), max_distance) for signed in sides]
+    candidates = skew_join(*refined, ["_signature"])
     distance = F.levenshtein(probe, target, max_distance).alias("distance")
     return candidates.select(probe, target, distance).where("distance >= 0").distinct()
