@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from polyloom.functions.dates import active_at
-from polyloom.operators.joins import skew_join, union_all
+from polyloom.operators.joins import skew_join
 from polyloom.plans.barriers import never_broadcast
 from polyloom.plans.scratch import materialize
 
 DEFAULT_BUCKET_DAYS = 365
-# Up to this many spans of one member, pairing them with each other costs less than keeping them apart.
-CROWDED_SPANS = 32
 _NEVER = 2**31
 
 
@@ -79,21 +77,13 @@ def join_active(
     return skew_join(events, spans, [*keys, "_bucket"], residual=active).drop("_bucket")
 
 
-def _kept_apart(spans: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Two sides of a self-join, ``later`` and ``earlier``, with an extra join key ``_lane``.
-
-    On the earlier side, a member with many spans has a lane to themselves, and everyone else shares the null
-    lane. A later span visits every lane of its key but its own member's, so those spans never meet.
-    """
-    owned = spans.withColumn("_member", F.col("span.member"))
-    crowded = owned.groupBy(*keys, "_member").count().where(F.col("count") > CROWDED_SPANS)
-    lanes = crowded.select(*keys, "_member", F.col("_member").alias("_lane"))
-    earlier = skew_join(owned, lanes, [*keys, "_member"], "left")
-    visits = skew_join(owned, lanes.drop("_member"), keys, residual=F.col("_lane") != F.col("_member"))
-    return (
-        union_all([owned, visits]).select(*keys, "_lane", F.col("span").alias("later")),
-        earlier.select(*keys, "_lane", F.col("span").alias("earlier")),
-    )
+def _visits(later: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Repeat each later span for every other ``_member`` whose spans in its bucket reach around its start."""
+    extent = F.min(_day_number("earlier.start")).alias("_from"), F.max(_day_number("earlier.end")).alias("_to")
+    present = earlier.groupBy(*keys, "_bucket", "_member").agg(*extent)
+    is_inside = _day_number("later.start").between(F.col("_from"), F.col("_to"))
+    is_near = is_inside & (F.col("_member") != F.col("later.member"))
+    return skew_join(later, never_broadcast(present), [*keys, "_bucket"], residual=is_near).drop("_from", "_to")
 
 
 def overlap_pairs(
@@ -112,24 +102,24 @@ def overlap_pairs(
     included, a null end is open, and a null start lies before open ends only.
 
     Of two overlapping spans, the later start lies inside the other span, so each pair is found exactly
-    once by looking up starts.
+    once by looking up starts. A start first finds the members who are present around it and then their
+    spans, so one member's many spans never meet each other.
     """
     counted = spans.dropna(subset=[*keys, member]).groupBy(*keys, member, start, end).count()
     named = counted.toDF(*keys, "member", "start", "end", "copies")
-    packed = named.select(*keys, F.struct("member", "start", "end", "copies").alias("span"))
-    sides = _kept_apart(materialize(packed, "spans"), keys)
+    packed = materialize(named.select(*keys, F.struct("member", "start", "end", "copies").alias("span")), "spans")
+    sides = packed.toDF(*keys, "later"), packed.select("*", "span.member").toDF(*keys, "earlier", "_member")
     later, earlier = _bucketed(*sides, keys, "later.start", "earlier.start", "earlier.end", bucket_days)
 
     def arrival(side: str) -> Column:
         return F.struct(_day_number(f"{side}.start").alias("day"), F.col(f"{side}.member").alias("member"))
 
     overlap = (
-        (F.col("earlier.member") != F.col("later.member"))
-        & (arrival("earlier") < arrival("later"))
+        (arrival("earlier") < arrival("later"))
         & (_day_number("later.start") <= _day_number("earlier.end"))
         & (_day_number("earlier.start") <= _day_number("later.end"))
     )
-    return skew_join(later, earlier, [*keys, "_bucket", "_lane"], residual=overlap, nulls_match=True).select(
+    return skew_join(_visits(later, earlier, keys), earlier, [*keys, "_bucket", "_member"], residual=overlap).select(
         *keys,
         F.least("earlier", "later").dropFields("copies").alias("one"),
         F.greatest("earlier", "later").dropFields("copies").alias("two"),
