@@ -11,7 +11,8 @@ from polyloom.functions.numbers import percent
 from polyloom.functions.text import contains_any, equals_ignoring_case, join_parts
 from polyloom.operators.audits import foreign_key_summary
 from polyloom.operators.constraints import ForeignKey
-from polyloom.operators.joins import anti_join, skew_join, unpivot_keys
+from polyloom.operators.groups import latest_by
+from polyloom.operators.joins import anti_join, semi_join, skew_join, unpivot_keys
 from polyloom.operators.shares import with_totals
 from polyloom.operators.timelines import previous_date
 from polyloom.operators.wildcards import without_pattern_match
@@ -61,20 +62,30 @@ def count_studio_albums(albums: DataFrame, tracks: DataFrame, studio: str, album
 
 
 def album_only_managers(parties: DataFrame, albums: DataFrame, concerts: DataFrame) -> DataFrame:
-    """The managers with albums but no concert or tour, by full name, so that namesakes count as one."""
-    name = ["name", "f_name", "surname"]
+    """The managers with albums but no concert or tour, by full name, so that namesakes count as one.
+
+    Many names may hold one busy mobile number, so performers and albums are counted once per number. A name takes
+    the counts of its busiest number and adds only what its other numbers have beyond that one's.
+    """
+    name, counts = ["name", "f_name", "surname"], ["num_performers", "num_albums"]
     on_the_road = unpivot_keys(concerts, ["manager", "tour_manager"], "mobile")
-    managers = anti_join(parties_of_kind(parties, "manager", "mobile", *name), on_the_road, ["mobile"])
-    catalogues = albums.selectExpr("manager AS mobile", "performer", "pair")
+    catalogues = anti_join(albums.selectExpr("manager AS mobile", "performer", "pair"), on_the_road, ["mobile"])
+    items = catalogues.toDF("mobile", *counts).unpivot("mobile", counts, "counted_as", "item")
+    items = materialize(items.distinct(), "managed")
+    tally = [F.count(F.when(F.col("counted_as") == count, F.col("item"))).alias(count) for count in counts]
+
+    managers = parties_of_kind(parties, "manager", "mobile", *name).select("mobile", F.struct(*name).alias("who"))
+    held = skew_join(managers, items.groupBy("mobile").agg(*tally), ["mobile"])
+    busiest = latest_by(held, ["who"], F.struct(F.col("num_performers") + F.col("num_albums"), "mobile"))
+    further = skew_join(managers.distinct(), busiest.selectExpr("who", "mobile AS main"), ["who"])
+    more_items = skew_join(further.where("mobile <> main"), items, ["mobile"]).drop("mobile").distinct()
+    beyond = anti_join(more_items, items.withColumnRenamed("mobile", "main"), ["main", "counted_as", "item"])
     return (
-        skew_join(catalogues, managers.select("mobile", *name).distinct(), ["mobile"])
-        .groupBy(*name)
-        .agg(
-            join_parts(" ", *name).alias("full_name"),
-            F.count_distinct("performer").alias("num_performers"),
-            F.count_distinct("pair").alias("num_albums"),
-        )
-        .drop(*name)
+        busiest.drop("mobile")
+        .unionByName(beyond.groupBy("who").agg(*tally))
+        .groupBy("who")
+        .agg(*[F.sum(count).alias(count) for count in counts])
+        .select(join_parts(" ", *[f"who.{part}" for part in name]).alias("full_name"), *counts)
         .withColumns({"num_tours": F.lit(0), "num_concerts": F.lit(0)})
         .orderBy("full_name")
     )

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polyloom.operators.groups import earliest_by
 from polyloom.operators.joins import anti_join, skew_join
+from polyloom.plans.barriers import never_broadcast
+from polyloom.plans.scratch import materialize
 
 # Up to this many patterns per key, trying each of them on a text costs less than cutting the text up.
 DIRECT_PATTERNS = 32
-# A text is cut up once per anchor length, so longer anchors are trimmed to a multiple of this.
-ANCHOR_STEP = 4
 
 
 def _occurs_in(text: Column, pattern: Column) -> Column:
@@ -20,12 +21,21 @@ def _occurs_in(text: Column, pattern: Column) -> Column:
     return F.when(pattern.contains("%") | pattern.contains("_"), like).otherwise(text.contains(pattern))
 
 
-def _anchor(pattern: Column) -> Column:
-    """The pattern's longest run without wildcards, less a few characters at its end."""
-    runs = F.split(pattern, "[%_]")
-    longest = F.array_max(F.transform(runs, lambda run: F.struct(F.length(run).alias("n"), run.alias("run"))))
-    spare = F.when(longest["n"] > ANCHOR_STEP, longest["n"] % ANCHOR_STEP).otherwise(0)
-    return F.left(longest["run"], longest["n"] - spare)
+def _anchored(patterns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each ``_pattern`` as ``_anchor`` its literal run that the fewest patterns of its key have.
+
+    Without wildcards, that is the whole pattern. A key with few patterns gets the empty anchor for all.
+    """
+    crowded = patterns.groupBy(*keys).agg(F.count("*").alias("_many")).where(F.col("_many") > DIRECT_PATTERNS)
+    literal_runs = F.array_distinct(F.regexp_extract_all("_pattern", F.lit("[^%_]+"), 0))
+    runs = skew_join(patterns, crowded, keys, "left")
+    runs = runs.withColumn("_anchor", F.explode_outer(F.when(F.col("_many").isNotNull(), literal_runs)))
+    runs = materialize(runs.drop("_many"), "pattern_runs")
+
+    holders = runs.groupBy(*keys, "_anchor").agg(F.count("*").alias("_holders"))
+    rarity = F.struct("_holders", -F.length("_anchor"), "_anchor")
+    rarest = earliest_by(skew_join(runs, holders, [*keys, "_anchor"]), [*keys, "_pattern"], rarity)
+    return rarest.drop("_holders").unionByName(runs.where("_anchor IS NULL").withColumn("_anchor", F.lit("")))
 
 
 def without_pattern_match(
@@ -36,15 +46,12 @@ def without_pattern_match(
     In a pattern ``%`` stands for any run of characters, ``_`` for one, and all else for itself. Nulls
     match nothing.
 
-    A pattern can only occur in a text that contains its longest literal run. For keys with many patterns,
-    that run becomes part of the join key and is looked up among the text's substrings of the same length,
+    A pattern can only occur in a text that contains its literal runs. For keys with many patterns,
+    one run becomes part of the join key and is looked up among the text's substrings of the same length,
     so such a key costs about texts plus patterns instead of texts times patterns.
     """
     rows = rows.withColumn("_text", text)
-    patterns = patterns.select(*keys, pattern.alias("_pattern")).dropna().distinct()
-    crowded = patterns.groupBy(*keys).count().where(F.col("count") > DIRECT_PATTERNS)
-    anchor = F.when(F.col("count").isNotNull(), _anchor(F.col("_pattern"))).otherwise("")
-    anchored = skew_join(patterns, crowded, keys, "left").select(*keys, "_pattern", anchor.alias("_anchor"))
+    anchored = _anchored(patterns.select(*keys, pattern.alias("_pattern")).dropna().distinct(), keys)
 
     widths = anchored.select(*keys, F.length("_anchor").alias("_width")).distinct()
     last_start = F.when(F.col("_width") == 0, 1).otherwise(F.length("_text") - F.col("_width") + 1)
@@ -54,5 +61,5 @@ def without_pattern_match(
         .select(*keys, "_text", F.substr("_text", "_start", "_width").alias("_anchor"))
     )
     occurs = _occurs_in(F.col("_text"), F.col("_pattern"))
-    matched = skew_join(pieces, anchored, [*keys, "_anchor"], "left_semi", residual=occurs)
+    matched = skew_join(never_broadcast(pieces), anchored, [*keys, "_anchor"], residual=occurs)
     return anti_join(rows, matched, [*keys, "_text"]).drop("_text")
