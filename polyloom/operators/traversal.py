@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.operators.groups import earliest_by
-from polyloom.operators.joins import anti_join, skew_join, union_all
-from polyloom.plans.scratch import materialize, materialize_counting
+from polyloom.operators.joins import anti_join, semi_join, skew_join, union_all
+from polyloom.plans.scratch import materialize, materialize_counting, release
 
 HOPS_PER_PASS = 4
 PASSES_BEFORE_SHORTCUTS = 6
+# Bypassing a node copies its onward links to all that lead to it, so only narrow forks are bypassed.
+_BYPASSED_WAYS = 3
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
-    """Per node the fewest hops, then the smallest goal. An equal path that was already extended wins."""
+    """Per node the fewest hops, then the smallest goal. Of equal paths, one that is already extended."""
     best = F.min(F.struct("hops", "goal", "unextended"))
     return paths.groupBy("node").agg(best.alias("best")).select("node", "best.*")
 
@@ -27,14 +29,23 @@ def _extend(frontier: DataFrame, links: DataFrame) -> DataFrame:
     return _shortest(longer.selectExpr("src AS node", "hops + length AS hops", "goal", "unextended"))
 
 
-def _shortcut(links: DataFrame, reached: DataFrame, longest: int) -> DataFrame:
-    """Route links past unreached nodes that have only one way on, which halves every plain chain."""
-    onward = links.groupBy(F.col("src").alias("node")).agg(
-        F.count("*").alias("ways"), F.min("dst").alias("next"), F.min("length").alias("next_length")
-    )
-    passable = anti_join(onward.where("ways = 1"), reached, ["node"]).withColumnRenamed("node", "dst")
+def _improvements(found: DataFrame, known: DataFrame) -> DataFrame:
+    """The found paths that are new or better. Known paths of other nodes are dropped before they are shuffled."""
+    rivals = semi_join(known, found, ["node"]).select("node", F.struct("hops", "goal").alias("rival"))
+    return skew_join(found, rivals, ["node"], "left_anti", residual=F.col("rival") <= F.struct("hops", "goal"))
+
+
+def _shortcut(links: DataFrame, known: DataFrame, frontier: DataFrame, longest: int) -> DataFrame:
+    """Route links past unreached nodes with few ways on, which halves every chain and narrow ladder.
+
+    No later path is as short as the frontier's shortest, so the links of nodes within that many hops are dropped.
+    """
+    settled = known.where(F.col("hops") <= frontier.agg(F.min("hops")).scalar())
+    narrow = links.groupBy(F.col("src").alias("node")).count().where(F.col("count") <= _BYPASSED_WAYS)
+    onward = semi_join(links.toDF("node", "next", "next_length"), anti_join(narrow, known, ["node"]), ["node"])
+    open_links = anti_join(links, settled.selectExpr("node AS src"), ["src"])
     return (
-        skew_join(links, passable, ["dst"], "left")
+        skew_join(open_links, onward.withColumnRenamed("node", "dst"), ["dst"], "left")
         .selectExpr("src", "coalesce(next, dst) AS dst", "length + coalesce(next_length, 0) AS length")
         .where((F.col("src") != F.col("dst")) & (F.col("length") <= longest))
         .groupBy("src", "dst")
@@ -47,29 +58,31 @@ def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
 
     ``goals`` has one column. Goals reach themselves in 0 hops, and ties go to the smallest goal.
 
-    The search spreads backwards from all goals at once, several hops per stored pass, and keeps one row per
-    node, so cycles and parallel paths add nothing. If it turns out deep, each further pass also halves the
-    chains ahead, so a chain of a million links takes about twenty more passes.
+    The search spreads backwards from all goals at once, several hops per pass. A pass stores only the nodes
+    whose path is new or better, so cycles and parallel paths add nothing. If the search turns out deep, each
+    further pass also halves the chains ahead, so a chain of a million links takes about twenty more passes.
     """
     distinct = edges.where("src <> dst").selectExpr("src", "dst", "1L AS length").distinct()
     links, link_count = materialize_counting(distinct, "links")
     starts = goals.toDF("node").selectExpr("node", "0L AS hops", "node AS goal", "true AS unextended")
-    paths = materialize(starts.dropna().distinct(), "paths")
+    stored = [materialize(starts.dropna().distinct(), "paths")]
 
     for passes in itertools.count(1):
-        frontier = paths.where("unextended")
-        extended = [paths]
-        for _ in range(HOPS_PER_PASS - 1):
-            frontier = _extend(frontier, links)
-            extended.append(frontier)
-        settled = union_all(extended).withColumn("unextended", F.lit(False))
-        found = _shortest(settled.unionByName(_extend(frontier, links)))
-
-        paths, unextended = materialize_counting(found, "paths", "unextended")
+        waves = [stored[-1].where("unextended")]
+        for _ in range(HOPS_PER_PASS):
+            waves.append(_extend(waves[-1], links))
+        extended = union_all(waves[1:-1]).withColumn("unextended", F.lit(False))
+        found = materialize(_shortest(extended.unionByName(waves[-1])), "found")
+        better, unextended = materialize_counting(_improvements(found, union_all(stored)), "paths", "unextended")
+        stored.append(better)
+        release(found)
         if not unextended:
-            return paths.select("node", "goal", F.col("hops").cast("int"))
+            release(links)
+            return _shortest(union_all(stored)).select("node", "goal", F.col("hops").cast("int"))
         if passes >= PASSES_BEFORE_SHORTCUTS:
-            links = materialize(_shortcut(links, paths, link_count), "links")
+            shorter = _shortcut(links, union_all(stored), better.where("unextended"), link_count)
+            links, superseded = materialize(shorter, "links"), links
+            release(superseded)
 
 
 def distances_to(edges: DataFrame, origin: str) -> DataFrame:
