@@ -19,6 +19,7 @@ from polyloom.sources.delimited import (
     read_delimited,
     read_lines,
     write_delimited,
+    write_lines,
 )
 from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.tables import lines_of_file
@@ -27,7 +28,7 @@ from polyloom.sources.tables import lines_of_file
 def restore_files(landing_lines: DataFrame, input_dir: str) -> None:
     """Write the two files' landed lines out as text, under a folder that does not hold them yet."""
     for name in SCHEMAS:
-        lines_of_file(landing_lines, f"{name}.csv").select("content").write.text(f"{input_dir}/{name}.csv")
+        write_lines(lines_of_file(landing_lines, f"{name}.csv"), f"{input_dir}/{name}.csv", replace=False)
 
 
 def load_tables(input_dir: str, target: Database) -> dict[str, DataFrame]:

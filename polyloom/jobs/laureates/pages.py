@@ -22,10 +22,10 @@ CATEGORIES = {
 
 _TEXT = "struct<en string>"
 _EVENT = f"struct<date string, place struct<city {_TEXT}, country {_TEXT}>>"
-_PRIZE = f"""struct<awardYear string, category {_TEXT}, categoryFullName {_TEXT}, motivation {_TEXT},
-    affiliations array<struct<name {_TEXT}>>>"""
+_AWARD = f"awardYear string, category {_TEXT}, categoryFullName {_TEXT}, motivation {_TEXT}"
+_AFFILIATION = f"name {_TEXT}"
 _RECORD = f"""id string, givenName {_TEXT}, familyName {_TEXT}, gender string, birth {_EVENT}, death {_EVENT},
-    prizes array<{_PRIZE}>"""
+    prizes array<struct<{_AWARD}, affiliations array<struct<{_AFFILIATION}>>>>, _misshapen string"""
 
 
 def category_name(code: str) -> str:
@@ -35,15 +35,25 @@ def category_name(code: str) -> str:
     return CATEGORIES[code]
 
 
-def _elements() -> Column:
-    """The JSON text of each element of a response's list.
+def _elements(text: Column, field: str, plain: Column | None = None) -> Column:
+    """The JSON text of each element of an object's list, given as ``plain`` if it has been read as strings already.
 
-    Read as a string, a text element loses its quotes and could pass for a record. Such text must hold
-    escaped quotes, so only bodies with those are read again in the slower way that keeps the difference.
+    Read as a string, a text element loses its quotes and could pass for an object. Such text must hold
+    escaped quotes, so only objects with those are read again in the slower way that keeps the difference.
     """
-    plain = F.col("response.laureates")
-    quoted = F.transform(F.from_json("body", "laureates array<variant>")["laureates"], lambda v: F.to_json(v))
-    return F.coalesce(F.when(plain.isNotNull() & F.col("body").contains('\\"'), quoted), plain)
+    plain = F.from_json(text, f"{field} array<string>")[field] if plain is None else plain
+    quoted = F.transform(F.from_json(text, f"{field} array<variant>")[field], lambda v: F.to_json(v))
+    return F.coalesce(F.when(plain.isNotNull() & text.contains('\\"'), quoted), plain)
+
+
+def _prizes_one_by_one(record_text: Column) -> Column:
+    """A record's prizes, where a stray element is null. Reading a list at once would lose its siblings too."""
+
+    def prize(text: Column) -> Column:
+        affiliations = F.transform(_elements(text, "affiliations"), lambda one: F.from_json(one, _AFFILIATION))
+        return F.from_json(text, _AWARD).withField("affiliations", affiliations)
+
+    return F.transform(_elements(record_text, "prizes"), prize)
 
 
 def read_records(pages: DataFrame) -> DataFrame:
@@ -52,15 +62,18 @@ def read_records(pages: DataFrame) -> DataFrame:
     Records are decoded one by one, so a malformed one does not take the rest of its page with it.
     """
     responses = with_json_object(pages, "body", "response", "laureates array<string>")
+    elements = _elements(F.col("body"), "laureates", F.col("response.laureates"))
     listed = responses.select(
         "page_id",
         F.when(F.col("response.laureates").isNull(), F.struct("body")).alias("unusable"),
-        F.posexplode_outer(_elements()).alias("position", "element"),
+        F.posexplode_outer(elements).alias("position", "element"),
     )
     record = F.col("record")
     unusable = F.col("unusable").isNotNull()
     anonymous = F.col("position").isNotNull() & record["id"].isNull()
-    return with_column_once(listed, "record", F.from_json("element", _RECORD)).select(
+    typed = F.from_json("element", _RECORD, {"columnNameOfCorruptRecord": "_misshapen"})
+    prizes = F.when(record["_misshapen"].isNull(), record["prizes"]).otherwise(_prizes_one_by_one(F.col("element")))
+    return with_column_once(with_column_once(listed, "record", typed), "prizes", prizes).select(
         record["id"].alias("laureate_id"),
         "page_id",
         "position",
@@ -71,8 +84,8 @@ def read_records(pages: DataFrame) -> DataFrame:
         record["birth"]["place"]["city"]["en"].alias("birth_city"),
         record["birth"]["place"]["country"]["en"].alias("birth_country"),
         record["death"]["date"].alias("death_date"),
-        F.coalesce(F.array_size(record["prizes"]), F.lit(0)).alias("prize_count"),
-        record["prizes"].alias("prizes"),
+        F.coalesce(F.array_size("prizes"), F.lit(0)).alias("prize_count"),
+        "prizes",
         F.when(unusable, "unusable_response").when(anonymous, "missing_id").alias("problem"),
         F.when(unusable, F.col("unusable.body")).when(anonymous, F.col("element")).alias("text"),
     )

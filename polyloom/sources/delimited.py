@@ -15,6 +15,10 @@ from polyloom.functions.numbers import parse_integer
 from polyloom.plans.barriers import with_column_once
 from polyloom.sources.outputs import writer_for
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The lower 33 bits of a monotonically increasing id count the rows of its partition.
+_ROWS_PER_PARTITION = 2**33
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -30,6 +34,7 @@ DATAFLOW_DIALECT = Dialect(null_text="")
 
 # CSV options under which a catalog table keeps null, empty text, quotes and outer spaces apart.
 TEXT_TABLE_OPTIONS = {
+    "quoteAll": "true",
     "nullValue": TABLE_DIALECT.null_text,
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -70,6 +75,17 @@ def read_delimited(
     return parse_lines(read_lines(spark, path), schema, dialect)
 
 
+def write_lines(lines: DataFrame, path: str, *, replace: bool) -> None:
+    """Write each ``content`` as a line, so that it reads back unchanged.
+
+    Readers take a U+FEFF at the start of a file for a byte order mark and drop it. A file whose first line starts
+    with that character therefore gets a real mark in front.
+    """
+    is_first = F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0
+    mark = F.when(is_first & F.col("content").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    writer_for(lines.select(F.concat(mark, "content")), path, replace).option("maxRecordsPerFile", 0).text(path)
+
+
 def write_delimited(rows: DataFrame, path: str, dialect: Dialect = TABLE_DIALECT, *, replace: bool) -> None:
     """Write a folder of part files, marked when complete. Without ``replace`` it must not exist yet."""
-    writer_for(format_lines(rows, dialect), path, replace).text(path)
+    write_lines(format_lines(rows, dialect), path, replace=replace)

@@ -28,6 +28,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are absent."""
     file_system, location = locate(spark, path)
@@ -50,9 +56,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def _without_checksums(spark: SparkSession, path: str):
+    """Like :func:`locate`. A checksum file beside a local one would make it unreadable once a person edits it."""
+    file_system, location = locate(spark, path)
+    return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system, location
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, such as a layout's split points or a step history."""
-    file_system, location = locate(spark, path)
+    file_system, location = _without_checksums(spark, path)
     stream = file_system.create(location)
     try:
         stream.write(text.encode())
@@ -62,7 +74,9 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a file written by :func:`write_text`."""
-    file_system, location = locate(spark, path)
+    file_system, location = _without_checksums(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -1,15 +1,22 @@
 """Decode text that should hold exactly one JSON object."""
 
+import operator
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from polyloom.plans.barriers import with_column_once
 
-# Unknown to whoever wrote the input, so no text can fake the end of its envelope.
-_END_MARK = uuid.uuid4().hex
+# Unknown to whoever wrote the input, so no text can fake the end of its envelope or a marked value.
+_END_MARK, _NUMBER_MARK, _TEXT_MARK = (uuid.uuid4().hex for _ in range(3))
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"(?<=[:,\[\s])(-?[0-9][0-9.eE+-]*+)(?=\s*[,}\]])"
+_TEXT_LIKE_JSON = rf'"(?=[\[{{\\])({_STRING_BODY})"(?!\s*:)'
+_LENIENT = {"allowUnquotedFieldNames": "true"}
 
 
 def fields_at(paths: Mapping[str, str]) -> str:
@@ -33,7 +40,7 @@ def with_json_object(
     """Add the struct column ``name``: the object in ``text``, or null unless that is one complete object.
 
     ``fields`` declares what to read. A declared field of another shape is null and spoils nothing else; a
-    value read as ``string`` that is not text comes back as its JSON text.
+    value read as ``string`` that is not text comes back as JSON, but see :func:`exact_text` on numbers.
 
     On its own, ``from_json`` ignores whatever follows the first value, returns the leading fields of a
     cut-off object, and flags a wrong shape just like wrong syntax. So the text is parsed inside an envelope
@@ -54,3 +61,45 @@ def with_json_object(
     well_formed = F.col(name)["flagged"].isNull() | syntax["flagged"].isNull()
     decoded = F.when(whole & well_formed, F.get(parts, 0).dropFields("_end_mark"))
     return with_column_once(with_column_once(rows, name, typed), name, decoded)
+
+
+def _marked(text: Column, token: str, mark: str) -> Column:
+    """Turn each value that matches ``token`` into a string of the mark and the token's one group."""
+    skipped = rf'(?:(?!{token})(?:"{_STRING_BODY}"|[^"]))*+'
+    return F.regexp_replace(text, rf"\G({skipped}){token}", f'$1"{mark}$3"')
+
+
+def _unmarked(value: Column) -> Column:
+    return F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"|{_NUMBER_MARK}|{_TEXT_MARK}', "$1")
+
+
+def _field(text: Column, path: str) -> Column:
+    return reduce(operator.getitem, path.split("."), F.from_json(text, fields_at({path: "string"}), _LENIENT))
+
+
+def exact_text(text: Column, path: str, decoded: Column) -> Column:
+    """What was ``decoded`` at a path of the object in ``text``, with its numbers spelt as they are there.
+
+    The parser passes fractions through a double, so that 1.50 becomes 1.5 and long ones merge. The few values that
+    this may have happened to are read again from a text in which the numbers are strings.
+    """
+    again = _unmarked(_field(_marked(text, _NUMBER, _NUMBER_MARK), path))
+    return F.when(decoded.rlike(r'\A(-?[0-9]+\.|"-?Infinity|0\z|[\[{])'), again).otherwise(decoded)
+
+
+def values_along(text: Column, path: str) -> Column:
+    """The texts of all non-null values that a dotted path reaches in a well-formed object.
+
+    Each name takes that field from every object reached so far. An array stands for its elements, one level deep.
+    """
+
+    def step(name: str) -> Callable[[Column], Column]:
+        return lambda reached: F.when(reached.startswith("{"), _field(reached, name))
+
+    def opened(value: Column) -> Column:
+        return F.when(value.startswith("["), F.from_json(value, "array<string>")).otherwise(F.array(value))
+
+    values = F.array(_marked(_marked(text, _TEXT_LIKE_JSON, _TEXT_MARK), _NUMBER, _NUMBER_MARK))
+    for name in path.split("."):
+        values = F.flatten(F.transform(F.transform(values, step(name)), opened))
+    return F.transform(F.array_compact(values), _unmarked)
