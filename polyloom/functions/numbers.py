@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NUMBER_PARTS = r"\A[+-]?([0-9]*)\.?([0-9]*)[eE]?(.*)"
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -30,6 +31,19 @@ def parse_number(text: Column) -> Column:
     return F.regexp_extract(text, _NUMBER, 0).try_cast("double")
 
 
+def exact_order(text: Column) -> Column:
+    """A key that sorts what :func:`parse_number` accepts by exact value, however many digits it has; else null."""
+    whole, fraction, power = (F.regexp_extract(text, _NUMBER_PARTS, group) for group in (1, 2, 3))
+    significant = F.regexp_replace(F.concat(whole, fraction), r"\A0+", "")
+    digits = F.btrim(significant, F.lit("0"))
+    sign = F.when(digits == "", 0).when(text.startswith("-"), -1).otherwise(1)
+    magnitude = F.length(significant) - F.length(fraction) + F.zeroifnull(power.try_cast("double"))
+    # Negative numbers sort the other way round, and then the shorter of two comes last, as ":" follows "9".
+    ordered = F.when(sign < 0, F.concat(F.translate(digits, "0123456789", "9876543210"), F.lit(":"))).otherwise(digits)
+    key = F.struct(sign.alias("sign"), (sign * magnitude + 0.0).alias("magnitude"), ordered.alias("digits"))
+    return F.when(text.rlike(_NUMBER), key)
+
+
 def list_literal(values: Sequence, data_type: str) -> Column:
     """A long or nested list of numbers as one constant; ``lit`` would build an expression per element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)

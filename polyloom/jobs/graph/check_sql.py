@@ -210,3 +210,21 @@ scores AS (
 )
 SELECT entity, score, followers FROM scores WHERE iteration = 20
 """
+
+_ANSWERS = {
+    "category_profiles": (CATEGORY_PROFILES, 6),
+    "resource_authors_languages": (RESOURCE_AUTHORS_LANGUAGES, 2),
+    "resource_by_homepage": (RESOURCE_BY_HOMEPAGE, 2),
+    "products_of_author": (PRODUCTS_OF_AUTHOR, 1),
+    "creators_page": (CREATORS_PAGE, 5),
+    "ask_fact_holds": (ASK_FACT_HOLDS, 2),
+    "ask_smaller_population": (ASK_SMALLER_POPULATION, 1),
+}
+_ALL_ANSWERS = " UNION ALL ".join(
+    f"SELECT '{name}', COLUMNS(*)::VARCHAR {', NULL' * (6 - width)} FROM ({sql})"
+    for name, (sql, width) in _ANSWERS.items()
+)
+
+GRAPH_QUESTIONS_RUN = f"""
+SELECT * FROM ({_ALL_ANSWERS}) answers(question, value_1, value_2, value_3, value_4, value_5, value_6)
+"""

@@ -1,6 +1,6 @@
 """Profiles of the people in a category."""
 
-import dataclasses
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from polyloom.functions.numbers import percent
 from polyloom.operators.joins import semi_join, skew_join, union_all
 from polyloom.operators.patterns import Graph, OptionalGroup, in_language, optional
-from polyloom.plans.scratch import materialize_counting
+from polyloom.plans.scratch import materialize
 from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.quoted_csv import exchange_as_csv
 
 LANGUAGE = "en"
-FEW_MEMBERS = 250_000
 PROFILE_COLUMNS = ["person", "person_label", "birth_date", "birth_place_label", "country_label", "abstract"]
 
 
@@ -22,18 +21,28 @@ def optional_text(subject: str, predicate: str, variable: str) -> OptionalGroup:
     return optional((subject, predicate, variable), in_language(variable, LANGUAGE))
 
 
-def _narrowed_to(graph: Graph, category: str) -> Graph:
-    """Leave out other people's facts right at the scan, if the members are few enough to be broadcast."""
-    members, count = materialize_counting(graph.subjects("voc:subject", category), "members")
-    if count > FEW_MEMBERS:
-        return graph
-    personal = semi_join(graph.edges("ont:abstract", "ont:birthDate", "ont:birthPlace"), members, ["s"])
-    shared = graph.edges("voc:subject", "voc:label", "ont:country")
-    return dataclasses.replace(graph, triples=personal.unionByName(shared))
+def _profile_facts(graph: Graph, category: str, abstracts: bool) -> Graph:
+    """The part of the graph that the members' profiles draw on. It is narrowed first and deduplicated after."""
+    is_english = (F.col("o_kind") == "literal") & (F.col("o_lang") == LANGUAGE)
 
+    def about(subjects: DataFrame, texts: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
+        wanted = is_english | F.col("p").isin([graph.iri(name) for name in others])
+        return semi_join(graph.edges(*texts, *others).where(wanted), subjects.toDF("s"), ["s"])
 
-def member_profiles(graph: Graph, category: str) -> DataFrame:
-    """The distinct ``PROFILE_COLUMNS`` of every member. Missing facts are null; several give several rows."""
+    def stored(*parts: DataFrame) -> Graph:
+        return Graph(materialize(union_all(parts).distinct(), "facts"), graph.prefixes)
+
+    memberships = graph.edges("voc:subject").where((F.col("o") == graph.iri(category)) & (F.col("o_kind") == "iri"))
+    texts = ["voc:label", "ont:abstract"] if abstracts else ["voc:label"]
+    people = stored(memberships, about(memberships.select("s"), texts, ["ont:birthDate", "ont:birthPlace"]))
+    places = people.links("ont:birthPlace").select("dst")
+    located = about(places, [], ["ont:country"])
+    regions = stored(located, about(places.union(located.select("o")), ["voc:label"]))
+    return Graph(people.triples.unionByName(regions.triples), graph.prefixes, deduplicated=True)
+
+
+def member_profiles(graph: Graph, category: str, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
+    """The distinct profile ``columns`` of every member. Missing facts are null; several give several rows."""
     country = optional(
         ("?place", "ont:country", "?country"), optional_text("?country", "voc:label", "?country_label")
     )
@@ -43,14 +52,16 @@ def member_profiles(graph: Graph, category: str) -> DataFrame:
         country,
     )
     # Abstracts are by far the widest values, so they are joined last and pass through the fewest shuffles.
-    return _narrowed_to(graph, category).select(
-        PROFILE_COLUMNS,
-        ("?person", "voc:subject", category),
-        optional_text("?person", "voc:label", "?person_label"),
-        optional(("?person", "ont:birthDate", "?birth_date")),
-        birthplace,
-        optional_text("?person", "ont:abstract", "?abstract"),
-    )
+    groups = {
+        "person_label": optional_text("?person", "voc:label", "?person_label"),
+        "birth_date": optional(("?person", "ont:birthDate", "?birth_date")),
+        "birth_place_label": birthplace,
+        "country_label": birthplace,
+        "abstract": optional_text("?person", "ont:abstract", "?abstract"),
+    }
+    needed = dict.fromkeys(group for column, group in groups.items() if column in columns)
+    facts = _profile_facts(graph, category, "abstract" in columns)
+    return facts.select(columns, ("?person", "voc:subject", category), *needed)
 
 
 def by_label(profiles: DataFrame) -> DataFrame:

@@ -1,17 +1,18 @@
 """Entry points of the graph jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.jobs.graph import networks, profiles, questions
-from polyloom.jobs.graph.store import predicate_sizes, read_graph, store_graph
-from polyloom.operators.patterns import Part
+from polyloom.jobs.graph.catalogue import Catalogue, load_and_answer
+from polyloom.jobs.graph.store import PREFIXES, predicate_sizes, read_graph, store_graph
+from polyloom.operators.patterns import from_json_values
 from polyloom.operators.ranking import all_pages, pages_at
 from polyloom.plans.scratch import scratch_output, scratch_path
 from polyloom.sources.quoted_csv import exchange_as_csv
 
-PHYSICS = "cat:Laureates_in_Physics"
+PHYSICS = Catalogue.category
 
 
 def triple_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,11 +20,19 @@ def triple_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicate_sizes(store_graph(read_graph(spark, data_dir), scratch_path(spark, "graph")))
 
 
+def graph_questions_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the graph once, then answer and export all standing questions from the stored graph."""
+    return load_and_answer(spark, data_dir, scratch_output(spark, "graph_questions"))
+
+
 def graph_pattern_match(
-    spark: SparkSession, data_dir: str, pattern: Sequence[Part] = questions.BORN_IN_A_CITY
+    spark: SparkSession,
+    data_dir: str,
+    pattern: Sequence = questions.BORN_IN_A_CITY,
+    prefixes: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The distinct solutions of any graph pattern, as text. The default finds people born in large places."""
-    return read_graph(spark, data_dir).select(None, *pattern)
+    return read_graph(spark, data_dir, {**PREFIXES, **(prefixes or {})}).select(None, *from_json_values(pattern))
 
 
 def category_profiles(spark: SparkSession, data_dir: str, category: str = PHYSICS) -> DataFrame:
@@ -45,7 +54,7 @@ def abstract_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resource_authors_languages(
-    spark: SparkSession, data_dir: str, resource: str = "res:Zelvamail"
+    spark: SparkSession, data_dir: str, resource: str = Catalogue.product
 ) -> DataFrame:
     """Every combination of one resource's authors and languages."""
     return questions.authors_and_languages(read_graph(spark, data_dir), resource)
@@ -54,20 +63,20 @@ def resource_authors_languages(
 def resource_by_homepage(
     spark: SparkSession,
     data_dir: str,
-    homepage: str = "https://zelvamail.example/",
-    resource_type: str = "res:Webmail",
+    homepage: str = Catalogue.homepage,
+    resource_type: str = Catalogue.product_type,
 ) -> DataFrame:
     """Find a resource by its homepage and type, and list its languages."""
     return questions.languages_by_homepage(read_graph(spark, data_dir), homepage, resource_type)
 
 
-def products_of_author(spark: SparkSession, data_dir: str, author: str = "res:Orvanta_Labs") -> DataFrame:
+def products_of_author(spark: SparkSession, data_dir: str, author: str = Catalogue.author) -> DataFrame:
     """The products of one author."""
     return questions.products_by(read_graph(spark, data_dir), author)
 
 
 def creators_page(
-    spark: SparkSession, data_dir: str, size: int = 6, offsets: Sequence[int] = (0, 6)
+    spark: SparkSession, data_dir: str, size: int = Catalogue.page_size, offsets: Sequence[int] = Catalogue.page_offsets
 ) -> DataFrame:
     """Single pages of the sorted list of creators with their birth details."""
     return pages_at(questions.creators(read_graph(spark, data_dir)), questions.CREATOR_COLUMNS, size, offsets)
@@ -81,15 +90,15 @@ def creators_all_pages(spark: SparkSession, data_dir: str, size: int = 6) -> Dat
 def ask_fact_holds(
     spark: SparkSession,
     data_dir: str,
-    resource: str = "res:Velmorra",
-    types: Sequence[str] = ("res:Member_states", "res:City"),
+    resource: str = Catalogue.typed_resource,
+    types: Sequence[str] = Catalogue.types,
 ) -> DataFrame:
     """Yes or no, for each of some types: does the graph give it to this resource?"""
     return questions.has_types(read_graph(spark, data_dir), resource, types)
 
 
 def ask_smaller_population(
-    spark: SparkSession, data_dir: str, place: str = "res:Tarsuno", other: str = "res:New_Okkel"
+    spark: SparkSession, data_dir: str, place: str = Catalogue.smaller_place, other: str = Catalogue.larger_place
 ) -> DataFrame:
     """Yes or no: has one place fewer inhabitants than another?"""
     return questions.has_smaller_population(read_graph(spark, data_dir), place, other)

@@ -70,8 +70,8 @@ def has_smaller_population(graph: Graph, place: str, other: str) -> DataFrame:
     """
     place, other = graph.iri(place), graph.iri(other)
     figures = graph.numbers("ont:populationTotal").where(F.col("s").isin(place, other))
-    least = F.min(F.when(F.col("s") == place, F.col("number")))
-    greatest = F.max(F.when(F.col("s") == other, F.col("number")))
+    least = F.min(F.when(F.col("s") == place, F.col("exact")))
+    greatest = F.max(F.when(F.col("s") == other, F.col("exact")))
     return figures.agg((least < greatest).eqNullSafe(True).alias("holds"))
 
 

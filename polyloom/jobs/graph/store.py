@@ -1,11 +1,15 @@
 """Open and store the graph."""
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.operators.patterns import Graph
+from polyloom.sources import files
 from polyloom.sources.outputs import write_table
-from polyloom.sources.tables import read_table
+from polyloom.sources.tables import SCHEMAS, read_table
 
 PREFIXES = {
     "res": "http://graph.example/resource/",
@@ -16,11 +20,12 @@ PREFIXES = {
     "ent": "http://base.example/entity/",
     "claim": "http://base.example/claim/",
 }
+_PREFIX_FILE = "_prefixes.json"
 
 
-def read_graph(spark: SparkSession, data_dir: str) -> Graph:
+def read_graph(spark: SparkSession, data_dir: str, prefixes: Mapping[str, str] = PREFIXES) -> Graph:
     """The raw triples table as a graph."""
-    return Graph(read_table(spark, data_dir, "triples"), PREFIXES)
+    return Graph(read_table(spark, data_dir, "triples"), prefixes)
 
 
 def store_graph(graph: Graph, path: str, *, replace: bool = False) -> Graph:
@@ -30,7 +35,16 @@ def store_graph(graph: Graph, path: str, *, replace: bool = False) -> Graph:
     A folder per predicate would not do: vocabularies run to tens of thousands, mostly rare.
     """
     distinct = graph.triples.distinct().sortWithinPartitions("p", "s")
-    return Graph(write_table(distinct, path, replace=replace), graph.prefixes, deduplicated=True)
+    stored = write_table(distinct, path, replace=replace)
+    files.write_text(stored.sparkSession, f"{path}/{_PREFIX_FILE}", json.dumps(dict(graph.prefixes), indent=2))
+    return Graph(stored, graph.prefixes, deduplicated=True)
+
+
+def open_graph(spark: SparkSession, path: str) -> Graph:
+    """Open what :func:`store_graph` wrote, with the prefixes it had then."""
+    prefixes = json.loads(files.read_text(spark, f"{path}/{_PREFIX_FILE}"))
+    triples = spark.read.schema(SCHEMAS["triples"]).parquet(files.without_wildcards(path))
+    return Graph(triples, prefixes, deduplicated=True)
 
 
 def predicate_sizes(stored: Graph) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A pattern is a ``(subject, predicate, object)`` tuple. Each place holds a variable (``"?person"``), an IRI
 (in full or as ``"prefix:name"``), a :class:`Literal`, or ``ANY``. Patterns become filtered scans and are
-joined in the order given, so start with the most selective one::
+joined in the order given as far as shared variables allow, so start with the most selective one::
 
     graph.select(
         ["person", "place_name"],
@@ -20,18 +20,26 @@ the same text. An unbound variable is null.
 
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.functions.numbers import parse_number
-from polyloom.operators.joins import skew_join
+from polyloom.functions.numbers import exact_order, parse_number
+from polyloom.operators.joins import anti_join, skew_join, union_all
 
 ANY = None
 NUMERIC_DATATYPES = ("xsd:integer", "xsd:nonNegativeInteger", "xsd:decimal", "xsd:double")
 
+_COMPARISONS = {
+    "<": operator.lt,
+    "<=": operator.le,
+    "=": operator.eq,
+    "!=": operator.ne,
+    ">=": operator.ge,
+    ">": operator.gt,
+}
 _OBJECT_COLUMNS = ("o", "o_kind", "o_lang", "o_datatype")
 _TERM = "named_struct('value', {}, 'kind', {}, 'lang', {}, 'datatype', {})"
 _TERMS = {
@@ -57,10 +65,6 @@ class Filter:
     predicate: Callable[..., Column]
     variables: tuple[str, ...]
 
-    def condition(self) -> Column:
-        """The predicate applied to the variables' columns."""
-        return self.predicate(*[F.col(name) for name in self.variables])
-
 
 @dataclass(frozen=True)
 class OptionalGroup:
@@ -80,7 +84,7 @@ def optional(*parts: Part) -> OptionalGroup:
 
 def such_that(predicate: Callable[..., Column], *variables: str) -> Filter:
     """Keep the solutions for which ``predicate``, given the variables' terms, is true."""
-    return Filter(predicate, tuple(name.removeprefix("?") for name in variables))
+    return Filter(predicate, tuple("?" + name.removeprefix("?") for name in variables))
 
 
 def in_language(variable: str, tag: str) -> Filter:
@@ -88,39 +92,110 @@ def in_language(variable: str, tag: str) -> Filter:
     return such_that(lambda term: (term["kind"] == "literal") & (term["lang"] == tag), variable)
 
 
+def _numeral(term: Column) -> Column:
+    return F.when((term["kind"] == "literal") & term["datatype"].isin(*NUMERIC_DATATYPES), term["value"])
+
+
 def number(term: Column) -> Column:
     """The value of a well-formed numeric literal as a double; null for any other term."""
-    numeric = (term["kind"] == "literal") & term["datatype"].isin(*NUMERIC_DATATYPES)
-    return F.when(numeric, parse_number(term["value"]))
+    return parse_number(_numeral(term))
+
+
+def from_json_values(parts: Sequence) -> list[Part]:
+    """Parts from the lists and objects that a JSON file can hold. Parts that are ready pass unchanged.
+
+    A pattern is a list of three, whose object may be ``{"value": ..., "lang": ..., "datatype": ...}``. The others
+    are ``{"optional": [parts]}``, ``{"language": ["?name", "en"]}`` and ``{"number": ["?size", ">=", 5]}``, where
+    the bound may be a variable too.
+    """
+
+    def read(part) -> Part:
+        match part:
+            case Filter() | OptionalGroup():
+                return part
+            case [subject, predicate, value]:
+                return subject, predicate, Literal(**value) if isinstance(value, dict) else value
+            case {"optional": inner}:
+                return optional(*from_json_values(inner))
+            case {"language": [variable, tag]}:
+                return in_language(variable, tag)
+            case {"number": [variable, sign, bound]} if sign in _COMPARISONS and _is_variable(bound):
+                return such_that(lambda *terms: _COMPARISONS[sign](*map(number, terms)), variable, bound)
+            case {"number": [variable, sign, int() | float() as bound]} if sign in _COMPARISONS:
+                return such_that(lambda term: _COMPARISONS[sign](number(term), bound), variable)
+        raise ValueError(f"Cannot read {part!r} as a pattern, an optional group or a filter")
+
+    return [read(part) for part in parts]
 
 
 def _is_variable(place: object) -> bool:
     return isinstance(place, str) and place.startswith("?")
 
 
+class _Columns(dict[str, str]):
+    """A column name for each variable and constant subject. Spark could not tell ``?x`` from ``?X``."""
+
+    def __missing__(self, place: str) -> str:
+        return self.setdefault(place, f"term{len(self)}")
+
+    def condition(self, part: Filter) -> Column:
+        """A filter's predicate applied to its variables' columns."""
+        return part.predicate(*[F.col(self[name]) for name in part.variables])
+
+
 @dataclass(frozen=True)
 class _Solutions:
-    """Rows of terms, and the variables that are bound in every row."""
+    """Rows of terms for the ``bound`` places, and the ``required`` rows that bind just the ``certain`` ones."""
 
     rows: DataFrame
+    required: DataFrame
+    bound: frozenset[str]
     certain: frozenset[str]
 
-    def join(self, other: "_Solutions", how: str, filters: Sequence[Filter] = ()) -> "_Solutions":
-        shared = [name for name in self.rows.columns if name in other.rows.columns]
+    def _shared(self, other: "_Solutions", columns: _Columns) -> list[str]:
+        shared = self.bound & other.bound
         if not shared:
-            raise ValueError("Each part must share a variable or its subject with an earlier part")
-        uncertain = set(shared) - (self.certain & other.certain)
-        if uncertain:
+            raise ValueError("Each part must share a variable or its subject with another part of its group")
+        if uncertain := shared - (self.certain & other.certain):
             raise ValueError(f"Cannot join on {sorted(uncertain)}, which may be unbound; nest the group")
-        _require_variables(filters, [*self.rows.columns, *other.rows.columns])
-        residual = reduce(operator.and_, [part.condition() for part in filters]) if filters else None
-        rows = skew_join(self.rows, other.rows, shared, how, residual=residual)
-        return _Solutions(rows, self.certain | other.certain if how == "inner" else self.certain)
+        return sorted(columns[name] for name in shared)
+
+    def join(self, other: "_Solutions", columns: _Columns) -> "_Solutions":
+        """The solutions of both."""
+        keys = self._shared(other, columns)
+        rows = skew_join(self.rows, other.rows, keys)
+        required = rows if self.rows is self.required else skew_join(self.required, other.required, keys)
+        return _Solutions(rows, required, self.bound | other.bound, self.certain | other.certain)
+
+    def extend(self, branch: "_Solutions", filters: Sequence[Filter], columns: _Columns) -> "_Solutions":
+        """These solutions, each with its matches in the branch if there are any.
+
+        A left join would leave a subject with very many matches in one task. So the branch gets a row of nulls for
+        every key that it lacks, and is then joined by an inner join, which Spark can split on either side.
+        """
+        keys, bound = self._shared(branch, columns), self.bound | branch.bound
+        _require_variables(filters, bound)
+        if filters:
+            residual = reduce(operator.and_, map(columns.condition, filters))
+            whole = self.rows.withColumn("_whole", F.struct(*self.rows.columns))
+            matched = skew_join(whole, branch.rows, keys, residual=residual)
+            rows = union_all([matched, anti_join(whole, matched, ["_whole"])]).drop("_whole")
+        else:
+            sides = (self.required, False), (branch.required, True)
+            marks = union_all(side.select(*keys, F.lit(held).alias("_held")) for side, held in sides)
+            lacking = marks.groupBy(*keys).agg(F.max("_held").alias("_held")).where("NOT _held").drop("_held")
+            rows = skew_join(self.rows, union_all([branch.rows, lacking]), keys)
+        return _Solutions(rows, self.required, bound, self.certain)
+
+    def where(self, part: Filter, columns: _Columns) -> "_Solutions":
+        """The solutions that pass a filter on their own variables."""
+        rows = self.rows.where(columns.condition(part))
+        separate = self.rows is not self.required and self.certain.issuperset(part.variables)
+        return replace(self, rows=rows, required=self.required.where(columns.condition(part)) if separate else rows)
 
 
-def _require_variables(filters: Sequence[Filter], known: Sequence[str]) -> None:
-    unknown = {name for part in filters for name in part.variables} - set(known)
-    if unknown:
+def _require_variables(filters: Sequence[Filter], known: frozenset[str]) -> None:
+    if unknown := {name for part in filters for name in part.variables} - known:
         raise ValueError(f"Filters mention {sorted(unknown)}, which no pattern in their reach binds")
 
 
@@ -159,8 +234,9 @@ class Graph:
         return (literals if lang is None else literals.where(F.col("o_lang") == lang)).select("s", "o")
 
     def numbers(self, predicate: str) -> DataFrame:
-        """``s`` and ``number`` for each of the predicate's edges; null where the object is no number."""
-        return self.edges(predicate).select("s", number(F.expr(_TERMS["o"])).alias("number"))
+        """``s``, ``number`` and its ``exact`` sort key per edge of the predicate; null where it is no number."""
+        term = F.expr(_TERMS["o"])
+        return self.edges(predicate).select("s", number(term), exact_order(_numeral(term))).toDF("s", "number", "exact")
 
     def match(self, *parts: Part) -> DataFrame:
         """All solutions, with one term column per variable.
@@ -168,43 +244,59 @@ class Graph:
         Patterns about the same constant subject combine with each other. Parts that have nothing in common
         would multiply whole scans and are refused: match them separately and aggregate each side.
         """
-        solutions, unplaced = self._solve(parts, {})
-        _require_variables(unplaced, solutions.rows.columns)
-        return solutions.rows.drop(*[name for name in solutions.rows.columns if name.startswith("_subject")])
+        rows, terms = self._variables(parts)
+        return rows.select(*[term.alias(name) for name, term in terms.items()])
 
     def select(self, variables: Sequence[str] | None, *parts: Part) -> DataFrame:
         """The distinct texts of some variables, or with ``None`` of all, over all solutions."""
-        solutions = self.match(*parts)
-        texts = [F.col(name)["value"].alias(name) for name in variables or solutions.columns]
-        return solutions.select(texts).distinct()
+        rows, terms = self._variables(parts)
+        names = list(variables or terms)
+        if unknown := set(names) - set(terms):
+            raise ValueError(f"Cannot select {sorted(unknown)}, which no pattern binds")
+        texts = [terms[name]["value"].alias(f"text{position}") for position, name in enumerate(names)]
+        return rows.select(texts).distinct().toDF(*names)
 
     def ask(self, *parts: Part) -> DataFrame:
         """One row, whose ``holds`` tells whether there is any solution."""
         return self.match(*parts).agg((F.count("*") > 0).alias("holds"))
 
-    def _solve(self, parts: Sequence[Part], subjects: dict[str, str]) -> tuple[_Solutions, list[Filter]]:
+    def _variables(self, parts: Sequence[Part]) -> tuple[DataFrame, dict[str, Column]]:
+        """The solutions, and each variable's term in them, in order of first mention."""
+        columns = _Columns()
+        solutions, unplaced = self._solve(parts, columns)
+        _require_variables(unplaced, solutions.bound)
+        return solutions.rows, {name[1:]: F.col(column) for name, column in columns.items() if _is_variable(name)}
+
+    def _solve(self, parts: Sequence[Part], columns: _Columns) -> tuple[_Solutions, list[Filter]]:
         """Solve a group from the inside out. Also returns its filters that need outer variables."""
         joined = [part for part in parts if not isinstance(part, Filter)]
         if not joined or isinstance(joined[0], OptionalGroup):
             raise ValueError("A group must start with a pattern")
 
-        solutions = self._scan(joined[0], subjects)
+        solutions, patterns, branches = self._scan(joined[0], columns), [], []
         for part in joined[1:]:
             if isinstance(part, OptionalGroup):
-                branch, outer_filters = self._solve(part.parts, subjects)
-                solutions = solutions.join(branch, "left", outer_filters)
+                branches.append(self._solve(part.parts, columns))
             else:
-                solutions = solutions.join(self._scan(part, subjects), "inner")
-
-        rows, unplaced = solutions.rows, []
+                patterns.append(self._scan(part, columns))
+            # A pattern waits until it shares a variable with those joined, and later optional groups wait with it.
+            while ready := [pattern for pattern in patterns if pattern.bound & solutions.bound]:
+                solutions = solutions.join(ready[0], columns)
+                patterns.remove(ready[0])
+            while branches and not patterns:
+                solutions = solutions.extend(*branches.pop(0), columns)
+        if patterns:
+            raise ValueError("Each part must share a variable or its subject with another part of its group")
+
+        unplaced = []
         for part in parts:
-            if isinstance(part, Filter) and set(part.variables) <= set(rows.columns):
-                rows = rows.where(part.condition())
+            if isinstance(part, Filter) and solutions.bound.issuperset(part.variables):
+                solutions = solutions.where(part, columns)
             elif isinstance(part, Filter):
                 unplaced.append(part)
-        return _Solutions(rows, solutions.certain), unplaced
+        return solutions, unplaced
 
-    def _scan(self, pattern: Pattern, subjects: dict[str, str]) -> _Solutions:
+    def _scan(self, pattern: Pattern, columns: _Columns) -> _Solutions:
         """One pattern's solutions. Constants are compared with flat columns, so they reach the file scan."""
         rows, bound = self.triples, {}
         for column, place in zip("spo", pattern, strict=True):
@@ -213,17 +305,17 @@ class Graph:
             if not _is_variable(place):
                 rows = rows.where(self._equals(column, place))
                 if column == "s":
-                    bound[subjects.setdefault(self.iri(place), f"_subject{len(subjects)}")] = column
-            elif place[1:] in bound:
-                rows = rows.where(f"{_TERMS[bound[place[1:]]]} = {_TERMS[column]}")
+                    bound[self.iri(place)] = column
+            elif place in bound:
+                rows = rows.where(f"{_TERMS[bound[place]]} = {_TERMS[column]}")
             else:
-                bound[place[1:]] = column
+                bound[place] = column
 
         if not self.deduplicated or ANY in pattern:
             needed = [column for column in bound.values() if column != "o"]
             rows = rows.select(*needed, *(_OBJECT_COLUMNS if "o" in bound.values() else ())).distinct()
-        terms = [F.expr(_TERMS[column]).alias(name) for name, column in bound.items()]
-        return _Solutions(rows.select(*terms), frozenset(bound))
+        rows = rows.select(*[F.expr(_TERMS[column]).alias(columns[name]) for name, column in bound.items()])
+        return _Solutions(rows, rows, frozenset(bound), frozenset(bound))
 
     def _equals(self, column: str, constant: str | Literal) -> Column:
         if isinstance(constant, Literal):
