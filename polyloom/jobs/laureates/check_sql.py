@@ -216,3 +216,11 @@ KNOWN_LINKS = f"""
 SELECT person, entity FROM {links("voc:sameAs", "person", "entity")}
 SEMI JOIN ({_HUMANS}) USING (entity) SEMI JOIN {edges("voc:subject", "person", "category")} USING (person)
 """
+
+EXPRESSION_HISTORY_REPLAY = f"""
+SELECT laureate_id, given_name,
+       regexp_replace(concat(given_name, ' ', family_name), '^[[:space:]]+|[[:space:]]+$', '', 'g') AS full_name,
+       family_name, birth_date, try_cast(regexp_extract(birth_date, '^[0-9]{{4}}') AS INT) AS birth_year, death_date,
+       try_cast(regexp_extract(death_date, '^[0-9]{{4}}') AS INT) - birth_year AS year_span
+FROM ({LAUREATE_IMPORT})
+"""

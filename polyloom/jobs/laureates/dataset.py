@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from polyloom.jobs.graph.profiles import export_profiles, member_profiles
+from polyloom.jobs.graph.profiles import PROFILE_COLUMNS, export_profiles, member_profiles
 from polyloom.jobs.laureates import entities, pages
+from polyloom.operators.lookups import deciding_columns
 from polyloom.operators.patterns import Graph
 from polyloom.plans.history import Step, apply_steps, save_history
 from polyloom.plans.parallel import run_together
@@ -45,6 +46,17 @@ def graph_category(code: str) -> str:
     return f"cat:Laureates_in_{pages.category_name(code)}"
 
 
+def _profile_columns(steps: Sequence[Step]) -> list[str]:
+    """The profile columns that the steps depend on. A first match needs only those that decide it."""
+    needed = set()
+    for step in steps:
+        if (arguments := step.arguments).get("table") == "profiles":
+            if step.operation != "first_match":
+                return PROFILE_COLUMNS
+            needed.update(deciding_columns(arguments["order"], [*arguments["columns"], arguments["name_column"]]))
+    return [column for column in PROFILE_COLUMNS if column in needed]
+
+
 def clean_category(
     records: DataFrame, graph: Graph, code: str, steps: Sequence[Step], profiles: DataFrame | None = None
 ) -> DataFrame:
@@ -53,7 +65,7 @@ def clean_category(
     Steps can consult ``profiles`` (by default the category's, from the graph), ``humans`` and ``claims``.
     """
     sources = {
-        "profiles": lambda: member_profiles(graph, graph_category(code)) if profiles is None else profiles,
+        "profiles": lambda: profiles or member_profiles(graph, graph_category(code), _profile_columns(steps)),
         "humans": lambda: entities.named_humans(graph),
         "claims": lambda: entities.claims(graph),
     }

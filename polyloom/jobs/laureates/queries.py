@@ -1,5 +1,7 @@
 """Entry points of the laureate jobs. ``code`` is a prize category code such as ``phy``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,19 @@ from polyloom.jobs.laureates.dataset import (
     JOIN_KEY,
     RECONCILE,
 )
-from polyloom.operators.joins import union_all
+from polyloom.operators.joins import semi_join, union_all
 from polyloom.operators.reconcile import add_properties
-from polyloom.plans.history import Step, load_history, save_history
-from polyloom.plans.scratch import scratch_output
+from polyloom.plans.history import Step, expression_step, load_history, record_steps, replay_history, save_history
+from polyloom.plans.scratch import materialize, scratch_output
 from polyloom.sources.tables import read_table
 
+# Per step: its source column, its new column, and the expression, in which ``value`` is the source.
+LIFE_SPAN_EXPRESSIONS = (
+    ("given_name", "full_name", r"btrim(concat_ws(' ', value, family_name), ' \t\n\u000B\u000C\r')"),
+    ("birth_date", "birth_year", "int(regexp_substr(value, '^[0-9]{4}'))"),
+    ("death_date", "year_span", "int(regexp_substr(value, '^[0-9]{4}')) - birth_year"),
+)
+
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.read_records(read_table(spark, data_dir, "laureate_pages"))
@@ -114,6 +123,17 @@ def cleaning_history_replay(
     return _clean(spark, data_dir, replayed_on, *load_history(spark, output.path("history.json")))
 
 
+def expression_history_replay(
+    spark: SparkSession, data_dir: str, expressions: Sequence[Sequence[str]] = LIFE_SPAN_EXPRESSIONS, code: str = "phy"
+) -> DataFrame:
+    """Derive columns by your own expressions on one category, then replay the saved history on all laureates."""
+    records, output = materialize(_records(spark, data_dir), "records"), scratch_output(spark, "expressions")
+    laureates = pages.current(records, "given_name", "family_name", "birth_date", "death_date")
+    of_category = semi_join(laureates, pages.of_category(records, code), ["laureate_id"])
+    record_steps(of_category, [expression_step(*step) for step in expressions], output)
+    return replay_history(laureates, output.path("history.json"))
+
+
 def reconcile_candidate_ranking(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """A short, scored list of candidate entities for each laureate, for a person to decide on."""
     return matching.candidate_lists(_records(spark, data_dir), read_graph(spark, data_dir), n)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from polyloom.functions.ordering import nulls_last_key
 from polyloom.functions.text import LIST_SEPARATOR
 from polyloom.operators.joins import skew_join
+from polyloom.operators.ranking import numbered_in_order
 
 
 def deciding_columns(order: Sequence[str], wanted: Sequence[str]) -> list[str]:
@@ -39,12 +40,10 @@ def lookup_all(
     match has a value.
     """
     ranking = nulls_last_key(*deciding_columns(order, [column]))
-    in_order = F.sort_array(F.collect_list("_first"))[column]
-    matches = (
-        others.where(F.length(key) > 0)
-        .groupBy(key, column)
-        .agg(F.count("*").alias("_matches"), F.min(ranking).alias("_first"))
-        .groupBy(key)
-        .agg(F.sum("_matches").alias("match_count"), F.array_join(in_order, LIST_SEPARATOR).alias(name))
-    )
+    firsts = F.count("*").alias("_matches"), F.min(ranking).alias("_first")
+    values = others.where(F.length(key) > 0).groupBy(key, column).agg(*firsts)
+    # Values are ranked by a distributed sort, so a key's task gathers little more than the text that it returns.
+    ranked = numbered_in_order(values, [key, "_first"], "_ordinal", keep=[key, column, "_matches"])
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("_ordinal", column)))[column], LIST_SEPARATOR)
+    matches = ranked.groupBy(key).agg(F.sum("_matches").alias("match_count"), listed.alias(name))
     return skew_join(rows, matches, [key], "left").fillna({"match_count": 0})

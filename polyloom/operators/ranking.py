@@ -65,6 +65,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return slices.select(*rows.columns, (F.col("_offset") + F.col("_index")).alias(name))
 
 
+def numbered_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, keep: Sequence[str]) -> DataFrame:
+    """The columns to ``keep``, with a number that rises in this order but has gaps. It stands in for a wide key."""
+    return materialize(rows.orderBy(*order).select(*keep, F.monotonically_increasing_id().alias(name)), "ordered")
+
+
 def all_pages(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     """Every row with its ``page_offset`` (rows on earlier pages) and its ``position`` from 1 on its page."""
     place = F.col("_number") % size

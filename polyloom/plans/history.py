@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.functions.names import full_name, name_key
-from polyloom.operators.lookups import deciding_columns, lookup_all, lookup_first
+from polyloom.operators.joins import semi_join
+from polyloom.operators.lookups import lookup_all, lookup_first
 from polyloom.operators.reconcile import add_properties, reconcile
 from polyloom.plans.barriers import with_column_once
+from polyloom.plans.scratch import materialize
 from polyloom.sources import files
+from polyloom.sources.outputs import OutputFolder
 
 
 @dataclass(frozen=True)
@@ -41,27 +44,36 @@ def _name_key(rows: DataFrame, source: str, *, column: str) -> DataFrame:
     return with_column_once(rows, column, name_key(source))
 
 
-def _first_match(
-    rows: DataFrame, source: str, *, table: DataFrame, name_column: str, columns: list[str], order: list[str]
-) -> DataFrame:
-    needed = deciding_columns(order, [*columns, name_column])
-    if len(needed) < len(table.columns):
-        # Asking for distinct rows lets Spark drop the outer joins that only feed the other columns.
-        table = table.select(needed).distinct()
-    keyed = _name_key(table, name_column, column=source)
-    return lookup_first(rows, keyed, source, columns=columns, order=order)
+@dataclass(frozen=True)
+class _Consulted:
+    """A table that a step looks things up in, and the one column of keys that it will ask for."""
+
+    rows: DataFrame
+    keys: DataFrame
+
+    def by(self, column: str) -> DataFrame:
+        """The rows with a wanted key in this column. Narrowing first spares aggregating all the others."""
+        return semi_join(self.rows, self.keys.toDF(column), [column])
+
+    def by_name(self, name_column: str, key: str) -> DataFrame:
+        """The rows whose name has a wanted key, which is added as ``key``."""
+        return _Consulted(_name_key(self.rows, name_column, column=key), self.keys).by(key)
+
+
+def _first_match(rows: DataFrame, source: str, *, table: _Consulted, name_column: str, **options) -> DataFrame:
+    return lookup_first(rows, table.by_name(name_column, source), source, **options)
 
 
-def _all_matches(rows: DataFrame, source: str, *, table: DataFrame, name_column: str, **options) -> DataFrame:
-    return lookup_all(rows, _name_key(table, name_column, column=source), source, **options)
+def _all_matches(rows: DataFrame, source: str, *, table: _Consulted, name_column: str, **options) -> DataFrame:
+    return lookup_all(rows, table.by_name(name_column, source), source, **options)
 
 
-def _reconcile(rows: DataFrame, source: str, *, table: DataFrame, birth_date: str) -> DataFrame:
-    return reconcile(rows, table, key=source, birth_date=birth_date)
+def _reconcile(rows: DataFrame, source: str, *, table: _Consulted, birth_date: str) -> DataFrame:
+    return reconcile(rows, table.by_name("name", source), key=source, birth_date=birth_date)
 
 
-def _add_properties(rows: DataFrame, source: str, *, table: DataFrame, properties: dict) -> DataFrame:
-    return add_properties(rows, table, source, properties)
+def _add_properties(rows: DataFrame, source: str, *, table: _Consulted, properties: dict) -> DataFrame:
+    return add_properties(rows, table.by("entity"), source, properties)
 
 
 OPERATIONS = {
@@ -77,12 +89,18 @@ OPERATIONS = {
 
 def apply_steps(rows: DataFrame, steps: Sequence[Step], tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run the steps in order. No step drops or multiplies a row."""
+    stored = rows.select()
     for step in steps:
         if step.operation not in OPERATIONS:
             raise ValueError(f"Unknown operation {step.operation!r}; choose from {sorted(OPERATIONS)}")
         arguments = dict(step.arguments)
         if "table" in arguments:
-            arguments["table"] = tables[arguments["table"]]
+            if step.source not in stored.columns:
+                rows = stored = materialize(rows, "cleaning")
+            arguments["table"] = _Consulted(tables[arguments["table"]], stored.select(step.source))
+        else:
+            # The step may overwrite a column, whose stored values would then be stale.
+            stored = stored.drop(arguments["column"])
         result = OPERATIONS[step.operation](rows, step.source, **arguments)
 
         before = rows.columns
@@ -100,3 +118,20 @@ def save_history(spark: SparkSession, path: str, steps: Sequence[Step]) -> None:
 def load_history(spark: SparkSession, path: str) -> list[Step]:
     """Read the steps that :func:`save_history` wrote."""
     return [Step(**step) for step in json.loads(files.read_text(spark, path))]
+
+
+def expression_step(source: str, column: str, sql: str) -> Step:
+    """Derive ``column`` by a Spark SQL expression over the row, in which ``value`` stands for the source."""
+    return Step("expression", source, {"column": column, "sql": sql})
+
+
+def record_steps(rows: DataFrame, steps: Sequence[Step], output: OutputFolder) -> DataFrame:
+    """Apply steps that consult no table; write the result as ``cleaned`` and the steps as ``history.json``."""
+    cleaned = output.write_table("cleaned", apply_steps(rows, steps, {}))
+    save_history(rows.sparkSession, output.path("history.json"), steps)
+    return cleaned
+
+
+def replay_history(rows: DataFrame, path: str, **tables: DataFrame) -> DataFrame:
+    """Apply the steps of an existing history file, as it is now, to other rows."""
+    return apply_steps(rows, load_history(rows.sparkSession, path), tables)
