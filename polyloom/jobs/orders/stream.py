@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from polyloom.jobs.orders import documents
+from polyloom.operators.joins import union_all
 from polyloom.sources.tables import lines_of_file
 from polyloom.streaming.job import StreamJob, cached
 from polyloom.streaming.tables import AppendTable, CountTable, KeyedTable
+from polyloom.streaming.versions import signed_winners
 
 
 class OrderImport(StreamJob):
@@ -24,14 +26,15 @@ class OrderImport(StreamJob):
         self.countries = CountTable(spark, f"{location}/countries", "country string, n bigint", ["country"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return documents.parse_orders(lines_of_file(stream, documents.ORDERS_FILE))
+        parsed = documents.parse_orders(lines_of_file(stream, documents.ORDERS_FILE))
+        changes = signed_winners(parsed.where("identity IS NOT NULL"), "identity", -F.col("line_id"), ["country"])
+        return union_all([changes, documents.corrupt_lines(parsed)])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.quarantine.append(batch_id, documents.corrupt_lines(batch))
-            arrived = batch.where("identity IS NOT NULL")
-            changes = self.collection.merge(batch_id, arrived, -F.col("line_id"), ["country"])
-        self.countries.add(batch_id, changes.selectExpr("country", "sign AS n"))
+            self.quarantine.append(batch_id, batch.where("sign IS NULL"))
+            self.collection.put(batch_id, batch.where("sign = 1"))
+            self.countries.add(batch_id, batch.where("sign IS NOT NULL").selectExpr("country", "sign AS n"))
 
     def result(self) -> DataFrame:
         return self.countries.read()

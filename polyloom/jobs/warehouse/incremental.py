@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from polyloom.functions.numbers import percent
 from polyloom.jobs.warehouse.staging import ALBUM_RULES, QUARANTINE_SCHEMA
+from polyloom.operators.joins import union_all
 from polyloom.operators.shares import with_totals
-from polyloom.plans.parallel import run_together
 from polyloom.sources.tables import SCHEMAS
-from polyloom.streaming.job import StreamJob
+from polyloom.streaming.job import StreamJob, cached
 from polyloom.streaming.tables import AppendTable, CountTable, KeyedTable
+from polyloom.streaming.versions import new_winners, signed_winners
 
 
 class AlbumUpsert(StreamJob):
@@ -20,22 +21,22 @@ class AlbumUpsert(StreamJob):
         self.albums = KeyedTable(spark, f"{location}/albums", SCHEMAS["albums"], ["pair"])
         self.quarantine = AppendTable(spark, f"{location}/quarantine", QUARANTINE_SCHEMA)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return union_all([self._changes(stream.where(ALBUM_RULES.is_valid())), ALBUM_RULES.invalid_rows(stream)])
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._merge(batch, batch_id)
+        with cached(batch):
+            self._apply(batch.where("sign IS NOT NULL"), batch_id)
+            self.quarantine.append(batch_id, batch.where("sign IS NULL"))
 
     def result(self) -> DataFrame:
         return self.albums.read().withColumn("release_year", F.year("rel_date"))
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        valid, invalid = batch.where(ALBUM_RULES.is_valid()), ALBUM_RULES.invalid_rows(batch)
-        changes, _ = run_together(
-            self.spark,
-            [
-                lambda: self.albums.merge(batch_id, valid, F.col("change_no"), ["rel_date", "manager"]),
-                lambda: self.quarantine.append(batch_id, invalid),
-            ],
-        )
-        return changes
+    def _changes(self, valid: DataFrame) -> DataFrame:
+        return new_winners(valid, "pair", F.col("change_no")).withColumn("sign", F.lit(1))
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        self.albums.put(batch_id, changes.where("sign = 1"))
 
 
 class ManagerShares(AlbumUpsert):
@@ -46,8 +47,11 @@ class ManagerShares(AlbumUpsert):
         schema = "release_year int, manager bigint, manager_albums bigint"
         self.counts = CountTable(spark, f"{location}/counts", schema, ["release_year", "manager"])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self._merge(batch, batch_id)
+    def _changes(self, valid: DataFrame) -> DataFrame:
+        return signed_winners(valid, "pair", F.col("change_no"), ["rel_date", "manager"])
+
+    def _apply(self, changes: DataFrame, batch_id: int) -> None:
+        super()._apply(changes, batch_id)
         increments = changes.selectExpr("year(rel_date) AS release_year", "manager", "sign AS manager_albums")
         self.counts.add(batch_id, increments)
 

@@ -32,7 +32,10 @@ class AppendTable:
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows, replacing any earlier attempt at that batch, and return them as stored."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        return write_table(typed, f"{self.path}/{batch_id:012d}-batch", replace=True)
+        return write_table(typed, self._batch_folder(batch_id), replace=True)
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.path}/{batch_id:012d}-batch"
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The newest snapshot and the batches after it; with ``before``, as that batch found them."""
@@ -56,6 +59,7 @@ class _FoldedTable(AppendTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._written_here: set[str] = set()
 
     def _fold(self, changes: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -67,13 +71,31 @@ class _FoldedTable(AppendTable):
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's changes. A snapshot covers only earlier batches, which can no longer repeat."""
         earlier = self._live_folders(before=batch_id)
-        if len(earlier) > BATCHES_PER_SNAPSHOT:
-            folded = self._fold(self._read_folders(earlier))
-            write_table(folded, f"{self.path}/{batch_id - 1:012d}-snapshot", replace=True)
-        return super().append(batch_id, rows)
+        if self._is_snapshot_due(earlier):
+            self._retire_superseded()
+            snapshot = f"{self.path}/{batch_id - 1:012d}-snapshot"
+            write_table(self._fold(self._read_folders(earlier)), snapshot, replace=True)
+            self._written_here.add(snapshot)
+        stored = super().append(batch_id, rows)
+        self._written_here.add(self._batch_folder(batch_id))
+        return stored
+
+    def _is_snapshot_due(self, folders: Sequence[str]) -> bool:
+        """Only once the changes are as large as the table they change, so rewriting it costs no more than they did."""
+        if len(folders) <= BATCHES_PER_SNAPSHOT or (len(folders) - 1) % BATCHES_PER_SNAPSHOT:
+            return False
+        base, *changes = (files.size_of(self.spark, f"{self.path}/{name}") for name in folders)
+        return sum(changes) >= base
+
+    def _retire_superseded(self) -> None:
+        """Remove what this run wrote and an earlier snapshot replaced. Readers have had since then to finish."""
+        for folder in self._written_here.intersection(self.superseded_folders()):
+            file_system, location = files.locate(self.spark, folder)
+            file_system.delete(location, True)
+            self._written_here.remove(folder)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a snapshot has replaced. They can go once no running query still reads them."""
+        """The folders that a snapshot has replaced. Those of earlier runs are left for their owner to remove."""
         names = files.complete_folders(self.spark, self.path)
         live = set(self._live_folders())
         return [f"{self.path}/{name}" for name in names if name not in live]
@@ -103,40 +125,10 @@ class KeyedTable(_FoldedTable):
         """The current rows."""
         return super().read().select(*self.columns)
 
-    def put(self, batch_id: int, rows: DataFrame, present: Column) -> None:
+    def put(self, batch_id: int, rows: DataFrame, present: Column | bool = True) -> None:
         """Store ``rows``, one per key, and remove the keys of those that are not ``present``."""
-        sign = F.when(present, 1).otherwise(-1)
+        sign = F.when(F.lit(present), 1).otherwise(-1)
         self.append(batch_id, rows.withColumns({"batch_id": F.lit(batch_id), "sign": sign}))
 
-    def merge(self, batch_id: int, rows: DataFrame, version: Column, counted: Sequence[str]) -> DataFrame:
-        """Let each non-null key keep its highest ``version``, and return the changes this made.
-
-        Late and re-sent rows change nothing. A newer row yields itself and, with sign -1, the keys and the
-        ``counted`` columns of the row it displaces, so summing the signs keeps counts by those columns
-        current. Of the stored rows, only these columns and the version are read.
-        """
-        arrived = latest_by(rows.select(*self.columns), self.keys, version)
-        leaving = F.struct(version.alias("_version"), *counted)
-        stored = (
-            self._read_folders(self._live_folders(before=batch_id))
-            .where("sign = 1")
-            .join(rows.select(*self.keys).distinct(), self.keys, "left_semi")
-            .groupBy(*self.keys)
-            .agg(F.max(leaving).alias("_stored"))
-        )
-        winners = arrived.join(stored, self.keys, "left").where(
-            F.col("_stored").isNull() | (version > F.col("_stored._version"))
-        )
-
-        signs = F.when(F.col("_stored").isNull(), F.lit([1])).otherwise(F.lit([1, -1]))
-        displaced = {name: F.col("_stored")[name] for name in counted}
-        values = {
-            name: F.when(F.col("sign") == 1, F.col(name)).otherwise(displaced.get(name))
-            for name in self.columns
-            if name not in self.keys
-        }
-        changes = winners.withColumn("sign", F.explode(signs)).withColumns(values)
-        return self.append(batch_id, changes.withColumn("batch_id", F.lit(batch_id)))
-
     def _fold(self, changes: DataFrame) -> DataFrame:
         return latest_by(changes, self.keys, F.struct("batch_id", "sign")).where("sign = 1")
