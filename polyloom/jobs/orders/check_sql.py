@@ -65,3 +65,23 @@ FROM (
     FROM ({_COLLECTION}) WHERE country IS NOT NULL HAVING count(*) > 0
 )
 """
+
+ORDER_COLLECTION_RUN = f"""
+SELECT 'find' AS question, country, line_id, document, NULL::BIGINT AS n FROM ({_COLLECTION}) WHERE country = 'Spain'
+UNION ALL SELECT 'per_country', country, NULL, NULL, n FROM ({ORDERS_PER_COUNTRY})
+UNION ALL SELECT 'count', NULL, NULL, NULL, count(*) FROM ({_COLLECTION})
+"""
+
+
+def _opened(value: str) -> str:
+    """A JSON value as a list: an array's elements, or else the value alone."""
+    return f"if(json_type({value}) = 'ARRAY', json_extract({value}, '$[*]'), [{value}])"
+
+
+ORDER_ARRAY_PATH_COUNTS = f"""
+WITH documents AS (SELECT line_id, doc -> '$.Items' AS items FROM ({_LINES}) SEMI JOIN ({_COLLECTION}) USING (line_id)),
+blends AS (SELECT line_id, unnest({_opened("items")}) -> '$.Blend' AS blend FROM documents),
+reached AS (SELECT line_id, unnest({_opened("blend")}) ->> '$' AS path_value FROM blends)
+SELECT path_value, count(DISTINCT line_id) AS document_count, count(path_value) AS occurrences
+FROM documents LEFT JOIN (FROM reached WHERE path_value IS NOT NULL) USING (line_id) GROUP BY path_value
+"""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from polyloom.jobs.orders import documents
+from polyloom.jobs.orders.collection import SPLIT_POINTS, import_and_answer
 from polyloom.jobs.orders.stream import OrderImport
 from polyloom.operators.ranking import even_split_points
 from polyloom.plans.scratch import scratch_output, scratch_path
@@ -12,8 +13,6 @@ from polyloom.sources.range_layout import RangeLayout
 from polyloom.sources.tables import lines_of_file, read_table
 from polyloom.streaming.replay import replay
 
-SPLIT_POINTS = ("G", "N", "T")
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_of_file(read_table(spark, data_dir, "landing_lines"), documents.ORDERS_FILE)
@@ -43,9 +42,15 @@ def order_range_layout(
     return _layout(spark, data_dir, split_points).spread().withColumnsRenamed(names)
 
 
-def order_range_lookup(spark: SparkSession, data_dir: str, country: str = "Spain") -> DataFrame:
-    """Store the documents in ranges and fetch one country's by reading only its range."""
-    return _layout(spark, data_dir, SPLIT_POINTS).find(country).drop("country")
+def order_range_lookup(spark: SparkSession, data_dir: str, country: str = "Spain", layout: str = "") -> DataFrame:
+    """Fetch one country's documents from its range of a stored layout; without one, store them in ranges first."""
+    stored = RangeLayout.open(spark, layout) if layout else _layout(spark, data_dir, SPLIT_POINTS)
+    return stored.find(country).select("line_id", "order_id", "document", "range_no")
+
+
+def order_collection_run(spark: SparkSession, data_dir: str, country: str = "Spain") -> DataFrame:
+    """Import the documents once into country ranges, then count, group and find in the stored collection."""
+    return import_and_answer(spark, data_dir, scratch_output(spark, "order_collection"), country)
 
 
 def order_split_points(spark: SparkSession, data_dir: str, ranges: int = 8) -> DataFrame:
@@ -64,10 +69,15 @@ def orders_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_per_field(spark: SparkSession, data_dir: str, path: str = "Address.City") -> DataFrame:
-    """The number of documents per value of any nested field, largest first."""
+    """The number of documents per value of any field nested in objects, largest first."""
     return documents.count_by(_lines(spark, data_dir), path, "value")
 
 
+def order_array_path_counts(spark: SparkSession, data_dir: str, path: str = "Items.Blend") -> DataFrame:
+    """The documents and occurrences of each value that a dotted path reaches, through lists too."""
+    return documents.count_along(_lines(spark, data_dir), path)
+
+
 def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the collection, and how many lines were left out for which reason."""
     return documents.account_for_lines(_lines(spark, data_dir))

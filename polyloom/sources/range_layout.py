@@ -60,12 +60,15 @@ class RangeLayout:
 
     def read(self) -> DataFrame:
         """All rows, with their ``range_no``."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.read.schema(self.schema).parquet(files.without_wildcards(self.path))
 
     def find(self, value: str | None) -> DataFrame:
         """The rows with one key. Only its range is listed, and sorted files let Parquet skip most of that."""
         range_no = 0 if value is None else bisect.bisect_right(self.split_points, value)
-        return self.read().where((F.col("range_no") == range_no) & F.col(self.key).eqNullSafe(value))
+        folder = f"{self.path}/range_no={range_no}"
+        folders = [files.without_wildcards(folder)] if files.exists(self.spark, folder) else []
+        rows = self.spark.read.schema(self.schema).parquet(*folders).withColumn("range_no", F.lit(range_no))
+        return rows.where(F.col(self.key).eqNullSafe(value))
 
     def spread(self) -> DataFrame:
         """Per range, empty ones too: ``row_count``, ``pct`` of all rows, ``min_key`` and ``max_key``."""
