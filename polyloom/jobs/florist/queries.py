@@ -35,20 +35,20 @@ def florist_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bouquet_delete_cascade(spark: SparkSession, data_dir: str, cutoff: date = date(2020, 1, 1)) -> DataFrame:
     """Delete expired bouquets and return the composition rows that remain."""
-    tables = read_tables(spark, data_dir, *TABLE_NAMES)
+    tables = read_tables(spark, data_dir, "bouquets", "bunches")
     return upkeep.delete_expired_bouquets(tables, cutoff, scratch_output(spark, "catalogue"))["bunches"]
 
 
 def flower_delete_set_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the flowers that no bouquet uses and return the rest, with deleted substitutes cleared."""
-    tables = read_tables(spark, data_dir, *TABLE_NAMES)
+    tables = read_tables(spark, data_dir, "flowers", "bunches")
     unused = upkeep.unused_flowers(tables)
     return upkeep.delete_flowers(tables, unused, scratch_output(spark, "catalogue"))["flowers"]
 
 
 def flower_delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask to delete each season's flowers, and report which requests bouquets block."""
-    tables = read_tables(spark, data_dir, *TABLE_NAMES)
+    tables = read_tables(spark, data_dir, "flowers", "bunches")
     output = scratch_output(spark, "delete_requests")
     return upkeep.process_delete_requests(tables, tables["flowers"], "temporada", output)
 

@@ -1,4 +1,4 @@
-"""Deletes from the catalogue. Each takes the three tables by name and leaves them unchanged."""
+"""Deletes from the catalogue. Each takes the tables it concerns by name and leaves them unchanged."""
 
 from collections.abc import Mapping
 from datetime import date

@@ -11,10 +11,11 @@ from polyloom.sources.tables import read_table, table_path
 from polyloom.streaming.replay import replay
 
 
-def _read_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _read_view(spark: SparkSession, data_dir: str, name: str, reads_tracks: bool = False) -> DataFrame:
     database = scratch_database(spark, "warehouse")
     stage_albums(database, read_table(spark, data_dir, "albums"))
-    register_tracks(database, table_path(data_dir, "tracks"))
+    if reads_tracks:
+        register_tracks(database, table_path(data_dir, "tracks"))
     publish_view(database, name)
     return database.read(name)
 
@@ -48,7 +49,7 @@ def manager_publisher_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def album_track_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per album: its number of tracks, and how many recordings the performer had made by its release."""
-    return _read_view(spark, data_dir, "album_track_recordings")
+    return _read_view(spark, data_dir, "album_track_recordings", reads_tracks=True)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
