@@ -14,15 +14,19 @@ from polyloom.jobs.audience.streams import DailyTickets, LoyalClients, TicketVal
 from polyloom.jobs.books.batch import run_reports
 from polyloom.jobs.florist.load import load_catalogue
 from polyloom.jobs.florist.schema import TABLE_NAMES
-from polyloom.jobs.graph.store import read_graph
+from polyloom.jobs.graph import catalogue
+from polyloom.jobs.graph.store import open_graph, read_graph
 from polyloom.jobs.laureates.dataset import build_dataset
 from polyloom.jobs.laureates.matching import learn_matches
 from polyloom.jobs.laureates.pages import CATEGORIES
+from polyloom.jobs.orders import collection
 from polyloom.jobs.orders.documents import import_orders
 from polyloom.jobs.orders.stream import OrderImport
 from polyloom.jobs.registry import AREAS, all_queries, queries_of
 from polyloom.jobs.warehouse.build import build_warehouse
 from polyloom.jobs.warehouse.incremental import AlbumUpsert, ManagerShares
+from polyloom.operators.patterns import from_json_values
+from polyloom.plans.history import replay_history
 from polyloom.plans.scratch import release_scratch
 from polyloom.session import build_session
 from polyloom.sources.catalog import Database
@@ -118,6 +122,36 @@ def _orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return import_orders(read_numbered_lines(spark, args.input), _output(args)).groupBy().count()
 
 
+def _order_questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.data:
+        return collection.import_and_answer(spark, args.data, _output(args), args.country)
+    return collection.answer_questions(spark, _output(args).path("collection"), args.country)
+
+
+def _graph_questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.data:
+        answers = catalogue.load_and_answer(spark, args.data, _output(args))
+    else:
+        answers = catalogue.answer_questions(spark, args.graph, _output(args))
+    return answers.groupBy("question").count().orderBy("question")
+
+
+def _match_pattern(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return open_graph(spark, args.input).select(None, *args.pattern)
+
+
+def _pattern(text: str) -> list:
+    try:
+        return from_json_values(json.loads(text))
+    except (TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    cleaned = replay_history(spark.read.parquet(args.input), args.history)
+    return write_table(cleaned, args.output, replace=args.replace)
+
+
 def _laureates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.responses:
         pages = read_saved_responses(spark, args.responses)
@@ -185,6 +219,21 @@ def _build_parser() -> argparse.ArgumentParser:
 
     command("orders", _orders, "import files of JSON order documents", "input", "output")
 
+    sub = command("order-questions", _order_questions, "count, group and find in stored orders", "output")
+    sub.add_argument("--data", help="first import this folder's landed orders into the output")
+    sub.add_argument("--country", required=True)
+
+    sub = command("graph-questions", _graph_questions, "export the answers to the standing graph questions", "output")
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="first store this folder's triples as 'graph' in the output")
+    source.add_argument("--graph", help="a graph that an earlier run stored")
+
+    sub = command("match-pattern", _match_pattern, "run your own pattern on a stored graph", "input")
+    sub.add_argument("--pattern", type=_pattern, required=True, help="the pattern's parts as JSON")
+
+    sub = command("replay", _replay, "apply a saved cleaning history to a Parquet table", "input", "output")
+    sub.add_argument("--history", required=True, help="the history's JSON file")
+
     sub = command("laureates", _laureates, "build one category's enriched dataset", "data", "output")
     sub.add_argument("--category", choices=CATEGORIES, required=True)
     sub.add_argument("--responses", help="folder of saved API responses to use instead of the pages table")
@@ -200,7 +249,7 @@ def _build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--data", help="folder with the tables that ticket-validation checks against")
     sub.add_argument("--interval", help="keep polling, say every '1 minute', instead of catching up once")
 
-    for name in ("books", "orders", "laureates", "match-entities", "recommend"):
+    for name in commands.choices.keys() - {"list", "query", "warehouse", "florist", "match-pattern", "stream"}:
         commands.choices[name].add_argument("--replace", action="store_true", help="replace earlier outputs")
     return parser
 
