@@ -34,14 +34,19 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(_arrow_table(schema, rows), schema)
 
 
-def write_tables(folder: Path, **tables) -> str:
-    """Make a data folder with these rows. The tables that are not named are empty."""
+def write_only(folder: Path, **tables) -> str:
+    """Make a data folder that holds just these tables."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in SCHEMAS.items():
-        pq.write_table(_arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
+    for name, rows in tables.items():
+        pq.write_table(_arrow_table(SCHEMAS[name], rows), table_path(str(folder), name))
     return str(folder)
 
 
+def write_tables(folder: Path, **tables) -> str:
+    """Make a data folder with these rows. The tables that are not named are empty."""
+    return write_only(folder, **dict.fromkeys(SCHEMAS, ()) | tables)
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
@@ -73,6 +78,23 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     return len(expected)
 
 
+def rows_made(result: DataFrame) -> int:
+    """Run the query and return the most rows that any one step of its final plan produced."""
+    result.collect()
+    most, steps = 0, [result._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if (metric := step.metrics().get("numOutputRows")).isDefined():
+            most = max(most, metric.get().value())
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        else:
+            steps += [step.children().apply(number) for number in range(step.children().size())]
+    return most
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run the query and return the plan that adaptive execution ended up with."""
     result.collect()

@@ -3,6 +3,7 @@
 import pytest
 
 from polyloom import cli
+from polyloom.jobs.graph.store import read_graph, store_graph
 from polyloom.jobs.registry import all_queries
 from polyloom.sources.tables import read_table
 from tests.support import data_dir
@@ -33,6 +34,22 @@ def test_order_files_are_imported_and_replaced_only_on_request(spark, tmp_path,
     assert [spark.read.parquet(str(path)).count() for path in sorted(tmp_path.glob("out/*"))] == [2, 1]
 
 
+def test_a_later_run_asks_the_stored_orders_without_importing(spark, odd_dir, tmp_path, capsys):
+    command = ["order-questions", "--output", str(tmp_path), "--country", "Spain", "--rows", "999"]
+    cli.main([*command, "--data", odd_dir])
+    first = capsys.readouterr().out
+    cli.main(command)
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(first.splitlines()) and "per_country" in first
+
+
+def test_a_stored_graph_opens_by_its_location_alone(spark, odd_dir, tmp_path, capsys):
+    store_graph(read_graph(spark, odd_dir), str(tmp_path / "graph"))
+    cli.main(["graph-questions", "--graph", str(tmp_path / "graph"), "--output", str(tmp_path / "answers")])
+    assert len(list(tmp_path.glob("answers/*/_SUCCESS"))) == 7
+    cli.main(["match-pattern", "--input", str(tmp_path / "graph"), "--pattern", '[[null, "voc:subject", "?c"]]'])
+    assert "Laureates_in_Physics" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, odd_dir, tmp_path, capsys):
     inbox = str(tmp_path / "inbox")
     read_table(spark, odd_dir, "attendances").write.parquet(inbox)

@@ -43,6 +43,14 @@ def test_numbers_are_parsed_strictly(spark):
     check(spark, "text string", numbers.parse_number(F.col("text")), cases)
 
 
+def test_exact_order_agrees_with_decimal_arithmetic(spark):
+    sizes = ["0", ".0e5", "1", "1.", "010e-1", "0.09", ".1", "0.11", "1e999", "100", "99.99999999999999999999", "12"]
+    numerals = [sign + size for sign in ("", "+", "-") for size in sizes]
+    keyed = frame(spark, "text string", zip(numerals)).withColumn("key", numbers.exact_order(F.col("text")))
+    groups = keyed.groupBy("key").agg(F.collect_list("text")).orderBy("key").collect()
+    assert [set(map(Decimal, texts)) for _, texts in groups] == [{v} for v in sorted(set(map(Decimal, numerals)))]
+
+
 def test_a_null_part_keeps_its_separator(spark):
     cases = {("a", None, "b"): "a  b", (None, None, None): "  "}
     check(spark, "x string, y string, z string", text.join_parts(" ", "x", "y", "z"), cases)

@@ -1,5 +1,7 @@
 """Graph patterns on worked examples, and graph algorithms against brute force in Python."""
 
+import itertools
+import json
 import random
 from collections import Counter
 
@@ -8,7 +10,7 @@ import pytest
 from polyloom.operators import traversal
 from polyloom.operators.centrality import page_rank
 from polyloom.operators.components import connected_components
-from polyloom.operators.patterns import ANY, Graph, Literal, in_language, number, optional, such_that
+from polyloom.operators.patterns import ANY, Graph, Literal, from_json_values, in_language, number, optional, such_that
 from tests.support import frame, in_order, rows_of
 
 EDGES = "src int, dst int"
@@ -63,6 +65,21 @@ def test_variables_may_repeat_and_stand_for_predicates(graph):
     assert rows_of(graph.select(None, ("?who", "?how", "?who"))) == [("urn:bob", "urn:knows")]
 
 
+def test_every_order_of_a_connected_pattern_gives_the_same_rows(graph):
+    chain = [("?x", "x:born", "?X"), ("?X", "x:in", "?land"), ("?land", "x:label", "?name")]
+    for order in itertools.permutations(chain):
+        assert rows_of(graph.select(["x", "X", "name"], *order)) == [("urn:ann", "urn:ely", "Land")]
+
+
+def test_a_pattern_can_be_given_as_json(graph):
+    text = """[["?who", "x:age", "?age"], {"number": ["?age", ">=", 9]},
+        {"optional": [["?who", "x:label", "?name"], {"language": ["?name", "es"]}]}]"""
+    result = graph.select(None, *from_json_values(json.loads(text)))
+    assert rows_of(result) == [("urn:ann", "9", None), ("urn:bob", "1e1", "Roberto")]
+    with pytest.raises(ValueError, match="Cannot read"):
+        from_json_values([{"number": ["?age", "~", 9]}])
+
+
 def test_patterns_about_one_subject_combine(graph):
     result = graph.select(None, ("x:ann", "x:label", "?name"), ("urn:ann", "x:age", "?age"))
     assert rows_of(result) == [("Ann", "9")]
@@ -121,6 +138,22 @@ def test_a_very_long_chain_takes_few_passes(spark, monkeypatch):
     assert len(passes) < 20
 
 
+def test_a_ladder_stores_each_node_about_once(spark, monkeypatch):
+    written, store = [], traversal.materialize_counting
+
+    def recording(rows, label, *condition):
+        stored = store(rows, label, *condition)
+        written.extend([stored[0].count()] if label == "paths" else [])
+        return stored
+
+    monkeypatch.setattr(traversal, "materialize_counting", recording)
+    monkeypatch.setattr(traversal, "PASSES_BEFORE_SHORTCUTS", 2)
+    edges = [(node, node // 2 * 2 - step) for node in range(2, 160) for step in (1, 2)]
+    result = traversal.nearest_goal(frame(spark, EDGES, edges), frame(spark, "g int", [(0,)]))
+    assert rows_of(result) == nearest_by_relaxing(edges, [0])
+    assert len(written) <= 7 and sum(written) == 158
+
+
 def test_components_of_paths_stars_and_lone_nodes(spark):
     rng = random.Random(9)
     path = rng.sample(range(1000, 2000), 1000)

@@ -8,12 +8,20 @@ import pytest
 from polyloom.jobs.graph.store import read_graph
 from polyloom.jobs.laureates import dataset, pages
 from polyloom.jobs.laureates.entities import evidence
-from polyloom.operators.candidates import rank_candidates
+from polyloom.operators.candidates import Blocks, rank_candidates
 from polyloom.operators.fuzzy import close_pairs
 from polyloom.operators.lookups import lookup_all, lookup_first
 from polyloom.operators.patterns import Graph
 from polyloom.operators.reconcile import reconcile
-from polyloom.plans.history import Step, apply_steps, load_history, save_history
+from polyloom.plans.history import (
+    Step,
+    apply_steps,
+    expression_step,
+    load_history,
+    record_steps,
+    replay_history,
+    save_history,
+)
 from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.tables import read_table
 from tests.support import frame, rows_of
@@ -64,7 +72,7 @@ def test_close_pairs_miss_nothing(spark, max_distance):
             text = text[:at] + rng.choice(["", "a", "x", "😀"]) + text[at + rng.randint(0, 1) :]
         return text
 
-    targets = {"".join(rng.choices("abc 😀", k=length)) for length in [*range(20), *range(20), 60]}
+    targets = {"".join(rng.choices("abc 😀", k=length)) for length in [*range(20), *range(20), 60, 150]}
     probes = {mutate(text) for text in sorted(targets) for _ in range(8)}
     distances = [(probe, target, edit_distance(probe, target)) for probe in probes for target in targets]
     sides = frame(spark, "probe string", zip(probes)), frame(spark, "target string", zip(targets))
@@ -86,13 +94,20 @@ def test_the_birth_year_tells_namesakes_apart(spark):
     ]
 
 
-def test_a_subject_with_a_long_list_of_birth_dates_is_matched_by_name_alone(spark):
-    dates = {"sound": ["1900", "1901"], "merged": [str(year) for year in range(1900, 1950)]}
+def test_an_entity_with_very_many_birth_dates_wins_on_the_matching_one(spark):
+    dates = {"Q1": ["1901-01-01"], "Q2": [f"{year}-05-06" for year in range(1500, 2000)]}
     triples = [(s, "voc:label", "Ana Rey", "literal", "es", "") for s in dates]
     triples += [(s, "born", day, "literal", "", "") for s in dates for day in dates[s]]
-    graph, people = Graph(frame(spark, "triples", triples)), frame(spark, "id string", zip(dates))
-    described = evidence(graph, people, "born")
-    assert rows_of(described, "id", "birth_date") == [("merged", None), ("sound", "1900"), ("sound", "1901")]
+    described = evidence(Graph(frame(spark, "triples", triples)), frame(spark, "entity string", zip(dates)), "born")
+    ranked = rank_candidates(frame(spark, RECORDS, [("R", "Ana Rey", "1900-05-06")]), described, 5)
+    assert rows_of(ranked, "place", "entity", "score") == [(1, "Q2", 100), (2, "Q1", 80)]
+
+
+def test_a_known_link_informs_training_wherever_it_stands_in_its_block(spark):
+    entities = [(f"Q{n}", "Ana Rey", "1900-05-06" if n < 4 else "1950-01-01") for n in range(1, 6)]
+    blocks = Blocks.of(frame(spark, RECORDS, [("R", "Ana Rey", "1900-05-06")]), frame(spark, ENTITIES, entities))
+    examples = blocks.with_links(blocks.graded(), frame(spark, "record string, entity string", [("R", "Q3")]))
+    assert rows_of(examples, "birth_match", "tied", "links") == [("different", 5, 0), ("same_day", 3, 1)]
 
 
 def test_candidates_are_graded_by_name_and_birth(spark):
@@ -155,6 +170,30 @@ def test_saved_steps_replay_and_place_columns_right_of_their_source(spark, tmp_p
         apply_steps(rows, [Step("guess", "id", {})], {})
 
 
+def test_a_history_file_replays_as_it_is_after_an_edit(spark, tmp_path):
+    rows, path = frame(spark, "n int, m int", [(2, 5)]), tmp_path / "history.json"
+    recorded = record_steps(rows, [expression_step("n", "result", "value + m")], OutputFolder(str(tmp_path)))
+    assert rows_of(recorded) == [(2, 7, 5)]
+    path.write_text(path.read_text().replace("value + m", "value * m * 10"))
+    assert rows_of(replay_history(rows, str(path))) == [(2, 100, 5)]
+
+
+def test_a_stray_list_element_does_not_erase_its_siblings(spark):
+    # A deliberately misshapen record. Its last prize is text that merely looks like an object.
+    physics = {"category": {"en": "Physics"}}
+    prizes = [{**physics, "affiliations": [7, {"name": {"en": "Ely"}}]}, "x", json.dumps(physics)]
+    body = json.dumps({"laureates": [{"id": "1", "prizes": prizes, "givenName": {"en": "Ana"}}]})
+    records = pages.read_records(frame(spark, "page_id bigint, body string", [(1, body)]))
+    assert rows_of(records, "prize_count") == [(3,)]
+    assert rows_of(pages.of_category(records, "phy")) == [("1", "Ana", None, 1)]
+    assert rows_of(pages.prize_affiliations(records), "prize_no", "affiliation_no", "category", "affiliation") == [
+        (1, 1, "Physics", None),
+        (1, 2, "Physics", "Ely"),
+        (2, None, None, None),
+        (3, None, None, None),
+    ]
+
+
 def test_the_dataset_can_be_rebuilt_from_its_history(spark, odd_dir, tmp_path):
     responses, graph = read_table(spark, odd_dir, "laureate_pages"), read_graph(spark, odd_dir)
     built = dataset.build_dataset(responses, graph, "che", OutputFolder(str(tmp_path)))

@@ -1,21 +1,26 @@
 """The plan properties that the jobs' behaviour on large, skewed data rests on."""
 
+import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
 
-from polyloom.jobs.graph import profiles
-from polyloom.jobs.graph.store import read_graph
+from polyloom.jobs.concerts.business import album_only_managers
 from polyloom.jobs.registry import all_queries
 from polyloom.jobs.warehouse.staging import stage_albums
 from polyloom.jobs.warehouse.views import publish_view
-from polyloom.operators.candidates import graded_candidates
+from polyloom.operators import wildcards
+from polyloom.operators.candidates import Blocks
 from polyloom.operators.fuzzy import close_pairs
+from polyloom.operators.intervals import overlap_pairs
 from polyloom.operators.joins import skew_join
+from polyloom.operators.patterns import Graph, optional
 from polyloom.operators.ranking import first_rows
+from polyloom.operators.wildcards import without_pattern_match
 from polyloom.plans.scratch import scratch_database
-from tests.support import data_dir, executed_plan, rows_of
+from tests.support import data_dir, executed_plan, frame, rows_made
 
 HOT_KEY = "IF(id % 3 = 0, 0, id % 997)"
 
@@ -79,14 +84,17 @@ def test_many_namesakes_on_both_sides_form_no_pairs(spark):
         "id", "'Ana Rey' AS name", "string(DATE '1900-01-01' + int(id)) AS birth_date"
     )
     sides = people.withColumnRenamed("id", "record"), people.withColumnRenamed("id", "entity")
-    candidates = graded_candidates(*sides, per_block=1)
-    listed, right = candidates.selectExpr("count(*)", "count_if(record = entity)").first()
+    candidates = Blocks.of(*sides).graded()
+    listed, right = candidates.selectExpr("count(*)", "count_if(record = entity AND score = 100)").first()
     assert listed <= 5 * 20_000 and right == 20_000
 
 
 def test_exploded_signatures_are_never_broadcast(spark):
     texts = spark.range(10).selectExpr("string(id) AS probe")
-    assert "Broadcast" not in executed_plan(close_pairs(texts, texts.toDF("target"), 2))
+    plan = executed_plan(close_pairs(texts, texts.toDF("target"), 2))
+    # Only the stored table of shared signatures, whose size Spark knows, is on the right of a semi join.
+    assert all("LeftSemi, BuildRight" in join for join in re.findall("BroadcastHashJoin.*", plan))
+    assert re.search("SortMergeJoin.* Inner", plan)
 
 
 def test_constants_and_columns_reach_the_scan(spark):
@@ -96,17 +104,50 @@ def test_constants_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<concert_date:date,municipality:string>" in plan
 
 
-def test_narrowing_profiles_to_few_members_adds_no_graph_scan_and_changes_no_row(spark, odd_dir, monkeypatch):
-    def scans_and_rows():
-        result = profiles.member_profiles(read_graph(spark, odd_dir), "cat:Laureates_in_Physics")
-        plan = result._jdf.queryExecution().optimizedPlan().toString()
-        return len(re.findall(r"Relation \[.*o_kind", plan)), rows_of(result)
+def test_a_hot_subject_in_an_optional_group_is_split(spark, as_if_large):
+    triples = spark.range(60_000, numPartitions=8).selectExpr(
+        f"string(IF(id < 2000, id, {HOT_KEY})) AS s",
+        "IF(id < 2000, 'type', 'label') AS p",
+        "sha1(string(id)) AS o",
+        "'literal' AS o_kind",
+        "'' AS o_lang",
+        "'' AS o_datatype",
+    )
+    solutions = Graph(triples).match(("?s", "type", "?type"), optional(("?s", "label", "?label")))
+    assert "skew=true" in executed_plan(solutions)
+    assert solutions.count() == 58_000 + 2000 - 997
+
+
+@pytest.mark.parametrize("member", ["id DIV 33", "0"], ids=["many members", "one member"])
+def test_stints_that_never_overlap_make_few_rows(spark, member):
+    day = "DATE '1900-01-01' + int(id)"
+    stints = spark.range(500 * 33).selectExpr("'band' AS k", f"{member} AS m", f"{day} AS s", f"{day} AS e")
+    assert rows_made(overlap_pairs(stints, ["k"], member="m", start="s", end="e")) <= 500 * 33
+
+
+def test_keys_that_share_a_long_surname_are_not_all_compared(spark):
+    rng = random.Random(0)
+    names = [("".join(rng.choices(string.ascii_lowercase, k=5)) + " featherstonehaugh",) for _ in range(6000)]
+    pairs = close_pairs(frame(spark, "probe string", names[:3000]), frame(spark, "target string", names[3000:]), 2)
+    assert rows_made(pairs) < 3000 * 3000 / 8
+
+
+def test_titles_that_differ_only_at_the_end_meet_only_their_own_texts(spark, monkeypatch):
+    monkeypatch.setattr(wildcards, "_occurs_in", lambda text, pattern: F.lit(True))
+    titles = spark.range(1000).selectExpr("'k' AS k", "printf('GREATEST%sHITS V.%03d', IF(id < 500, ' ', '_'), id) AS p")
+    tours = spark.range(2000).selectExpr("'k' AS k", "printf('GREATEST HITS V.%03x TOUR', id) AS t")
+    never_compared = without_pattern_match(tours, titles, ["k"], text=F.col("t"), pattern=F.col("p"))
+    assert never_compared.count() == sum(not f"{n:x}".isdigit() for n in range(2000))
+
 
-    narrowed = scans_and_rows()
-    monkeypatch.setattr(profiles, "FEW_MEMBERS", 0)
-    assert scans_and_rows() == narrowed and narrowed[0] == 8
+def test_many_names_on_one_busy_number_do_not_multiply_its_albums(spark):
+    managers = [{"kind": "manager", "name": str(n), "mobile": mobile} for n in range(1, 301) for mobile in (0, n)]
+    albums = spark.range(3000).selectExpr("IF(id > 300, 0, id) AS manager", "'p' AS performer", "string(id) AS pair")
+    result = album_only_managers(frame(spark, "parties", managers), albums, frame(spark, "concerts", []))
+    assert rows_made(result) <= 2 * 3000
+    assert {row[1:3] for row in result.collect()} == {(1, 2701)}
 
 
 def test_filters_do_not_repeat_the_json_parse(spark):
     plan = plan_of(spark, "orders_of_country")
-    assert plan.count("StructField(Customer") <= 1 and plan.count("from_json") == 2
+    assert plan.count("StructField(Customer") <= 1 and plan.count("from_json(StructField(parts") == 2

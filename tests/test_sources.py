@@ -6,9 +6,12 @@ import os
 
 import pytest
 
+from polyloom.jobs.books import queries as books
 from polyloom.jobs.graph.store import read_graph, store_graph
+from polyloom.jobs.orders import documents
 from polyloom.plans import scratch
 from polyloom.session import session_settings
+from polyloom.sources import files
 from polyloom.sources.catalog import Database
 from polyloom.sources.delimited import DATAFLOW_DIALECT, Dialect, read_delimited, write_delimited
 from polyloom.sources.json_text import with_json_object
@@ -16,7 +19,7 @@ from polyloom.sources.landing import read_numbered_lines, read_saved_responses
 from polyloom.sources.outputs import OutputFolder
 from polyloom.sources.quoted_csv import exchange_as_csv, read_quoted_csv
 from polyloom.sources.range_layout import RangeLayout
-from tests.support import executed_plan, frame, in_order, rows_of
+from tests.support import executed_plan, frame, in_order, rows_of, write_tables
 
 # Made-up text with everything that trips up a CSV codec.
 AWKWARD = [None, "", " a ", "a,b", '"', '""', 'a"b', "\n", "\r", "a\r\nb", "\\", "\\N", "#", "😀", "\0"]
@@ -42,6 +45,40 @@ def test_delimited_text_is_read_back_unchanged_and_replaced_only_on_request(spar
     assert rows_of(read_delimited(spark, path, rows.schema, dialect)) == rows_of(rows)
 
 
+def test_a_line_that_starts_like_a_byte_order_mark_survives_every_book_file(spark, tmp_path):
+    lines = [(1, "ebooks.csv", "\ufeff1,\ufeffTides,,2000"), (2, "epublishing.csv", "\ufeff1,\ufeffOwl")]
+    folder = write_tables(tmp_path, landing_lines=lines)
+    assert rows_of(books.books_of_year(spark, folder)) == [("\ufeffTides", "")]
+    assert rows_of(books.books_per_publisher(spark, folder)) == [("\ufeffOwl", 1)]
+    assert rows_of(books.book_tables_load(spark, folder), "isbn") == [("\ufeff1",)] * 2
+    assert rows_of(books.book_reports_run(spark, folder), "line") == [("0",), ("\ufeffOwl,1",), ("\ufeffTides,",)]
+
+
+def test_json_numbers_keep_their_spelling(spark):
+    lines = [
+        '{"_id": 0.12345678901234567891, "Customer": 1.50, "Address": {"City": 1e999, "Country": -0}}',
+        '{_id: 0.12345678901234567892, "Note": ": 2.0,", "Customer": {"b": [1E2, "x\\": 1.0,"], "a": true}}',
+        '{"_id": 0.12345678901234567892}',
+    ]
+    parsed = documents.parse_orders(frame(spark, "line_id long, content string", enumerate(lines)))
+    assert rows_of(documents.imported(parsed, "order_id", "customer", "city", "country")) == [
+        (0, "0.12345678901234567891", "1.50", "1e999", "-0"),
+        (1, "0.12345678901234567892", '{"b":[1E2,"x\\": 1.0,"],"a":true}', None, None),
+    ]
+
+
+def test_a_path_opens_lists_one_level_deep_and_passes_over_strays(spark):
+    lines = [
+        '{"a": [{"b": "x"}, 7, {"b": ["x", "", null, [1.50]]}, [{"b": "deep"}], {"B": "case"}]}',
+        '{a: {b: "x"}}',
+        '{"a": ["{\\"b\\": \\"text\\"}", {"b": "[1]"}, {"b": "\\u007b}"}]}',
+        '{"a": {"b": null}}',
+        "{}",
+    ]
+    counted = documents.count_along(frame(spark, "line_id long, content string", enumerate(lines)), "a.b")
+    assert rows_of(counted) == [(None, 2, 0), ("", 1, 1), ("[1.50]", 1, 1), ("[1]", 1, 1), ("x", 2, 3), ("{}", 1, 1)]
+
+
 def test_quoted_csv_loses_nothing_and_is_standard(spark, tmp_path):
     pairs = list(itertools.product(AWKWARD, repeat=2))
     imported = exchange_as_csv(frame(spark, "a string, b string", pairs), str(tmp_path), replace=True)
@@ -150,6 +187,26 @@ def test_scratch_tables_go_to_the_shared_folder_and_only_they_are_released(spark
     assert not spark.catalog.databaseExists(database.name)
 
 
+def test_releasing_removes_scratch_tables_and_nothing_else(spark, tmp_path):
+    kept = OutputFolder(str(tmp_path)).write_table("numbers", spark.range(3))
+    stored = scratch.materialize(spark.range(3), "numbers")
+    file = stored.inputFiles()[0]
+    scratch.release(kept, stored.where("id > 0"))
+    assert kept.count() == stored.count() == 3
+    scratch.release(stored)
+    assert not files.exists(spark, file)
+
+
+def test_a_cluster_may_use_a_mounted_folder_only_if_its_executors_see_it(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(scratch, "_workspaces", {})
+    assert scratch.scratch_path(spark, "anything")
+    monkeypatch.setattr(scratch, "_workspaces", {})
+    monkeypatch.setattr(scratch, "_executors_see", lambda *_: False)
+    with pytest.raises(RuntimeError, match="only this machine"):
+        scratch.scratch_path(spark, "anything")
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "a.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

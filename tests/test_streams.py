@@ -12,8 +12,9 @@ from polyloom.jobs.warehouse import check_sql as warehouse_sql
 from polyloom.jobs.warehouse.incremental import AlbumUpsert, ManagerShares
 from polyloom.sources.tables import read_table, read_tables
 from polyloom.streaming import tables
-from polyloom.streaming.job import read_inbox
+from polyloom.streaming.job import StreamJob, cached, read_inbox
 from polyloom.streaming.tables import AppendTable, CountTable, KeyedTable
+from polyloom.streaming.versions import new_winners, signed_winners
 from tests.support import assert_matches_sql, frame, rows_of
 
 
@@ -62,27 +63,53 @@ def test_a_half_written_batch_is_invisible(spark, tmp_path):
     assert rows_of(table.read()) == [(0,), (5,), (6,)]
 
 
-def test_merges_ignore_late_rows_and_snapshots_change_no_result(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 1)
-    schema = "key string, version int, colour string"
-    items = KeyedTable(spark, str(tmp_path / "items"), schema, ["key"])
-    colours = CountTable(spark, str(tmp_path / "colours"), "colour string, sign bigint", ["colour"])
+@pytest.mark.parametrize("signed", [False, True])
+def test_late_and_resent_rows_change_nothing_and_no_table_is_consulted(spark, tmp_path, signed):
+    class Winners(StreamJob):
+        def prepare(self, stream):
+            if signed:
+                return signed_winners(stream, "key", F.col("version"), ["colour"])
+            return new_winners(stream, "key", F.col("version")).withColumn("sign", F.lit(1))
+
+        def store(self, batch, batch_id):
+            with cached(batch):
+                changes.append(rows_of(batch))
+
+        def result(self):
+            return changes
+
+    schema, inbox, changes = "key string, version long, colour string", str(tmp_path / "inbox"), []
     batches = [
-        [("a", 2, "red"), ("a", 1, "grey"), ("b", 1, None)],
+        [("a", 2, "red"), ("a", 1, "grey"), ("b", 2**53, None)],
         [("a", 1, "grey"), ("a", 2, "red"), ("c", 1, "red")],
-        [("b", 5, "blue"), ("b", 5, "blue")],
-        [("a", 3, "blue"), ("b", 4, "red")],
+        [("b", 2**53 + 1, "blue"), ("b", 2**53 + 1, "blue"), ("a", 3, "blue"), ("c", 0, "red")],
     ]
-    changed = []
-    for batch_id in [0, 1, 2, 3, 3]:
-        changes = items.merge(batch_id, frame(spark, schema, batches[batch_id]), F.col("version"), ["colour"])
-        colours.add(batch_id, changes)
-        changed.append(changes.count())
-
-    assert changed == [2, 1, 2, 2, 2]
-    assert rows_of(items.read()) == [("a", 3, "blue"), ("b", 5, "blue"), ("c", 1, "red")]
-    assert rows_of(colours.read()) == [("blue", 2), ("red", 1)]
+    for batch in batches:
+        frame(spark, schema, batch).write.mode("append").parquet(inbox)
+        Winners(spark, str(tmp_path)).catch_up(read_inbox(spark, inbox, schema))
+    displaced = [(None, None, None, -1), (None, None, "red", -1)] if signed else []
+    assert changes == [
+        [("a", 2, "red", 1), ("b", 2**53, None, 1)],
+        [("c", 1, "red", 1)],
+        [*displaced, ("a", 3, "blue", 1), ("b", 2**53 + 1, "blue", 1)],
+    ]
+
+
+def test_snapshots_change_no_result_and_retire_only_this_runs_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    schema, path = "key string, n bigint", str(tmp_path / "items")
+    KeyedTable(spark, path, schema, ["key"]).put(0, frame(spark, schema, [("old", 0)]))
+    items, counts = KeyedTable(spark, path, schema, ["key"]), CountTable(spark, str(tmp_path / "n"), schema, ["key"])
+    for batch_id in [1, 2, 3, 4, 5, 5]:
+        rows = frame(spark, schema, [("ab"[batch_id % 2], batch_id)])
+        items.put(batch_id, rows)
+        counts.add(batch_id, rows)
+
+    assert rows_of(items.read()) == [("a", 4), ("b", 5), ("old", 0)]
+    assert rows_of(counts.read()) == [("a", 6), ("b", 9)]
+    left = sorted(folder.name[11:] for folder in (tmp_path / "items").iterdir())
+    assert left == ["0-batch", "2-snapshot", "3-batch", "4-batch", "4-snapshot", "5-batch"]
     with pytest.raises(ValueError, match="later batches"):
-        items.merge(0, frame(spark, schema, batches[0]), F.col("version"), [])
+        items.put(0, frame(spark, schema, []))
     superseded, in_use = items.superseded_folders(), items.read().inputFiles()
     assert superseded and not any(folder in file for folder in superseded for file in in_use)
