@@ -27,7 +27,7 @@ from polyloom.llm.tables import LARGE_ROWS, ids_and_texts
 from polyloom.llm.tasks import Columns, map_slices, sum_over_partitions
 from polyloom.llm.vocabularies import Vocabulary
 from polyloom.llm.words import code_words, positions_in, split_words
-from polyloom.operators.joins import skew_join
+from polyloom.operators.joins import mark_join, skew_join
 from polyloom.plans.scratch import materialize, release
 
 # At most this many words can each make up one part in this many of the corpus.
@@ -113,10 +113,16 @@ def _train(texts: DataFrame, vocabulary: Vocabulary, training: Training) -> Atte
 
 
 def _with_stages(encoded: DataFrame, training: Training) -> DataFrame:
-    """Add a pseudo-random ``draw`` and the training ``stage`` that it falls in."""
+    """Add a pseudo-random ``draw`` and the training ``stage`` that it falls in.
+
+    Identical rows draw alike. Those that would overload a replica together draw again by their row numbers.
+    """
+    weights = encoded.groupBy("draw").agg(F.sum("n_subwords").alias("tokens"), F.count("*").alias("rows"))
+    crowded = materialize(weights.where(f"rows > 1 AND tokens > {training.replica_tokens}"), "crowded_draws")
+    redrawn = F.when(F.col("crowded"), F.xxhash64("row")).otherwise(F.col("draw"))
+    drawn = mark_join(encoded, crowded, ["draw"], "crowded").withColumn("draw", redrawn)
     part = F.pmod("draw", _STAGE_GROWTH ** (training.stages - 1))
     later = ((part >= _STAGE_GROWTH**stage).cast("int") for stage in range(training.stages - 1))
-    drawn = encoded.withColumn("draw", F.xxhash64(F.lit(training.seed), "doc_id", "ids"))
     return drawn.withColumn("stage", sum(later, F.lit(0)))
 
 
@@ -150,16 +156,17 @@ def score_with_attention(
 
     schema = """doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, others array<string>,
         n_subwords long, ids binary"""
-    encoded = _with_stages(map_slices(texts, partial(_encode, vocabulary, frequent), schema), training)
-    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded", LARGE_ROWS)
+    tags = {"row": F.monotonically_increasing_id(), "draw": F.xxhash64(F.lit(training.seed), "doc_id", "ids")}
+    encoded = map_slices(texts, partial(_encode, vocabulary, frequent), schema).withColumns(tags)
+    encoded = materialize(encoded, "encoded", LARGE_ROWS)
 
     others = encoded.select("row", F.explode("others").alias("word")).hint("merge")
     sums = F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_logs")
     looked_up = materialize(skew_join(others, counts.where(~is_frequent), ["word"]).groupBy("row").agg(*sums), "rare")
     release(counts)
 
-    model = spark.sparkContext.broadcast(_train(encoded.where("NOT held_out"), vocabulary, training))
-    scorer = partial(_score, model, _id_type(vocabulary))
+    model = _train(_with_stages(encoded.where("NOT held_out"), training), vocabulary, training)
+    scorer = partial(_score, spark.sparkContext.broadcast(model), _id_type(vocabulary))
     scores = map_slices(encoded.select("row", "ids"), scorer, "row long, score double")
     log_counts = F.col("log_counts") + F.zeroifnull("more_logs")
     scored = encoded.join(scores, "row").join(looked_up, "row", "left")

@@ -85,7 +85,7 @@ def test_attention_learns_to_look_past_the_previous_token():
 
 def test_base_scores_of_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "_BROADCAST_WORDS", 500)
-    rows = odd_rows() + [(n, prose(n, 60), "web") for n in range(60)]
+    rows = odd_rows() + [(n, prose(n, 60), "web") for n in range(60)] + [(70, prose(70, 100), None)] * 300
     split = [(doc_id, doc_id is not None and doc_id > 0 and doc_id % 5 == 1, text) for doc_id, text, _ in rows]
     split = [(doc_id, held_out, [*words(lower_ascii(text)), None]) for doc_id, held_out, text in split]
     counts = Counter(token for _, held_out, tokens in split if not held_out for token in tokens)
