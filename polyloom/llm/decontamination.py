@@ -42,7 +42,8 @@ class LeakRule:
 
     It must be retrieved with ``min_bm25`` of its own score by a passage of twice ``stride`` words. Then both its
     question and its answer must have ``min_overlap``, counted in runs of ``run_words``. One part is enough if it
-    has that overlap with ``lone_part_words`` words, which no text shares by chance.
+    has that overlap with ``lone_part_words`` words, which no text shares by chance. Fewer than ``min_words``
+    shared words prove nothing, or an item such as "Yes." would condemn half the corpus.
     """
 
     min_bm25: float = 0.45
@@ -50,16 +51,14 @@ class LeakRule:
     run_words: int = 4
     min_overlap: float = 0.5
     lone_part_words: int = 13
-
-
-def _plain(texts: pa.Array) -> pa.Array:
-    """Lower case, with a space in place of anything but letters, their marks and digits."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+", " ")
+    min_words: int = 5
 
 
 def _fold(texts: pa.Array) -> pa.Array:
-    """Like :func:`_plain`, and equal for the two letters that lose their identity in upper case."""
-    return pc.replace_substring(pc.replace_substring(_plain(texts), "ß", "ss"), "ς", "σ")
+    """Fold case, and put a space in place of anything but letters, their marks and digits."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+", " ")
+    # These two letters do not come back from upper case as they were.
+    return pc.replace_substring(pc.replace_substring(plain, "ß", "ss"), "ς", "σ")
 
 
 def _split_off_last_sentence(text: str) -> tuple[str, str]:
@@ -97,7 +96,7 @@ class _Items:
             overlaps.append(shared[-1] / len(part) if part else None)
         enough = [overlap is None or overlap >= self.rule.min_overlap for overlap in overlaps]
         alone = any(met and count >= self.rule.lone_part_words for met, count in zip(enough, shared))
-        return (sum(shared), *overlaps) if all(enough) or alone else None
+        return (sum(shared), *overlaps) if (all(enough) or alone) and sum(shared) >= self.rule.min_words else None
 
 
 def _scan(shared_items: Broadcast, batch: pa.RecordBatch) -> Iterator[Columns]:

@@ -74,7 +74,7 @@ def test_question_and_answer_are_verified_apart(spark):
 
 def test_odd_rows_are_judged_by_their_own_text(spark):
     item = prose(77, 30)
-    items = frame(spark, ITEMS, [(None, item), (None, item), (1, None), (2, ""), (3, "?!")])
+    items = frame(spark, ITEMS, [(None, item), (None, item), (1, None), (2, ""), (3, "?!"), (4, "One")])
     leaking = [(9006, hidden(item, 1), "web"), (None, item, None), (None, item, None), (5, hidden(item, 2, 40_000), "")]
     assert passed_through(drop_leaks(documents(spark, odd_rows() + leaking), items)) == Counter(odd_rows())
 
