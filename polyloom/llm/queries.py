@@ -20,6 +20,7 @@ from polyloom.plans.scratch import scratch_path
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
+END_ID = 1
 SIMHASH = {"shingle_words": 3, "max_distance": 3}
 MIX = {"weights": (3, 1, 2), "share": 1.5, "max_repeats": 2}
 SHARDS = 8
@@ -80,7 +81,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as compressed token ids, and read back each document's place, length and checksum."""
     path = scratch_path(spark, "tokens")
-    store = TokenStore.write(_texts(spark, data_dir), path, vocabulary_path(WORD_VOCABULARY), end_id=1)
+    store = TokenStore.write(_texts(spark, data_dir), path, vocabulary_path(WORD_VOCABULARY), END_ID)
     return store.documents().drop("ids")
 
 

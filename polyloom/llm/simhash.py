@@ -24,6 +24,7 @@ from xxhash import xxh64_intdigest
 
 from polyloom.llm.decisions import row_key, with_documents
 from polyloom.llm.ragged import Ragged, bounds_of, ranges, run_bounds
+from polyloom.llm.tables import text_or_empty
 from polyloom.llm.tasks import Columns, computed_struct, map_groups, map_slices
 from polyloom.llm.words import split_words
 from polyloom.operators.components import connected_components
@@ -148,7 +149,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")
     fingerprint = computed_struct(
-        docs.sparkSession, partial(_fingerprint, shingle_words), "fingerprint long", text=F.col("text")
+        docs.sparkSession, partial(_fingerprint, shingle_words), "fingerprint long", text=text_or_empty()
     )
     prints = docs.select(row_key(docs), fingerprint["fingerprint"].alias("fingerprint"))
     prints, rows = materialize_counting(prints.withColumn("row", F.monotonically_increasing_id()), "fingerprints")
