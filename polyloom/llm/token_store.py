@@ -29,7 +29,7 @@ from polyloom.llm.re_pair import Grammar, symbol_type
 from polyloom.llm.tables import LARGE_ROWS, ids_and_texts
 from polyloom.llm.tasks import Columns, as_columns, in_blocks, map_partitions, map_slices
 from polyloom.llm.vocabularies import Vocabulary
-from polyloom.llm.words import code_words
+from polyloom.llm.words import code_words, with_marks_apart
 from polyloom.operators.joins import skew_join
 from polyloom.plans.barriers import never_broadcast, task_count
 from polyloom.plans.scratch import materialize
@@ -41,11 +41,13 @@ _SHARD = """offset long, n_tokens long, doc_ids array<long>, doc_lengths array<l
 _MANIFEST = "_manifest.json"
 # Requests and shards meet in stretches of the stream of this many tokens.
 _STRETCH = 1 << 20
+# Every slice looks through all remembered words, so slices are large.
+_SLICE_BYTES = 10 << 20
 
 
 def _encode(vocabulary: Vocabulary, texts: pa.Array) -> Ragged:
     if vocabulary.encoder.words_stand_alone:
-        distinct, codes = code_words(texts)
+        distinct, codes = code_words(with_marks_apart(texts))
         return codes.substitute(vocabulary.word_encoder.encode(distinct))
     return Ragged.from_lists(vocabulary.encoder.encode(texts.to_pylist()), np.int32)
 
@@ -129,7 +131,7 @@ class TokenStore:
         texts = ids_and_texts(docs, F.spark_partition_id().alias("origin")).withColumn("digest", F.xxhash64("text"))
         order = ["doc_id", "digest", "origin"]
         ordered = texts.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
-        shards = map_partitions(ordered.select("doc_id", "text"), compress, _SHARD)
+        shards = map_partitions(ordered.select("doc_id", "text"), compress, _SHARD, _SLICE_BYTES)
         written = write_table(shards.withColumn("part", F.spark_partition_id()), path, options=LARGE_ROWS)
 
         totals = dict(written.groupBy("part").sum("n_tokens").collect())

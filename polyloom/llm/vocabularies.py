@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -14,12 +15,14 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from polyloom.llm.ragged import Ragged
-from polyloom.llm.words import positions_in
+from polyloom.llm.words import positions_in, split_words, with_marks_apart
 
 # A token's number in its text, its first character, the character after its last, and its id.
 Landmark = tuple[int, int, int, int]
 
-_REMEMBERED_BYTES = 12 << 20
+_REMEMBERED_BYTES = 16 << 20
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PLAIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -40,6 +43,8 @@ class _PieceEncoder:
         """Each text's ids, with no token added."""
         return self._model.encode(texts, num_threads=1) if texts else []
 
+    encode_words = encode
+
     def landmarks(self, text: str) -> tuple[int, Iterator[Landmark]]:
         """The number of tokens, and those at which encodings may be spliced: all that cover whole characters."""
         encoded = self._model.encode_as_offset_mapping(text)
@@ -57,15 +62,42 @@ class _JsonEncoder:
         self._model.no_truncation()
         self._model.no_padding()
         self.size = self._model.get_vocab_size()
-        self.words_stand_alone = self._drops_white_space()
-
-    def _drops_white_space(self) -> bool:
-        """Whether white space only parts words, so that a text's ids are those of its words one after the other."""
-        words = ["Two", "words,", "1", "2", "it", "'s", "-", "-", "é"]
-        apart = [token for ids in self.encode(words) for token in ids]
+        self.words_stand_alone = self._parts_words()
+        self._spellings = self._letter_spellings()
+
+    def _parts_words(self) -> bool:
+        """Whether a text's ids are those of its words one after the other, even with closing marks set apart."""
+        words = ["Two", "words,", "1", "2", "it", "'s.", "-", "-", "é", "so...)"]
+        parted, _ = split_words(with_marks_apart(pa.array(words)))
+        apart = [token for ids in self.encode(parted.to_pylist()) for token in ids]
         together = self.encode([gap + gap.join(words) + gap for gap in (*" \t\n\v\f\r", " \n ")])
         return bool(getattr(self._model.model, "end_of_word_suffix", None)) and all(ids == apart for ids in together)
 
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the normaliser and pre-tokenizer make of each Latin letter, if they keep a run of them in one piece."""
+        normaliser, splitter = self._model.normalizer, self._model.pre_tokenizer
+        added = self._model.get_added_tokens_decoder().values()
+        if not self.words_stand_alone or None in (normaliser, splitter) or any(t.content.isalpha() for t in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normaliser.normalize_str(text))]
+
+        spellings = {ord(letter): "".join(pieces(letter)) for letter in _LATIN_LETTERS}
+        return spellings if pieces(_LATIN_LETTERS) == [_LATIN_LETTERS.translate(spellings)] else {}
+
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """Like :meth:`encode`. Plain words go straight to the library's merge model, three times as fast."""
+        if not self._spellings:
+            return self.encode(words)
+        merge, spellings = self._model.model.tokenize, self._spellings
+        is_plain = list(map(bool, map(_PLAIN_WORD.fullmatch, words)))
+        others = iter(self.encode([word for word, plain in zip(words, is_plain) if not plain]))
+        return [
+            [token.id for token in merge(word.translate(spellings))] if plain else next(others)
+            for word, plain in zip(words, is_plain)
+        ]
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Each text's ids, with no token added."""
         # The library's result objects are large, so only a few thousand exist at a time.
@@ -104,7 +136,8 @@ class WordEncoder:
         new_words = distinct_words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(new_words))
         self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = self._ids.followed_by(Ragged.from_lists(self._encoder.encode(new_words.to_pylist()), np.int32))
+        new_ids = Ragged.from_lists(self._encoder.encode_words(new_words.to_pylist()), np.int32)
+        self._ids = self._ids.followed_by(new_ids)
         self._last_used = np.pad(self._last_used, (0, len(new_words)))
         self._last_used[places] = self._calls
 

@@ -10,6 +10,8 @@ from polyloom.llm.ragged import Ragged
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+
 
 def words_of(text: Column) -> Column:
     """The words of a text, as an array."""
@@ -23,6 +25,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.values, lists.offsets.to_numpy().astype(np.int64)
 
 
+def with_marks_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between an ASCII letter and a full stop or comma after it, which leaves fewer distinct words."""
+    encoded = Ragged.from_binary(texts.cast(pa.binary()), np.uint8)
+    raw = encoded.values
+    marks = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(","))) + 1
+    marks = marks[_IS_LETTER[raw[marks - 1]]]
+    bounds = encoded.bounds + np.searchsorted(marks, encoded.bounds)
+    return Ragged(np.insert(raw, marks, ord(" ")), bounds).to_binary().cast(pa.string())
+
+
 def code_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     """The distinct words of a batch, and each text as positions among them.
 

@@ -48,13 +48,13 @@ def test_words_are_encoded_alike_after_others_are_forgotten(spark, monkeypatch):
     encoder = Vocabulary.share(spark, vocabulary_path(queries.WORD_VOCABULARY)).encoder
     remembering = WordEncoder(encoder)
     for seed in range(12):
-        distinct = sorted(set(words(prose(seed, 150))))
+        distinct = sorted({*words(prose(seed, 150)), "ÞÿßÀ", "x^y", "ΟΔΟΣ", "µª"})
         assert [ids.tolist() for ids in remembering.encode(pa.array(distinct))] == encoder.encode(distinct)
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_whole_and_at_any_position(spark, tmp_path, name):
-    rows = odd_rows() + [(n * 37 % 101, f" {prose(n % 40, 90)}\ńit 's", "web") for n in range(101)]
+    rows = odd_rows() + [(n * 37 % 101, f" {prose(n % 40, 90)}\ńit 's.,'t a.'s", "web") for n in range(101)]
     path = str(tmp_path / "store")
     TokenStore.write(documents(spark, rows), path, vocabulary_path(name), end_id=1, shard_tokens=1500)
     store, encode = TokenStore.open(spark, path), encoder_of_whole_texts(name)
