@@ -125,7 +125,7 @@ def _scan(shared_items: Broadcast, batch: pa.RecordBatch) -> Iterator[Columns]:
 
 def _item_shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[tuple[int | None, str, str]]]:
     """The distinct items as id, question and answer, in lists of at most ``shard_bytes`` and one more item."""
-    parts = ["question", "answer"] if {"question", "answer"} <= set(benchmark.columns) else ["text"]
+    parts = ["text"] if "text" in benchmark.columns else ["question", "answer"]
     texts = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in parts]
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), *texts).distinct()
     size = F.octet_length(F.concat(*parts)).cast("long") + 8
@@ -146,10 +146,10 @@ def find_leaks(
     """One row for each document row and test item that it leaks.
 
     A row has ``doc_id``, the text's ``digest``, ``item_id``, and of the best match ``bm25``, ``question_overlap``,
-    ``answer_overlap`` and ``shared_words``. Items have an ``item_id`` and either a ``question`` and an ``answer``
-    or a ``text``, whose last sentence, if it has several, is taken as the answer. An empty part has a null
-    overlap. Null and wordless texts leak nothing and cannot be leaked, repeated items count once, null ids are
-    reported as null, and further columns are ignored.
+    ``answer_overlap`` and ``shared_words``. Items have an ``item_id`` and a ``text``, whose last sentence, if it has
+    several, is taken as the answer; or else a ``question`` and an ``answer``. An empty part has a null overlap.
+    Texts of any length are searched whole. Null and wordless ones leak nothing and cannot be leaked, repeated items
+    count once, null ids are reported as null, further columns are ignored, and an empty table gives no rows.
 
     One index holds ``shard_bytes`` of items. A larger benchmark is indexed in shards, with a scan for each.
     """

@@ -75,7 +75,8 @@ def plan_mix(
     There is one row per input row, with its ``row_key``, ``source``, ``size`` and ``copies``, and its source's
     ``source_size``, ``weight`` and ``target``. Null is a source like any other, a null text has no words, and a
     source without words is not taken. Repeated rows and null ids are sampled like other rows. The same rows
-    and seed give the same result, however they are partitioned; no rows give none.
+    and seed give the same result, however they are partitioned: a hash of the whole row orders equal sizes. A
+    document, however long, is taken whole or not at all. No rows give none.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, share, max_repeats) < 0:

@@ -26,7 +26,7 @@ from polyloom.llm.tasks import Columns, in_blocks, map_groups, map_slices
 from polyloom.operators.joins import skew_join
 from polyloom.operators.ranking import first_rows, number_rows
 from polyloom.plans.barriers import never_broadcast, spread
-from polyloom.plans.scratch import materialize, materialize_counting, release
+from polyloom.plans.scratch import materialize, materialize_counting
 
 _FOUND = "query_id long, vec_id long, cell int, score double"
 _QUERIES_PER_BLOCK = 256
@@ -185,7 +185,7 @@ class NeighbourIndex:
         """Index all :func:`usable_vectors`, with codebooks fitted on at most ``sample_rows`` of them.
 
         Shorter vectors are padded with zeros. There are at most 2,048 centroids per half, which bounds the table
-        of cell sizes that is broadcast.
+        of cell sizes that is broadcast. Further columns are ignored, and an index of no vectors finds nothing.
         """
         context = embeddings.sparkSession.sparkContext
         vectors, rows = materialize_counting(usable_vectors(embeddings), "vectors")

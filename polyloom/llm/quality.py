@@ -169,7 +169,8 @@ def fit_quality_model(
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
     """Fit on the labelled documents and keep those, labelled or not, that score at least ``threshold``.
 
-    Each row is judged by its own text and keeps all its columns. No text is shuffled.
+    Each row, repeated or with a null id too, is judged by its whole text and keeps all its columns. Null and
+    wordless texts score 0, and no documents give no rows. No text is shuffled.
     """
     described = describe(docs)
     model = fit_quality_model(described, labels)

@@ -140,7 +140,8 @@ def plan_shards(docs: DataFrame, shards: int, group: Column | None = None, slack
     The size is the text's UTF-8 bytes plus 1, and a null text counts as empty. Shards get nearly equal sizes.
     Documents with the same non-null ``group``, by default the same text, are linked to the first of them.
     Slots follow ``doc_id``, nulls first. Each repeat of a row takes a slot of its own. The same rows give the
-    same result, however they are partitioned; no rows give none.
+    same result, however they are partitioned. A document is never split, so one that is longer than an even
+    share makes its shard that much larger. Further columns affect only ``row_key``, and no rows give none.
     """
     text = text_or_empty().cast("binary")
     described = docs.select(

@@ -144,7 +144,8 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 3, max_distance
     links like any other. A class holds all documents that steps of at most ``max_distance`` bits lead to.
 
     ``component_id`` is the class's smallest ``doc_id``, null only if all are. Exactly one row of each class has
-    ``is_first``, even if rows repeat. No documents give no rows.
+    ``is_first``, even if rows repeat. Texts of any length are hashed whole, further columns affect only
+    ``row_key``, and no documents give no rows.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")

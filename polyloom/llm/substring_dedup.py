@@ -211,7 +211,8 @@ def remove_repeated_passages(
     Every row comes back, with the kept ``text``, its ``n_words`` beforehand, ``n_removed``, and the maximal
     ``removed_spans`` as word numbers from 0, stops excluded. These replace any columns so named. Runs are judged
     on the input, and words compare exactly. Null and short texts stay as they are. Rows with the same id take
-    nothing from each other, and a row with a null id is neither earlier nor later than any.
+    nothing from each other, and a row with a null id is neither earlier nor later than any. Texts of any length
+    are searched whole, and no documents give no rows.
 
     A reference shard holds about ``shard_words`` words. The automata are broadcast if together they measure at
     most ``broadcast_bytes``, and otherwise delivered by a join. Neither setting changes the result.

@@ -55,7 +55,8 @@ def test_no_documents(spark):
 def test_sample_corpus(spark):
     texts = {doc["doc_id"]: doc["text"].encode() for doc in sample_table("documents")}
     placed = queries.balanced_shards(spark, data_dir("sf0.01")).collect()
-    assert sorted(row[:4] for row in placed) == sorted((i, len(t) + 1, zlib.crc32(t), "bytes") for i, t in texts.items())
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    assert sorted(row[:4] for row in placed) == sorted(expected)
     assert_slots_are_gapless(placed)
     assert len(loads_of(placed)) == 8 and max(loads_of(placed)) < 1.05 * min(loads_of(placed))
     shards_of_text = defaultdict(set)
