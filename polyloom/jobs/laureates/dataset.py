@@ -64,8 +64,9 @@ def clean_category(
 
     Steps can consult ``profiles`` (by default the category's, from the graph), ``humans`` and ``claims``.
     """
+    category, columns = graph_category(code), _profile_columns(steps)
     sources = {
-        "profiles": lambda: profiles or member_profiles(graph, graph_category(code), _profile_columns(steps)),
+        "profiles": lambda: member_profiles(graph, category, columns) if profiles is None else profiles,
         "humans": lambda: entities.named_humans(graph),
         "claims": lambda: entities.claims(graph),
     }

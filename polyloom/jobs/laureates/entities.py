@@ -32,7 +32,7 @@ def named_humans(graph: Graph) -> DataFrame:
 
 
 def evidence(graph: Graph, people: DataFrame, birth_predicate: str) -> DataFrame:
-    """What tolerant matching goes by: for a column of ids, a row per ``name`` in any language and per ``birth_date``."""
+    """What tolerant matching goes by: for some ids, a row per ``name`` in any language and per ``birth_date``."""
     (key,) = people.columns
     names, dates = graph.texts("voc:label"), graph.edges(birth_predicate).select("s", "o")
     return semi_join(union_all([names.toDF(key, "name"), dates.toDF(key, "birth_date")]), people, [key])

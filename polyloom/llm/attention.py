@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from polyloom.llm.ragged import Ragged, ranges, run_bounds
+from polyloom.llm.ragged import Ragged, ranges
 
 _WINDOWS_PER_STEP = 1024
 # No class weight and no token's count in a class is ever zero, so every text has some probability.
@@ -28,7 +28,11 @@ _STEPS_PER_FADE = 4
 
 
 class _Trace(NamedTuple):
-    """What the forward pass over some windows leaves for the backward pass. Most have a row per target."""
+    """What the forward pass leaves for the backward pass.
+
+    Axes are feature ``d``, target ``t`` or window position ``w``, and window ``b``. The windows come last
+    because NumPy is fast only along a long innermost axis.
+    """
 
     inputs: np.ndarray
     current: np.ndarray
@@ -42,16 +46,76 @@ class _Trace(NamedTuple):
     denominator: np.ndarray
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """Several times faster than ``sum`` over a short last axis."""
-    return matrix @ np.ones(matrix.shape[-1], matrix.dtype)
+def _look_up(table: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The tokens' rows, features first."""
+    return np.ascontiguousarray(table.take(tokens, axis=0).transpose(2, 0, 1))
+
+
+def _flat(features: np.ndarray) -> np.ndarray:
+    return features.reshape(len(features), -1)
+
+
+def _project(matrix: np.ndarray, features: np.ndarray) -> np.ndarray:
+    return (matrix @ _flat(features)).reshape(features.shape)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """``table[rows] += amounts`` for distinct rows, several times faster because each moves as one item."""
+    whole_row = np.dtype((np.void, table.strides[0]))
+    table.view(whole_row).put(rows, np.add(table.take(rows, axis=0), amounts, order="C").view(whole_row))
+
+
+class _CausalMask:
+    """Batched attention products in which a target sees only the positions before it. Masked pairs cost nothing."""
 
+    def __init__(self, stride: int, window: int):
+        allowed = np.tri(stride, window, window - stride, dtype=bool)
+        self._visible = list(enumerate(allowed.sum(axis=1).tolist()))
+        self._first_viewer = list(enumerate(allowed.argmax(axis=0).tolist()))
 
-def _sums_by_token(tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(tokens, kind="stable")
-    tokens = tokens[order]
-    starts = run_bounds(tokens)[:-1]
-    return tokens[starts], np.add.reduceat(rows.take(order, axis=0), starts)
+    def dot_products(self, of_targets: np.ndarray, of_positions: np.ndarray) -> np.ndarray:
+        """One number for each target and position, which is 0 where masked."""
+        products = np.zeros((len(self._visible), *of_positions.shape[1:]), of_positions.dtype)
+        for target, stop in self._visible:
+            np.einsum("db,dwb->wb", of_targets[:, target], of_positions[:, :stop], out=products[target, :stop])
+        return products
+
+    def softmax(self, scores: np.ndarray, bias: np.ndarray) -> np.ndarray:
+        """Turn dot products, in place, into each target's weights over the positions that it sees."""
+        for target, stop in self._visible:
+            row = scores[target, :stop]
+            row += bias[target, :stop, None]
+            np.exp(row - row.max(axis=0), out=row)
+            row *= 1 / row.sum(axis=0)
+        return scores
+
+    def sums_per_target(self, weights: np.ndarray, of_positions: np.ndarray) -> np.ndarray:
+        """The weighted sum of the positions that each target sees."""
+        sums = np.empty((len(of_positions), len(weights), weights.shape[2]), weights.dtype)
+        for target, stop in self._visible:
+            np.einsum("wb,dwb->db", weights[target, :stop], of_positions[:, :stop], out=sums[:, target])
+        return sums
+
+    def sums_per_position(self, weights: np.ndarray, of_targets: np.ndarray) -> np.ndarray:
+        """The weighted sum of the targets that see each position."""
+        sums = np.empty((len(of_targets), *weights.shape[1:]), weights.dtype)
+        for position, first in self._first_viewer:
+            np.einsum("tb,dtb->db", weights[first:, position], of_targets[:, first:], out=sums[:, position])
+        return sums
+
+
+def _distinct(tokens: np.ndarray, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens, and each token's place among them, without a sort."""
+    present, places = np.zeros(vocabulary_size, bool), np.empty(vocabulary_size, np.intp)
+    present[tokens] = True
+    seen = np.flatnonzero(present)
+    places[seen] = np.arange(len(seen))
+    return seen, places.take(tokens)
+
+
+def _sums_by_token(tokens: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
+    tokens = tokens.ravel()
+    return np.array([np.bincount(tokens, row, count) for row in _flat(features)], np.float32).T
 
 
 @dataclass(frozen=True)
@@ -99,7 +163,7 @@ class AttentionModel:
         return AttentionModel(*(part.reshape(own.shape) for part, own in zip(parts, self.parameters())))
 
     def windows(self, texts: Ragged, mingle: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of windows: their tokens with one more at the end, which targets are real, and their texts."""
+        """Batches with a column per window: its tokens and one more, which targets are real, and its text."""
         stride, window = self.position_bias.shape
         counts = -(-texts.lengths // stride)
         owner = np.repeat(np.arange(len(texts)), counts)
@@ -114,7 +178,8 @@ class AttentionModel:
         order = np.random.default_rng(0).permutation(len(owner)) if mingle else np.arange(len(owner))
         for begin in range(0, len(order), _WINDOWS_PER_STEP):
             chosen = order[begin : begin + _WINDOWS_PER_STEP]
-            yield views[starts[chosen]], np.arange(stride) < targets_left[chosen, None], owner[chosen]
+            tokens = views[starts[chosen]].T.astype(np.intp, order="C")
+            yield tokens, np.arange(stride)[:, None] < targets_left[chosen], owner[chosen]
 
     def class_totals(self) -> np.ndarray:
         """What each class's counts are divided by to give its distribution over the tokens."""
@@ -122,26 +187,18 @@ class AttentionModel:
 
     def forward(self, tokens: np.ndarray, class_totals: np.ndarray) -> _Trace:
         """Run masked attention over a batch of windows. A target's probability is numerator over denominator."""
-        (stride, window), width = self.position_bias.shape, self.value.shape[0]
-        future = np.triu(np.ones((stride, window), bool), window - stride + 1)
-        inputs = self.embeddings.take(tokens[:, :-1], axis=0)
-        current = inputs[:, -stride:].reshape(-1, width)
-        queries = (current @ self.query_key).reshape(-1, stride, width)
-        scores = queries @ inputs.transpose(0, 2, 1)
-        scores += self.position_bias
-        attention = np.exp(np.clip(scores, -30, 30, out=scores), out=scores)
-        attention *= (~future).astype(attention.dtype)
-        attention /= _row_sums(attention.reshape(-1, window)).reshape(-1, stride, 1)
-        mixed = (attention @ inputs).reshape(-1, width)
-        state = mixed @ self.value
-        state += current
-        weights = state * state
-        weights += _WEIGHT_FLOOR
-        emissions = self.class_counts.take(tokens[:, -stride:], axis=0)
-        emissions += _COUNT_FLOOR
-        emissions *= np.tile(1 / class_totals, (stride, 1)).astype(emissions.dtype)
-        emissions = emissions.reshape(-1, width)
-        sums = _row_sums(weights * emissions), _row_sums(weights)
+        stride, window = self.position_bias.shape
+        mask = _CausalMask(stride, window)
+        inputs = _look_up(self.embeddings, tokens[:-1])
+        current = inputs[:, -stride:]
+        queries = _project(self.query_key.T, current)
+        attention = mask.softmax(mask.dot_products(queries, inputs), self.position_bias)
+        mixed = mask.sums_per_target(attention, inputs)
+        state = _project(self.value.T, mixed) + current
+        weights = state * state + _WEIGHT_FLOOR
+        emissions = _look_up(self.class_counts, tokens[-stride:]) + _COUNT_FLOOR
+        emissions *= (1 / class_totals).astype(emissions.dtype)[:, None, None]
+        sums = np.einsum("dtb,dtb->tb", weights, emissions), weights.sum(axis=0)
         return _Trace(inputs, current, queries, attention, mixed, state, weights, emissions, *sums)
 
     def backward(self, trace: _Trace, real: np.ndarray) -> list[np.ndarray]:
@@ -149,34 +206,29 @@ class AttentionModel:
 
         In order: by the embedding at each window position, by the three dense parameters, and the posteriors.
         """
-        (stride, _), width = self.position_bias.shape, self.value.shape[0]
-        real = real.ravel().astype(trace.state.dtype)
-        lift = trace.emissions * (real / trace.numerator)[:, None]
+        mask = _CausalMask(*self.position_bias.shape)
+        lift = trace.emissions * (real / trace.numerator)
         posteriors = lift * trace.weights
-        by_state = lift
-        by_state -= (real / trace.denominator)[:, None]
-        by_state *= trace.state
-        by_state *= 2
-        by_mixed = by_state @ self.value.T
-        expected = _row_sums(by_mixed * trace.mixed).reshape(-1, stride, 1)
-        by_mixed = by_mixed.reshape(-1, stride, width)
-        by_scores = by_mixed @ trace.inputs.transpose(0, 2, 1)
-        by_scores -= expected
+        by_state = (lift - real / trace.denominator) * trace.state * 2
+        by_mixed = _project(self.value, by_state)
+        by_scores = mask.dot_products(by_mixed, trace.inputs)
+        by_scores -= np.einsum("dtb,dtb->tb", by_mixed, trace.mixed)[:, None]
         by_scores *= trace.attention
-        by_queries = (by_scores @ trace.inputs).reshape(-1, width)
-        by_inputs = trace.attention.transpose(0, 2, 1) @ by_mixed
-        by_inputs += by_scores.transpose(0, 2, 1) @ trace.queries
-        by_inputs[:, -stride:] += (by_queries @ self.query_key.T + by_state).reshape(-1, stride, width)
-        dense = [trace.current.T @ by_queries, trace.mixed.T @ by_state, by_scores.sum(axis=0)]
-        return [by_inputs.reshape(-1, width), *dense, posteriors]
+        by_queries = mask.sums_per_target(by_scores, trace.inputs)
+        by_inputs = mask.sums_per_position(trace.attention, by_mixed)
+        by_inputs += mask.sums_per_position(by_scores, trace.queries)
+        by_inputs[:, -len(real) :] += _project(self.query_key, by_queries) + by_state
+        by_query_key = np.einsum("dtb,etb->de", trace.current, by_queries)
+        by_value = np.einsum("dtb,etb->de", trace.mixed, by_state)
+        return [by_inputs, by_query_key, by_value, by_scores.sum(axis=2), posteriors]
 
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The log-probability of each text, which does not depend on the other texts."""
         totals, class_totals = np.zeros(len(texts)), self.class_totals()
         for tokens, real, owner in self.windows(texts):
             trace = self.forward(tokens, class_totals)
-            logs = np.log10(trace.numerator / trace.denominator).reshape(real.shape)
-            np.add.at(totals, owner, _row_sums(logs * real).astype(np.float64))
+            logs = np.log10(trace.numerator / trace.denominator) * real
+            np.add.at(totals, owner, logs.sum(axis=0, dtype=np.float64))
         return totals
 
 
@@ -215,16 +267,18 @@ class Trainer:
         model = self._model
         by_inputs, *by_dense, posteriors = model.backward(model.forward(tokens, self._class_totals), real)
 
-        seen, gradient = _sums_by_token(tokens[:, :-1].ravel(), by_inputs)
-        squares = 0.95 * self._embedding_squares[seen] + _row_sums(gradient * gradient) / gradient.shape[1]
+        seen, places = _distinct(tokens, len(model.embeddings))
+
+        gradient = _sums_by_token(places[:-1], by_inputs, len(seen))
+        squares = 0.95 * self._embedding_squares[seen] + (gradient * gradient).mean(axis=1)
         self._embedding_squares[seen] = squares
-        model.embeddings[seen] += gradient * (self._learning_rate / np.sqrt(squares + 1e-6))[:, None]
+        _add_to_rows(model.embeddings, seen, gradient * (self._learning_rate / np.sqrt(squares + 1e-6))[:, None])
 
         for number, (values, gradient) in enumerate(zip(model.parameters()[1:4], by_dense)):
             self._dense_squares[number] = 0.95 * self._dense_squares[number] + gradient * gradient
             values += self._learning_rate / 2 * gradient / np.sqrt(self._dense_squares[number] + 1e-6)
 
-        seen, counts = _sums_by_token(tokens[:, -real.shape[1] :].ravel(), posteriors)
-        model.class_counts[seen] += counts
-        self._new_counts[seen] += counts
-        self._class_totals += _row_sums(counts.T)
+        counts = _sums_by_token(places[-len(real) :], posteriors, len(seen))
+        _add_to_rows(model.class_counts, seen, counts)
+        _add_to_rows(self._new_counts, seen, counts)
+        self._class_totals += counts.sum(axis=0)

@@ -33,6 +33,9 @@ from polyloom.plans.scratch import materialize, release
 # At most this many words can each make up one part in this many of the corpus.
 _BROADCAST_WORDS = 1 << 20
 _BROADCAST_WORD_BYTES = 32
+_WORD_COUNTS = "word string, count long"
+# Work is done once per distinct word of a slice, so slices are large.
+_SLICE_BYTES = 10 << 20
 # Each stage leaves the model trained on this many times more text.
 _STAGE_GROWTH = 8
 # The share of the earlier stages' class counts that stays. They were made under poorer weights.
@@ -146,7 +149,7 @@ def score_with_attention(
     vocabulary = Vocabulary.share(spark, vocabulary_file)
     texts = ids_and_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
 
-    counts = map_slices(texts.where("NOT held_out").select("text"), _count_words, "word string, count long", 16 << 20)
+    counts = map_slices(texts.where("NOT held_out").select("text"), _count_words, _WORD_COUNTS, _SLICE_BYTES)
     counts = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
     totals = F.sum("count"), F.count("*"), F.sum(F.expr("if(word = '', count, 0)"))
     train_tokens, distinct, ends = (total or 0 for total in counts.agg(*totals).first())
@@ -157,7 +160,7 @@ def score_with_attention(
     schema = """doc_id long, held_out boolean, n_tokens long, n_known long, log_counts double, others array<string>,
         n_subwords long, ids binary"""
     tags = {"row": F.monotonically_increasing_id(), "draw": F.xxhash64(F.lit(training.seed), "doc_id", "ids")}
-    encoded = map_slices(texts, partial(_encode, vocabulary, frequent), schema).withColumns(tags)
+    encoded = map_slices(texts, partial(_encode, vocabulary, frequent), schema, _SLICE_BYTES).withColumns(tags)
     encoded = materialize(encoded, "encoded", LARGE_ROWS)
 
     others = encoded.select("row", F.explode("others").alias("word")).hint("merge")

@@ -1,5 +1,6 @@
 """Decide which rows of related tables can be stored together without breaking any constraint."""
 
+import itertools
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -31,14 +32,17 @@ def _reject(judged: DataFrame, condition: Column, outcome: str, reason: str) ->
     )
 
 
-def _judge_alone(rows: DataFrame, rules: TableRules) -> DataFrame:
-    """Apply the rules that need no other table: field rules, then unique keys."""
+def _check_fields(rows: DataFrame, rules: TableRules) -> DataFrame:
+    """Store the distinct rows, numbered in ``_row``, with the outcome of their field rules."""
     distinct = rules.normalize(rows).distinct()
     checked = distinct.withColumn("reasons", F.when(~rules.is_valid(), rules.broken_rules()))
     outcome = F.when(F.col("reasons").isNull(), ACCEPTED).otherwise("invalid")
-    judged = materialize(checked.withColumn("outcome", outcome), f"{rules.name}_checked")
+    added = {"outcome": outcome, "_row": F.monotonically_increasing_id()}
+    return materialize(checked.withColumns(added), f"{rules.name}_checked")
 
-    valid = accepted_rows(judged)
+
+def _reject_duplicates(valid: DataFrame, rules: TableRules) -> DataFrame:
+    judged = valid
     for name, columns in rules.keys.items():
         shared = valid.groupBy(*columns).count().where(F.col("count") > 1)
         marked = mark_join(judged, shared, columns, "_shared")
@@ -55,7 +59,7 @@ def _reject_without_parent(judged: DataFrame, parents: DataFrame, key: ForeignKe
 def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
     """Reject each row whose chain of self-references leads to a missing row. Closed cycles are sound."""
     (column,), (parent_column,) = key.columns, key.parent_columns
-    judged = materialize(judged, f"{key.child}_judged")
+    judged = materialize(judged, f"{key.child}_keys")
     sound = accepted_rows(judged)
     links = sound.select(F.col(parent_column).alias("src"), F.col(column).alias("dst")).dropna()
     missing = anti_join(links, sound.select(F.col(parent_column).alias("dst")), ["dst"])
@@ -65,20 +69,26 @@ def _reject_broken_chains(judged: DataFrame, key: ForeignKey) -> DataFrame:
 
 
 def _judge_table(
-    rows: DataFrame, rules: TableRules, foreign_keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]
+    checked: DataFrame, rules: TableRules, foreign_keys: Sequence[ForeignKey], parents: Mapping[str, DataFrame]
 ) -> DataFrame:
+    """Judge keys and references on their columns alone, and join the few rejections back to the whole rows."""
     own_keys = [key for key in foreign_keys if key.child == rules.name]
     inward = [key for key in own_keys if key.parent == rules.name]
     if sum(len(key.columns) for key in inward) > 1:
         raise ValueError(f"Table {rules.name} refers to itself through more than one column")
 
-    judged = _judge_alone(rows, rules)
+    key_columns = itertools.chain(*rules.keys.values(), *(key.columns for key in own_keys))
+    narrow = accepted_rows(checked).select(*dict.fromkeys(key_columns), "_row", "outcome", "reasons")
+    judged = _reject_duplicates(narrow, rules)
     for key in own_keys:
         if key not in inward:
             judged = _reject_without_parent(judged, parents[key.parent], key)
     for key in inward:
         judged = _reject_broken_chains(judged, key)
-    return materialize(judged, f"{rules.name}_judged")
+    verdict = F.struct("outcome", "reasons").alias("_verdict")
+    rejections = materialize(judged.where(F.col("outcome") != ACCEPTED).select("_row", verdict), "rejections")
+    final = {name: F.coalesce(f"_verdict.{name}", name) for name in ("outcome", "reasons")}
+    return checked.join(rejections, "_row", "left").withColumns(final).drop("_row", "_verdict")
 
 
 def judge_rows(
@@ -93,6 +103,9 @@ def judge_rows(
     Parents are judged before their children, and unrelated tables side by side. A table may refer to itself
     through one column, but tables may not refer to each other in a circle.
     """
+    spark = tables[schema[0].name].sparkSession
+    checked = run_together(spark, [partial(_check_fields, tables[rules.name], rules) for rules in schema])
+    tables = {rules.name: rows for rules, rows in zip(schema, checked)}
     results, waiting = {}, list(schema)
     while waiting:
         blocked = {key.child for key in foreign_keys if key.parent not in {key.child, *results}}
@@ -100,7 +113,7 @@ def judge_rows(
         if not ready:
             raise ValueError(f"The parents of {sorted(blocked)} are missing or refer back to them")
         work = [partial(_judge_table, tables[rules.name], rules, foreign_keys, results) for rules in ready]
-        judged = run_together(tables[ready[0].name].sparkSession, work)
+        judged = run_together(spark, work)
         results |= {rules.name: rows for rules, rows in zip(ready, judged)}
         waiting = [rules for rules in waiting if rules.name in blocked]
     return results

@@ -60,11 +60,11 @@ def test_gradients_match_finite_differences():
 
     def likelihood():
         trace = model.forward(tokens, model.class_totals())
-        return np.log(trace.numerator / trace.denominator)[real.ravel()].sum()
+        return np.log(trace.numerator / trace.denominator)[real].sum()
 
     by_inputs, *by_dense, _ = model.backward(model.forward(tokens, model.class_totals()), real)
     by_embeddings = np.zeros_like(model.embeddings)
-    np.add.at(by_embeddings, tokens[:, :-1].ravel(), by_inputs)
+    np.add.at(by_embeddings, tokens[:-1], by_inputs.transpose(1, 2, 0))
     for values, gradient in zip(model.parameters(), [by_embeddings, *by_dense]):
         for cell in np.ndindex(values.shape):
             before = likelihood()

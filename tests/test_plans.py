@@ -134,7 +134,8 @@ def test_keys_that_share_a_long_surname_are_not_all_compared(spark):
 
 def test_titles_that_differ_only_at_the_end_meet_only_their_own_texts(spark, monkeypatch):
     monkeypatch.setattr(wildcards, "_occurs_in", lambda text, pattern: F.lit(True))
-    titles = spark.range(1000).selectExpr("'k' AS k", "printf('GREATEST%sHITS V.%03d', IF(id < 500, ' ', '_'), id) AS p")
+    title = "printf('GREATEST%sHITS V.%03d', IF(id < 500, ' ', '_'), id) AS p"
+    titles = spark.range(1000).selectExpr("'k' AS k", title)
     tours = spark.range(2000).selectExpr("'k' AS k", "printf('GREATEST HITS V.%03x TOUR', id) AS t")
     never_compared = without_pattern_match(tours, titles, ["k"], text=F.col("t"), pattern=F.col("p"))
     assert never_compared.count() == sum(not f"{n:x}".isdigit() for n in range(2000))
