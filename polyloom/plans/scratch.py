@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from polyloom.session import session_settings
+from polyloom.session import on_one_machine, session_settings
 from polyloom.sources import files
 from polyloom.sources.catalog import Database
 from polyloom.sources.outputs import OutputFolder, write_table
@@ -65,14 +65,10 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex}"
 
 
-def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. A single-machine session falls back on its warehouse."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not configured and not _on_one_machine(spark):
+    if not configured and not on_one_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
     return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
@@ -90,7 +86,7 @@ def _open_workspace(spark: SparkSession, shared: str) -> _Workspace:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     mounted = urlsplit(files.qualified(spark, folder)).scheme == "file"
-    if mounted and not _on_one_machine(spark) and not _executors_see(spark, folder):
+    if mounted and not on_one_machine(spark) and not _executors_see(spark, folder):
         raise RuntimeError(f"{CHECKPOINT_SETTING} names {shared}, which only this machine can see")
     return _Workspace(folder)
 

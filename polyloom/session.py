@@ -15,6 +15,16 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# State such as the ids seen so far only grows, so it is kept on disk unless the session chooses otherwise.
+_STREAM_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report costs an extra lookup per write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
@@ -24,6 +34,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session's executors all run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def stream_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings to start a stateful stream with. Those that the session has chosen itself stay."""
+    defaults = dict(_STREAM_DEFAULTS)
+    if on_one_machine(spark):
+        # Every shuffle partition opens a store of its own, and one machine has no use for 200.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block and then put the earlier ones back."""

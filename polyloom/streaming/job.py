@@ -8,25 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from polyloom.session import session_settings
-
-# State such as the ids seen so far only grows, so it is kept on disk unless the session chooses otherwise.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting state rows for the progress report costs an extra lookup per write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # Every shuffle partition opens a store of its own, and one machine has no use for 200.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    return {name: spark.conf.get(name, value) for name, value in defaults.items()}
+from polyloom.session import session_settings, stream_settings
 
 
 def read_inbox(
@@ -69,7 +51,7 @@ class StreamJob(ABC):
         """Poll at an ``interval`` such as ``"1 minute"``, or without one stop when the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._store_adaptively)
-        with session_settings(self.spark, _state_settings(self.spark)):
+        with session_settings(self.spark, stream_settings(self.spark)):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
