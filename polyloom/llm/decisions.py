@@ -7,9 +7,11 @@ each gets a decision of its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.operators.joins import mark_join, semi_join, skew_join
+from polyloom.operators.joins import skew_join
 from polyloom.plans.scratch import materialize_counting
 
+_COPIES_PER_TASK = 256
+
 
 def _columns(docs: DataFrame, *without: str) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in docs.columns if name not in without]
@@ -27,15 +29,26 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")).alias("row_key")
 
 
+def _with_repeated_documents(decisions: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Shuffle one copy of each row, and bring its decisions to where it lands.
+
+    A row with too many decisions for one task travels on to a join that can be split. Such rows are few.
+    """
+    one_of_each = keyed.dropDuplicates(["row_key"])
+    is_crowded = F.zeroifnull("_copies") > _COPIES_PER_TASK
+    joined = one_of_each.join(decisions.where(~is_crowded), "row_key")
+    crowded = decisions.where(is_crowded)
+    if crowded.isEmpty():
+        return joined
+    wanted = one_of_each.join(crowded.select("row_key").distinct(), "row_key", "left_semi")
+    return joined.unionByName(skew_join(wanted, crowded, ["row_key"]))
+
+
 def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the whole ``document``, as a struct, to decisions that hold one ``row_key`` for each row of ``docs``."""
-    repeated_keys = decisions.groupBy("row_key").agg(F.count("*").alias("rows")).where("rows > 1")
-    marked = mark_join(decisions, repeated_keys, ["row_key"], "_repeated")
-    marked, repeats = materialize_counting(marked, "decisions", "_repeated")
+    repeated_keys = decisions.groupBy("row_key").agg(F.count("*").alias("_copies")).where("_copies > 1")
+    marked = skew_join(decisions, repeated_keys, ["row_key"], "left")
+    marked, repeats = materialize_counting(marked, "decisions", "_copies IS NOT NULL")
     keyed = docs.select(row_key(docs), whole_row(docs))
-    joined = skew_join(keyed, marked.where("NOT _repeated"), ["row_key"])
-    if repeats:
-        shared = marked.where("_repeated")
-        one_of_each = semi_join(keyed, shared, ["row_key"]).dropDuplicates(["row_key"])
-        joined = joined.unionByName(skew_join(one_of_each, shared, ["row_key"]))
-    return joined.drop("row_key", "_repeated")
+    joined = _with_repeated_documents(marked, keyed) if repeats else skew_join(keyed, marked, ["row_key"])
+    return joined.drop("row_key", "_copies")
