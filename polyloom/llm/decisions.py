@@ -34,7 +34,9 @@ def _with_repeated_documents(decisions: DataFrame, keyed: DataFrame) -> DataFram
 
     A row with too many decisions for one task travels on to a join that can be split. Such rows are few.
     """
-    one_of_each = keyed.dropDuplicates(["row_key"])
+    # Stored keys have nullable fields. Left to the join, this cast would make it shuffle the texts again.
+    as_stored = F.col("row_key").cast(decisions.schema["row_key"].dataType)
+    one_of_each = keyed.withColumn("row_key", as_stored).dropDuplicates(["row_key"])
     is_crowded = F.zeroifnull("_copies") > _COPIES_PER_TASK
     joined = one_of_each.join(decisions.where(~is_crowded), "row_key")
     crowded = decisions.where(is_crowded)

@@ -28,7 +28,7 @@ def shuffles_of_texts(node):
         return shuffles_of_texts(node.plan())
     children = node.children()
     below = sum(shuffles_of_texts(children.apply(number)) for number in range(children.size()))
-    return below + (node.nodeName() == "Exchange" and "document" in node.schema().fieldNames())
+    return below + (node.nodeName() == "Exchange" and "text:string" in node.schema().catalogString())
 
 
 @pytest.mark.parametrize(
