@@ -3,24 +3,31 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.operators.joins import semi_join
-from polyloom.operators.recommend import best_offers, chart_offers
-from polyloom.plans.scratch import materialize
+from polyloom.operators.joins import semi_join, skew_join
+from polyloom.operators.recommend import best_offers, chart_offers, history_of, merged_offers, seen_items
+from polyloom.plans.barriers import never_broadcast
 from polyloom.sources.outputs import OutputFolder
 
 _log = logging.getLogger(__name__)
 
 
-def _hit_report(history: DataFrame, later: DataFrame, **lists: DataFrame) -> DataFrame:
-    """One row: the known clients who later saw a known performer new to them, and each list's hits."""
-    discoveries = semi_join(semi_join(later, history, ["item"]), history, ["user"])
-    for name, offers in lists.items():
-        marks = offers.select("user", "item", F.lit(True).alias(name))
-        discoveries = discoveries.join(marks, ["user", "item"], "left")
-    clients = discoveries.groupBy("user").agg(*[F.max(name).alias(name) for name in lists])
+def _hit_report(history: DataFrame, later: DataFrame, offers: DataFrame, **lists: Column) -> DataFrame:
+    """One row: the known clients who later saw a known performer new to them, and each list's hits.
+
+    The ``lists`` are taken from a client's one row of ``offers``, so a single join scores them all.
+    """
+    visits = semi_join(later, seen_items(history), ["item"])
+    # The offers of clients with a split history do not say what they have seen.
+    if not (busy := history.where("split")).isEmpty():
+        visits = skew_join(visits, never_broadcast(seen_items(busy, "user")), ["user", "item"], "left_anti")
+    offered = offers.select("user", "seen", *[entries["item"].alias(name) for name, entries in lists.items()])
+    is_new = F.col("seen").isNull() | ~F.array_contains("seen", F.col("item"))
+    discoveries = skew_join(visits, never_broadcast(offered), ["user"], residual=is_new)
+    hits = [F.max(F.array_contains(name, F.col("item"))).alias(name) for name in lists]
+    clients = discoveries.groupBy("user").agg(*hits)
     return clients.agg(F.count("*").alias("test_clients"), *[F.count_if(name).alias(name) for name in lists])
 
 
@@ -32,16 +39,14 @@ def recommend_performers(
     Concerts from ``cutoff`` on are used only to count hits, for the model and for plain popularity.
     """
     tickets = attendances.selectExpr("client AS user", "performer AS item", "concert_date").dropna()
-    first_seen = tickets.groupBy("user", "item").agg((F.min("concert_date") < F.lit(cutoff)).alias("known"))
-    pairs = materialize(first_seen, "first_visits")
-    history, later = pairs.where("known").drop("known"), pairs.where("NOT known").drop("known")
+    known = F.col("concert_date") < F.lit(cutoff)
+    history, later = history_of(tickets.where(known)), tickets.where(~known).select("user", "item")
 
     offers = chart_offers(history, n)
     named = best_offers(offers, n).withColumnsRenamed({"user": "client", "item": "performer"})
     recommendations = output.write_table("recommendations", named)
 
-    recommended = recommendations.selectExpr("client AS user", "performer AS item")
-    report = _hit_report(history, later, model_hits=recommended, baseline_hits=offers.where("general"))
+    report = _hit_report(history, later, offers, model_hits=merged_offers(n), baseline_hits=F.col("general"))
     evaluation = output.write_table("evaluation", report)
     _log.info("Recommendations: %s", evaluation.first())
     return recommendations, evaluation

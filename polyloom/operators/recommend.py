@@ -5,42 +5,63 @@ is offered what is most popular in their community. Unlike item-to-item counts o
 every user, no step pairs up a group's members, so the work is linear in the history even if one user or
 item holds a large share of it.
 
-A history is a table of distinct, non-null ``user, item`` rows.
+A history holds each user's items as lists; :func:`history_of` makes one from ``user, item`` rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from polyloom.operators.adjacency import adjacency_lists
 from polyloom.operators.joins import skew_join, union_all
 from polyloom.operators.ranking import first_rows, number_rows
-from polyloom.plans.scratch import materialize
+from polyloom.plans.barriers import never_broadcast, with_column_once
+from polyloom.plans.scratch import materialize, release
 
 # Learned communities have ids from 0 up. This one holds all users.
 _EVERYONE = -1
 BLOCK_SIZE = 1024
 
 
-def _vote(history: DataFrame, communities: DataFrame, voter: str, joiner: str) -> DataFrame:
-    """Put each joiner in the community that carries the most weight among its voters."""
-    votes = skew_join(history, communities, [voter]).groupBy(joiner, "community").sum("weight")
+def _list_size() -> int:
+    """Half a block, which leaves room for the offers among the rows that :func:`first_rows` picks on the map side."""
+    return BLOCK_SIZE // 2
+
+
+def history_of(visits: DataFrame) -> DataFrame:
+    """Store non-null ``user, item`` rows, which may repeat, as each user's :func:`adjacency_lists`."""
+    return adjacency_lists(visits, "user", "item", _list_size())
+
+
+def seen_items(history: DataFrame, *columns: str) -> DataFrame:
+    """One row per user and ``item`` that they have seen, with some ``columns`` of the history."""
+    return history.select(*columns, F.explode("members").alias("item"))
+
+
+def _vote(lists: DataFrame, communities: DataFrame, voter: str, joiner: str, weight: Column) -> DataFrame:
+    """Put each joiner in the community that carries the most weight among the voters that list it."""
+    ballots = skew_join(never_broadcast(lists), communities, [voter]).withColumn("weight", weight)
+    votes = ballots.withColumn(joiner, F.explode("members")).groupBy(joiner, "community").sum("weight")
     winner = F.max(F.struct("sum(weight)", "community"))["community"]
     return votes.groupBy(joiner).agg(winner.alias("community"))
 
 
 def user_communities(history: DataFrame, refinements: int = 2) -> DataFrame:
-    """Each ``user`` with a ``community``. Items start as communities of their own, which then merge.
+    """Each user's ``id`` with a ``community``. Items start as communities of their own, which then merge.
 
     An item's vote weighs less for every factor of ten in its audience, so a star that everybody has seen
     does not swallow the rest. Weights are whole numbers, which keeps ties the same on every run.
     """
-    weights = history.groupBy("item").agg(F.floor(1000 / F.ceil(F.log10(F.count("*") + 10))).alias("weight"))
-    weighted = materialize(skew_join(history, weights, ["item"]), "weighted_history")
-    own_community = F.shiftrightunsigned(F.xxhash64("item"), 1).alias("community")
-    weightiest = F.max(F.struct("weight", own_community))["community"]
-    users = weighted.groupBy("user").agg(weightiest.alias("community"))
+    audiences = adjacency_lists(seen_items(history, "id").toDF("fan", "item"), "item", "fan", _list_size())
+    weight = F.floor(1000 / F.ceil(F.log10(F.col("degree") + 10)))
+    own_community = F.shiftrightunsigned(F.xxhash64("item"), 1)
+    seeds = audiences.select("members", weight.alias("weight"), own_community.alias("community"))
+    weightiest = F.max(F.struct("weight", "community"))["community"]
+    users = seeds.withColumn("id", F.explode("members")).groupBy("id").agg(weightiest.alias("community"))
     for _ in range(refinements):
-        users = _vote(weighted, _vote(weighted, users, "user", "item"), "item", "user")
-    return users
+        users = _vote(audiences, _vote(history, users, "id", "item", F.lit(1)), "item", "id", weight)
+    stored = materialize(users, "users")
+    release(audiences)
+    return stored
 
 
 def _in_both_communities(rows: DataFrame) -> DataFrame:
@@ -48,11 +69,37 @@ def _in_both_communities(rows: DataFrame) -> DataFrame:
     return rows.withColumn("community", F.explode(F.array("community", F.lit(_EVERYONE))))
 
 
-def _charts(history: DataFrame, users: DataFrame) -> DataFrame:
-    """Each community's items by falling number of ``fans``, at consecutive values of ``position``."""
-    visits = _in_both_communities(skew_join(history, users, ["user"]))
-    fans = visits.groupBy("community", "item").agg(F.count("*").alias("fans"))
-    return number_rows(fans, ["community", F.desc("fans"), "item"], "position")
+def _fans(history: DataFrame) -> DataFrame:
+    """Each community's items with their number of ``fans`` there."""
+    visits = seen_items(_in_both_communities(history), "community")
+    return visits.groupBy("community", "item").agg(F.count("*").alias("fans"))
+
+
+def _as_offers(entries: Column, users: Column) -> Column:
+    """Turn a list of ``position, item, fans`` from the chart of that many users into ``item, share``, best first."""
+    return F.transform(
+        F.sort_array(entries), lambda entry: F.struct(entry["item"].alias("item"), (entry.fans / users).alias("share"))
+    )
+
+
+def _offers_from_heads(history: DataFrame, fans: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
+    """The offers for users with a single list, which is compared with the head of each chart within their row."""
+    heads = (
+        first_rows(fans, _list_size() + n, ["community"], [F.desc("fans"), "item"])
+        .groupBy("community")
+        .agg(F.collect_list(F.struct(F.col("place").alias("position"), "item", "fans")).alias("entries"))
+        .join(sizes, "community")
+        .select("community", _as_offers(F.col("entries"), F.col("count")).alias("own"))
+    )
+    # This is a single row of bounded length.
+    general = F.broadcast(heads.where(F.col("community") == _EVERYONE).select(F.col("own").alias("general")))
+    rows = skew_join(never_broadcast(history), heads, ["community"]).crossJoin(general)
+    unseen = []
+    for chart in ("own", "general"):
+        rows = with_column_once(rows, chart, F.slice(chart, 1, F.array_size("members") + n))
+        offers = F.filter(chart, lambda offer: ~F.array_contains("members", offer["item"]))
+        unseen.append(F.slice(offers, 1, n).alias(chart))
+    return rows.select("user", *unseen, F.col("members").alias("seen"))
 
 
 def _stretches(users: DataFrame, charts: DataFrame, n: int) -> DataFrame:
@@ -86,22 +133,46 @@ def _unseen_positions(history: DataFrame, stretches: DataFrame, charts: DataFram
     return first_rows(unseen, n, ["user", "community"], ["position"]).select("user", "position")
 
 
+def _offers_from_blocks(history: DataFrame, fans: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
+    """The offers for users with several lists. They may lie anywhere in the charts."""
+    users = history.select("user", "community", F.col("degree").alias("seen")).distinct()
+    charts = number_rows(fans, ["community", F.desc("fans"), "item"], "position")
+    positions = _unseen_positions(seen_items(history, "user"), _stretches(users, charts, n), charts, n)
+    found = skew_join(skew_join(positions, charts, ["position"]), sizes, ["community"])
+
+    def offers(in_chart: Column) -> Column:
+        entries = F.collect_list(F.when(in_chart, F.struct("position", "item", "fans")))
+        return _as_offers(entries, F.max(F.when(in_chart, F.col("count"))))
+
+    is_general = F.col("community") == _EVERYONE
+    per_user = union_all([found, users.select("user")]).groupBy("user")
+    return per_user.agg(offers(~is_general).alias("own"), offers(is_general).alias("general"))
+
+
 def chart_offers(history: DataFrame, n: int) -> DataFrame:
-    """Each user's ``n`` best unseen items from two charts: their community's, and the ``general`` one.
+    """One row per ``user`` with their ``n`` best unseen items in their ``own`` community's chart and the ``general``.
 
-    ``share`` is the fraction of that chart's users who have seen the item. The general offers alone are the
-    popularity baseline, with ties going to the smaller item.
+    Both are lists of ``item`` and ``share``, the fraction of that chart's users who have seen it, best first.
+    The general offers alone are the popularity baseline, with ties going to the smaller item.
+    ``seen`` lists the user's history, unless that is split over several lists; then it is null.
     """
-    seen_counts = history.groupBy("user").agg(F.count("*").alias("seen"))
-    users = materialize(user_communities(history).join(seen_counts, "user"), "users")
-    charts = _charts(history, users)
-    positions = _unseen_positions(history, _stretches(users, charts, n), charts, n)
-
+    users = user_communities(history)
     sizes = _in_both_communities(users).groupBy("community").count()
-    items = skew_join(charts, sizes, ["community"]).selectExpr(
-        "position", "item", "fans / count AS share", f"community = {_EVERYONE} AS general"
-    )
-    return materialize(skew_join(positions, items, ["position"]).drop("position"), "offers")
+    placed = materialize(skew_join(never_broadcast(history), users, ["id"]).drop("id"), "placed_history")
+    fans = materialize(_fans(placed), "fans")
+
+    parts, busy = [_offers_from_heads(placed.where("NOT split"), fans, sizes, n)], placed.where("split")
+    if not busy.isEmpty():
+        parts.append(_offers_from_blocks(busy, fans, sizes, n))
+    offers = materialize(union_all(parts), "offers")
+    release(users, placed, fans)
+    return offers
+
+
+def merged_offers(n: int) -> Column:
+    """The ``n`` best offers in a row of :func:`chart_offers`: the community's, filled up from the general chart."""
+    fillers = F.filter("general", lambda offer: ~F.array_contains("own.item", offer["item"]))
+    return F.slice(F.concat("own", fillers), 1, n)
 
 
 def best_offers(offers: DataFrame, n: int) -> DataFrame:
@@ -109,7 +180,7 @@ def best_offers(offers: DataFrame, n: int) -> DataFrame:
 
     A community offer scores 1 plus its share, so general offers only fill up where the community runs out.
     """
-    score = F.col("share") + F.when(F.col("general"), 0).otherwise(1)
-    # A user has at most 2n offers, so one shuffle by user serves both the merge and the ranking.
-    merged = offers.repartition("user").groupBy("user", "item").agg(F.max(score).alias("score"))
-    return first_rows(merged, n, ["user"], [F.desc("score"), "item"]).select("user", "place", "item", "score")
+    counted = offers.select("user", F.array_size("own").alias("own_count"), merged_offers(n).alias("merged"))
+    return counted.select("user", "own_count", F.posexplode("merged").alias("index", "offer")).selectExpr(
+        "user", "index + 1 AS place", "offer.item AS item", "offer.share + IF(index < own_count, 1, 0) AS score"
+    )
