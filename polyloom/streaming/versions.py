@@ -5,10 +5,11 @@ The winners so far are in Spark's state store, so a micro-batch costs its own ro
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
 def new_winners(stream: DataFrame, key: str, version: Column) -> DataFrame:
@@ -24,30 +25,40 @@ def new_winners(stream: DataFrame, key: str, version: Column) -> DataFrame:
 def signed_winners(stream: DataFrame, key: str, version: Column, counted: Sequence[str]) -> DataFrame:
     """The :func:`new_winners` with ``sign`` 1, and with -1 the ``counted`` columns of the rows that they displace.
 
-    Summing the signs keeps counts by those columns current. An aggregate cannot tell what it held before, so this
-    keeps the state itself. Rows cross into Python as JSON, where pandas cannot turn integers into floats.
+    Summing the signs keeps counts by those columns current. An aggregate cannot tell what it held before, so beside
+    the winner it keeps the version, batch time and ``counted`` columns of each contender. Only a key's best row in
+    an Arrow batch contends, so a hot key adds one such entry per Arrow batch and not one per row.
     """
 
-    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shrink a hot key before it is shuffled."""
         for batch in batches:
-            yield batch.sort_values("version").drop_duplicates("key", keep="last")
-
-    def judge(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best, row, counts = max(max(zip(batch["version"], batch["row"], batch["counted"])) for batch in batches)
-        if not state.exists or best > state.get[0]:
-            changes = [(row, 1), (state.get[1], -1)] if state.exists else [(row, 1)]
-            state.update((best, counts))
-            yield pd.DataFrame(changes, columns=["row", "sign"])
+            best_first = pc.array_sort_indices(batch["version"], order="descending")
+            keys = batch["key"].dictionary_encode(null_encoding="encode").indices.take(best_first)
+            _, firsts = np.unique(keys.to_numpy(), return_index=True)
+            yield batch.take(best_first.take(firsts))
 
     packed = stream.select(
         F.col(key).cast("string").alias("key"),
         version.cast("long").alias("version"),
-        F.to_json(F.struct(*stream.columns)).alias("row"),
-        F.to_json(F.struct(*counted)).alias("counted"),
+        F.struct(*stream.columns).alias("row"),
     )
-    keyed = packed.mapInPandas(combine, packed.schema).groupBy("key")
-    changes = keyed.applyInPandasWithState(
-        judge, "row string, sign int", "version long, counted string", "update", GroupStateTimeout.NoTimeout
+    # In a stream the current time is the batch's, which Spark logs and reuses when it repeats the batch.
+    batch_time = F.current_timestamp()
+    contenders = packed.mapInArrow(combine, packed.schema).withColumn("arrived", batch_time)
+    entry = F.struct("version", "arrived", F.struct(*[F.col("row")[name].alias(name) for name in counted]).alias("row"))
+    judged = contenders.groupBy("key").agg(
+        F.max("version").alias("version"),
+        F.max_by("row", F.struct("version")).alias("row"),
+        F.collect_set(entry).alias("entries"),
     )
-    return changes.select(F.inline(F.array(F.from_json("row", stream.schema))), "sign")
+    former = F.array_max(F.filter("entries", lambda entry: entry.arrived != F.col("now")))
+    changed = judged.withColumn("now", batch_time).withColumn("former", former)
+    changed = changed.where("former IS NULL OR NOT version <=> former.version")
+
+    def value(name: str) -> Column:
+        displaced = F.col("former.row")[name] if name in counted else None
+        return F.when(F.col("sign") == 1, F.col("row")[name]).otherwise(displaced).alias(name)
+
+    signed = changed.withColumn("sign", F.explode(F.expr("IF(former IS NULL, array(1), array(1, -1))")))
+    return signed.select(*map(value, stream.columns), "sign")
