@@ -6,27 +6,28 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.operators.joins import semi_join, skew_join
-from polyloom.operators.recommend import best_offers, chart_offers, history_of, merged_offers, seen_items
+from polyloom.operators.joins import skew_join
+from polyloom.operators.recommend import History, best_offers, chart_offers, history_of, merged_offers, seen_items
 from polyloom.plans.barriers import never_broadcast
 from polyloom.sources.outputs import OutputFolder
 
 _log = logging.getLogger(__name__)
 
 
-def _hit_report(history: DataFrame, later: DataFrame, offers: DataFrame, **lists: Column) -> DataFrame:
+def _hit_report(history: History, later: DataFrame, offers: DataFrame, **lists: Column) -> DataFrame:
     """One row: the known clients who later saw a known performer new to them, and each list's hits.
 
     The ``lists`` are taken from a client's one row of ``offers``, so a single join scores them all.
     """
-    visits = semi_join(later, seen_items(history), ["item"])
+    visits = skew_join(later, history.items, ["item"]).drop("item")
     # The offers of clients with a split history do not say what they have seen.
-    if not (busy := history.where("split")).isEmpty():
-        visits = skew_join(visits, never_broadcast(seen_items(busy, "user")), ["user", "item"], "left_anti")
-    offered = offers.select("user", "seen", *[entries["item"].alias(name) for name, entries in lists.items()])
-    is_new = F.col("seen").isNull() | ~F.array_contains("seen", F.col("item"))
+    if not (busy := history.lists.where("split")).isEmpty():
+        seen = seen_items(skew_join(never_broadcast(busy), history.users, ["id"]), "user")
+        visits = skew_join(visits, never_broadcast(seen), ["user", "number"], "left_anti")
+    offered = offers.select("user", "seen", *[entries["number"].alias(name) for name, entries in lists.items()])
+    is_new = F.col("seen").isNull() | ~F.array_contains("seen", F.col("number"))
     discoveries = skew_join(visits, never_broadcast(offered), ["user"], residual=is_new)
-    hits = [F.max(F.array_contains(name, F.col("item"))).alias(name) for name in lists]
+    hits = [F.max(F.array_contains(name, F.col("number"))).alias(name) for name in lists]
     clients = discoveries.groupBy("user").agg(*hits)
     return clients.agg(F.count("*").alias("test_clients"), *[F.count_if(name).alias(name) for name in lists])
 

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from polyloom.operators.joins import skew_join
 from polyloom.plans.scratch import materialize, release
 
+# Many different members overflow Parquet's dictionaries. They are then stored plain, which Snappy barely shrinks.
+LIST_STORAGE = {"compression": "zstd"}
+
 
 def adjacency_lists(pairs: DataFrame, key: str, member: str, size: int) -> DataFrame:
     """Each non-null ``key`` with a numeric ``id``, a list of its distinct ``members`` and their number, ``degree``.
@@ -24,6 +27,6 @@ def adjacency_lists(pairs: DataFrame, key: str, member: str, size: int) -> DataF
         F.coalesce("degree", F.array_size("members")).alias("degree"),
         F.col("id").isNotNull().alias("split"),
     )
-    stored = materialize(lists, "adjacency_lists")
+    stored = materialize(lists, "adjacency_lists", LIST_STORAGE)
     release(hot)
     return stored

@@ -5,15 +5,18 @@ is offered what is most popular in their community. Unlike item-to-item counts o
 every user, no step pairs up a group's members, so the work is linear in the history even if one user or
 item holds a large share of it.
 
-A history holds each user's items as lists; :func:`history_of` makes one from ``user, item`` rows.
+A history holds each user's items as lists of numbers; :func:`history_of` makes one from ``user, item`` rows.
+Names come back once per chart entry, so the steps in between cost the same however long the names are.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from polyloom.operators.adjacency import adjacency_lists
+from polyloom.operators.adjacency import LIST_STORAGE, adjacency_lists
 from polyloom.operators.joins import skew_join, union_all
-from polyloom.operators.ranking import first_rows, number_rows
+from polyloom.operators.ranking import first_rows, number_rows, numbered_in_order
 from polyloom.plans.barriers import never_broadcast, with_column_once
 from polyloom.plans.scratch import materialize, release
 
@@ -27,14 +30,45 @@ def _list_size() -> int:
     return BLOCK_SIZE // 2
 
 
-def history_of(visits: DataFrame) -> DataFrame:
-    """Store non-null ``user, item`` rows, which may repeat, as each user's :func:`adjacency_lists`."""
-    return adjacency_lists(visits, "user", "item", _list_size())
+@dataclass(frozen=True)
+class History:
+    """Who has seen what. ``users`` gives each ``user`` an ``id``, and ``items`` gives each ``item`` a ``number``.
+
+    ``lists`` are the :func:`adjacency_lists` of numbers per ``id``, and ``audiences`` those of ids per ``number``.
+    """
+
+    users: DataFrame
+    items: DataFrame
+    lists: DataFrame
+    audiences: DataFrame
+
+
+def _numbered_audiences(named: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``items`` and ``audiences`` of a :class:`History`, from each user's lists of item names."""
+    visits = named.select(F.col("id").alias("fan"), F.explode("members").alias("item"))
+    by_name = adjacency_lists(visits, "item", "fan", _list_size())
+    # A tied vote goes to the higher number, and the order of a hash favours no part of the alphabet.
+    order = [F.shiftrightunsigned(F.xxhash64("item"), 1), "item"]
+    items = numbered_in_order(by_name.select("item").distinct(), order, "number", ["item"])
+    numbered = skew_join(never_broadcast(by_name), items, ["item"]).select("number", "members", "degree")
+    audiences = materialize(numbered, "audiences", LIST_STORAGE)
+    release(by_name)
+    return items, audiences
 
 
-def seen_items(history: DataFrame, *columns: str) -> DataFrame:
-    """One row per user and ``item`` that they have seen, with some ``columns`` of the history."""
-    return history.select(*columns, F.explode("members").alias("item"))
+def history_of(visits: DataFrame) -> History:
+    """Store non-null ``user, item`` rows, which may repeat, as a :class:`History`."""
+    named = adjacency_lists(visits, "user", "item", _list_size())
+    whole, split = (named.where(condition).select("user", "id") for condition in ("NOT split", "split"))
+    items, audiences = _numbered_audiences(named)
+    pairs = audiences.select("number", F.explode("members").alias("fan"))
+    lists = adjacency_lists(pairs, "fan", "number", _list_size()).drop("id").withColumnRenamed("fan", "id")
+    return History(union_all([whole, split.distinct()]), items, lists, audiences)
+
+
+def seen_items(lists: DataFrame, *columns: str) -> DataFrame:
+    """One row per user and ``number`` of an item that they have seen, with some ``columns`` of their lists."""
+    return lists.select(*columns, F.explode("members").alias("number"))
 
 
 def _vote(lists: DataFrame, communities: DataFrame, voter: str, joiner: str, weight: Column) -> DataFrame:
@@ -45,23 +79,20 @@ def _vote(lists: DataFrame, communities: DataFrame, voter: str, joiner: str, wei
     return votes.groupBy(joiner).agg(winner.alias("community"))
 
 
-def user_communities(history: DataFrame, refinements: int = 2) -> DataFrame:
+def user_communities(history: History, refinements: int = 2) -> DataFrame:
     """Each user's ``id`` with a ``community``. Items start as communities of their own, which then merge.
 
     An item's vote weighs less for every factor of ten in its audience, so a star that everybody has seen
     does not swallow the rest. Weights are whole numbers, which keeps ties the same on every run.
     """
-    audiences = adjacency_lists(seen_items(history, "id").toDF("fan", "item"), "item", "fan", _list_size())
     weight = F.floor(1000 / F.ceil(F.log10(F.col("degree") + 10)))
-    own_community = F.shiftrightunsigned(F.xxhash64("item"), 1)
-    seeds = audiences.select("members", weight.alias("weight"), own_community.alias("community"))
+    seeds = history.audiences.select("members", weight.alias("weight"), F.col("number").alias("community"))
     weightiest = F.max(F.struct("weight", "community"))["community"]
     users = seeds.withColumn("id", F.explode("members")).groupBy("id").agg(weightiest.alias("community"))
     for _ in range(refinements):
-        users = _vote(audiences, _vote(history, users, "id", "item", F.lit(1)), "item", "id", weight)
-    stored = materialize(users, "users")
-    release(audiences)
-    return stored
+        items = _vote(history.lists, users, "id", "number", F.lit(1))
+        users = _vote(history.audiences, items, "number", "id", weight)
+    return materialize(users, "users", LIST_STORAGE)
 
 
 def _in_both_communities(rows: DataFrame) -> DataFrame:
@@ -70,16 +101,18 @@ def _in_both_communities(rows: DataFrame) -> DataFrame:
 
 
 def _fans(history: DataFrame) -> DataFrame:
-    """Each community's items with their number of ``fans`` there."""
+    """Each community's items, by ``number``, with how many ``fans`` they have there."""
     visits = seen_items(_in_both_communities(history), "community")
-    return visits.groupBy("community", "item").agg(F.count("*").alias("fans"))
+    return visits.groupBy("community", "number").agg(F.count("*").alias("fans"))
 
 
 def _as_offers(entries: Column, users: Column) -> Column:
-    """Turn a list of ``position, item, fans`` from the chart of that many users into ``item, share``, best first."""
-    return F.transform(
-        F.sort_array(entries), lambda entry: F.struct(entry["item"].alias("item"), (entry.fans / users).alias("share"))
-    )
+    """Turn a list of ``position, number, item, fans`` from the chart of that many users into offers, best first."""
+
+    def offer(entry: Column) -> Column:
+        return F.struct(entry.number.alias("number"), entry["item"].alias("item"), (entry.fans / users).alias("share"))
+
+    return F.transform(F.sort_array(entries), offer)
 
 
 def _offers_from_heads(history: DataFrame, fans: DataFrame, sizes: DataFrame, n: int) -> DataFrame:
@@ -87,7 +120,7 @@ def _offers_from_heads(history: DataFrame, fans: DataFrame, sizes: DataFrame, n:
     heads = (
         first_rows(fans, _list_size() + n, ["community"], [F.desc("fans"), "item"])
         .groupBy("community")
-        .agg(F.collect_list(F.struct(F.col("place").alias("position"), "item", "fans")).alias("entries"))
+        .agg(F.collect_list(F.struct(F.col("place").alias("position"), "number", "item", "fans")).alias("entries"))
         .join(sizes, "community")
         .select("community", _as_offers(F.col("entries"), F.col("count")).alias("own"))
     )
@@ -97,7 +130,7 @@ def _offers_from_heads(history: DataFrame, fans: DataFrame, sizes: DataFrame, n:
     unseen = []
     for chart in ("own", "general"):
         rows = with_column_once(rows, chart, F.slice(chart, 1, F.array_size("members") + n))
-        offers = F.filter(chart, lambda offer: ~F.array_contains("members", offer["item"]))
+        offers = F.filter(chart, lambda offer: ~F.array_contains("members", offer.number))
         unseen.append(F.slice(offers, 1, n).alias(chart))
     return rows.select("user", *unseen, F.col("members").alias("seen"))
 
@@ -119,7 +152,7 @@ def _unseen_positions(history: DataFrame, stretches: DataFrame, charts: DataFram
     """
     blocks = stretches.withColumn("block", F.explode(F.sequence("first", "horizon", F.lit(BLOCK_SIZE))))
     seen = (
-        skew_join(skew_join(history, stretches, ["user"]), charts, ["community", "item"])
+        skew_join(skew_join(history, stretches, ["user"]), charts, ["community", "number"])
         .where("position <= horizon")
         .withColumn("block", F.expr(f"position - (position - first) % {BLOCK_SIZE}"))
     )
@@ -141,7 +174,7 @@ def _offers_from_blocks(history: DataFrame, fans: DataFrame, sizes: DataFrame, n
     found = skew_join(skew_join(positions, charts, ["position"]), sizes, ["community"])
 
     def offers(in_chart: Column) -> Column:
-        entries = F.collect_list(F.when(in_chart, F.struct("position", "item", "fans")))
+        entries = F.collect_list(F.when(in_chart, F.struct("position", "number", "item", "fans")))
         return _as_offers(entries, F.max(F.when(in_chart, F.col("count"))))
 
     is_general = F.col("community") == _EVERYONE
@@ -149,29 +182,32 @@ def _offers_from_blocks(history: DataFrame, fans: DataFrame, sizes: DataFrame, n
     return per_user.agg(offers(~is_general).alias("own"), offers(is_general).alias("general"))
 
 
-def chart_offers(history: DataFrame, n: int) -> DataFrame:
+def chart_offers(history: History, n: int) -> DataFrame:
     """One row per ``user`` with their ``n`` best unseen items in their ``own`` community's chart and the ``general``.
 
-    Both are lists of ``item`` and ``share``, the fraction of that chart's users who have seen it, best first.
+    Both list ``number``, ``item`` and ``share``, the fraction of that chart's users who have seen it, best first.
     The general offers alone are the popularity baseline, with ties going to the smaller item.
-    ``seen`` lists the user's history, unless that is split over several lists; then it is null.
+    ``seen`` lists the numbers in the user's history, unless that is split over several lists; then it is null.
     """
     users = user_communities(history)
     sizes = _in_both_communities(users).groupBy("community").count()
-    placed = materialize(skew_join(never_broadcast(history), users, ["id"]).drop("id"), "placed_history")
-    fans = materialize(_fans(placed), "fans")
+    named = skew_join(never_broadcast(history.users), users, ["id"])
+    placed = skew_join(never_broadcast(history.lists), named, ["id"]).drop("id")
+    placed = materialize(placed, "placed_history", LIST_STORAGE)
+    counts = materialize(_fans(placed), "fans", LIST_STORAGE)
+    fans = skew_join(never_broadcast(counts), history.items, ["number"])
 
     parts, busy = [_offers_from_heads(placed.where("NOT split"), fans, sizes, n)], placed.where("split")
     if not busy.isEmpty():
         parts.append(_offers_from_blocks(busy, fans, sizes, n))
-    offers = materialize(union_all(parts), "offers")
-    release(users, placed, fans)
+    offers = materialize(union_all(parts), "offers", LIST_STORAGE)
+    release(users, placed, counts)
     return offers
 
 
 def merged_offers(n: int) -> Column:
     """The ``n`` best offers in a row of :func:`chart_offers`: the community's, filled up from the general chart."""
-    fillers = F.filter("general", lambda offer: ~F.array_contains("own.item", offer["item"]))
+    fillers = F.filter("general", lambda offer: ~F.array_contains("own.number", offer.number))
     return F.slice(F.concat("own", fillers), 1, n)
 
 

@@ -2,8 +2,12 @@
 
 from datetime import date
 
+import pytest
+
 from polyloom.jobs.audience.recommendations import recommend_performers
-from polyloom.sources.outputs import OutputFolder
+from polyloom.operators import recommend
+from polyloom.plans import scratch
+from polyloom.sources.outputs import OutputFolder, write_table
 from tests.support import frame, rows_made, rows_of
 
 EARLIER, CUTOFF = date(2021, 1, 1), date(2022, 1, 1)
@@ -25,3 +29,27 @@ def test_hits_are_counted_without_a_row_per_offer(spark, tmp_path):
     _, evaluation = recommend_performers(tickets, CUTOFF, 5, Watched(str(tmp_path)))
     assert rows_of(evaluation) == [(3, 2, 2)]
     assert most_rows["evaluation"] == 200
+
+
+@pytest.mark.parametrize("block_size", [recommend.BLOCK_SIZE, 4], ids=["whole", "split"])
+def test_histories_are_stored_by_name_only_once_and_ties_still_go_by_name(spark, tmp_path, monkeypatch, block_size):
+    def recording(rows, path, **options):
+        column_types.extend(kind for _, kind in rows.dtypes)
+        return write_table(rows, path, **options)
+
+    column_types = []
+    monkeypatch.setattr(scratch, "write_table", recording)
+    monkeypatch.setattr(recommend, "BLOCK_SIZE", block_size)
+    # Every performer has one fan, so the offers are the first unseen names by code point.
+    earlier = [("ann", "B"), ("ann", "a"), ("ann", "é"), ("bob", "Z"), ("cy", "b")]
+    later = [("ann", "a"), ("bob", "a"), ("cy", "é")]
+    visits = [(*pair, EARLIER) for pair in earlier] + [(*pair, CUTOFF) for pair in later]
+    tickets = frame(spark, "client string, performer string, concert_date date", visits)
+
+    offers, evaluation = recommend_performers(tickets, CUTOFF, 2, OutputFolder(str(tmp_path)))
+    expected = {"ann": "Zb", "bob": "Ba", "cy": "BZ"}
+    assert rows_of(offers, "client", "place", "performer") == [
+        (client, place, name) for client, names in expected.items() for place, name in enumerate(names, 1)
+    ]
+    assert rows_of(evaluation) == [(2, 1, 1)]
+    assert column_types.count("array<string>") == 1
