simhash_components: shuffle fingerprints, not their variants

Symptom: Near-duplicate detection shuffled 2.5 times its input.
Evidence: On 0.51 GB of documents, 1,262 of 1,288 shuffled MB came from one exchange that carried about 570 variants of every distinct fingerprint.
Fix: Buckets now follow from weighted bit counts, so a fingerprint's variants share a few dozen of them; the fingerprint is sent to each and makes the same variants there, and a crowded bucket is worked off in parts to bound memory.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 311 -> 371 s, shuffle 1.84 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1305 -> 1251 s, shuffle 18.69 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.34 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 170 -> 105 MB; with hot keys, at 0.6 GB of input CPU 314 -> 309 s, shuffle 1.44 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -1,19 +1,23 @@
 """Near duplicates by SimHash (Charikar, 2002), linked by meet-in-the-middle ball hashing.
 
 Two fingerprints within the radius have a common variant halfway between them. So each distinct fingerprint
-emits all variants within half the radius, the variants are shuffled, and those that collide name candidates.
+emits all variants within half the radius, the variants meet in buckets, and those that collide name candidates.
 
 Half of an odd radius ``2m + 1`` is not whole, and one side must go a bit further. Of ``2m + 1`` differing bits,
 one fingerprint has ``m + 1`` set. Beyond ``m`` flips it is therefore enough to clear bits, which misses no pair
 and takes a quarter of the variants: about 570 instead of 2,081 for a radius of 3.
 
-Only fingerprints near a variant can emit it, so no variant is hot, whatever the corpus.
+The variants are not shuffled. Those of one fingerprint fall into a few dozen buckets, so the fingerprint travels
+to each of these and emits there the variants that belong there.
+
+Only fingerprints near a variant can emit it, so no variant is hot, whatever the corpus. Every bit counts towards
+the bucket, so near copies spread over many buckets too.
 """
 
 import itertools
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +43,13 @@ _HASH_SEED = 42
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
-# A variant travels with the number of the mask that made it, which is shorter than its fingerprint.
+# A variant is kept with the number of the mask that made it, which is shorter than its fingerprint.
 _EMITTED = np.dtype([("variant", "<u8"), ("mask", "<u2")])
 _VARIANTS_PER_BUCKET = 1 << 19
 _BUCKETS_PER_TASK = 16
 _MASKS_PER_STEP = 1 << 22
+# The count of set bits in a group of six or more is spread about evenly over its remainders by four.
+_WEIGHT_BASE = 4
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -79,31 +85,72 @@ def _masks(max_distance: int) -> tuple[np.ndarray, int]:
     return masks, int(np.sum(np.bitwise_count(masks) <= max_distance // 2))
 
 
-def _emit_variants(max_distance: int, buckets: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """The fingerprints' variants. Those that hash to the same bucket are packed into one row."""
+def _ball_size(max_distance: int) -> float:
+    """How many variants a fingerprint emits on average."""
     masks, inner = _masks(max_distance)
-    fingerprints = batch["fingerprint"].to_numpy().view(np.uint64)
-    for some in np.array_split(fingerprints, math.ceil(len(fingerprints) * len(masks) / _MASKS_PER_STEP)):
-        wanted = (some[:, None] & masks) == masks
-        wanted[:, :inner] = True
-        owner, mask = np.nonzero(wanted)
-        variant = some[owner] ^ masks[mask]
-        bucket = (((variant * _SCRAMBLE) >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        emitted = np.empty(len(order), _EMITTED)
-        emitted["variant"], emitted["mask"] = variant[order], mask[order]
+    return inner + (len(masks) - inner) / 2 ** (max_distance // 2 + 1)
+
+
+def _bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
+    """The summed weights of each value's set bits, modulo ``buckets``.
+
+    The bits form just enough groups, weighing 1, 4, 16 and so on, to reach every bucket. Setting any bit of a
+    group moves a value by the same offset, which is why a fingerprint's variants share few buckets.
+    """
+    count = max(math.ceil(math.log(buckets, _WEIGHT_BASE)), 1)
+    groups = np.array([sum(1 << bit for bit in range(first, _BITS, count)) for first in range(count)], np.uint64)
+    weights = _WEIGHT_BASE ** np.arange(count)
+    return (np.bitwise_count(values[:, None] & groups) @ weights) % buckets
+
+
+def _submasks(mask: int) -> Iterator[int]:
+    return map(sum, itertools.product(*[(0, 1 << bit) for bit in range(_BITS) if mask >> bit & 1]))
+
+
+@lru_cache(maxsize=1)
+def _flips_by_offset(max_distance: int, buckets: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per offset from a fingerprint's bucket to a variant's: the numbers of the masks, and the bits each clears."""
+    masks, inner = _masks(max_distance)
+    ways = [list(_submasks(mask)) if number < inner else [mask] for number, mask in enumerate(masks.tolist())]
+    clearing = Ragged.from_lists(ways, np.uint64)
+    numbers, cleared = clearing.owners(), clearing.values
+    offsets = (_bucket_of(masks[numbers] ^ cleared, buckets) - _bucket_of(cleared, buckets)) % buckets
+    return {offset: (numbers[offsets == offset], cleared[offsets == offset]) for offset in np.unique(offsets).tolist()}
+
+
+def _send_to_buckets(max_distance: int, buckets: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each bucket with a list of the fingerprints whose variants can fall into it."""
+    offsets = np.array(list(_flips_by_offset(max_distance, buckets)))
+    fingerprints = batch["fingerprint"].to_numpy()
+    for some in np.array_split(fingerprints, math.ceil(len(fingerprints) * len(offsets) / _VARIANTS_PER_BUCKET)):
+        bucket = (_bucket_of(some.view(np.uint64), buckets)[:, None] + offsets).ravel() % buckets
+        order = np.argsort(bucket)
         bounds = run_bounds(bucket[order])
-        yield bucket[order[bounds[:-1]]].astype(np.int64), Ragged(emitted, bounds).to_binary()
+        yield bucket[order[bounds[:-1]]], pa.ListArray.from_arrays(bounds, some[order // len(offsets)])
+
+
+def _emit_variants(max_distance: int, buckets: int, bucket: int, fingerprints: np.ndarray) -> Iterator[np.ndarray]:
+    """Those of the fingerprints' variants that fall into ``bucket``, in arrays of bounded size."""
+    masks, _ = _masks(max_distance)
+    offsets = (bucket - _bucket_of(fingerprints, buckets)) % buckets
+    for offset, (numbers, cleared) in _flips_by_offset(max_distance, buckets).items():
+        senders, flips = fingerprints[offsets == offset], masks[numbers]
+        step = math.ceil(_MASKS_PER_STEP / len(flips))
+        for start in range(0, len(senders), step):
+            some = senders[start : start + step]
+            owner, flip = np.nonzero((some[:, None] & flips) == cleared)
+            emitted = np.empty(len(owner), _EMITTED)
+            emitted["variant"], emitted["mask"] = some[owner] ^ flips[flip], numbers[flip]
+            yield emitted
 
 
-def _collisions(max_distance: int, bucket: pa.Table) -> Iterator[Columns]:
+def _collisions(max_distance: int, emitted: np.ndarray) -> Iterator[Columns]:
     """Pair the fingerprints that share a variant with the one that is nearest to it.
 
     If any two of them meet the radius through this variant, the nearest lies within half of it and so within
     the radius of all. The star thus connects whatever all pairs would.
     """
     masks, inner = _masks(max_distance)
-    emitted = Ragged.from_binary(bucket["variants"], _EMITTED).values
     order = np.argsort(emitted["variant"])
     holders = np.diff(run_bounds(emitted["variant"][order]))
     met = emitted[order[np.repeat(holders > 1, holders)]]
@@ -116,6 +163,18 @@ def _collisions(max_distance: int, bucket: pa.Table) -> Iterator[Columns]:
     yield list(np.unique(np.sort(pairs, axis=1), axis=0).T)
 
 
+def _link_bucket(max_distance: int, buckets: int, group: pa.Table) -> Iterator[Columns]:
+    """The collisions among one bucket's variants. A crowded bucket is worked off in parts of the usual size."""
+    fingerprints = pc.list_flatten(group["fingerprints"]).to_numpy().view(np.uint64)
+    variants = len(fingerprints) * _ball_size(max_distance) / len(_flips_by_offset(max_distance, buckets))
+    parts = max(round(variants / _VARIANTS_PER_BUCKET), 1)
+    for part in range(parts):
+        emitted = _emit_variants(max_distance, buckets, group["bucket"][0].as_py(), fingerprints)
+        if parts > 1:
+            emitted = [some[((some["variant"] * _SCRAMBLE) >> 32) * parts >> 32 == part] for some in emitted]
+        yield from _collisions(max_distance, np.concatenate(list(emitted)))
+
+
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, rows: int) -> DataFrame:
     """Verified ``src``, ``dst`` links that connect every two values of ``fingerprint`` within the distance.
 
@@ -123,16 +182,14 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, rows: int) ->
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The distance must be from 0 to {MAX_DISTANCE} bits; larger balls are too big to emit")
-    masks, inner = _masks(max_distance)
-    variants = rows * (inner + (len(masks) - inner) / 2 ** (max_distance // 2 + 1))
-    needed = math.ceil(variants / _VARIANTS_PER_BUCKET)
+    needed = math.ceil(rows * _ball_size(max_distance) / _VARIANTS_PER_BUCKET)
     tasks = max(task_count(fingerprints.sparkSession), needed // _BUCKETS_PER_TASK)
     buckets = tasks * max(math.ceil(needed / tasks), 1)
 
     distinct = spread(fingerprints.select("fingerprint").distinct())
-    emitted = map_slices(distinct, partial(_emit_variants, max_distance, buckets), "bucket long, variants binary")
-    dealt = emitted.repartition(tasks, "bucket")
-    candidates = map_groups(dealt, ["bucket"], partial(_collisions, max_distance), "src long, dst long")
+    send = partial(_send_to_buckets, max_distance, buckets)
+    dealt = map_slices(distinct, send, "bucket long, fingerprints array<long>").repartition(tasks, "bucket")
+    candidates = map_groups(dealt, ["bucket"], partial(_link_bucket, max_distance, buckets), "src long, dst long")
     return candidates.distinct().where(F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_distance)
 
 

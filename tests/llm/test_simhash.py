@@ -2,13 +2,15 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from polyloom.llm import queries
+from polyloom.llm import queries, simhash
 from polyloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_classes
 from tests.llm.corpus import documents, lower_ascii, odd_rows, passed_through, prose, sample_table, words
-from tests.support import data_dir, frame, rows_of
+from tests.support import bytes_shuffled, data_dir, frame, rows_of
 
 
 def fingerprint(text):
@@ -60,6 +62,60 @@ def test_links_connect_exactly_what_all_pairs_would(spark, distance):
     assert classes(values, links) == classes(values, close_pairs(values, distance))
 
 
+def test_fingerprints_are_shuffled_in_place_of_their_variants(spark):
+    fingerprints = spark.range(20_000).selectExpr("xxhash64(id) AS fingerprint")
+    assert bytes_shuffled(link_fingerprints(fingerprints, 3, 20_000)) < 20_000 * 400
+
+
+def near_copies(count, flipped):
+    """Distinct fingerprints that each differ from one centre in up to ``flipped`` bits."""
+    draw = random.Random(0)
+    centre = draw.getrandbits(64)
+    flips = (draw.sample(range(64), draw.randint(0, flipped)) for _ in range(count))
+    return np.unique(np.array([centre ^ sum(1 << bit for bit in bits) for bits in flips], np.uint64))
+
+
+def sent_to_buckets(values, distance, buckets):
+    batch, sent = pa.record_batch({"fingerprint": values.view(np.int64)}), {}
+    for numbers, lists in simhash._send_to_buckets(distance, buckets, batch):
+        for bucket, members in zip(numbers.tolist(), lists.to_pylist()):
+            sent.setdefault(bucket, []).extend(members)
+    return {bucket: np.array(members).view(np.uint64) for bucket, members in sent.items()}
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 300, 2000])
+@pytest.mark.parametrize("distance", range(simhash.MAX_DISTANCE + 1))
+def test_every_variant_is_made_once_and_in_its_own_bucket(distance, buckets):
+    values = np.array([0, 2**63, 2**64 - 1, *near_copies(3, 9).tolist()], np.uint64)
+    masks, inner = simhash._masks(distance)
+    in_ball = (np.arange(len(masks)) < inner) | (values[:, None] & masks == masks)
+    made = []
+    for bucket, members in sent_to_buckets(values, distance, buckets).items():
+        made.append(np.concatenate(list(simhash._emit_variants(distance, buckets, bucket, members)))["variant"])
+        assert np.all(simhash._bucket_of(made[-1], buckets) == bucket)
+    assert np.array_equal(np.sort(np.concatenate(made)), np.sort((values[:, None] ^ masks)[in_ball]))
+
+
+def test_near_copies_spread_over_the_buckets():
+    sizes = [len(members) for members in sent_to_buckets(near_copies(20_000, 8), 3, 300).values()]
+    assert max(sizes) < 0.02 * sum(sizes)
+
+
+def test_a_crowded_bucket_is_worked_off_in_parts(monkeypatch):
+    values, held, collisions = near_copies(600, 4), [], simhash._collisions
+
+    def counting(distance, emitted):
+        held.append(len(emitted))
+        return collisions(distance, emitted)
+
+    monkeypatch.setattr(simhash, "_VARIANTS_PER_BUCKET", 20_000)
+    monkeypatch.setattr(simhash, "_collisions", counting)
+    group = pa.table({"bucket": [0], "fingerprints": [values.view(np.int64)]})
+    found = np.hstack(list(simhash._link_bucket(3, 1, group))).view(np.uint64)
+    assert len(held) > 5 and max(held) < 30_000
+    assert classes(values.tolist(), found.T.tolist()) == classes(values.tolist(), close_pairs(values.tolist(), 3))
+
+
 def test_odd_rows_and_a_chain_of_near_copies(spark):
     rows = [*odd_rows(), *drifting_copies()]
     found = near_duplicate_classes(documents(spark, rows)).collect()

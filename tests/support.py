@@ -78,21 +78,31 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     return len(expected)
 
 
-def rows_made(result: DataFrame) -> int:
-    """Run the query and return the most rows that any one step of its final plan produced."""
+def _metric_values(result: DataFrame, name: str) -> list[int]:
+    """Run the query and return a metric of each step of its final plan that has it."""
     result.collect()
-    most, steps = 0, [result._jdf.queryExecution().executedPlan()]
+    values, steps = [], [result._jdf.queryExecution().executedPlan()]
     while steps:
         step = steps.pop()
-        if (metric := step.metrics().get("numOutputRows")).isDefined():
-            most = max(most, metric.get().value())
+        if (metric := step.metrics().get(name)).isDefined():
+            values.append(metric.get().value())
         if step.nodeName() == "AdaptiveSparkPlan":
             steps.append(step.executedPlan())
         elif step.nodeName().endswith("QueryStage"):
             steps.append(step.plan())
         else:
             steps += [step.children().apply(number) for number in range(step.children().size())]
-    return most
+    return values
+
+
+def rows_made(result: DataFrame) -> int:
+    """Run the query and return the most rows that any one step of its final plan produced."""
+    return max(_metric_values(result, "numOutputRows"), default=0)
+
+
+def bytes_shuffled(result: DataFrame) -> int:
+    """Run the query and return the bytes that all its shuffles wrote."""
+    return sum(_metric_values(result, "shuffleBytesWritten"))
 
 
 def executed_plan(result: DataFrame) -> str:
