@@ -4,7 +4,7 @@ They are SQL text because Spark resolves a text view anew on every read. A view
 keep the list of files it saw when it was created.
 
 One performer, publisher, manager or year may hold a large share of all albums, so no window runs over
-album rows. Group totals are aggregated and joined back, and ordered windows see one row per performer and
+album rows. Group totals are aggregated and joined back, and ordered windows see a row or two per performer and
 day. Joins use ``<=>`` although no key is null: Spark then shuffles both sides afresh instead of reusing the
 aggregate's partitioning, which is what adaptive execution needs to split a hot key.
 """
@@ -66,25 +66,28 @@ JOIN (SELECT manager, sum(n) AS total FROM joint GROUP BY ALL) m ON j.manager <=
 JOIN (SELECT publisher, sum(n) AS total FROM joint GROUP BY ALL) p ON j.publisher <=> p.publisher
 """
 
+# Tracks are counted after they meet their album, since counting them per album and day first shuffles them twice.
+# The hash join spares sorting them. A task holds only its share of the albums, whose unique keys spread evenly.
+# A release day has no count of its own, and the range frame gives it the recordings of that same day.
 _TRACK_RECORDINGS = """
-WITH sessions AS (SELECT pair, rec_date, count(*) AS n FROM {tracks} WHERE rec_date IS NOT NULL GROUP BY ALL),
-timeline AS (
-    SELECT a.performer, s.rec_date AS day, s.n, false AS is_release
-    FROM sessions s JOIN {albums} a ON s.pair = a.pair
+WITH timeline AS (
+    SELECT /*+ SHUFFLE_HASH(a) */ a.performer, t.rec_date AS day, count(*) AS recorded
+    FROM {tracks} t JOIN {albums} a ON t.pair = a.pair
+    WHERE t.rec_date IS NOT NULL
+    GROUP BY ALL
     UNION ALL
-    SELECT performer, rel_date, 0, true FROM {albums}
+    SELECT DISTINCT performer, rel_date, NULL FROM {albums}
 ),
 running AS (
-    SELECT performer, day, max(is_release) AS is_release,
-           sum(sum(n)) OVER (PARTITION BY performer ORDER BY day) AS so_far
+    SELECT performer, day, recorded IS NULL AS is_release,
+           sum(recorded) OVER (PARTITION BY performer ORDER BY day RANGE UNBOUNDED PRECEDING) AS so_far
     FROM timeline
-    GROUP BY performer, day
 )
 SELECT a.pair, a.title, a.rel_date, coalesce(t.n, 0) AS tracks_in_album,
-       r.so_far AS performer_recordings_upto_album_date
+       coalesce(r.so_far, 0) AS performer_recordings_upto_album_date
 FROM {albums} a
-LEFT JOIN (SELECT pair, count(*) AS n FROM {tracks} GROUP BY ALL) t ON a.pair = t.pair
 JOIN running r ON r.is_release AND a.performer <=> r.performer AND a.rel_date <=> r.day
+LEFT JOIN (SELECT pair, count(*) AS n FROM {tracks} GROUP BY ALL) t ON a.pair = t.pair
 """
 
 VIEWS = {
