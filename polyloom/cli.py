@@ -175,7 +175,8 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job_class, table, lists = _STREAM_JOBS[args.job]
     job = job_class(spark, args.output, **read_tables(spark, args.data, *lists))
-    job.start(read_inbox(spark, args.input, SCHEMAS[table]), args.interval).awaitTermination()
+    with job.keeping_lookups():
+        job.start(read_inbox(spark, args.input, SCHEMAS[table]), args.interval).awaitTermination()
     return job.result()
 
 

@@ -73,4 +73,5 @@ def ticket_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the tickets past the client and concert lists and return where each one ended up."""
     lists = read_tables(spark, data_dir, "parties", "concerts")
     job = TicketValidation(spark, scratch_path(spark, "ticket_validation"), **lists)
-    return replay(job, read_table(spark, data_dir, "attendances"))
+    with job.keeping_lookups():
+        return replay(job, read_table(spark, data_dir, "attendances"))

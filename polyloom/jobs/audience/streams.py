@@ -1,5 +1,9 @@
 """Incremental jobs on arriving tickets. None uses a watermark, so no ticket is dropped for being late."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +14,9 @@ from polyloom.streaming.dedupe import first_arrivals
 from polyloom.streaming.job import StreamJob, cached
 from polyloom.streaming.tables import AppendTable, CountTable, KeyedTable
 
+_CLIENT_KEY = ["client"]
+_CONCERT_KEY = ["performer", "concert_date"]
+
 
 class DailyTickets(StreamJob):
     """Count tickets per day of purchase. A re-sent ticket is an exact copy and counts once."""
@@ -52,8 +59,8 @@ class LoyalClients(StreamJob):
 
 def judge_tickets(tickets: DataFrame, parties: DataFrame, concerts: DataFrame) -> DataFrame:
     """Add each ticket's ``outcome``: the first reason to reject it, or ``accepted``."""
-    marked = mark_join(tickets, parties_of_kind(parties, "client"), ["client"], "known_client")
-    marked = mark_join(marked, concerts, ["performer", "concert_date"], "known_concert")
+    marked = mark_join(tickets, parties_of_kind(parties, "client"), _CLIENT_KEY, "known_client")
+    marked = mark_join(marked, concerts, _CONCERT_KEY, "known_concert")
     outcome = (
         F.when(F.expr("client IS NULL OR performer IS NULL OR concert_date IS NULL"), "missing_value")
         .when(~F.col("known_client"), "unknown_client")
@@ -73,6 +80,17 @@ class TicketValidation(StreamJob):
         self.accepted = AppendTable(spark, f"{location}/accepted", schema)
         self.quarantine = AppendTable(spark, f"{location}/quarantine", f"{schema}, outcome string")
 
+    @contextmanager
+    def keeping_lookups(self) -> Iterator[None]:
+        """Keep both lists' distinct keys, which Spark then reuses wherever ``mark_join`` asks for them.
+
+        They grow with the lists, so they stay on the executors' disks and take no memory from the joins.
+        """
+        clients = parties_of_kind(self.parties, "client").select(*_CLIENT_KEY).distinct()
+        concerts = self.concerts.select(*_CONCERT_KEY).distinct()
+        with cached(clients, StorageLevel.DISK_ONLY), cached(concerts, StorageLevel.DISK_ONLY):
+            yield
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream)
 

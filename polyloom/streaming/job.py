@@ -2,8 +2,9 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,13 +21,13 @@ def read_inbox(
 
 
 @contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch while several writes use it. Its lineage stays, so lost blocks are recomputed."""
-    batch.persist()
+def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
+    """Keep rows while several writes use them. Their lineage stays, so lost blocks are recomputed."""
+    rows.persist(level)
     try:
-        yield batch
+        yield rows
     finally:
-        batch.unpersist()
+        rows.unpersist()
 
 
 class StreamJob(ABC):
@@ -35,6 +36,10 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, location
 
+    def keeping_lookups(self) -> AbstractContextManager[None]:
+        """Run the job inside this block to have its batches share what they look up in static tables."""
+        return nullcontext()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any aggregation that keeps state."""
         return stream
