@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from polyloom.jobs.audience.profile import client_loyalty
 from polyloom.operators.joins import mark_join
+from polyloom.session import STATE_CHANGELOG, session_settings
 from polyloom.sources.tables import SCHEMAS, parties_of_kind
 from polyloom.streaming.dedupe import first_arrivals
 from polyloom.streaming.job import StreamJob, cached
@@ -91,6 +93,16 @@ class TicketValidation(StreamJob):
         with cached(clients, StorageLevel.DISK_ONLY), cached(concerts, StorageLevel.DISK_ONLY):
             yield
 
+    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """A run that only catches up saves its state as files, not as a changelog, unless the session says otherwise.
+
+        Spark folds changelogs into files in the background of a lasting stream. A short run ends before that,
+        and the next would have to insert every ticket seen so far again.
+        """
+        settings = {} if interval else {STATE_CHANGELOG: self.spark.conf.get(STATE_CHANGELOG, "false")}
+        with session_settings(self.spark, settings):
+            return super().start(stream, interval)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream)
 

@@ -5,8 +5,10 @@ from datetime import date
 from polyloom.jobs.audience import streams
 from polyloom.jobs.audience.queries import ticket_stream_validation
 from polyloom.jobs.audience.streams import TicketValidation, judge_tickets
-from polyloom.sources.tables import read_tables
-from tests.support import executed_plan, rows_of, write_only
+from polyloom.session import STATE_CHANGELOG, session_settings
+from polyloom.sources.tables import SCHEMAS, read_tables
+from polyloom.streaming.job import read_inbox
+from tests.support import executed_plan, frame, rows_of, write_only
 
 DAY = date(2020, 5, 1)
 PARTIES = [{"kind": "client", "party_key": key} for key in ("ann", "ann", "", None)]
@@ -18,13 +20,10 @@ def ticket(number, client="ann", performer="Ash", day=DAY):
     return {"ticket_id": number, "client": client, "performer": performer, "concert_date": day}
 
 
-def sources_of(rows):
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return [leaves.apply(number) for number in range(leaves.size())]
-
-
 def kept_tables(rows):
-    return [source.cacheBuilder() for source in sources_of(rows) if source.nodeName() == "InMemoryRelation"]
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = [leaves.apply(number) for number in range(leaves.size())]
+    return [source.cacheBuilder() for source in sources if source.nodeName() == "InMemoryRelation"]
 
 
 def test_nulls_empty_texts_and_repeats_in_tickets_and_lists(spark, tmp_path):
@@ -71,3 +70,34 @@ def test_a_hot_client_and_a_hot_concert_are_split_against_kept_lists(spark, as_i
     with TicketValidation(spark, str(tmp_path), parties, concerts).keeping_lookups():
         plan = executed_plan(judge_tickets(tickets, parties, concerts))
     assert "InMemoryTableScan" in plan and plan.count("SortMergeJoin(skew=true)") == 2
+
+
+def validation_in(spark, folder):
+    return TicketValidation(spark, str(folder), frame(spark, "parties", PARTIES), frame(spark, "concerts", CONCERTS))
+
+
+def deliver(spark, folder, numbers):
+    frame(spark, "attendances", map(ticket, numbers)).write.mode("append").parquet(str(folder / "inbox"))
+    return read_inbox(spark, str(folder / "inbox"), SCHEMAS["attendances"])
+
+
+def state_versions(folder, form):
+    return {int(file.stem) for file in folder.glob(f"checkpoint/state/0/*/[0-9]*.{form}")}
+
+
+def test_catching_up_leaves_no_changelog_to_replay_and_resumes_from_either_form(spark, tmp_path):
+    job = validation_in(spark, tmp_path)
+    with session_settings(spark, {STATE_CHANGELOG: "true"}):
+        job.catch_up(deliver(spark, tmp_path, range(20)))
+    job.catch_up(deliver(spark, tmp_path, range(10, 40)))
+    job.catch_up(deliver(spark, tmp_path, range(60)))
+    assert state_versions(tmp_path, "changelog") == {1} and state_versions(tmp_path, "zip") >= {2, 3}
+    assert spark.conf.get(STATE_CHANGELOG, None) is None
+
+    polling = job.start(deliver(spark, tmp_path, range(80)), "1 second")
+    try:
+        polling.processAllAvailable()
+    finally:
+        polling.stop()
+    assert state_versions(tmp_path, "changelog") == {1, 4}
+    assert rows_of(job.result()) == [(number, "accepted") for number in range(80)]
